@@ -1,5 +1,8 @@
 """Rules about the coded fields of a case report, shared by the batch and the streaming jobs."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,7 +47,8 @@ def flagged_outcomes() -> Column:
 
 def has_severe_flag() -> Column:
     """Whether a nested report carries a severe outcome."""
-    return F.exists(flagged_outcomes(), is_severe)
+    flags = [flag for flag, code in vocabulary.OUTCOME_CODES.items() if code in vocabulary.SEVERE_CODES]
+    return reduce(or_, [F.col(flag).eqNullSafe("1") for flag in flags])
 
 
 def encode_sex(sex: Column) -> Column:

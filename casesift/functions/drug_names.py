@@ -49,7 +49,7 @@ CLEANING = (
     (r"\([ ;]*+\)", " "),
     (r" *([;()]) *", "$1"),
 )
-BRAND = r"(?<![^;)])([^;()]++)\(([^()]*+)\)"
+PRODUCT = r"([^;()]++)(?:\(([^()]*+)\))?"
 
 
 def without_lot(name: Column) -> Column:
@@ -65,13 +65,12 @@ def skeleton(name: Column) -> Column:
     return F.trim(text)
 
 
-def substances(text: Column) -> Column:
-    """The distinct substances of a `skeleton`. A brand gives way to the substances in its bracket."""
-    parts = F.split(F.regexp_replace(text, BRAND, ";$2;"), r"[;()]")
-    return F.array_distinct(F.array_remove(parts, ""))
+def products(text: Column) -> Column:
+    """The parts of a `skeleton` as structs of their `name` and the `contents` of the bracket after it, or null."""
 
+    def product(name: Column, bracket: Column) -> Column:
+        contents = F.when(bracket != "", F.array_remove(F.split(bracket, ";"), ""))
+        return F.struct(name.alias("name"), contents.alias("contents"))
 
-def declared_brands(text: Column) -> Column:
-    """Structs of `brand` and its bracketed `contents` for each brand in a `skeleton`."""
-    brands, contents = (F.regexp_extract_all(text, F.lit(BRAND), group) for group in (1, 2))
-    return F.zip_with(brands, contents, lambda brand, inside: F.struct(brand.alias("brand"), inside.alias("contents")))
+    names, brackets = (F.regexp_extract_all(text, F.lit(PRODUCT), group) for group in (1, 2))
+    return F.array_distinct(F.zip_with(names, brackets, product))

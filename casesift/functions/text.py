@@ -36,8 +36,13 @@ def on_watchlist(name: Column, watchlist: Iterable[str]) -> Column:
 def watchlist_matches(name: Column, watchlist: Iterable[str]) -> Column:
     """The array of watchlist terms that a drug name holds."""
     upper = F.upper(name)
-    terms = F.lit(watch_terms(watchlist)).cast("array<string>")
-    return F.filter(terms, lambda term: upper.contains(term))
+    found = [F.when(upper.contains(term), term) for term in watch_terms(watchlist)]
+    return F.array_compact(F.array(*found).cast("array<string>"))
+
+
+def all_names(names: Column) -> Column:
+    """An array of names as one text to search in. No term can match across the separator."""
+    return F.array_join(names, "\0")
 
 
 def unpacked_name(url: Column) -> Column:

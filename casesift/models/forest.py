@@ -155,7 +155,7 @@ def training_partitions(row_count: int) -> int:
     Each task sends a histogram per open node, so more tasks shorten the scan but lengthen the merge. The best
     count grows with the root of the rows, until memory demands more.
     """
-    balanced = 2 ** round(math.log2(max(1.0, row_count / 500)) / 2)
+    balanced = 2 ** round(math.log2(max(1.0, row_count / 1000)) / 2)
     return max(balanced, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 

@@ -6,6 +6,7 @@ fit is balanced on its own rows, and each fold's figure is reported.
 
 import random
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import astuple, dataclass
 from itertools import product
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.execution import concurrently, literal_frame, materialize
-from casesift.frames import stack
+from casesift.frames import union_all
 from casesift.models.forest import SETTING_SCHEMA, ForestSetting, fits_at_once, training_set
 from casesift.operators.metrics import ranking_quality
 from casesift.operators.sampling import FOLDS, Split
@@ -49,8 +50,7 @@ def draw_settings(seed: int = DEFAULT_SEED, count: int = CANDIDATES) -> list[For
 
 def cross_validate(split: Split, settings: Sequence[ForestSetting], seed: int = DEFAULT_SEED) -> list[Trial]:
     """Score each training fold under each setting, by a forest fitted on the other folds. Test rows stay unseen."""
-    scored = stack({fold: _score_fold(split, fold, settings, seed) for fold in range(FOLDS)}, "fold")
-    quality = ranking_quality(scored, ["candidate", "fold"]).collect()
+    quality = ranking_quality(_score_folds(split, settings, seed), ["candidate", "fold"]).collect()
     measured = {(row.candidate, row.fold): row.average_precision for row in quality}
     return [
         Trial(setting, tuple(measured[candidate, fold] for fold in range(FOLDS)))
@@ -74,14 +74,18 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     return literal_frame(spark, rows, f"candidate int, {SETTING_SCHEMA}, {folds}, mean_ap double, is_best boolean")
 
 
-def _score_fold(split: Split, fold: int, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
-    spark = split.rows.sparkSession
-    validation = split.train.where(F.col("fold") == fold)
-    with training_set(split.train.where(F.col("fold") != fold), seed) as training:
+def _score_folds(split: Split, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
+    spark, fold_number = split.rows.sparkSession, F.col("fold")
+    with ExitStack() as held:
+        others = [held.enter_context(training_set(split.train.where(fold_number != f), seed)) for f in range(FOLDS)]
 
-        def score(setting: ForestSetting) -> DataFrame:
+        def score(fit: tuple[int, int]) -> DataFrame:
+            candidate, fold = fit
+            scored = others[fold].fit(settings[candidate]).score(split.train.where(fold_number == fold))
             # Writing the scores out lets go of the forest, which may have millions of nodes.
-            return materialize(training.fit(setting).score(validation).select("score", "label"))
+            return materialize(scored.select(F.lit(candidate).alias("candidate"), "fold", "score", "label"))
 
-        scored = concurrently(spark, score, settings, fits_at_once(spark, split.row_count))
-    return stack(dict(enumerate(scored)), "candidate")
+        # The largest forests start first, so that none of them is left running alone at the end.
+        by_size = sorted(range(len(settings)), key=lambda index: -settings[index].trees * settings[index].max_depth)
+        fits = product(by_size, range(FOLDS))
+        return union_all(concurrently(spark, score, fits, fits_at_once(spark, split.row_count)))

@@ -11,7 +11,7 @@ are still found exactly:
 One giant report therefore costs time in proportion to its rows, not to their square.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -53,11 +53,7 @@ class Baskets:
 
     @classmethod
     def collect(
-        cls,
-        items: Mapping[str, DataFrame],
-        reports: DataFrame | None = None,
-        every_kind: bool = False,
-        max_width: int = MAX_WIDTH,
+        cls, items: Mapping[str, DataFrame], reports: DataFrame | None = None, every_kind: bool = False
     ) -> "Baskets":
         """Gather `items`, which holds for each kind the rows of `report_id` and a column of that name.
 
@@ -66,9 +62,9 @@ class Baskets:
         """
         rows = union_all(items.values()).where(F.col("report_id").isNotNull())
         sizes = rows.groupBy("report_id").agg(*[F.count(kind).alias(kind) for kind in items])
-        wide_sizes = materialize(sizes.where(sum(map(F.col, items)) > max_width))
+        wide_sizes = materialize(sizes.where(sum(map(F.col, items)) > MAX_WIDTH))
 
-        def admitted(per_report: DataFrame, size_of) -> DataFrame:
+        def admitted(per_report: DataFrame, size_of: Callable[[str], Column]) -> DataFrame:
             if every_kind:
                 per_report = per_report.where(reduce(and_, [size_of(kind) > 0 for kind in items]))
             return per_report if reports is None else per_report.join(reports, "report_id")
@@ -157,7 +153,7 @@ def _tiled_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     tile = ["report_id", "a_tile", "b_tile"]
 
     def laid_out(mentions: DataFrame, own: str, other: str) -> DataFrame:
-        position: Column = F.pmod(F.xxhash64(own), F.col(f"{own}_tiles"))
+        position = F.pmod(F.xxhash64(own), F.col(f"{own}_tiles"))
         across = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_tiles") - 1))
         placed = mentions.join(grids, "report_id").select(
             *mentions.columns, position.alias(f"{own}_tile"), across.alias(f"{other}_tile")

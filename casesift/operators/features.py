@@ -16,7 +16,7 @@ from casesift.functions.codes import (
     is_suspect,
 )
 from casesift.functions.documents import present_entries
-from casesift.functions.text import on_watchlist
+from casesift.functions.text import all_names, on_watchlist
 from casesift.operators.flatten import identified
 from casesift.vocabulary import MODEL_FEATURES, UNKNOWN_VALUE, WATCHLIST
 
@@ -106,7 +106,7 @@ def report_features(nested: DataFrame, keep: Sequence[str] = (), watchlist: Iter
         F.year(compact_date(F.col("receivedate"))).cast("long").alias("report_year"),
         F.size(names).cast("long").alias("polypharmacy_count"),
         F.size(suspects).cast("long").alias("primary_suspect_count"),
-        indicator(F.exists(names, lambda name: on_watchlist(name, watchlist))).alias("is_high_risk_drug"),
+        indicator(on_watchlist(all_names(names), watchlist)).alias("is_high_risk_drug"),
         indicator(has_severe_flag()).alias("severe_outcome"),
     )
     return features.withColumn("eligible", has_valid_demographics(F.col("patient_sex"), F.col("patient_age")))

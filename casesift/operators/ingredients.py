@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casesift.execution import materialize, parallelism
 from casesift.frames import lookup_join, with_fenced_columns
-from casesift.functions.drug_names import declared_brands, skeleton, substances, without_lot
+from casesift.functions.drug_names import products, skeleton, without_lot
 
 # A substance that is written in this many different ways (with doses, forms, in other case) is taken to be real.
 ATTESTED_FORMS = 3
@@ -18,7 +18,7 @@ ATTESTED_FORMS = 3
 DOMINANCE = 3
 CORRECTABLE_LENGTHS = (5, 40)
 
-# A bare name is read as a brand only if at least this share of its uses explain it in a bracket.
+# A name is a brand if at least this share of its uses explain it in a bracket. Rarer brackets are remarks.
 MIN_DECLARED_SHARE = 0.05
 
 
@@ -33,11 +33,9 @@ def map_ingredients(drugs: DataFrame) -> DataFrame:
     names = materialize(names.withColumn("form", without_lot(F.col("drug_name"))))
     forms = names.groupBy("form").agg(F.sum("row_count").alias("rows")).repartition(parallelism(drugs.sparkSession))
     forms = with_fenced_columns(forms, skeleton=skeleton(F.col("form")))
-    forms = materialize(
-        forms.withColumns({"substances": substances(F.col("skeleton")), "brands": declared_brands(F.col("skeleton"))})
-    )
+    named = materialize(forms.select("form", "rows", F.inline(products(F.col("skeleton")))))
 
-    parts = materialize(_expand_brands(forms))
+    parts = materialize(_expand_brands(named))
     corrected = lookup_join(parts, _preferred_spellings(parts), "letters")
     resolved = corrected.groupBy("form", "ingredient").agg(
         F.max("from_brand").alias("from_brand"), F.min(F.col("substance") != F.col("ingredient")).alias("respelled")
@@ -53,23 +51,20 @@ def map_ingredients(drugs: DataFrame) -> DataFrame:
     return mapped.select("drug_name", "ingredient", resolution.alias("resolution"), "row_count")
 
 
-def _expand_brands(forms: DataFrame) -> DataFrame:
-    """One row per form and substance, with bare brands replaced by their most often declared contents."""
-    parts = forms.select("form", "rows", "brands", F.explode("substances").alias("name"))
-    declared = forms.select("rows", F.inline("brands")).groupBy(F.col("brand").alias("name"), "contents").sum("rows")
-    meanings = declared.groupBy("name").agg(
-        F.max(F.struct("sum(rows)", "contents"))["contents"].alias("contents"), F.sum("sum(rows)").alias("declared")
+def _expand_brands(named: DataFrame) -> DataFrame:
+    """One row per form and substance. A brand gives way to its own bracket, or else to its most usual one."""
+    rows, contents = F.col("rows"), F.col("contents")
+    uses = named.groupBy("name", "contents").agg(F.sum(rows).alias("rows"))
+    meanings = uses.groupBy("name").agg(
+        F.max(F.when(contents.isNotNull(), F.struct(rows, contents)))["contents"].alias("usual"),
+        (F.sum(F.when(contents.isNotNull(), rows)) / F.sum(rows)).alias("declared_share"),
     )
-    bare = parts.groupBy("name").agg(F.sum("rows").alias("bare"))
-    convincing = F.col("declared") >= MIN_DECLARED_SHARE * (F.col("declared") + F.col("bare"))
-    aliases = meanings.join(bare, "name").where(convincing).select("name", "contents")
-
-    in_bracket = F.exists("brands", lambda brand: brand["contents"].contains(F.col("name")))
-    expanded = lookup_join(parts, aliases, "name", "left").select(
-        "form",
-        "rows",
-        (in_bracket | F.col("contents").isNotNull()).alias("from_brand"),
-        F.explode(F.coalesce(substances(F.col("contents")), F.array("name"))).alias("substance"),
+    brands = meanings.where(F.col("declared_share") >= MIN_DECLARED_SHARE)
+
+    is_brand = F.col("usual").isNotNull()
+    substances = F.when(is_brand, F.coalesce(contents, "usual")).otherwise(F.array("name"))
+    expanded = lookup_join(named, brands, "name", "left").select(
+        "form", "rows", is_brand.alias("from_brand"), F.explode(substances).alias("substance")
     )
     return expanded.withColumn("letters", F.replace("substance", F.lit(" "), F.lit("")))
 

@@ -16,13 +16,13 @@ def normalized_polypharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
     Normalising ignores letter case, punctuation and white space; accents and doses still tell names apart.
     """
     drugs = read_table(spark, data_dir, "drugs").where(F.col("report_id").isNotNull())
-    names = drugs.select("report_id", "drug_name").distinct()
-    spellings = names.groupBy("report_id", normalized_name(F.col("drug_name")).alias("normalized")).agg(
-        F.count("drug_name").alias("spellings")
-    )
-    return spellings.groupBy("report_id").agg(
-        F.sum("spellings").alias("raw_count"), F.count_if(F.col("normalized") != "").alias("normalized_count")
-    )
+    raw, normalized, text = F.col("drug_name"), F.col("normalized"), F.col("text")
+    # Two distinct counts would double the shuffled rows. Most names are normal already, and one row serves both.
+    forms = F.when(raw != normalized, F.array(raw, normalized)).otherwise(F.array(raw))
+    texts = drugs.withColumn("normalized", normalized_name(raw)).withColumn("text", F.explode(forms))
+    roles = {"raw_count": text == raw, "normalized_count": (text == normalized) & (text != "")}
+    distinct = texts.groupBy("report_id", "text").agg(*[F.bool_or(role).alias(name) for name, role in roles.items()])
+    return distinct.groupBy("report_id").agg(*[F.count_if(name).alias(name) for name in roles])
 
 
 def drug_spelling_groups(spark: SparkSession, data_dir: str, *, min_length: int = 8) -> DataFrame:

@@ -25,7 +25,8 @@ from casesift.vocabulary import DEATH_CODE, WATCHLIST
 def watchlist_exposure(spark: SparkSession, data_dir: str, *, watchlist: Sequence[str] = WATCHLIST) -> DataFrame:
     """Show for each watchlist term how many spellings and reports it matches, and how severe those reports are."""
     reports, drugs, outcomes = read_tables(spark, data_dir, "reports", "drugs", "outcomes")
-    matches = drugs.select("*", F.explode(watchlist_matches(F.col("drug_name"), watchlist)).alias("term"))
+    name = F.col("drug_name")
+    matches = drugs.where(on_watchlist(name, watchlist)).withColumn("term", F.explode(watchlist_matches(name, watchlist)))
     exposed = lookup_join(matches, with_severity(reports.select("report_id"), outcomes), "report_id")
     every_term = literal_frame(spark, [(term,) for term in watch_terms(watchlist)], "term string")
     report = F.col("report_id")

@@ -2,7 +2,7 @@ WITH cells AS (
     FROM (SELECT 'reports' AS table_name, COLUMNS(*)::VARCHAR FROM reports)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (report_id, receive_date, serious, reporter_type, reporter_country))
     UNION ALL
-    FROM (SELECT 'patients', * REPLACE (nullif(patient_age + 0, 'NaN')::VARCHAR AS patient_age) FROM patients)
+    FROM (SELECT 'patients', * REPLACE (nullif((patient_age + 0)::VARCHAR, 'nan') AS patient_age) FROM patients)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (report_id, patient_sex, patient_age))
     UNION ALL
     FROM (SELECT 'drugs', * FROM drugs) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (report_id, drug_name, role_cod))

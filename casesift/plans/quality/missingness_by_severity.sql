@@ -2,7 +2,7 @@ WITH filled AS (
     SELECT 'reporter_type' AS field_name, report_id FROM reports WHERE reporter_type IS NOT NULL
     UNION SELECT 'reporter_country', report_id FROM reports WHERE reporter_country IS NOT NULL
     UNION SELECT 'patient_sex', report_id FROM patients WHERE patient_sex IS NOT NULL
-    UNION SELECT 'patient_age', report_id FROM patients WHERE NOT isnan(patient_age)
+    UNION SELECT 'patient_age', report_id FROM patients WHERE patient_age::VARCHAR <> 'nan'
     UNION SELECT 'drug_name', report_id FROM drugs WHERE drug_name IS NOT NULL
     UNION SELECT 'pt', report_id FROM reactions WHERE pt IS NOT NULL
 ),

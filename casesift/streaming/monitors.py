@@ -13,8 +13,7 @@ from casesift.execution import new_folder
 from casesift.functions.casts import compact_date
 from casesift.functions.codes import has_severe_flag, is_usable_id
 from casesift.functions.dates import utc_date, utc_month
-from casesift.functions.numbers import ratio_or_zero
-from casesift.functions.text import watchlist_matches
+from casesift.functions.text import all_names, on_watchlist, watchlist_matches
 from casesift.operators.features import with_severity
 from casesift.operators.flatten import identified
 from casesift.operators.metrics import class_measures, confusion_counts
@@ -64,18 +63,19 @@ def stream_watchlist_monitor(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep `watchlist_windows`: all and severe deliveries per watchlist term, in the week from each UTC day."""
-    matches = F.transform("patient.drug.medicinalproduct", lambda name: watchlist_matches(name, watchlist))
-    exposed = identified(stream_table(spark, data_dir, "report_feed", files_per_batch)).select(
+    names = all_names(F.col("patient.drug.medicinalproduct"))
+    feed = identified(stream_table(spark, data_dir, "report_feed", files_per_batch))
+    exposed = feed.where(on_watchlist(names, watchlist)).select(
         "delivery_id",
         utc_date(F.col("arrived_at")).alias("day"),
         has_severe_flag().alias("severe"),
-        F.array_distinct(F.flatten(matches)).alias("terms"),
+        watchlist_matches(names, watchlist).alias("terms"),
     )
     # Built from dates, the windows begin at UTC midnight in any session time zone.
     starts = F.array(*[F.date_sub("day", days) for days in range(WINDOW_DAYS)])
     keys = ["term", "window_start"]
     counts = (
-        once_per_delivery(exposed.where(F.size("terms") > 0))
+        once_per_delivery(exposed)
         .withColumn("term", F.explode("terms"))
         .withColumn("window_start", F.explode(starts))
         .groupBy(keys)

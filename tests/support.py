@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -88,6 +89,12 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 
 
+def plain_average_precision(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The mean, over the positives, of the positive share among the rows that score at least as high."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
