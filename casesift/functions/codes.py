@@ -65,3 +65,13 @@ def is_valid_score(score: Column) -> Column:
 def is_alert(score: Column, threshold: float = vocabulary.ALERT_THRESHOLD) -> Column:
     """Whether a score predicts a severe outcome. A score exactly on the threshold does not."""
     return score > threshold
+
+
+def age_band(age: Column) -> Column:
+    """Children, adults and the elderly."""
+    return F.when(age < 18, "0-17").when(age < 65, "18-64").otherwise("65+")
+
+
+def burden_band(medicines: Column) -> Column:
+    """The usual steps of polypharmacy."""
+    return F.when(medicines < 2, "0-1").when(medicines < 5, "2-4").when(medicines < 10, "5-9").otherwise("10+")

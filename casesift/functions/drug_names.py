@@ -34,7 +34,7 @@ def _word(choices: Iterable[str]) -> str:
     return rf"(?<!\p{{L}})(?:{'|'.join(choices)})(?!\p{{L}})"
 
 
-LOT_NUMBER = r"(?i)\W*+\b(?:LOT|BATCH)\b\W*+(?:NO\b\W*+)?[\w-]*+"
+LOT_NUMBER = r"(?i)[ ,]?\b(?:LOT|BATCH)\b\W*+(?:NO\b\W*+)?[\w-]*+"
 QUANTITY = r"(?<![\p{L}\p{N}])[0-9]++(?:[.,][0-9]++)?"
 
 # Applied in this order, they leave substances between ';' and brands before a bracket.

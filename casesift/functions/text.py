@@ -23,6 +23,12 @@ def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     return F.coalesce(reduce(or_, [text.contains(fragment) for fragment in fragments], F.lit(False)), F.lit(False))
 
 
+def contained_fragments(text: Column, fragments: Iterable[str]) -> Column:
+    """The array of those fragments that the text holds."""
+    found = [F.when(text.contains(fragment), fragment).otherwise("") for fragment in fragments]
+    return F.array_remove(F.array(F.lit(""), *found), "")
+
+
 def watch_terms(watchlist: Iterable[str]) -> list[str]:
     """A watchlist as it is matched: upper case, sorted, without repeats or empty terms."""
     return sorted({term.upper() for term in watchlist if term})
@@ -33,13 +39,6 @@ def on_watchlist(name: Column, watchlist: Iterable[str]) -> Column:
     return contains_any(F.upper(name), watch_terms(watchlist))
 
 
-def watchlist_matches(name: Column, watchlist: Iterable[str]) -> Column:
-    """The array of watchlist terms that a drug name holds."""
-    upper = F.upper(name)
-    found = [F.when(upper.contains(term), term) for term in watch_terms(watchlist)]
-    return F.array_compact(F.array(*found).cast("array<string>"))
-
-
 def all_names(names: Column) -> Column:
     """An array of names as one text to search in. No term can match across the separator."""
     return F.array_join(names, "\0")

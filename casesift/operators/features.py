@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casesift.frames import with_fenced_columns
 from casesift.functions.casts import age_in_years, compact_date, numeric_code
 from casesift.functions.codes import (
     drug_role,
@@ -16,7 +17,7 @@ from casesift.functions.codes import (
     is_suspect,
 )
 from casesift.functions.documents import present_entries
-from casesift.functions.text import all_names, on_watchlist
+from casesift.functions.text import all_names, contained_fragments, contains_any, on_watchlist, watch_terms
 from casesift.operators.flatten import identified
 from casesift.vocabulary import MODEL_FEATURES, UNKNOWN_VALUE, WATCHLIST
 
@@ -56,14 +57,20 @@ def measure_burden(drugs: DataFrame, watchlist: Iterable[str] = WATCHLIST) -> Da
     """
     rows = drugs.where(F.col("report_id").isNotNull())
     names = rows.groupBy("report_id", "drug_name").agg(F.count_if(is_suspect(F.col("role_cod"))).alias("suspect_rows"))
-    flagged = names.withColumn("listed", indicator(on_watchlist(F.col("drug_name"), watchlist)))
-    return flagged.groupBy("report_id").agg(
+    return names.groupBy("report_id").agg(
         F.count("drug_name").alias("polypharmacy_count"),
         F.sum("suspect_rows").alias("primary_suspect_count"),
-        F.max("listed").alias("is_high_risk_drug"),
+        F.max(indicator(on_watchlist(F.col("drug_name"), watchlist))).alias("is_high_risk_drug"),
     )
 
 
+def watchlist_hits(rows: DataFrame, name: Column, watchlist: Iterable[str] = WATCHLIST) -> DataFrame:
+    """The rows whose drug name holds watchlist terms, with the array of these `terms`."""
+    terms, upper = watch_terms(watchlist), F.col("_upper")
+    hits = with_fenced_columns(rows, _upper=F.upper(name)).where(contains_any(upper, terms))
+    return hits.select(*rows.columns, contained_fragments(upper, terms).alias("terms"))
+
+
 def with_severity(rows: DataFrame, outcomes: DataFrame, name: str = "severe_outcome") -> DataFrame:
     """Add a column that is 1 if the row's report has a severe outcome, else 0. No row is multiplied or lost."""
     severe = outcomes.where(is_severe(F.col("outcome_code"))).select("report_id").distinct()

@@ -35,6 +35,11 @@ def check_lines(lines: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(TEXT_RELATIONS, concurrently(lines.sparkSession, check, TEXT_RELATIONS)))
 
 
+def foreign_lines(lines: DataFrame) -> DataFrame:
+    """The lines that belong to none of the five relations, with that as their `reason`."""
+    return lines.where(~F.col("table_name").isin(*TEXT_RELATIONS)).withColumn("reason", F.lit("unknown_table"))
+
+
 def accepted_tables(checked: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five typed tables of the accepted rows."""
     return {
@@ -45,9 +50,8 @@ def accepted_tables(checked: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def rejected_lines(lines: DataFrame, checked: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name`, `reason` and `line` of everything that is not loaded."""
-    foreign = lines.where(~F.col("table_name").isin(*TEXT_RELATIONS)).withColumn("reason", F.lit("unknown_table"))
     rejected = [rows.where(F.col("reason").isNotNull()) for rows in checked.values()]
-    return union_all(rows.select("table_name", "reason", "line") for rows in [*rejected, foreign])
+    return union_all(rows.select("table_name", "reason", "line") for rows in [*rejected, foreign_lines(lines)])
 
 
 def require_flawless(lines: DataFrame, checked: Mapping[str, DataFrame]) -> None:

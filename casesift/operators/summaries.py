@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -75,3 +75,26 @@ def sketch_percentiles(groups: GroupedData, value: str, percentiles: Sequence[in
     sketched = groups.agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
     pairs = [{"percentile": F.lit(p), "estimate": F.col("estimates")[i]} for i, p in enumerate(percentiles)]
     return sketched.select("*", rows_from_columns(*pairs)).drop("estimates")
+
+
+def stability_by_period(values: DataFrame, period: str, variable: str, value_bin: str) -> DataFrame:
+    """The population stability index of each variable's few bins, in each numbered period against the one before."""
+    counts = values.groupBy(period, variable, value_bin).count()
+    # Each count is entered twice: under its own period, and as the earlier count of the next.
+    count, none = F.col("count"), F.lit(0).cast("long")
+    entries = rows_from_columns(
+        {period: F.col(period), "now": count, "before": none}, {period: F.col(period) + 1, "now": none, "before": count}
+    )
+    bins = counts.select(variable, value_bin, entries).groupBy(period, variable, value_bin)
+    paired = bins.agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+
+    def share(side: str) -> Column:
+        return (F.col(side) + 0.5) / F.sum(F.col(side) + 0.5).over(Window.partitionBy(period, variable))
+
+    shifts = paired.withColumn("shift", (share("now") - share("before")) * F.log(share("now") / share("before")))
+    indexes = shifts.groupBy(period, variable).agg(
+        F.sum("now").alias("row_count"),
+        F.sum("before").alias("previous_row_count"),
+        F.sum("shift").alias("stability_index"),
+    )
+    return indexes.where(F.least("row_count", "previous_row_count") > 0)

@@ -14,7 +14,14 @@ from casesift.operators.staging import mirror_host, remote_host, unpack_archives
 from casesift.schemas import FILE_REPORT_ID
 from casesift.sources.archives import read_archives, read_members
 from casesift.sources.manifests import drug_event_entries, read_manifests
-from casesift.sources.report_files import REPORT_SUFFIX, StagingArea, parse_files, scan_reports, staging_folder
+from casesift.sources.report_files import (
+    REPORT_SUFFIX,
+    StagingArea,
+    is_report_file,
+    parse_files,
+    scan_reports,
+    staging_folder,
+)
 from casesift.sources.tables import audit_folder, read_table, report_figures, write_table
 from casesift.vocabulary import ARCHIVE_YEARS
 
@@ -76,6 +83,14 @@ def stage_archives(
     return statuses
 
 
+def staged_file_listing(spark: SparkSession, data_dir: str, *, staging_dir: str | None = None) -> DataFrame:
+    """List every staged file with its size and whether ingestion reads it, to find strays and oversized files."""
+    files = StagingArea.open(spark, data_dir, staging_dir).inventory()
+    return files.select(
+        "path", "is_link", F.col("size").alias("size_bytes"), is_report_file(F.col("path")).alias("is_report_file")
+    )
+
+
 def staged_folder_size(spark: SparkSession, data_dir: str, *, staging_dir: str | None = None) -> DataFrame:
     """Measure the staging area, subfolders included. Symbolic links take no room and are only counted."""
     return _total_size(StagingArea.open(spark, data_dir, staging_dir))

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.execution import cached, materialize, new_folder
-from casesift.functions.codes import encode_sex, indicator, is_severe
+from casesift.functions.codes import age_band, burden_band, encode_sex, indicator, is_severe
 from casesift.operators.features import consolidate_patients, measure_burden
-from casesift.operators.summaries import matrix_balance, numeric_summary, severity_rates, sketch_percentiles
+from casesift.operators.summaries import (
+    matrix_balance,
+    numeric_summary,
+    severity_rates,
+    sketch_percentiles,
+    stability_by_period,
+)
 from casesift.plans.inputs import read_design_matrix, read_feature_matrix
 from casesift.sources.tables import read_table, read_tables, report_figures, write_table
-from casesift.vocabulary import NUMERIC_FEATURES, WATCHLIST
+from casesift.vocabulary import MODEL_FEATURES, NUMERIC_FEATURES, UNKNOWN_VALUE, WATCHLIST
 
 log = logging.getLogger(__name__)
 
@@ -85,10 +91,10 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_by_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate severe rates by age, medication burden, watchlist exposure and reporter, with subtotals as 'ALL'."""
-    age, burden, reporter = F.col("patient_age"), F.col("polypharmacy_count"), F.col("reporter_type")
+    reporter = F.col("reporter_type")
     bands = {
-        "age_band": F.when(age < 18, "0-17").when(age < 65, "18-64").otherwise("65+"),
-        "burden_band": F.when(burden < 2, "0-1").when(burden < 5, "2-4").when(burden < 10, "5-9").otherwise("10+"),
+        "age_band": age_band(F.col("patient_age")),
+        "burden_band": burden_band(F.col("polypharmacy_count")),
         "high_risk": F.col("is_high_risk_drug").cast("string"),
         "reporter": F.when(reporter.isin(*REPORTER_CODES), reporter).otherwise("other"),
     }
@@ -117,6 +123,22 @@ def yearly_cohort_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.join(cohort, "report_year", "left").join(previous, "report_year", "left").fillna({"cohort_count": 0})
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each model input has moved since the year before, as a sign that the model needs refitting.
+
+    `stability_index` is the population stability index, where 0.1 is commonly read as a shift and 0.25 as a large
+    one. Ages count by decade and other values up to 10; half a report is added to each bin that either year uses.
+    """
+    bins = [
+        (F.floor(F.col(name) / 10) if name == "patient_age" else F.least(name, F.lit(10))).cast("int").alias(name)
+        for name in MODEL_FEATURES
+        if name != "report_year"
+    ]
+    dated = read_design_matrix(spark, data_dir).where(F.col("report_year") != UNKNOWN_VALUE)
+    values = dated.unpivot(F.col("report_year").cast("int").alias("report_year"), bins, "feature", "bin")
+    return stability_by_period(values, "report_year", "feature", "bin")
+
+
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:

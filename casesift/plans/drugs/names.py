@@ -1,13 +1,17 @@
 """Jobs that bring order into free-text drug names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.functions.text import normalized_name
 from casesift.operators.baskets import drug_items
+from casesift.operators.features import watchlist_hits
 from casesift.operators.ingredients import map_ingredients
 from casesift.operators.spelling import spelling_groups
 from casesift.sources.tables import read_table
+from casesift.vocabulary import WATCHLIST
 
 
 def normalized_polypharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +46,14 @@ def drug_ingredient_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     and evident slips are corrected. Join the result to `drugs` on `drug_name`.
     """
     return map_ingredients(read_table(spark, data_dir, "drugs"))
+
+
+def watchlist_misses(spark: SparkSession, data_dir: str, *, watchlist: Sequence[str] = WATCHLIST) -> DataFrame:
+    """Find the drug names that mean a watchlist substance without containing its term.
+
+    The high-risk flag looks at the name as written, so a slip, an accent or a bare brand hides the exposure.
+    """
+    mapping = map_ingredients(read_table(spark, data_dir, "drugs"))
+    listed = watchlist_hits(mapping, F.col("ingredient"), watchlist).withColumn("term", F.explode("terms"))
+    missed = listed.where(~F.upper("drug_name").contains(F.col("term")))
+    return missed.select("term", "drug_name", "ingredient", "resolution", "row_count")

@@ -4,29 +4,31 @@ They use the drug rows of stored reports. Names are compared in upper case witho
 once however often it repeats a drug.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.execution import literal_frame, materialize
 from casesift.frames import lookup_join, union_all
-from casesift.functions.codes import indicator, is_severe, is_suspect
-from casesift.functions.text import on_watchlist, watch_terms, watchlist_matches
+from casesift.functions.codes import age_band, burden_band, encode_sex, indicator, is_severe, is_suspect
+from casesift.functions.numbers import sum_or_zero
+from casesift.functions.text import on_watchlist, watch_terms
 from casesift.operators.baskets import Baskets, drug_items
-from casesift.operators.features import with_severity
+from casesift.operators.features import watchlist_hits, with_severity
 from casesift.operators.itemsets import frequent_itemsets
 from casesift.operators.ranking import with_rank
 from casesift.operators.summaries import severity_rates
-from casesift.sources.tables import read_tables
+from casesift.plans.inputs import read_feature_matrix
+from casesift.sources.tables import read_table, read_tables
 from casesift.vocabulary import DEATH_CODE, WATCHLIST
 
 
 def watchlist_exposure(spark: SparkSession, data_dir: str, *, watchlist: Sequence[str] = WATCHLIST) -> DataFrame:
     """Show for each watchlist term how many spellings and reports it matches, and how severe those reports are."""
     reports, drugs, outcomes = read_tables(spark, data_dir, "reports", "drugs", "outcomes")
-    name = F.col("drug_name")
-    matches = drugs.where(on_watchlist(name, watchlist)).withColumn("term", F.explode(watchlist_matches(name, watchlist)))
+    matches = watchlist_hits(drugs, F.col("drug_name"), watchlist).withColumn("term", F.explode("terms"))
     exposed = lookup_join(matches, with_severity(reports.select("report_id"), outcomes), "report_id")
     every_term = literal_frame(spark, [(term,) for term in watch_terms(watchlist)], "term string")
     report = F.col("report_id")
@@ -62,6 +64,34 @@ def drug_severity_ranking(
     return with_rank(flagged, [F.desc("severe_rate"), F.desc("report_count"), "drug"], "severity_rank")
 
 
+def adjusted_drug_severity(spark: SparkSession, data_dir: str, *, min_reports: int = 10) -> DataFrame:
+    """Set each suspect drug's crude odds ratio of a severe outcome beside one adjusted for its patients.
+
+    A drug for the old and the heavily medicated looks dangerous whatever it does. The Mantel-Haenszel ratio compares
+    its reports only with cohort reports of the same age band, burden band and sex.
+    """
+    stratum = F.struct(
+        age_band(F.col("patient_age")).alias("age"),
+        burden_band(F.col("polypharmacy_count")).alias("burden"),
+        encode_sex(F.col("patient_sex")).alias("sex"),
+    )
+    matrix = read_feature_matrix(spark, data_dir)
+    cohort = materialize(matrix.select("report_id", "severe_outcome", stratum.alias("stratum")))
+    # Three age bands, four burden bands and three sex codes make at most 36 strata.
+    strata = cohort.groupBy("stratum").agg(F.count("*").alias("size"), F.sum("severe_outcome").alias("severe"))
+    size, severe = cohort.agg(F.count("*"), sum_or_zero("severe_outcome")).first()
+
+    suspects = drug_items(read_table(spark, data_dir, "drugs"), suspects_only=True).distinct()
+    cells = severity_rates(suspects.join(cohort, "report_id").groupBy("drug", "stratum"))
+    cells = cells.join(F.broadcast(strata), "stratum")
+    for_drug, against_drug = _cross_products(F.col("size"), F.col("severe"))
+    adjusted = F.try_divide(F.sum(for_drug / F.col("size")), F.sum(against_drug / F.col("size")))
+    counts = [F.sum(name).alias(name) for name in ("report_count", "severe_count")]
+    drugs = cells.groupBy("drug").agg(*counts, adjusted.alias("adjusted_odds_ratio"))
+    crude = F.try_divide(*_cross_products(F.lit(size), F.lit(severe)))
+    return drugs.where(F.col("report_count") >= min_reports).withColumn("crude_odds_ratio", crude)
+
+
 def drug_pair_severity(spark: SparkSession, data_dir: str, *, min_reports: int = 10) -> DataFrame:
     """Screen for interactions: the severity of reports with two drugs against that of each drug without the other."""
     baskets = _regimens(spark, data_dir)
@@ -85,8 +115,7 @@ def frequent_drug_combinations(
 
     Common means at least `min_reports` reports, and at least one in `one_in` of all stored reports.
     """
-    (reports,) = read_tables(spark, data_dir, "reports")
-    support = max(min_reports, -(-reports.count() // one_in))
+    support = max(min_reports, math.ceil(read_table(spark, data_dir, "reports").count() / one_in))
     regimens = frequent_itemsets(_regimens(spark, data_dir), "drug", support)
     return regimens.select(
         F.col("items").alias("drug_set"), F.size("items").alias("set_size"), "report_count", "severe_count"
@@ -96,3 +125,10 @@ def frequent_drug_combinations(
 def _regimens(spark: SparkSession, data_dir: str) -> Baskets:
     reports, drugs, outcomes = read_tables(spark, data_dir, "reports", "drugs", "outcomes")
     return Baskets.collect({"drug": drug_items(drugs)}, with_severity(reports.select("report_id"), outcomes))
+
+
+def _cross_products(size: Column, severe: Column) -> tuple[Column, Column]:
+    """Numerator and denominator of a drug's odds ratio among `size` reports of which `severe` are severe."""
+    severe_with = F.col("severe_count").cast("double")
+    other_with = F.col("report_count") - severe_with
+    return severe_with * (size - severe - other_with), other_with * (severe - severe_with)

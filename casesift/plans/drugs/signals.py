@@ -3,6 +3,8 @@
 Drugs and reactions are compared in upper case without outer spaces, and a report counts once per pair.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def approx_frequent_drug_reactions(spark: SparkSession, data_dir: str, *, one_in
     """
     baskets = _suspects_and_reactions(spark, data_dir, None, every_kind=True)
     all_pairs = baskets.sizes("drug", "reaction").agg(sum_or_zero(F.col("drug") * F.col("reaction"))).first()[0]
-    min_reports = max(1, -(-all_pairs // one_in))
+    min_reports = max(1, math.ceil(all_pairs / one_in))
     pairs = baskets.pairs("drug", "reaction", min_reports)
     for kind, side in (("drug", "a"), ("reaction", "b")):
         heavy = baskets.mentions(kind).groupBy(F.col(kind).alias(side)).count().where(F.col("count") >= min_reports)

@@ -13,6 +13,7 @@ from casesift.functions.numbers import nan_to_null
 from casesift.operators.features import with_severity
 from casesift.operators.flatten import failed_casts
 from casesift.operators.keys import key_violations, orphans
+from casesift.operators.load import check_lines, foreign_lines
 from casesift.operators.summaries import column_profile, severity_rates
 from casesift.schemas import CHILD_TABLES, TEXT_RELATIONS
 from casesift.sources.relations import lines_of, parse_lines, read_staged_lines
@@ -54,6 +55,13 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(failures, "field_name").groupBy("field_name", "raw_value").agg(F.count("*").alias("line_count"))
 
 
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a load without touching the tables: how many lines of each relation it would accept or reject, and why."""
+    lines = read_staged_lines(spark, data_dir)
+    verdicts = union_all([*check_lines(lines).values(), foreign_lines(lines)]).fillna({"reason": "accepted"})
+    return verdicts.groupBy("table_name", F.col("reason").alias("verdict")).agg(F.count("*").alias("line_count"))
+
+
 def data_dictionary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure missing and distinct values of every stored column. Empty text is a value, NaN is not."""
     return stack({name: column_profile(rows) for name, rows in read_case_tables(spark, data_dir).items()}, "table_name")

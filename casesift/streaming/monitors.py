@@ -13,8 +13,8 @@ from casesift.execution import new_folder
 from casesift.functions.casts import compact_date
 from casesift.functions.codes import has_severe_flag, is_usable_id
 from casesift.functions.dates import utc_date, utc_month
-from casesift.functions.text import all_names, on_watchlist, watchlist_matches
-from casesift.operators.features import with_severity
+from casesift.functions.text import all_names
+from casesift.operators.features import watchlist_hits, with_severity
 from casesift.operators.flatten import identified
 from casesift.operators.metrics import class_measures, confusion_counts
 from casesift.operators.ranking import by_risk, top_rows
@@ -63,13 +63,9 @@ def stream_watchlist_monitor(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep `watchlist_windows`: all and severe deliveries per watchlist term, in the week from each UTC day."""
-    names = all_names(F.col("patient.drug.medicinalproduct"))
     feed = identified(stream_table(spark, data_dir, "report_feed", files_per_batch))
-    exposed = feed.where(on_watchlist(names, watchlist)).select(
-        "delivery_id",
-        utc_date(F.col("arrived_at")).alias("day"),
-        has_severe_flag().alias("severe"),
-        watchlist_matches(names, watchlist).alias("terms"),
+    exposed = watchlist_hits(feed, all_names(F.col("patient.drug.medicinalproduct")), watchlist).select(
+        "delivery_id", "terms", utc_date(F.col("arrived_at")).alias("day"), has_severe_flag().alias("severe")
     )
     # Built from dates, the windows begin at UTC midnight in any session time zone.
     starts = F.array(*[F.date_sub("day", days) for days in range(WINDOW_DAYS)])

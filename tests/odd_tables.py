@@ -19,7 +19,9 @@ REACTIONS = ["Rash", "rash ", "RASH", "Fall", "Cough", "Ache", "Itch", "Ödema",
 SEXES = ["1", "1", "2", "2", "2", "M", "F", "m", "0", "", None]
 AGES = [0.0, 0.5, 17.9, 18.0, 40.0, 64.5, 65.0, 90.0, 120.0, 120.5, -1.0, float("nan"), None]
 AGE_TEXTS = ["45", "45", "70", " 45 ", ".5", "5.", "+30", "1e2", "121", "-1", "6d", "NaN", "4,5", "45\n", "", None]
-DATE_TEXTS = ["20200229", "20251231", "20260101", "20230230", "202301", "2023-01-15", "00000000", "20200229\n", "", None]
+DATE_TEXTS = [
+    "20200229", "20251231", "20260101", "20230230", "202301", "2023-01-15", "00000000", "20200229\n", "", None,
+]
 REPORTERS = ["1", "2", "5", "05", "9", " 1", "Physician", "", None]
 COUNTRIES = ["US", "US", "US", "us", "NA", "ALL", "", None]
 CODES = ["DE", "LT", "HO", "DS", "DS", "CA", "OT", "OT", "de", "XX", None]
@@ -125,7 +127,8 @@ def _lines(rng):
         for _ in range(120):
             row = {name: rng.choice(values.get(name, ["1", "", None])) for name in schema.names[1:]}
             line = json.dumps({"report_id": _child_id(rng), **row, "pt": rng.choice(REACTIONS)})
-            lines.append((table, rng.choice([*[line] * 15, line[:-1], line + line, line + " x", f"[{line}]", "{}", ""])))
+            damaged = [line[:-1], line + line, line + " x", f"[{line}]", "{}", ""]
+            lines.append((table, rng.choice([line] * 15 + damaged)))
     return lines
 
 

@@ -74,7 +74,12 @@ def test_frequent_sets_of_every_size_with_their_severe_counts(spark, narrow_limi
 
 @pytest.mark.parametrize(
     "job",
-    [severity.drug_pair_severity, signals.drug_reaction_signals, signals.top_reactions_per_drug, signals.reaction_spikes],
+    [
+        severity.drug_pair_severity,
+        signals.drug_reaction_signals,
+        signals.top_reactions_per_drug,
+        signals.reaction_spikes,
+    ],
 )
 def test_jobs_give_the_same_rows_when_many_reports_are_wide(spark, narrow_limit, job):
     assert_matches_sql(job(spark, sample_dir("sf0.01")), job.__name__, sample_dir("sf0.01"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casesift.execution import literal_frame
 from casesift.operators.components import connected_components
 from casesift.operators.spelling import LONG_NAME
-from casesift.plans.drugs.names import drug_ingredient_mapping, drug_spelling_groups
+from casesift.plans.drugs.names import drug_ingredient_mapping, drug_spelling_groups, watchlist_misses
 from tests.support import assert_rows, data_folder, sample_dir, stored_rows
 
 
@@ -97,3 +97,10 @@ def test_the_sample_shrinks_to_far_fewer_ingredients_without_losing_a_name(spark
     assert not mapping.duplicated(["drug_name", "ingredient"]).any()
     assert mapping.ingredient.nunique() < len(names) / 2
     assert (mapping[mapping.ingredient.isna()].drug_name.str.strip() == "").all()
+
+
+def test_slips_accents_and_brands_that_hide_a_watchlist_term_are_found(spark, tmp_path):
+    plain = ["WARFARIN"] * 9 + ["warfarin", "WARFARIN 5 MG", "THINNEX (WARFARIN)", "WARFARON"]
+    expected = [("WARARIN", "respelled"), ("Wárfarin", "cleaned"), ("THINNEX", "brand")]
+    data_dir = drugs_folder(tmp_path, plain + [name for name, _ in expected])
+    assert_rows(watchlist_misses(spark, data_dir), [("WARFARIN", name, "WARFARIN", how, 1) for name, how in expected])

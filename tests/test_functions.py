@@ -30,7 +30,8 @@ def test_only_decimal_numbers_parse(spark, settings, ansi):
 
 def test_only_real_eight_digit_dates_parse(spark):
     invalid = ["20230229", "202301", "2023-01-15", "00000000", "00000101", "202301011", "20230101\n", "", None]
-    check(spark, casts.compact_date, {"20200229": date(2020, 2, 29), "00010101": date(1, 1, 1)} | dict.fromkeys(invalid))
+    valid = {"20200229": date(2020, 2, 29), "00010101": date(1, 1, 1)}
+    check(spark, casts.compact_date, valid | dict.fromkeys(invalid))
 
 
 def test_numeric_codes_are_digits_only_and_finite(spark):
@@ -47,9 +48,10 @@ def test_watchlist_matches_inside_words_but_keeps_accents(spark):
 
 
 def test_watchlist_terms_are_literal_and_may_be_none(spark):
-    check(spark, lambda name: text.watchlist_matches(name, ["a.c", "(", ""]), {"A.C (": ["(", "A.C"], "abc": []})
+    terms = text.watch_terms(["a.c", "(", ""])
+    check(spark, lambda name: text.contained_fragments(name, terms), {"A.C (": ["(", "A.C"], "ABC": []})
     check(spark, lambda name: text.on_watchlist(name, []), {"ASPIRIN": False})
-    check(spark, lambda name: text.watchlist_matches(name, []), {"ASPIRIN": []})
+    check(spark, lambda name: text.contained_fragments(name, []), {"ASPIRIN": []})
 
 
 def test_normalised_names_keep_letters_and_numbers_of_any_script(spark):
@@ -66,10 +68,10 @@ def test_integer_division_is_exact_beyond_floating_point(spark):
 
 
 def test_a_list_is_found_only_in_one_complete_object(spark):
-    broken = ["", "null", "[]", "{} x", "{}{}", "{},{}", "{}]", "{'r': []}", '{"r": [{}', '{"x": NaN}', '{"x": 1,}', None]
+    broken = ["", "null", "[]", "{} x", "{}{}", "{},{}", "{}]", "{'r': []}", '{"r": [{}', '{"x": NaN}', '{"x": 1,}']
     barren = ["{}", ' {"r": null}\n', '{"r": {"a": "1"}}', '{"r": "[{}]"}']
     mixed = {'{"r": [{"a": 1}, "text", null, {"a": "\\u00e9"}]}': [{"a": "1"}, {"a": None}, None, {"a": "é"}]}
-    cases = dict.fromkeys(broken) | dict.fromkeys(barren, []) | mixed
+    cases = dict.fromkeys([*broken, None]) | dict.fromkeys(barren, []) | mixed
     check(spark, lambda document: documents.parse_list_at(document, ["r"], record(a=TEXT)), cases)
 
 
@@ -110,6 +112,7 @@ def test_product_names_are_reduced_to_their_substances(spark):
         "ALPHAZOL\\BETAMIDE AND GAMMAVIR/ALPHAZOL": ["ALPHAZOL", "BETAMIDE", "GAMMAVIR"],
         "MIX: ALPHAZOL 865 MG; BETAMIDE 3%": ["ALPHAZOL", "BETAMIDE"],
         "DUOVEX (ALPHAZOL + BETAMIDE) WITH SOLOVEX (GAMMAVIR)": ["ALPHAZOL", "BETAMIDE", "GAMMAVIR"],
+        "ZORVEX (ALPHAZOL) LOT 5B8F6C": ["ALPHAZOL"],
         "ALPHAZOL (10 MG)": ["ALPHAZOL"],
         "MAGNESIUM SULFATE INJECTION": ["MAGNESIUM SULFATE"],
         "VITAMIN B12": ["VITAMIN B12"],

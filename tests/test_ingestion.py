@@ -50,7 +50,10 @@ WORKED_EXAMPLE = report_file(
         "patient": patient("2", "0.5", drug=drug("INSULIN", "3"), reaction={"reactionmeddrapt": "Rash"}),
     },
     {"safetyreportid": "R3", "receivedate": "202512", "seriousnesslifethreatening": 1, "patient": patient("0", "120")},
-    {"safetyreportid": "R4", "patient": patient("F", "0", drug=[drug("APOMORPHINE", "1")] * 2 + [drug(None, "1"), None])},
+    {
+        "safetyreportid": "R4",
+        "patient": patient("F", "0", drug=[drug("APOMORPHINE", "1"), drug("APOMORPHINE", "1"), drug(None, "1"), None]),
+    },
     {"safetyreportid": "R5", "patient": patient("1", "121")},
     {"safetyreportid": "R6", "patient": patient("2", "unk", drug={})},
     {"safetyreportid": "R7", "patient": "withheld"},

@@ -55,8 +55,7 @@ def test_group_limits_apply_before_the_shuffle(spark, plan_of):
 
 
 def test_a_lookup_join_splits_its_hot_key(spark, cluster_plans, settings, plan_of):
-    rows = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 50 > 0, 0).otherwise(F.col("id")).alias("key"))
-    rows = rows.withColumn("payload", F.monotonically_increasing_id())
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 50 > 0, 0, id)"))
     tiny_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

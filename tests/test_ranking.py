@@ -85,5 +85,6 @@ def test_split_and_folds_of_the_cohort_are_exact_and_unbiased(spark):
 
 
 def test_equally_good_cuts_tie_to_the_smallest_and_constants_have_none(spark):
-    rows = literal_frame(spark, [(float(x), 1.0, y) for x, y in enumerate([1, 0, 0, 1])], "x double, c double, label int")
+    values = [(float(x), 1.0, label) for x, label in enumerate([1, 0, 0, 1])]
+    rows = literal_frame(spark, values, "x double, c double, label int")
     assert_rows(best_cuts(rows, ["x", "c"]), [("x", 0.0, 1, 3, 1.0, 1 / 3)])
