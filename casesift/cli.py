@@ -9,6 +9,7 @@ from typing import get_args, get_origin
 
 from casesift.catalog import Job, all_jobs
 from casesift.errors import JobError
+from casesift.execution import temporary_intermediates
 from casesift.session import build_session
 
 
@@ -21,14 +22,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, dict(options.conf))
     keywords = {parameter.name: getattr(options, parameter.name) for parameter in _keyword_parameters(options.job)}
     try:
-        result = options.job(spark, options.data_dir, **keywords)
+        with temporary_intermediates(spark):
+            result = options.job(spark, options.data_dir, **keywords)
+            if options.save:
+                result.write.save(options.save, options.format, header=True)
+            else:
+                result.show(options.show, truncate=60)
     except JobError as error:
         print(f"casesift: {error}", file=sys.stderr)
         return 1
-    if options.save:
-        result.write.save(options.save, options.format, header=True)
-    else:
-        result.show(options.show, truncate=60)
     return 0
 
 

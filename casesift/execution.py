@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casesift import paths
 from casesift.errors import JobError
 
 Item = TypeVar("Item")
@@ -20,6 +21,9 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process has created for intermediate tables, oldest first.
+_intermediates: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may do without the setting."""
@@ -45,10 +49,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     its real size when it decides whether to broadcast it.
     """
     path = new_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    _intermediates.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that `materialize` created during it. Job outputs stay.
+
+    Results may read from those tables, so they have to be used up inside the block.
+    """
+    earlier = len(_intermediates)
+    try:
+        yield
+    finally:
+        while len(_intermediates) > earlier:
+            file_system, created = paths.locate(spark, _intermediates.pop())
+            file_system.delete(created, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold `rows` on the executors while the block runs several actions on it. Lost parts are recomputed."""
@@ -78,11 +98,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of few files before costly per-row work. A scan of many files is left as it is."""
-    spark = scan.sparkSession
-    if len(scan.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return scan
-    return scan.repartition(parallelism(spark))
+    """Deal a small scan out to all cores before costly per-row work. A large one is left as it is, unshuffled.
+
+    Small files often hold a single row group, which one task reads however many splits there are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

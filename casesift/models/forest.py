@@ -11,12 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift import paths
 from casesift.errors import MissingInputError, TooFewRowsError
-from casesift.execution import cached, literal_frame
+from casesift.execution import cached, literal_frame, materialize
 from casesift.functions.codes import is_alert
 from casesift.operators.features import encode_features, report_features
-from casesift.operators.sampling import balanced_weights, class_sizes, per_label
-from casesift.sources import paths
+from casesift.operators.sampling import balanced_weights, per_label
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES, TRAINING_ROW_FLOOR
 
 # Share of the training rows that each tree draws, with replacement.
@@ -25,8 +25,11 @@ BOOTSTRAP_SHARE = 0.2
 # MLlib looks for splits between bins. This many give every whole year of age a bin of its own.
 FEATURE_BINS = 128
 
-# A task holds two integers per row and tree, so this keeps it well under a gigabyte.
-MAX_ROWS_PER_TASK = 250_000
+# A task holds a few integers per row and tree, so this keeps it to some hundred megabytes.
+MAX_ROWS_PER_TASK = 100_000
+
+# More reports than this with one profile are fitted as this many equal blocks, of which a tree draws about a hundred.
+MAX_BLOCKS = 500
 
 FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 SETTING_SCHEMA = "trees int, max_depth int, min_leaf_rows int, max_features string"
@@ -61,8 +64,7 @@ class SeverityModel:
     def score(self, design: DataFrame) -> DataFrame:
         """Add `score`, the probability of a severe outcome, and `prediction` to design matrix rows."""
         predicted = self.forest.transform(_assembled(design, self.features))
-        scored = predicted.select(*design.columns, vector_to_array(F.col("probability")).alias("score"))
-        scored = scored.withColumn("score", F.col("score")[1])
+        scored = predicted.select(*design.columns, vector_to_array(F.col("probability"))[1].alias("score"))
         return scored.withColumn("prediction", is_alert(F.col("score")).cast("int"))
 
     def score_reports(self, nested: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -124,46 +126,58 @@ class TrainingSet:
         return SeverityModel(forest.setRawPredictionCol("").setPredictionCol(""), setting, tuple(features))
 
 
+def count_profiles(design: DataFrame, *by: str) -> DataFrame:
+    """The distinct combinations of features and label with their number of `reports`; counted input is added up.
+
+    The features are coarse, so the number of profiles levels off while the reports keep growing.
+    """
+    reports = F.sum("reports") if "reports" in design.columns else F.count("*")
+    return materialize(design.groupBy(*by, *MODEL_FEATURES, "label").agg(reports.alias("reports")))
+
+
 @contextmanager
-def training_set(design: DataFrame, seed: int = DEFAULT_SEED) -> Iterator[TrainingSet]:
-    """Weight design matrix rows so that both classes count equally, and lay them out for fitting.
+def training_set(design: DataFrame, seed: int = DEFAULT_SEED, fits: int = 1) -> Iterator[TrainingSet]:
+    """Weight design matrix rows, or their profiles, so that both classes count equally, and lay them out for fitting.
+
+    Each report is a row of its own, except that a very common profile is bundled into `MAX_BLOCKS` rows that carry
+    its full weight. Every report still counts, and the cost of a fit follows the profiles and not the data.
 
     MLlib seeds its bootstrap by partition and row position. The layout therefore depends on the rows alone: the
     same rows give the same forest on any cluster, and a lost partition is redrawn exactly as it was.
     """
-    class_rows = class_sizes(design)
-    weighted = design.select(
-        "report_id",
+    profiles = count_profiles(design).withColumn("blocks", F.least("reports", F.lit(MAX_BLOCKS)))
+    classes = profiles.groupBy("label").agg(F.sum("reports"), F.sum("blocks")).collect()
+    class_weight = per_label(balanced_weights({label: reports for label, reports, _ in classes}))
+    weighted = profiles.select(
         *MODEL_FEATURES,
         F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-        per_label(balanced_weights(class_rows)).alias("weight"),
+        (class_weight * F.col("reports") / F.col("blocks")).alias("weight"),
+        F.explode(F.sequence(F.lit(1), "blocks")).alias("block"),
     )
-    partitions = training_partitions(sum(class_rows.values()))
-    with cached(weighted.repartition(partitions, "report_id").sortWithinPartitions("report_id")) as rows:
+    identity = [*MODEL_FEATURES, "label", "block"]
+    partitions = training_partitions(sum(blocks for *_, blocks in classes), fits)
+    with cached(weighted.repartition(partitions, *identity).sortWithinPartitions(identity)) as rows:
         yield TrainingSet(rows, seed)
 
 
-def fit_forest(design: DataFrame, setting: ForestSetting = UNTUNED, seed: int = DEFAULT_SEED) -> SeverityModel:
+def fit_forest(
+    design: DataFrame, setting: ForestSetting = UNTUNED, seed: int = DEFAULT_SEED, fits: int = 1
+) -> SeverityModel:
     """Fit one forest on all the given design matrix rows."""
-    with training_set(design, seed) as training:
+    with training_set(design, seed, fits) as training:
         return training.fit(setting)
 
 
-def training_partitions(row_count: int) -> int:
-    """How many tasks share a fit.
+def training_partitions(row_count: int, fits: int = 1) -> int:
+    """How many tasks share a fit, if `fits` of them run side by side.
 
     Each task sends a histogram per open node, so more tasks shorten the scan but lengthen the merge. The best
     count grows with the root of the rows, until memory demands more.
     """
-    balanced = 2 ** round(math.log2(max(1.0, row_count / 1000)) / 2)
+    balanced = 2 ** round(math.log2(max(1.0, row_count / (1000 * fits))) / 2)
     return max(balanced, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 
-def fits_at_once(spark: SparkSession, row_count: int) -> int:
-    """How many fits of this size it takes to keep the cluster busy between their many short stages."""
-    return max(1, min(8, 4 * spark.sparkContext.defaultParallelism // training_partitions(row_count)))
-
-
 def require_trainable(row_count: int) -> None:
     """Refuse a cohort that is too small to train on."""
     if row_count <= TRAINING_ROW_FLOOR:

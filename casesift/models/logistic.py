@@ -1,41 +1,77 @@
-"""Adjusted odds ratios from an unpenalised logistic regression."""
+"""Adjusted odds ratios from an unpenalised logistic regression, by Newton's method on Spark aggregates.
+
+The coefficients are the result here, so they have to be accurate and a missing optimum has to show. MLlib's
+reweighted least squares does not converge on heavily weighted rows, and its L-BFGS stops silently wherever it is.
+"""
 
-import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casesift.execution import literal_frame, materialize
+from casesift.execution import cached, literal_frame
 from casesift.functions.numbers import sum_or_zero
 
-MAX_ITERATIONS = 50
-TOLERANCE = 1e-9
+MAX_PASSES = 100
+
+# Newton's error is about the square of its last step.
+LAST_STEP = 1e-7
 
 
 def odds_ratios(rows: DataFrame, label: str, terms: Sequence[str]) -> DataFrame:
     """`term`, `odds_ratio` per unit and `row_count`, for the intercept and each term.
 
     Equal rows are merged into one weighted row first. The likelihood is the same, and the iterations then pass over
-    the distinct patterns only. A ratio is null if its term never varies; all are if the fit has no finite optimum.
+    the distinct patterns only. A ratio is null if its term never varies; all are if there is no single finite optimum.
     """
-    patterns = materialize(rows.groupBy(label, *terms).agg(F.count("*").alias("weight")))
-    spans = [(F.min(name) < F.max(name)).alias(name) for name in (label, *terms)]
-    overview = patterns.agg(sum_or_zero("weight").alias("row_count"), *spans).first()
-    varying = [term for term in terms if overview[term]]
-    ratios = _fit(patterns, label, varying) if overview[label] else {}
+    counted = rows.groupBy(label, *terms).agg(F.count("*").alias("weight"), F.lit(1.0).alias("intercept"))
+    with cached(counted) as patterns:
+        spans = [(F.min(name) < F.max(name)).alias(name) for name in (label, *terms)]
+        overview = patterns.agg(sum_or_zero("weight").alias("row_count"), *spans).first()
+        fitted = ["intercept", *[term for term in terms if overview[term]]]
+        coefficients = _maximize_likelihood(patterns, label, fitted) if overview[label] else []
+    ratios = dict(zip(fitted, np.exp(coefficients).tolist()))
     result = [(term, ratios.get(term), overview.row_count) for term in ("intercept", *terms)]
     return literal_frame(rows.sparkSession, result, "term string, odds_ratio double, row_count long")
 
 
-def _fit(patterns: DataFrame, label: str, terms: list[str]) -> dict[str, float]:
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol=label, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    )
-    model = regression.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(patterns))
-    if model.summary.numIterations >= MAX_ITERATIONS:
-        return {}
-    coefficients = {"intercept": model.intercept, **dict(zip(terms, model.coefficients))}
-    return {term: math.exp(coefficient) for term, coefficient in coefficients.items()}
+def _maximize_likelihood(patterns: DataFrame, label: str, terms: Sequence[str]) -> Sequence[float]:
+    """The coefficients, or none if they do not settle. A step that lowers the likelihood is halved."""
+    eta, risk, weight = F.col("eta"), F.col("risk"), F.col("weight")
+    softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+    curvature = weight * risk * (1 - risk)
+    sums = [
+        F.sum(weight * (F.col(label) * eta - softplus)),
+        F.array(*[F.sum(weight * (F.col(label) - risk) * F.col(term)) for term in terms]),
+        F.array(*[F.sum(curvature * F.col(a) * F.col(b)) for a, b in combinations_with_replacement(terms, 2)]),
+    ]
+
+    accepted, step, best = np.zeros(len(terms)), np.zeros(len(terms)), -np.inf
+    for _ in range(MAX_PASSES):
+        trial = accepted + step
+        linear = patterns.withColumn("eta", sum(F.col(term) * value for term, value in zip(terms, trial.tolist())))
+        likelihood, gradient, upper = linear.withColumn("risk", F.exp(eta - softplus)).agg(*sums).first()
+        if likelihood < best and not np.isclose(likelihood, best, rtol=1e-10, atol=0):
+            step /= 2
+            continue
+        hessian = _symmetric(upper, len(terms))
+        if _is_singular(hessian):
+            break
+        accepted, best, step = trial, likelihood, np.linalg.solve(hessian, gradient)
+        if np.abs(step).max() < LAST_STEP:
+            return accepted + step
+    return []
+
+
+def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T
+
+
+def _is_singular(hessian: np.ndarray) -> bool:
+    """Whether the terms are collinear, judged apart from their units."""
+    scales = np.sqrt(hessian.diagonal())
+    return not scales.all() or np.linalg.matrix_rank(hessian / np.outer(scales, scales), tol=1e-13) < len(scales)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casesift.execution import concurrently, literal_frame, materialize
 from casesift.frames import union_all
-from casesift.models.forest import SETTING_SCHEMA, ForestSetting, fits_at_once, training_set
+from casesift.models.forest import SETTING_SCHEMA, ForestSetting, count_profiles, training_set
 from casesift.operators.metrics import ranking_quality
 from casesift.operators.sampling import FOLDS, Split
 from casesift.vocabulary import DEFAULT_SEED
@@ -50,7 +50,8 @@ def draw_settings(seed: int = DEFAULT_SEED, count: int = CANDIDATES) -> list[For
 
 def cross_validate(split: Split, settings: Sequence[ForestSetting], seed: int = DEFAULT_SEED) -> list[Trial]:
     """Score each training fold under each setting, by a forest fitted on the other folds. Test rows stay unseen."""
-    quality = ranking_quality(_score_folds(split, settings, seed), ["candidate", "fold"]).collect()
+    scored = _score_folds(split, settings, seed)
+    quality = ranking_quality(scored, ["candidate", "fold"], weight="reports").collect()
     measured = {(row.candidate, row.fold): row.average_precision for row in quality}
     return [
         Trial(setting, tuple(measured[candidate, fold] for fold in range(FOLDS)))
@@ -76,16 +77,20 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 
 def _score_folds(split: Split, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
     spark, fold_number = split.rows.sparkSession, F.col("fold")
+    profiles = count_profiles(split.train, "fold")
+    # The largest forests start first, so that none of them is left running alone at the end.
+    by_size = sorted(range(len(settings)), key=lambda index: -settings[index].trees * settings[index].max_depth)
+    fits = list(product(by_size, range(FOLDS)))
     with ExitStack() as held:
-        others = [held.enter_context(training_set(split.train.where(fold_number != f), seed)) for f in range(FOLDS)]
+        others = [
+            held.enter_context(training_set(profiles.where(fold_number != fold), seed, len(fits)))
+            for fold in range(FOLDS)
+        ]
 
         def score(fit: tuple[int, int]) -> DataFrame:
             candidate, fold = fit
-            scored = others[fold].fit(settings[candidate]).score(split.train.where(fold_number == fold))
+            scored = others[fold].fit(settings[candidate]).score(profiles.where(fold_number == fold))
             # Writing the scores out lets go of the forest, which may have millions of nodes.
-            return materialize(scored.select(F.lit(candidate).alias("candidate"), "fold", "score", "label"))
+            return materialize(scored.select(F.lit(candidate).alias("candidate"), "fold", "score", "label", "reports"))
 
-        # The largest forests start first, so that none of them is left running alone at the end.
-        by_size = sorted(range(len(settings)), key=lambda index: -settings[index].trees * settings[index].max_depth)
-        fits = product(by_size, range(FOLDS))
-        return union_all(concurrently(spark, score, fits, fits_at_once(spark, split.row_count)))
+        return union_all(concurrently(spark, score, fits))

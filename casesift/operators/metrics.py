@@ -19,13 +19,16 @@ RESOLUTIONS = (2**12, 2**24, None)
 ROUNDING_SLACK = 1e-9
 
 
-def score_steps(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_steps(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """One row per group and distinct score, describing the alerts that a threshold at this score raises.
 
     `reports` and `positives` have exactly this score; `flagged` and `true_positives` have at least this score, and
-    their `_total` columns cover the group.
+    their `_total` columns cover the group. If rows stand for several reports each, `weight` names their count.
     """
-    counts = scored.groupBy(*by, "score").agg(F.count("*").alias("reports"), F.sum("label").alias("positives"))
+    reports = F.col(weight) if weight else F.lit(1)
+    counts = scored.groupBy(*by, "score").agg(
+        F.sum(reports).alias("reports"), F.sum(reports * F.col("label")).alias("positives")
+    )
     return _accumulate(counts, by).withColumns(
         {
             "precision": F.col("true_positives") / F.col("flagged"),
@@ -66,9 +69,9 @@ def summarize_steps(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return figures.withColumn("lift", F.try_divide("pr_auc", "baseline") - 1)
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ranking_quality(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The figures of `summarize_steps` straight from scored rows."""
-    return summarize_steps(score_steps(scored, by), by)
+    return summarize_steps(score_steps(scored, by, weight), by)
 
 
 def thresholds_for_recall(steps: DataFrame, percentages: Sequence[int]) -> DataFrame:

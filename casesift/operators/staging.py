@@ -11,10 +11,10 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift import paths
 from casesift.execution import cached, literal_frame, materialize
 from casesift.frames import lookup_join
 from casesift.functions.text import unpacked_name
-from casesift.sources import paths
 from casesift.sources.archives import extract_members, list_members
 from casesift.sources.download import download
 from casesift.sources.folders import WORK_FOLDER

@@ -1,28 +1,30 @@
 """Questions about paths, answered by the same file systems that Spark reads and writes through."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, scheme included, as Spark's file scans spell it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a small folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift import paths
 from casesift.errors import JobError
 from casesift.execution import cached, materialize, new_folder
 from casesift.frames import count_rows_by, stack
@@ -19,7 +20,6 @@ from casesift.operators.merge import latest_deliveries, merge_tables
 from casesift.plans.acquisition.jobs import stage_archives
 from casesift.plans.cohort.jobs import build_feature_matrix
 from casesift.schemas import CASE_TABLES, CHILD_TABLES, FILE_REPORT_ID, row_count_column
-from casesift.sources import paths
 from casesift.sources.relations import read_staged_lines, write_relations
 from casesift.sources.report_files import (
     StagingArea,

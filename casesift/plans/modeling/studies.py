@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casesift.execution import concurrently, literal_frame, materialize
 from casesift.frames import rows_from_columns
 from casesift.functions.codes import indicator
-from casesift.models.forest import SeverityModel, fit_forest, fits_at_once, training_set
+from casesift.models.forest import SeverityModel, fit_forest, training_set
 from casesift.models.logistic import odds_ratios
 from casesift.operators.cuts import best_cuts
 from casesift.operators.metrics import ranking_quality
@@ -34,13 +34,14 @@ def out_of_time_validation(
     dated = materialize(read_design_matrix(spark, data_dir).where(year != UNKNOWN_VALUE))
     year_rows = dict(dated.groupBy(year).count().collect())
     earlier = {test: sum(rows for seen, rows in year_rows.items() if seen < test) for test in test_years}
+    testable = [test for test, rows in earlier.items() if test in year_rows and rows > TRAINING_ROW_FLOOR]
 
     def validate(test: int) -> tuple:
-        quality = _quality(fit_forest(dated.where(year < test), seed=seed), dated.where(year == test))
+        model = fit_forest(dated.where(year < test), seed=seed, fits=len(testable))
+        quality = _quality(model, dated.where(year == test))
         return test, earlier[test], quality.report_count, quality.baseline, quality.average_precision
 
-    testable = [test for test, rows in earlier.items() if test in year_rows and rows > TRAINING_ROW_FLOOR]
-    results = concurrently(spark, validate, testable, fits_at_once(spark, sum(year_rows.values())))
+    results = concurrently(spark, validate, testable)
     schema = "test_year int, train_rows long, test_rows long, baseline double, average_precision double"
     return literal_frame(spark, results, schema)
 
@@ -55,12 +56,12 @@ def reporter_type_ablation(spark: SparkSession, data_dir: str, *, seed: int = DE
         "all_features": MODEL_FEATURES,
         "without_reporter_type": [name for name in MODEL_FEATURES if name != "reporter_type"],
     }
-    with training_set(split.train, seed) as training:
+    with training_set(split.train, seed, fits=len(variants)) as training:
 
         def measure(features: Sequence[str]) -> Row:
             return _quality(training.fit(features=features), split.test)
 
-        qualities = concurrently(spark, measure, variants.values(), fits_at_once(spark, split.row_count))
+        qualities = concurrently(spark, measure, variants.values())
     rows = [
         (name, len(features), quality.report_count, quality.baseline, quality.average_precision)
         for (name, features), quality in zip(variants.items(), qualities)

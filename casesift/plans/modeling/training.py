@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casesift.execution import concurrently, literal_frame, materialize, new_folder
 from casesift.frames import union_all
-from casesift.models.forest import SeverityModel, fit_forest, fits_at_once
+from casesift.models.forest import SeverityModel, fit_forest
 from casesift.models.search import CANDIDATES, best_trial, cross_validate, draw_settings, trial_table
 from casesift.operators import metrics
 from casesift.operators.ranking import by_risk, with_rank
@@ -122,11 +122,11 @@ def score_backlog(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEE
     split = trainable_split(spark, data_dir, seed, test_share=Fraction(0))
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit_forest(split.rows.where(F.col("fold") != fold), seed=seed)
+        model = fit_forest(split.rows.where(F.col("fold") != fold), seed=seed, fits=FOLDS)
         scored = model.score(split.rows.where(F.col("fold") == fold))
         return materialize(scored.select("report_id", "label", "fold", "score"))
 
-    folds = concurrently(spark, score_fold, range(FOLDS), fits_at_once(spark, split.row_count))
+    folds = concurrently(spark, score_fold, range(FOLDS))
     return with_rank(union_all(folds), by_risk(), "queue_rank")
 
 

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.sources import folders, paths
+from casesift import paths
+from casesift.sources import folders
 from casesift.sources.folders import write_file
 from casesift.sources.tables import read_table
 from casesift.tasks import flat_map, travels_with_tasks

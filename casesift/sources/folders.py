@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from casesift.execution import literal_frame, materialize, parallelism
-from casesift.sources import paths
+from casesift import paths
+from casesift.execution import literal_frame, materialize, spread
 from casesift.tasks import flat_map, travels_with_tasks
 
 LISTING = "path string, is_link boolean, modified_ns long, size long"
@@ -57,10 +57,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return literal_frame(spark, [], LISTING)
     entries = partial(_entries, paths.qualified(spark, folder))
     schema = f"{LISTING}, is_folder boolean"
-    top = materialize(flat_map(literal_frame(spark, [("",)], "path string"), entries, schema))
-    subfolders = top.where(F.col("is_folder") & ~F.col("is_link") & (F.col("path") != WORK_FOLDER))
-    below = materialize(flat_map(subfolders.select("path").repartition(parallelism(spark), "path"), entries, schema))
-    return top.unionByName(below).where(~F.col("is_folder")).drop("is_folder")
+    found = materialize(flat_map(literal_frame(spark, [("",)], "path string"), entries, schema))
+    subfolders = found.where(F.col("is_folder") & ~F.col("is_link") & (F.col("path") != WORK_FOLDER)).select("path")
+    if not subfolders.isEmpty():
+        found = found.unionByName(materialize(flat_map(spread(subfolders), entries, schema)))
+    return found.where(~F.col("is_folder")).drop("is_folder")
 
 
 def write_file(root: str, path: str, source: BinaryIO) -> None:

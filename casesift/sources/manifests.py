@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift import paths
 from casesift.functions.casts import decimal_number
 from casesift.functions.documents import parse_list_at
 from casesift.functions.text import contains_any
 from casesift.schemas import MANIFEST_ENTRY
-from casesift.sources import folders, paths
+from casesift.sources import folders
 from casesift.sources.tables import read_table
 
 DRUG_EVENT_LIST = ("results", "drug", "event", "partitions")

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift import paths
 from casesift.errors import MissingInputError
 from casesift.execution import concurrently
 from casesift.frames import stack, with_fenced_columns
 from casesift.functions.documents import parse_object
 from casesift.schemas import TEXT, TEXT_RELATIONS, record
-from casesift.sources import paths
 from casesift.sources.tables import read_table
 
 KEEP_NULL_FIELDS = {"ignoreNullFields": "false"}

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casesift import paths
 from casesift.errors import MissingInputError
-from casesift.execution import literal_frame, materialize, spread
+from casesift.execution import literal_frame, spread
 from casesift.frames import with_fenced_columns
 from casesift.functions.documents import parse_entries, parse_list_at
 from casesift.schemas import DRUG_ENTRY, FILE_REPORT, REACTION_ENTRY, TABLES
-from casesift.sources import folders, paths
+from casesift.sources import folders
 from casesift.sources.tables import has_table, read_table
 
 REPORT_SUFFIX = ".json"
@@ -45,11 +46,13 @@ class StagingArea:
     def report_files(self) -> DataFrame:
         """`path` and `content` of the files that ingestion reads."""
         wanted = is_report_file(F.col("path"))
-        packed = spread(self._packed().where(wanted).select("path", "content"))
-        if not paths.exists(self.spark, self.folder):
-            return packed
-        loose = folders.decode_content(folders.read_files(self.spark, self.folder, f"*{REPORT_SUFFIX}")).where(wanted)
-        return loose.unionByName(packed.join(materialize(loose.select("path")), "path", "left_anti"))
+        files = self._packed().where(wanted).select("path", "content")
+        if has_table(self.spark, self.data_dir, "raw_files"):
+            files = spread(files).join(folders.list_files(self.spark, self.folder), "path", "left_anti")
+        if paths.exists(self.spark, self.folder):
+            loose = folders.read_files(self.spark, self.folder, f"*{REPORT_SUFFIX}")
+            files = files.unionByName(folders.decode_content(loose.where(wanted)))
+        return files
 
     def _packed(self) -> DataFrame:
         if has_table(self.spark, self.data_dir, "raw_files"):

@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift import paths
 from casesift.errors import MissingInputError
 from casesift.execution import concurrently
 from casesift.functions.codes import is_valid_score
 from casesift.schemas import CASE_TABLES, TABLES
-from casesift.sources import paths
 
 log = logging.getLogger(__name__)
 

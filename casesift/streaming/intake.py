@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import new_folder
+from casesift.execution import new_folder, spread
 from casesift.frames import count_rows_by, stack
 from casesift.functions.codes import has_severe_flag, indicator, is_usable_id
 from casesift.functions.documents import present_entries
@@ -34,12 +34,15 @@ def stream_file_ingestion(
     Every row keeps the `path` of its file, and broken files are recorded in `file_status`. The result gives each
     file's status and the rows that the relations hold from it.
     """
-    reports = scan_reports(stream_report_files(spark, data_dir, staging_dir, files_per_batch), keep_barren=True)
+    files = stream_report_files(spark, data_dir, staging_dir, files_per_batch)
 
-    def divide(batch: DataFrame) -> dict[str, DataFrame]:
-        return {**flatten_reports(batch, ["path"]), "file_status": file_statuses(batch)}
+    def parse(batch: DataFrame) -> DataFrame:
+        return scan_reports(spread(batch), keep_barren=True)
+
+    def divide(reports: DataFrame) -> dict[str, DataFrame]:
+        return {**flatten_reports(reports, ["path"]), "file_status": file_statuses(reports)}
 
-    tables = fan_out_stream(reports, divide, output_dir or new_folder(spark, "ingested"), interval)
+    tables = fan_out_stream(files, divide, output_dir or new_folder(spark, "ingested"), interval, parse)
     counts = count_rows_by("path", {row_count_column(name): tables[name] for name in CASE_TABLES})
     return tables["file_status"].join(counts, "path", "left").fillna(0)
 

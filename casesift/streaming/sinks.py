@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casesift import paths
 from casesift.execution import cached, concurrently, literal_frame
 from casesift.frames import stack
 from casesift.session import default_settings
-from casesift.sources import paths
 
 # State that grows with the stream belongs on disk, with only its changes uploaded after each batch.
 STATE_SETTINGS = {
@@ -158,15 +158,20 @@ def summarize_stream(
 
 
 def fan_out_stream(
-    stream: DataFrame, divide: Callable[[DataFrame], Mapping[str, DataFrame]], output_dir: str, interval: str | None
+    stream: DataFrame,
+    divide: Callable[[DataFrame], Mapping[str, DataFrame]],
+    output_dir: str,
+    interval: str | None,
+    prepare: Transform = lambda batch: batch,
 ) -> dict[str, DataFrame]:
-    """Compute each batch once, `divide` it into named parts, append these to their tables and return the tables."""
+    """`prepare` each batch once, `divide` it into named parts, append these to their tables and return the tables."""
     spark = stream.sparkSession
-    tables = {name: AppendTable(spark, f"{output_dir}/{name}", part.schema) for name, part in divide(stream).items()}
+    shapes = divide(prepare(literal_frame(spark, [], stream.schema)))
+    tables = {name: AppendTable(spark, f"{output_dir}/{name}", part.schema) for name, part in shapes.items()}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            parts = divide(batch)
+        with cached(prepare(batch)) as rows:
+            parts = divide(rows)
             concurrently(spark, lambda name: tables[name].write(parts[name], batch_id), tables)
 
     run_stream(stream, write, output_dir, interval)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from casesift import paths
 from casesift.functions.codes import is_valid_score
 from casesift.schemas import TABLES
-from casesift.sources import folders, paths
+from casesift.sources import folders
 from casesift.sources.report_files import REPORT_SUFFIX, is_report_file, staging_folder
 from casesift.sources.tables import has_table, require_tables
 from casesift.tasks import travels_with_tasks

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from casesift.catalog import sql_for
 from casesift.errors import MissingInputError, TooFewRowsError
 from casesift.execution import literal_frame
-from casesift.models.forest import ForestSetting, SeverityModel, fit_forest, require_trainable, training_partitions
+from casesift.models.forest import (
+    MAX_BLOCKS,
+    ForestSetting,
+    SeverityModel,
+    fit_forest,
+    require_trainable,
+    training_partitions,
+    training_set,
+)
 from casesift.models.logistic import odds_ratios
-from casesift.models.search import Trial, best_trial, draw_settings
+from casesift.models.search import Trial, best_trial, cross_validate, draw_settings
 from casesift.plans.inputs import trainable_split
 from casesift.plans.modeling import studies, training
 from casesift.streaming.intake import score_on_arrival
@@ -169,6 +177,21 @@ def test_a_forest_depends_on_its_rows_but_not_on_their_layout(spark):
     assert rows_of(first.score(split.test)) == rows_of(second.score(split.test))
 
 
+def test_a_hot_profile_is_bundled_but_keeps_its_full_weight(spark):
+    inputs = [F.least("id", F.lit(100.0)).alias(name) for name in MODEL_FEATURES]
+    rows = spark.range(100_000).select(*inputs, (F.col("id") < 100).cast("int").alias("label"))
+    with training_set(rows) as prepared:
+        classes = prepared.rows.groupBy("label").agg(F.count("*"), F.sum("weight"))
+        assert_rows(classes, [(0, MAX_BLOCKS, 50_000), (1, 100, 50_000)])
+
+
+def test_cross_validation_equals_fitting_and_scoring_row_by_row(spark):
+    split = trainable_split(spark, sample_dir("sf0.001"), 42)
+    (trial,) = cross_validate(split, [SMALL_FOREST])
+    scored = fit_forest(split.train.where("fold != 1"), SMALL_FOREST).score(split.train.where("fold = 1")).toPandas()
+    assert trial.fold_aps[1] == pytest.approx(plain_average_precision(scored.score, scored.label))
+
+
 def test_a_forest_of_one_class_scores_zero_and_relies_on_nothing(spark):
     split = trainable_split(spark, sample_dir("sf0.001"), 42)
     model = fit_forest(split.train.where("label = 0"), SMALL_FOREST)
@@ -244,3 +267,14 @@ def test_a_constant_term_or_label_has_no_odds_ratio(spark):
     assert_rows(odds_ratios(rows, "label", ["exposed", "constant"]), expected)
     assert_rows(odds_ratios(rows, "label", ["constant"]), [("intercept", 1.0, 10), ("constant", None, 10)])
     assert_rows(odds_ratios(rows.limit(0), "label", ["exposed"]), [("intercept", None, 0), ("exposed", None, 0)])
+
+
+def test_odds_ratios_survive_hot_patterns_and_an_extreme_report(spark):
+    cells = [(0, 0, 400_000), (0, 1, 2), (1, 0, 1), (1, 1, 3), (10**6, 1, 1)]
+    rows = literal_frame(spark, cells, "x int, y int, n int").select("x", "y", F.explode(F.sequence(F.lit(1), "n")))
+    assert_rows(odds_ratios(rows, "y", ["x"]), [("intercept", 5e-6, 400_007), ("x", 600_000.0, 400_007)])
+
+
+def test_separated_classes_have_no_odds_ratios(spark):
+    rows = literal_frame(spark, [(0, 0), (1, 1)], "x int, y int")
+    assert_rows(odds_ratios(rows, "y", ["x"]), [("intercept", None, 2), ("x", None, 2)])

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from casesift import paths
 from casesift.errors import JobError
-from casesift.execution import materialize, shared_folder
+from casesift.execution import materialize, shared_folder, temporary_intermediates
 from casesift.frames import lookup_join
 from casesift.plans.cohort import jobs as cohort
 from casesift.plans.ingestion.jobs import report_file_scan
@@ -66,12 +67,16 @@ def test_a_lookup_join_splits_its_hot_key(spark, cluster_plans, settings, plan_o
         assert "skew=true" in plan_of(joined)
 
 
-def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
-    (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert path.startswith(f"file://{spark.conf.get('spark.checkpoint.dir')}/")
+def test_only_the_intermediate_tables_of_a_block_are_removed_from_the_shared_folder(spark):
+    (earlier,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with temporary_intermediates(spark):
+        (own,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert paths.qualified(spark, own).startswith(paths.qualified(spark, shared_folder(spark)))
+    assert paths.exists(spark, earlier) and not paths.exists(spark, own)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
