@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from casesift import paths
 from casesift.errors import JobError
+from casesift.session import default_settings, is_single_machine
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder on storage that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="casesift-"))
     return context.getCheckpointDir()
@@ -72,7 +73,9 @@ def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold `rows` on the executors while the block runs several actions on it. Lost parts are recomputed."""
-    rows.persist()
+    # Spark otherwise stops merging small shuffle partitions under a cache, and a write from it makes tiny files.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         rows.count()
         yield rows

@@ -83,19 +83,19 @@ class SeverityModel:
         """Store the model in place of an earlier one. The description comes last and marks it as complete."""
         self.forest.write().overwrite().save(f"{folder}/forest")
         description = literal_frame(spark, [(*astuple(self.setting), self.features)], DESCRIPTION_SCHEMA)
-        description.write.mode("overwrite").json(f"{folder}/description")
+        description.write.mode("overwrite").json(f"{folder}/forest/description")
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether the folder holds a complete model."""
-        return paths.exists(spark, f"{folder}/description/_SUCCESS")
+        return paths.exists(spark, f"{folder}/forest/description/_SUCCESS")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SeverityModel":
         """Read a model that `save` stored."""
         if not cls.is_saved(spark, folder):
             raise MissingInputError(f"no saved model in {folder}")
-        *setting, features = spark.read.schema(DESCRIPTION_SCHEMA).json(f"{folder}/description").first()
+        *setting, features = spark.read.schema(DESCRIPTION_SCHEMA).json(f"{folder}/forest/description").first()
         return cls(RandomForestClassificationModel.load(f"{folder}/forest"), ForestSetting(*setting), tuple(features))
 
 

@@ -26,7 +26,8 @@ def running_totals(
 
     `order` must tell the rows of a group apart. The sorted rows are cut into slices of about equal size, wherever
     the group borders lie; each slice is summed by itself and then shifted by the totals of the slices before it.
-    The cuts are found by sampling, unless the caller knows a `slice_number` that grows evenly along the order.
+    The cuts are found by sampling, unless there are few groups and the caller knows a `slice_number` that grows
+    evenly along the order.
     """
     if slice_number is None:
         rows, slice_number = rows.repartitionByRange(*by, *order), F.spark_partition_id()

@@ -10,21 +10,23 @@ from urllib.request import urlopen
 
 from pyspark.sql import DataFrame
 
-from casesift.execution import parallelism
 from casesift.tasks import flat_map, travels_with_tasks
 
 # A manifest is outside data: it must not be able to point a task at local files.
 SCHEMES = ("http", "https")
 TIMEOUT_SECONDS = 60
 
+# Open connections at most, so that a large cluster does not overwhelm the host.
+CONNECTIONS = 8
+
 # Seconds to wait before each attempt, and the answers of a busy host that are worth another one.
 PAUSES = (0, 1, 2, 4, 8, 16)
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
 
 
 def download(urls: DataFrame) -> DataFrame:
-    """`url` and `content` for each url that answers. Every task holds one connection at a time."""
-    requests = urls.select("url").repartition(parallelism(urls.sparkSession), "url")
+    """`url` and `content` for each url that answers."""
+    requests = urls.select("url").repartition(CONNECTIONS, "url")
     return flat_map(requests, _download, "url string, content binary")
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables of a data folder."""
+"""Parquet tables of a data folder, or the tables of a catalog database given in its place as 'catalog:<database>'."""
 
 import logging
 from collections.abc import Mapping
@@ -14,6 +14,8 @@ from casesift.schemas import CASE_TABLES, TABLES
 
 log = logging.getLogger(__name__)
 
+CATALOG_PREFIX = "catalog:"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -22,6 +24,8 @@ def table_path(folder: str, name: str) -> str:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table."""
+    if database := _database(data_dir):
+        return spark.catalog.tableExists(f"{database}.{name}")
     return paths.exists(spark, table_path(data_dir, name))
 
 
@@ -35,6 +39,8 @@ def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables with their declared schemas, in the order asked for."""
     require_tables(spark, data_dir, *names)
+    if database := _database(data_dir):
+        return [spark.table(f"{database}.{name}").to(TABLES[name]) for name in names]
     return [spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)) for name in names]
 
 
@@ -81,6 +87,23 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_di
     return dict(zip(tables, concurrently(spark, lambda name: write_table(tables[name], output_dir, name), tables)))
 
 
+def save_bucketed(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, buckets: int) -> str:
+    """Store tables as new catalog tables bucketed by `report_id`, and return the data folder that stands for them.
+
+    The shuffle is paid once here; after it, per-report aggregates and joins such as the feature matrix need none.
+    In exchange each bucket is read by one task, so this suits data in which no single report is huge.
+    """
+    bucket = F.pmod(F.hash("report_id"), F.lit(buckets))
+
+    def save(name: str) -> None:
+        # Rebalancing gives each bucket few files, where a plain write would give it one per input task.
+        gathered = tables[name].withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        gathered.write.bucketBy(buckets, "report_id").sortBy("report_id").saveAsTable(f"{database}.{name}", "parquet")
+
+    concurrently(spark, save, tables)
+    return CATALOG_PREFIX + database
+
+
 def audit_folder(output_dir: str) -> str:
     """Where a job keeps the tables that describe its run: statuses, rejected rows and summary figures."""
     return f"{output_dir}/audit"
@@ -94,3 +117,8 @@ def report_figures(spark: SparkSession, figures: Mapping[str, DataFrame], output
             log.info("%s: %s", name, row.asDict())
 
     concurrently(spark, report, figures)
+
+
+def _database(data_dir: str) -> str | None:
+    location = str(data_dir)
+    return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None

@@ -195,8 +195,10 @@ def test_only_passing_failures_of_a_download_are_retried(monkeypatch, answers, c
     assert len(answers) - len(waiting) == attempts
 
 
-def test_a_manifest_cannot_make_a_download_read_local_files(spark, tmp_path):
+def test_downloads_are_staged_only_from_allowed_schemes(spark, tmp_path, monkeypatch):
     (tmp_path / "a.json.zip").write_bytes(zipped({"a.json": "{}"}))
     url = (tmp_path / "a.json.zip").as_uri()
     data_dir = data_folder(tmp_path / "data", manifests=[("m", manifest({"display_name": "2020", "file": url}))])
     assert_rows(jobs.stage_archives(spark, data_dir, download=True), [(url, "a.json", "failed", 0, 0)])
+    monkeypatch.setattr(download, "SCHEMES", ("file",))
+    assert_rows(jobs.stage_archives(spark, data_dir, download=True), [(url, "a.json", "extracted", 1, 2)])

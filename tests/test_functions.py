@@ -1,3 +1,5 @@
+"""Column functions, value by value. The product names and the broken JSON are made up for these tests."""
+
 import json
 from datetime import date
 

@@ -15,7 +15,8 @@ from casesift.plans.ingestion.jobs import report_file_scan
 from casesift.plans.inputs import read_feature_matrix
 from casesift.plans.quality.jobs import cast_failures
 from casesift.plans.triage.jobs import monthly_triage_queues
-from tests.support import sample_dir
+from casesift.sources.tables import read_case_tables, save_bucketed
+from tests.support import assert_matches_sql, sample_dir
 
 
 @pytest.fixture
@@ -35,6 +36,13 @@ def test_the_matrix_joins_reuse_the_shuffles_of_its_aggregates(spark, cluster_pl
     assert "Broadcast" not in plan and "Python" not in plan
 
 
+def test_bucketed_tables_give_the_matrix_without_a_shuffle(spark, odd_dir, cluster_plans, plan_of):
+    spark.sql("CREATE DATABASE bucketed")
+    matrix = read_feature_matrix(spark, save_bucketed(spark, read_case_tables(spark, odd_dir), "bucketed", 3))
+    assert "Exchange" not in plan_of(matrix)
+    assert_matches_sql(matrix, "build_feature_matrix", odd_dir)
+
+
 def test_filters_and_projections_reach_the_scans(spark, plan_of):
     plan = plan_of(cohort.design_matrix(spark, sample_dir("sf0.001")))
     assert "LessThanOrEqual(patient_age,120.0)" in plan and "In(outcome_code, [DE,HO,LT])" in plan
