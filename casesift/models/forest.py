@@ -143,7 +143,7 @@ def training_set(design: DataFrame, seed: int = DEFAULT_SEED, fits: int = 1) ->
     its full weight. Every report still counts, and the cost of a fit follows the profiles and not the data.
 
     MLlib seeds its bootstrap by partition and row position. The layout therefore depends on the rows alone: the
-    same rows give the same forest on any cluster, and a lost partition is redrawn exactly as it was.
+    same rows give the same draws on any cluster, and a lost partition is redrawn exactly as it was.
     """
     profiles = count_profiles(design).withColumn("blocks", F.least("reports", F.lit(MAX_BLOCKS)))
     classes = profiles.groupBy("label").agg(F.sum("reports"), F.sum("blocks")).collect()

@@ -26,6 +26,7 @@ from casesift.functions.text import name_key
 from casesift.operators.ranking import top_rows_per_group
 
 MAX_WIDTH = 512
+BROADCAST_REPORTS = 100_000
 
 
 def named_items(rows: DataFrame, column: str, kind: str) -> DataFrame:
@@ -62,7 +63,8 @@ class Baskets:
         """
         rows = union_all(items.values()).where(F.col("report_id").isNotNull())
         sizes = rows.groupBy("report_id").agg(*[F.count(kind).alias(kind) for kind in items])
-        wide_sizes = materialize(sizes.where(sum(map(F.col, items)) > MAX_WIDTH))
+        width = sum(map(F.col, items))
+        wide_sizes = materialize(sizes.where(width > MAX_WIDTH))
 
         def admitted(per_report: DataFrame, size_of: Callable[[str], Column]) -> DataFrame:
             if every_kind:
@@ -73,7 +75,9 @@ class Baskets:
         if not wide_sizes.isEmpty():
             wide_reports = admitted(wide_sizes, F.col).drop(*items)
             wide = materialize(_distinct_across_tasks(lookup_join(rows, wide_reports, "report_id")))
-            rows = rows.join(wide_sizes.select("report_id"), "report_id", "left_anti")
+            # The wide reports may be too many to broadcast, but the widest must not reach a shuffle by report.
+            widest = F.broadcast(wide_sizes.orderBy(width.desc(), "report_id").limit(BROADCAST_REPORTS))
+            rows = rows.join(widest, "report_id", "left_anti").join(wide_sizes, "report_id", "left_anti")
         sets = rows.groupBy("report_id").agg(*[F.sort_array(F.collect_set(kind)).alias(kind) for kind in items])
         facts = ["report_id"] if reports is None else reports.columns
         return cls(facts, materialize(admitted(sets, F.size)), wide)
@@ -138,8 +142,8 @@ def _common(mentions: DataFrame) -> DataFrame:
 
 def _looked_up_pairs(known: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """The wide reports of those `known` pairs that have a rare item, starting from that item's few reports."""
-    possible = known.join(left.select("a").distinct(), "a", "left_semi")
-    possible = materialize(possible.join(right.select("b").distinct(), "b", "left_semi").distinct())
+    possible = lookup_join(known.distinct(), left.select("a").distinct(), "a", "left_semi")
+    possible = materialize(lookup_join(possible, right.select("b").distinct(), "b", "left_semi"))
     from_left = possible.join(_rare(left), "a").join(right, ["report_id", "b"], "left_semi")
     from_right = possible.join(_rare(right), "b").join(_common(left), ["report_id", "a"])
     return from_left.unionByName(from_right)

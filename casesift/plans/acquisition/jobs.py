@@ -49,7 +49,8 @@ def pending_downloads(
     """
     wanted = _selected_entries(spark, data_dir, years).groupBy("url").agg(F.max("size_mb").alias("size_mb"))
     wanted = wanted.withColumn("target", unpacked_name(F.col("url")))
-    staged = StagingArea.open(spark, data_dir, staging_dir).inventory().select(F.col("path").alias("target"))
+    area = StagingArea(spark, data_dir, staging_dir or staging_folder(data_dir))
+    staged = area.inventory().select(F.col("path").alias("target"))
     missing = wanted.groupBy("target").agg((F.count("*") - 1).alias("name_clashes")).join(staged, "target", "left_anti")
     return lookup_join(wanted, missing, "target").select("url", "target", "size_mb", "name_clashes")
 

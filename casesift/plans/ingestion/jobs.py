@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift import paths
-from casesift.errors import JobError
 from casesift.execution import cached, materialize, new_folder
 from casesift.frames import count_rows_by, stack
 from casesift.functions.codes import is_usable_id
@@ -36,6 +34,7 @@ from casesift.sources.tables import (
     read_table,
     register_case_tables,
     report_figures,
+    require_other_folder,
     write_table,
     write_tables,
 )
@@ -163,8 +162,7 @@ def merge_feed_into_tables(spark: SparkSession, data_dir: str, *, output_dir: st
     stopped merge is simply run again, and merging the same feed into the result changes nothing.
     """
     output_dir = output_dir or new_folder(spark, "merged")
-    if paths.qualified(spark, output_dir) == paths.qualified(spark, data_dir):
-        raise JobError("the merged tables need an output folder other than the data folder")
+    require_other_folder(spark, data_dir, output_dir)
     stored = read_case_tables(spark, data_dir)
     incoming = normalize_reports(materialize(latest_deliveries(read_table(spark, data_dir, "report_feed"))))
     merged = merge_tables(stored, incoming)

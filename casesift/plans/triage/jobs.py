@@ -27,7 +27,7 @@ def triage_queue(spark: SparkSession, data_dir: str, *, length: int = QUEUE_LENG
     queue = _riskiest_stored(read_scores(spark, data_dir), reports, length)
 
     def listed(rows: DataFrame, column: str) -> DataFrame:
-        queued = rows.join(queue, "report_id", "left_semi")
+        queued = rows.join(F.broadcast(queue), "report_id", "left_semi")
         return queued.groupBy("report_id").agg(F.sort_array(F.collect_set(column)).alias(column))
 
     suspects = listed(drugs.where(is_suspect(F.col("role_cod"))), "drug_name")
@@ -71,7 +71,8 @@ def approx_alert_cutoffs(spark: SparkSession, data_dir: str, *, capacities: Sequ
 
 def _riskiest_stored(scores: DataFrame, reports: DataFrame, length: int) -> DataFrame:
     """The first scored reports that are stored. Nearly all are, so a shortlist usually spares joining both tables."""
-    for candidates in (scores.orderBy(*by_risk()).limit(SHORTLIST_FACTOR * length), scores):
+    shortlist = F.broadcast(scores.orderBy(*by_risk()).limit(SHORTLIST_FACTOR * length))
+    for candidates in (shortlist, scores):
         ranked = top_rows(candidates.join(reports, "report_id"), by_risk(), length, "queue_rank")
         queue = materialize(ranked.select("queue_rank", "report_id", "score", "receive_date", "reporter_country"))
         if queue.count() == length:

@@ -17,6 +17,9 @@ from casesift.tasks import flat_map, travels_with_tasks
 
 READ_BYTES = 1 << 20
 
+# A Spark row holds a little under 2 GiB.
+MAX_TEXT_BYTES = 2_000_000_000
+
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ZIP files in `archives/` with their relative paths as urls, or else the table of that name."""
@@ -33,7 +36,7 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 
 def read_members(archives: DataFrame, suffix: str) -> DataFrame:
-    """One row per file member; `content` is its text if its name ends in `suffix` and it is UTF-8.
+    """One row per file member; `content` is its text if its name ends in `suffix` and it is UTF-8 that fits a row.
 
     An archive that is not `intact`, or has no members, gives one row whose member columns are null.
     """
@@ -90,8 +93,8 @@ def _contents(suffix: str, url: str, content: bytes) -> Iterator[tuple]:
     if not members:
         yield url, len(content), archive is not None, None, None, None
     for member in members:
-        body = archive.read(member) if member.filename.endswith(suffix) else None
-        yield url, len(content), True, member.filename, member.file_size, body
+        wanted = member.filename.endswith(suffix) and member.file_size <= MAX_TEXT_BYTES
+        yield url, len(content), True, member.filename, member.file_size, archive.read(member) if wanted else None
 
 
 def _extract(root: str, content: bytes, wanted: list[str]) -> Iterator[tuple]:

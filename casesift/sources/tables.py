@@ -5,9 +5,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casesift import paths
-from casesift.errors import MissingInputError
+from casesift.errors import JobError, MissingInputError
 from casesift.execution import concurrently
 from casesift.functions.codes import is_valid_score
 from casesift.schemas import CASE_TABLES, TABLES
@@ -36,12 +37,16 @@ def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
         raise MissingInputError(f"missing input tables in {data_dir}: {', '.join(missing)}")
 
 
+def require_other_folder(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Fail if a job would write its tables over those that it reads."""
+    if not _database(data_dir) and paths.qualified(spark, output_dir) == paths.qualified(spark, data_dir):
+        raise JobError("this job needs an output folder other than the data folder")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables with their declared schemas, in the order asked for."""
     require_tables(spark, data_dir, *names)
-    if database := _database(data_dir):
-        return [spark.table(f"{database}.{name}").to(TABLES[name]) for name in names]
-    return [spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)) for name in names]
+    return [_scan(spark, data_dir, name, TABLES[name]) for name in names]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,7 +70,7 @@ def register_case_tables(spark: SparkSession, data_dir: str) -> None:
     They are session views over the Parquet files, so nothing is copied and no earlier table's files are touched.
     """
     require_tables(spark, data_dir, *CASE_TABLES)
-    stored = concurrently(spark, lambda name: spark.read.parquet(table_path(data_dir, name)), CASE_TABLES)
+    stored = concurrently(spark, lambda name: _scan(spark, data_dir, name), CASE_TABLES)
     for name, rows in zip(CASE_TABLES, stored):
         rows.createOrReplaceTempView(name)
 
@@ -119,6 +124,13 @@ def report_figures(spark: SparkSession, figures: Mapping[str, DataFrame], output
     concurrently(spark, report, figures)
 
 
+def _scan(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    if database := _database(data_dir):
+        table = spark.table(f"{database}.{name}")
+        return table.to(schema) if schema else table
+    return spark.read.load(table_path(data_dir, name), "parquet", schema)
+
+
 def _database(data_dir: str) -> str | None:
     location = str(data_dir)
     return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None

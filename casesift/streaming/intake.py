@@ -29,10 +29,10 @@ def stream_file_ingestion(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Flatten report files into five relations as they land, each file exactly once across restarts.
+    """Flatten report files into five `file_relations` as they land, each file exactly once across restarts.
 
     Every row keeps the `path` of its file, and broken files are recorded in `file_status`. The result gives each
-    file's status and the rows that the relations hold from it.
+    file's status and the rows that the relations hold from it. Files must appear whole, as staged ones do.
     """
     files = stream_report_files(spark, data_dir, staging_dir, files_per_batch)
 
@@ -42,7 +42,8 @@ def stream_file_ingestion(
     def divide(reports: DataFrame) -> dict[str, DataFrame]:
         return {**flatten_reports(reports, ["path"]), "file_status": file_statuses(reports)}
 
-    tables = fan_out_stream(files, divide, output_dir or new_folder(spark, "ingested"), interval, parse)
+    output_dir = output_dir or new_folder(spark, "arrivals")
+    tables = fan_out_stream(files, divide, output_dir, "file_relations", interval, parse)
     counts = count_rows_by("path", {row_count_column(name): tables[name] for name in CASE_TABLES})
     return tables["file_status"].join(counts, "path", "left").fillna(0)
 
@@ -55,7 +56,7 @@ def stream_normalize_feed(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Split each arriving report into rows of five typed tables, and return all rows written so far.
+    """Split each arriving report into rows of five typed `feed_tables`, and return all rows written so far.
 
     Rows carry their `delivery_id`, since revisions of a report all stay. Deliveries without a usable id go whole to
     `quarantine`.
@@ -66,7 +67,7 @@ def stream_normalize_feed(
         unusable = batch.where(~is_usable_id(F.col("safetyreportid")))
         return {**normalize_reports(batch, ["delivery_id"]), "quarantine": unusable}
 
-    tables = fan_out_stream(deliveries, divide, output_dir or new_folder(spark, "normalized"), interval)
+    tables = fan_out_stream(deliveries, divide, output_dir or new_folder(spark, "arrivals"), "feed_tables", interval)
     rows = stack({name: tables[name] for name in CASE_TABLES}, "table_name")
     return rows.select("delivery_id", *rows.drop("delivery_id").columns)
 

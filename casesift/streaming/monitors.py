@@ -110,8 +110,8 @@ def stream_alert_quality(
     outcomes = read_table(spark, data_dir, "outcomes")
 
     def count_batch(scores: DataFrame) -> DataFrame:
-        # A small batch is broadcast here, so the large outcomes table is only scanned and never shuffled.
-        relevant = outcomes.join(scores, "report_id", "left_semi")
+        # Spark broadcasts a batch that is small enough, and then shuffles only that batch's outcomes.
+        relevant = outcomes.distinct().join(scores, "report_id", "left_semi")
         labelled = with_severity(scores.withColumn("month_start", utc_month(F.col("scored_at"))), relevant, "label")
         return confusion_counts(labelled, ["month_start"])
 

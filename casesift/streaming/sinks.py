@@ -6,14 +6,15 @@ see only the folders that were finished.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casesift import paths
-from casesift.execution import cached, concurrently, literal_frame
+from casesift.errors import MissingInputError
+from casesift.execution import cached, concurrently, literal_frame, materialize
 from casesift.frames import stack
 from casesift.session import default_settings
 
@@ -31,10 +32,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def run_stream(
-    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
+    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_dir: str, name: str, interval: str | None
 ) -> None:
     """Feed a stream's new and changed rows to `write_batch`: until none wait, or every `interval` until stopped."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with default_settings(stream.sparkSession, STATE_SETTINGS):
         query = writer.foreachBatch(write_batch).start()
@@ -46,25 +47,28 @@ def run_stream(
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """A folder with one Parquet subfolder per micro-batch."""
+    """A folder with one Parquet subfolder per micro-batch. A reader may leave out `schema` once a batch exists."""
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | None = field(default=None, kw_only=True)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
-
-    def _load(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
-            return literal_frame(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
-
-    def _batch_count(self) -> int:
-        """How many batches are finished. They run strictly in turn, so only the newest folder can be incomplete."""
+        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def _load(self, batch_ids: Sequence[int]) -> DataFrame:
+        if batch_ids:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*map(self._folder, batch_ids))
+        if self.schema:
+            return literal_frame(self.spark, [], self.schema)
+        raise MissingInputError(f"no finished batch in {self.path}")
+
+    def _finished(self) -> range:
+        """The ids of the finished batches. They run strictly in turn, so only the newest folder can be incomplete."""
         names = [name for name in paths.child_names(self.spark, self.path) if name.startswith(BATCH_PREFIX)]
         newest = max((int(name.removeprefix(BATCH_PREFIX)) for name in names), default=0)
-        return newest + paths.exists(self.spark, f"{self._folder(newest)}/_SUCCESS")
+        return range(newest + 1 if paths.exists(self.spark, f"{self._folder(newest)}/_SUCCESS") else newest)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_PREFIX}{batch_id}"
@@ -79,7 +83,7 @@ class AppendTable(BatchFolders):
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._load(self.spark, range(self._batch_count()))
+        return self._load(self._finished())
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,7 @@ class UpsertTable(BatchFolders):
     """A table with one row per key, in which a later batch's row replaces an earlier one.
 
     A batch stores only its own rows, so its cost does not grow with the table. Every `snapshot_every` batches the
-    whole table is stored instead, which bounds the folders that a reader has to merge.
+    whole table is stored instead. That bounds the folders a reader has to merge, and makes all older ones spare.
     """
 
     keys: Sequence[str]
@@ -96,53 +100,54 @@ class UpsertTable(BatchFolders):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert a batch that has at most one row per key."""
         if batch_id and batch_id % self.snapshot_every == 0:
-            rows = self._merge([*self._layers(rows.sparkSession, batch_id - 1), rows])
+            rows = self._merge([*self._layers(batch_id - 1), rows])
         self._store(rows, batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        count = self._batch_count()
-        return self._merge(self._layers(self.spark, count - 1)) if count else self._load(self.spark, [])
+        finished = self._finished()
+        return self._merge(self._layers(finished[-1])) if finished else self._load([])
 
-    def _layers(self, spark: SparkSession, last: int) -> list[DataFrame]:
-        return [self._load(spark, [batch_id]) for batch_id in range(last - last % self.snapshot_every, last + 1)]
+    def _layers(self, last: int) -> list[DataFrame]:
+        return [self._load([batch_id]) for batch_id in range(last - last % self.snapshot_every, last + 1)]
 
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        newest = [F.max_by(name, "_layer").alias(name) for name in self.schema.names if name not in self.keys]
-        return stack(dict(enumerate(layers)), "_layer").groupBy(*self.keys).agg(*newest).select(self.schema.names)
+        """The snapshot in the first layer with the later layers' changes, which are usually few enough to broadcast."""
+        snapshot, *later = layers
+        if not later:
+            return snapshot
+        newest = [F.max_by(name, "_layer").alias(name) for name in snapshot.columns if name not in self.keys]
+        changes = materialize(stack(dict(enumerate(later)), "_layer").groupBy(*self.keys).agg(*newest))
+        return snapshot.join(changes, list(self.keys), "left_anti").unionByName(changes).select(snapshot.columns)
 
 
-@dataclass(frozen=True)
 class SummaryTable(BatchFolders):
-    """A small table that each batch publishes anew, by applying `combine` to the last version plus its own rows."""
-
-    combine: Callable[[DataFrame], DataFrame]
+    """A small table that each batch publishes anew and whole."""
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Fold a batch into the version before it."""
-        earlier = self._load(rows.sparkSession, range(batch_id)[-1:])
-        self._store(self.combine(earlier.select(rows.columns).union(rows)), batch_id)
+    def write(self, rows: DataFrame, batch_id: int, combine: Transform) -> None:
+        """Publish what `combine` makes of a batch's rows together with the version before it."""
+        if batch_id:
+            rows = rows.union(self._load([batch_id - 1]).select(rows.columns))
+        self._store(combine(rows), batch_id)
 
     def read(self) -> DataFrame:
         """The latest finished version."""
-        return self._load(self.spark, range(self._batch_count())[-1:])
+        return self._load(self._finished()[-1:])
 
 
 def append_stream(stream: DataFrame, output_dir: str, name: str, interval: str | None) -> DataFrame:
     """Append a stream to the named table and return that table."""
-    table = AppendTable(stream.sparkSession, f"{output_dir}/{name}", stream.schema)
-    run_stream(stream, table.write, output_dir, interval)
+    table = AppendTable(stream.sparkSession, f"{output_dir}/{name}", schema=stream.schema)
+    run_stream(stream, table.write, output_dir, name, interval)
     return table.read()
 
 
 def upsert_stream(
     stream: DataFrame, output_dir: str, name: str, keys: Sequence[str], interval: str | None
 ) -> DataFrame:
-    """Keep the named table equal to a streaming aggregate over `keys`, and return that table."""
-    table = UpsertTable(stream.sparkSession, f"{output_dir}/{name}", stream.schema, keys)
-    run_stream(stream, table.write, output_dir, interval)
+    """Keep the named table equal to a streaming aggregate over the non-null `keys`, and return that table."""
+    table = UpsertTable(stream.sparkSession, f"{output_dir}/{name}", keys, schema=stream.schema)
+    run_stream(stream, table.write, output_dir, name, interval)
     return table.read()
 
 
@@ -151,9 +156,13 @@ def summarize_stream(
 ) -> DataFrame:
     """Reduce each batch to a few rows, `combine` them with the named table's, and return that table."""
     spark = stream.sparkSession
-    schema = combine(reduce_batch(literal_frame(spark, [], stream.schema))).schema
-    table = SummaryTable(spark, f"{output_dir}/{name}", schema, combine)
-    run_stream(stream, lambda batch, batch_id: table.write(reduce_batch(batch), batch_id), output_dir, interval)
+    shape = combine(reduce_batch(literal_frame(spark, [], stream.schema)))
+    table = SummaryTable(spark, f"{output_dir}/{name}", schema=shape.schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(reduce_batch(batch), batch_id, combine)
+
+    run_stream(stream, write, output_dir, name, interval)
     return table.read()
 
 
@@ -161,18 +170,19 @@ def fan_out_stream(
     stream: DataFrame,
     divide: Callable[[DataFrame], Mapping[str, DataFrame]],
     output_dir: str,
+    name: str,
     interval: str | None,
     prepare: Transform = lambda batch: batch,
 ) -> dict[str, DataFrame]:
-    """`prepare` each batch once, `divide` it into named parts, append these to their tables and return the tables."""
+    """`prepare` each batch once, `divide` it into parts, append each to its table under `name`, and return those."""
     spark = stream.sparkSession
     shapes = divide(prepare(literal_frame(spark, [], stream.schema)))
-    tables = {name: AppendTable(spark, f"{output_dir}/{name}", part.schema) for name, part in shapes.items()}
+    tables = {part: AppendTable(spark, f"{output_dir}/{name}/{part}", schema=shapes[part].schema) for part in shapes}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(prepare(batch)) as rows:
             parts = divide(rows)
-            concurrently(spark, lambda name: tables[name].write(parts[name], batch_id), tables)
+            concurrently(spark, lambda part: tables[part].write(parts[part], batch_id), tables)
 
-    run_stream(stream, write, output_dir, interval)
-    return {name: table.read() for name, table in tables.items()}
+    run_stream(stream, write, output_dir, name, interval)
+    return {part: table.read() for part, table in tables.items()}

@@ -31,7 +31,9 @@ def add_part(data_dir: Path, name: str, rows: Iterable[Mapping | tuple]) -> None
     folder.mkdir(parents=True, exist_ok=True)
     records = [row if isinstance(row, Mapping) else dict(zip(TABLES[name].names, row)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(TABLES[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):05}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(table, folder / ".draft")
+    (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir())):05}.parquet")
 
 
 def data_folder(data_dir: Path, **tables: Iterable[Mapping | tuple]) -> str:

@@ -1,14 +1,19 @@
 """Streams that are cut into batches, stopped and restarted must end with the tables of a single pass."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from casesift.errors import MissingInputError
 from casesift.execution import literal_frame
-from casesift.streaming import intake, monitors
-from casesift.streaming.sinks import AppendTable, UpsertTable
-from tests.support import add_part, assert_matches_sql, assert_rows, report_file, stored_rows
+from casesift.streaming import intake, monitors, sinks
+from casesift.streaming.sinks import AppendTable, SummaryTable, UpsertTable
+from tests.support import add_part, assert_matches_sql, assert_rows, moment, report_file, rows_of, stored_rows
 
 JOBS = {
     intake.stream_file_ingestion: "raw_files",
@@ -24,8 +29,9 @@ JOBS = {
 
 def forget_commit(output_dir, batch_id):
     """Leave the checkpoint as a crash between writing a batch and recording it would."""
+    (commits,) = Path(output_dir).glob("checkpoints/*/commits")
     for name in (str(batch_id), f".{batch_id}.crc"):
-        Path(output_dir, "checkpoint/commits", name).unlink()
+        (commits / name).unlink()
 
 
 @pytest.mark.parametrize("job, table", JOBS.items())
@@ -79,7 +85,7 @@ def test_a_stream_without_input_has_an_empty_table(spark, tmp_path):
 def test_upserts_keep_the_newest_row_across_snapshots_and_ignore_an_unfinished_batch(spark, tmp_path):
     batches = [[("a", 1), ("b", 1)], [("a", None)], [("c", 3)], [("b", 4)], []]
     frames = [literal_frame(spark, rows, "key string, value int") for rows in batches]
-    table, current = UpsertTable(spark, str(tmp_path), frames[0].schema, ["key"], snapshot_every=2), {}
+    table, current = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2, schema=frames[0].schema), {}
     for batch_id, rows in enumerate(batches):
         (tmp_path / f"batch={batch_id}").mkdir()
         assert_rows(table.read(), current.items())
@@ -88,6 +94,38 @@ def test_upserts_keep_the_newest_row_across_snapshots_and_ignore_an_unfinished_b
     assert_rows(spark.read.parquet(f"{tmp_path}/batch=4"), current.items())
 
 
+def test_a_running_stream_publishes_each_arrival_to_other_readers(spark, tmp_path):
+    def wait_for(expected):
+        table, deadline = SummaryTable(spark, f"{tmp_path}/out/queue"), time.monotonic() + 120
+        while time.monotonic() < deadline and not job.done():
+            with suppress(MissingInputError):
+                if rows_of(table.read().select("queue_rank", "report_id")) == expected:
+                    return
+            time.sleep(0.2)
+        pytest.fail(f"the queue never became {expected}")
+
+    add_part(tmp_path, "risk_scores", [("A", moment("2026-01-01"), 0.5)])
+    with ThreadPoolExecutor(1) as pool:
+        options = {"output_dir": f"{tmp_path}/out", "interval": "200 milliseconds"}
+        job = pool.submit(monitors.stream_triage_queue, spark, str(tmp_path), **options)
+        try:
+            wait_for([(1, "A")])
+            add_part(tmp_path, "risk_scores", [("B", moment("2026-01-02"), 0.9)])
+            wait_for([(1, "B"), (2, "A")])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().count() == 2
+
+
+def test_a_stream_of_revisions_survives_a_snapshot_of_its_table(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "UpsertTable", partial(UpsertTable, snapshot_every=2))
+    for start in range(4):
+        add_part(tmp_path, "report_feed", stored_rows(odd_dir, "report_feed")[start::4])
+    latest = intake.stream_latest_reports(spark, str(tmp_path), files_per_batch=1)
+    assert_matches_sql(latest, "stream_latest_reports", odd_dir)
+
+
 def test_a_stream_leaves_the_sessions_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     monitors.stream_daily_intake(spark, empty_dir)
