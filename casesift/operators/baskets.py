@@ -19,7 +19,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize, parallelism
+from casesift.execution import materialize, parallelism, spread
 from casesift.frames import lookup_join, union_all
 from casesift.functions.codes import is_suspect
 from casesift.functions.text import name_key
@@ -101,7 +101,7 @@ class Baskets:
         `first_partners` bytewise smallest of a report. Other pairs may be absent, but a pair that appears at all
         appears with all its reports.
         """
-        leading = self.ordinary.select(*self.facts, second, F.posexplode(first).alias("place", "a"))
+        leading = spread(self.ordinary).select(*self.facts, second, F.posexplode(first).alias("place", "a"))
         partners = F.slice(second, F.col("place") + 2, F.size(second)) if first == second else F.col(second)
         ordinary = leading.select(*self.facts, "a", F.explode(partners).alias("b"))
         if self.wide is None:

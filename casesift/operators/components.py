@@ -2,37 +2,37 @@
 
 In each pass every node joins the neighbour, or stays with itself, that comes first in an order drawn for that pass;
 the edges are rewritten to these leaders, and those that became loops vanish. The graph shrinks by a constant factor
-per pass in expectation, so even a long chain needs only logarithmically many, and no component is ever gathered in
-one task. See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+per pass in expectation, so even a long chain needs only logarithmically many. See Bögeholz, Brand and Todor,
+"In-database connected component analysis" (ICDE 2020).
 """
 
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.execution import materialize
 from casesift.frames import rows_from_columns
+from casesift.tasks import flat_map, travels_with_tasks
 
+# Once contraction has left no more edges than this, further passes would be all overhead and one task finishes.
+SMALL_REMAINDER = 50_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component` for each node on an edge `a`, `b` of two different integers.
 
-    A component is named by one of its nodes, the same one whatever the order of the edges.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node` and `component` for each node on an edge `a`, `b` of two different longs."""
     edges = materialize(_simple(edges))
     passes = []
-    for number in count():
-        leaders = materialize(_leaders(edges, number))
+    while not passes or edges.count() > SMALL_REMAINDER:
+        leaders = materialize(_leaders(edges, len(passes)))
         passes.append(leaders)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
-        if edges.isEmpty():
-            break
+    remainder = edges.agg(F.collect_list(F.array("a", "b")))
+    components = materialize(flat_map(remainder, _union_find, "node long, leader long"))
 
     # Later passes know ever fewer nodes, so resolving them backwards keeps all joins but the last small.
-    components = passes.pop()
-    while passes:
-        components = materialize(_relabel(passes.pop(), "leader", components))
+    for leaders in reversed(passes):
+        components = materialize(_relabel(leaders, "leader", components))
     return components.withColumnRenamed("leader", "component")
 
 
@@ -42,8 +42,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, number: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(number), F.col(node).cast("long"))
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(number), node)
 
     leader = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(rows_from_columns(*[{"node": F.col(end), "leader": leader} for end in "ab"]))
@@ -54,3 +54,21 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders. A node without one stays as it is."""
     joined = rows.join(leaders.toDF(column, "_leader"), column, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
+
+
+def _union_find(edges: list[list[int]]) -> Iterator[tuple[int, int]]:
+    parents = {node: node for edge in edges for node in edge}
+
+    def root(node: int) -> int:
+        while parents[node] != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for edge in edges:
+        least, other = sorted(map(root, edge))
+        parents[other] = least
+    return ((node, root(node)) for node in parents)
+
+
+travels_with_tasks(__name__)

@@ -5,7 +5,7 @@ are grown here one item at a time, each within its projected database: the *tail
 cut down to the items that have proved to extend it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.execution import materialize
@@ -59,7 +59,7 @@ def _prune_tails(projected: DataFrame, level: DataFrame) -> DataFrame:
     return pruned.select("prefix", F.sort_array(F.array_intersect("extensions", "tail")).alias("tail"), *COUNTS)
 
 
-def _first_counts() -> list:
+def _first_counts() -> list[Column]:
     return [F.count("*").alias("report_count"), F.sum("severe_outcome").alias("severe_count")]
 
 

@@ -20,6 +20,7 @@ def check_lines(lines: DataFrame) -> dict[str, DataFrame]:
     row is rejected if its non-null id has no accepted report.
     """
     ids = parse_lines(lines_of(lines, "reports"), "report_id").where(F.col("report_id").isNotNull())
+    # Written out as in `lookup_join`, so that a hot id, or the null id of torn lines, is split over many tasks.
     copies = materialize(ids.groupBy("report_id").agg(F.count("*").alias("copies")))
     has_id, repeated = F.col("report_id").isNotNull(), F.col("copies") > 1
     malformed = F.when(~F.col("well_formed"), "malformed_line")

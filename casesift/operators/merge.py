@@ -20,7 +20,11 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def merge_tables(stored: Mapping[str, DataFrame], incoming: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The stored tables with every incoming report in place of all rows of its id. Merging twice changes nothing."""
+    """The stored tables with every incoming report in place of all rows of its id. Merging twice changes nothing.
+
+    Pass `incoming` from a written table. Spark then broadcasts its ids if they are few enough, so that the stored
+    tables are not shuffled at all, and otherwise splits any hot id.
+    """
     replaced = incoming["reports"].select("report_id")
     return {
         name: rows.join(replaced, "report_id", "left_anti").unionByName(incoming[name]) for name, rows in stored.items()

@@ -7,10 +7,9 @@ exactly if a deletion from one gives the other. So every name emits its deletion
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize, spread
+from casesift.execution import materialize, parallelism
 from casesift.frames import lookup_join
 from casesift.operators.components import connected_components
-from casesift.operators.ranking import with_rank
 
 # The deletions of a name take time in the square of its length, so longer names than this are screened first.
 LONG_NAME = 64
@@ -23,11 +22,12 @@ def spelling_groups(counted: DataFrame, name: str, min_length: int) -> DataFrame
     A group is all names of at least `min_length` characters that chains of single edits connect. It is named after
     its most used spelling, on a tie the bytewise smallest.
     """
-    names = materialize(with_rank(counted, [F.desc("row_count"), name], "node"))
+    # The numbers only have to be unique, and writing them out fixes them for good.
+    names = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
     links = one_edit_links(names.where(F.length(name) >= min_length).select("node", F.col(name).alias("name")))
     members = names.join(connected_components(links), "node", "left")
-    linked = members.where(F.col("component").isNotNull())
-    groups = linked.groupBy("component").agg(F.min_by(name, "node").alias("preferred"), F.count("*").alias("size"))
+    most_used = F.min_by(name, F.struct(-F.col("row_count"), name)).alias("preferred")
+    groups = members.dropna(subset="component").groupBy("component").agg(most_used, F.count("*").alias("size"))
     # A name without links is its own component; a shared null key would pile all of them into one task.
     members = members.withColumn("component", F.coalesce("component", "node"))
     return lookup_join(members, groups, "component", "left").select(
@@ -45,8 +45,9 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     character, however many rows carry the names.
     """
     name, place = F.col("name"), F.col("place")
+    candidates = _may_have_neighbours(names).repartition(parallelism(names.sparkSession), "node")
     # Place 0 stands for the whole name.
-    places = _may_have_neighbours(names).select("*", F.explode(F.sequence(F.lit(0), F.length(name))).alias("place"))
+    places = candidates.select("*", F.explode(F.sequence(F.lit(0), F.length(name))).alias("place"))
     rest = F.concat(F.left(name, place - 1), F.substr(name, place + 1))
     deletions = places.select("node", "place", _fingerprint(rest).alias("rest"))
 
@@ -74,7 +75,7 @@ def _may_have_neighbours(names: DataFrame) -> DataFrame:
     shared = keyed.groupBy("half").count().where(F.col("count") > 1)
     promising = lookup_join(keyed, shared, "half", "left_semi")
     long_names = names.where(length > LONG_NAME).join(promising, "node", "left_semi")
-    return spread(names.where(length <= LONG_NAME).unionByName(long_names))
+    return names.where(length <= LONG_NAME).unionByName(long_names)
 
 
 def _fingerprint(text: Column) -> Column:

@@ -56,7 +56,9 @@ def test_spelling_groups_of_chains_cliques_and_long_names(spark, tmp_path):
     assert_rows(drug_spelling_groups(spark, data_dir), groups_by_comparing_all_pairs(data_dir))
 
 
-def test_a_long_chain_and_a_hub_each_become_one_component(spark, cluster_plans):
+@pytest.mark.parametrize("remainder", [0, 20])
+def test_a_long_chain_and_a_hub_each_become_one_component(spark, cluster_plans, monkeypatch, remainder):
+    monkeypatch.setattr("casesift.operators.components.SMALL_REMAINDER", remainder)
     edges = [(node, node + 1) for node in range(60)] + [(1000, 1000 + leaf) for leaf in range(1, 300)] + [(-1, -2)] * 2
     components = connected_components(literal_frame(spark, edges, "a long, b long"))
     extents = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
