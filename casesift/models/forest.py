@@ -15,7 +15,7 @@ from casesift import paths
 from casesift.errors import MissingInputError, TooFewRowsError
 from casesift.execution import cached, literal_frame, materialize
 from casesift.functions.codes import is_alert
-from casesift.operators.features import encode_features, report_features
+from casesift.operators.features import encode_features
 from casesift.operators.sampling import balanced_weights, per_label
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES, TRAINING_ROW_FLOOR
 
@@ -67,10 +67,10 @@ class SeverityModel:
         scored = predicted.select(*design.columns, vector_to_array(F.col("probability"))[1].alias("score"))
         return scored.withColumn("prediction", is_alert(F.col("score")).cast("int"))
 
-    def score_reports(self, nested: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Score nested reports, in a batch or a stream. Those that are not `eligible` stay, without a score."""
+    def score_eligible(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Score rows of `report_features`, in a batch or a stream. Those not `eligible` stay, without a score."""
         keys = [*keep, "report_id", "eligible"]
-        scored = self.score(encode_features(report_features(nested, keep), keys))
+        scored = self.score(encode_features(features, keys))
         results = [F.when(F.col("eligible"), F.col(name)).alias(name) for name in ("score", "prediction")]
         return scored.select(*keys, *results)
 

@@ -13,6 +13,7 @@ from casesift.frames import union_all
 from casesift.models.forest import SeverityModel, fit_forest
 from casesift.models.search import CANDIDATES, best_trial, cross_validate, draw_settings, trial_table
 from casesift.operators import metrics
+from casesift.operators.features import report_features
 from casesift.operators.ranking import by_risk, with_rank
 from casesift.operators.sampling import FOLDS, Split, balanced_weights, class_sizes, holdout_quotas, split_rows
 from casesift.plans.inputs import model_folder, read_design_matrix, saved_model, trainable_split
@@ -83,16 +84,23 @@ def train_severity_model(
 
 
 def evaluate_severity_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Sum up in one row how an untuned forest does on its held-out reports.
+    """Sum up in one row how a forest does on its held-out reports.
 
-    The tables behind that row are written too: `holdout_scores`, `pr_curve` with the baseline for charting, and
+    The forest is fitted untuned, unless `model_dir` holds one that was trained on the same tables with the same seed.
+    The tables behind the row are written too: `holdout_scores`, `pr_curve` with the baseline for charting, and
     `classification_report`.
     """
     output_dir = output_dir or new_folder(spark, "evaluation")
     split = trainable_split(spark, data_dir, seed)
-    scored = _write_holdout_scores(fit_forest(split.train, seed=seed), split, output_dir)
+    model = SeverityModel.load(spark, model_dir) if model_dir else fit_forest(split.train, seed=seed)
+    scored = _write_holdout_scores(model, split, output_dir)
     steps, confusion = metrics.score_steps(scored), metrics.confusion_counts(scored)
     quality = metrics.summarize_steps(steps).first()
     curve = metrics.curve_points(steps).withColumn("baseline", F.lit(quality.baseline))
@@ -147,7 +155,8 @@ def score_report_files(
     output_dir = output_dir or new_folder(spark, "scoring")
     reports = scan_reports(StagingArea.open(spark, data_dir, staging_dir).report_files())
     model = saved_model(spark, data_dir, output_dir, model_dir, seed)
-    return write_table(model.score_reports(reports, ["path", "report_index"]), output_dir, "file_scores")
+    origin = ["path", "report_index"]
+    return write_table(model.score_eligible(report_features(reports, origin), origin), output_dir, "file_scores")
 
 
 def _split_labels(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:

@@ -9,6 +9,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more classes than the default of 100 and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Applied only where the cluster has not chosen a value itself.

@@ -104,7 +104,7 @@ def score_on_arrival(
     output_dir = output_dir or new_folder(spark, "arrivals")
     feed = stream_table(spark, data_dir, "report_feed", files_per_batch)
     model = saved_model(spark, data_dir, output_dir, model_dir, seed)
-    scored = model.score_reports(once_per_delivery(feed), ["delivery_id"])
+    scored = model.score_eligible(once_per_delivery(report_features(feed, ["delivery_id"])), ["delivery_id"])
     flagged = scored.withColumn("flagged", F.col("prediction") == 1).drop("prediction")
     return append_stream(flagged, output_dir, "scores", interval)
 

@@ -3,6 +3,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from casesift.session import STARTUP_SETTINGS
 from tests.odd_tables import odd_tables
 from tests.support import data_folder
 
@@ -10,12 +11,11 @@ from tests.support import data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.ui.enabled": "false",
+        **STARTUP_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

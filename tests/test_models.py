@@ -1,6 +1,5 @@
 """The severity model, judged on reports that it did not see."""
 
-import json
 from dataclasses import astuple
 
 import numpy as np
@@ -121,6 +120,12 @@ def test_the_evaluation_agrees_with_the_tables_it_writes(spark, sample, design,
     assert result.recall >= 0.45 and len(stored_rows(tmp_path, "classification_report")) == 5
 
 
+def test_a_saved_model_evaluates_as_it_did_in_training(spark, sample, trained):
+    test = trained[0].dropna()
+    result = training.evaluate_severity_model(spark, sample, model_dir=f"{trained[1]}/model").first()
+    assert result.average_precision == pytest.approx(plain_average_precision(test.score, test.label))
+
+
 def test_the_features_that_drive_severity_rank_first(spark, sample):
     ranking = training.feature_importance_ranking(spark, sample).toPandas().set_index("feature")
     assert ranking.importance.sum() == pytest.approx(1) and ranking.importance.is_monotonic_decreasing
@@ -239,8 +244,7 @@ def test_a_restarted_stream_keeps_the_model_it_trained(spark, tmp_path):
     add_part(data_dir, "report_feed", [{**row, "delivery_id": -1 - row["delivery_id"]} for row in feed] + feed)
     again = score_on_arrival(spark, data_dir, output_dir=f"{tmp_path}/out", seed=1)
     assert_rows(again, first + [(-1 - delivery, *rest) for delivery, *rest in first])
-    (description,) = (tmp_path / "out/model/description").glob("part-*")
-    assert json.loads(description.read_text())["features"] == list(MODEL_FEATURES)
+    assert SeverityModel.load(spark, f"{tmp_path}/out/model").features == MODEL_FEATURES
 
 
 def test_a_named_model_must_exist(spark, sample, tmp_path):
