@@ -8,7 +8,8 @@ are still found exactly:
   has that pair too. So the pairs of ordinary reports are looked up in that item's few wide reports.
 * The remaining items are matched in tiles of bounded size that are spread over the cluster.
 
-One giant report therefore costs time in proportion to its rows, not to their square.
+Items that are too rare overall are pruned before any pairing. One giant report costs time in proportion to its rows,
+not to their square.
 """
 
 from collections.abc import Callable, Mapping
@@ -26,7 +27,12 @@ from casesift.functions.text import name_key
 from casesift.operators.ranking import top_rows_per_group
 
 MAX_WIDTH = 512
-BROADCAST_REPORTS = 100_000
+
+# The most reports or items that are ever broadcast here.
+BROADCAST_ROWS = 100_000
+
+# Below this support nearly every mention is of a frequent item, and pruning would not repay its pass.
+MIN_PRUNING_SUPPORT = 4
 
 
 def named_items(rows: DataFrame, column: str, kind: str) -> DataFrame:
@@ -76,7 +82,7 @@ class Baskets:
             wide_reports = admitted(wide_sizes, F.col).drop(*items)
             wide = materialize(_distinct_across_tasks(lookup_join(rows, wide_reports, "report_id")))
             # The wide reports may be too many to broadcast, but the widest must not reach a shuffle by report.
-            widest = F.broadcast(wide_sizes.orderBy(width.desc(), "report_id").limit(BROADCAST_REPORTS))
+            widest = F.broadcast(wide_sizes.orderBy(width.desc(), "report_id").limit(BROADCAST_ROWS))
             rows = rows.join(widest, "report_id", "left_anti").join(wide_sizes, "report_id", "left_anti")
         sets = rows.groupBy("report_id").agg(*[F.sort_array(F.collect_set(kind)).alias(kind) for kind in items])
         facts = ["report_id"] if reports is None else reports.columns
@@ -101,14 +107,17 @@ class Baskets:
         `first_partners` bytewise smallest of a report. Other pairs may be absent, but a pair that appears at all
         appears with all its reports.
         """
+        frequent = {kind: None if first_partners else self._frequent(kind, min_reports) for kind in {first, second}}
         leading = spread(self.ordinary).select(*self.facts, second, F.posexplode(first).alias("place", "a"))
         partners = F.slice(second, F.col("place") + 2, F.size(second)) if first == second else F.col(second)
-        ordinary = leading.select(*self.facts, "a", F.explode(partners).alias("b"))
+        ordinary = _among(leading, "a", frequent[first]).select(*self.facts, "a", F.explode(partners).alias("b"))
+        ordinary = _among(ordinary, "b", frequent[second])
         if self.wide is None:
             return ordinary
 
-        left = _mark_rare(self._wide_mentions(first, "a"), "a", min_reports)
-        right = _mark_rare(self._wide_mentions(second, "b").select("report_id", "b"), "b", min_reports)
+        left = _mark_rare(_among(self._wide_mentions(first, "a"), "a", frequent[first]), "a", min_reports)
+        right = _among(self._wide_mentions(second, "b").select("report_id", "b"), "b", frequent[second])
+        right = _mark_rare(right, "b", min_reports)
         known = ordinary.select("a", "b")
         if first_partners:
             smallest = top_rows_per_group(right, ["report_id"], ["b"], first_partners, "place")
@@ -118,10 +127,23 @@ class Baskets:
             wide = wide.where(F.col("a") < F.col("b"))
         return ordinary.unionByName(wide.select(ordinary.columns))
 
+    def _frequent(self, kind: str, min_reports: int) -> DataFrame | None:
+        """The items that are in enough reports for a wanted pair, if it pays to find them and they are few."""
+        if min_reports < MIN_PRUNING_SUPPORT:
+            return None
+        items = materialize(self.mentions(kind).groupBy(kind).count().where(F.col("count") >= min_reports).select(kind))
+        return items if items.count() <= BROADCAST_ROWS else None
+
     def _wide_mentions(self, kind: str, name: str) -> DataFrame:
         return self.wide.where(F.col(kind).isNotNull()).select(*self.facts, F.col(kind).alias(name))
 
 
+def _among(rows: DataFrame, column: str, items: DataFrame | None) -> DataFrame:
+    if items is None:
+        return rows
+    return rows.join(F.broadcast(items.toDF(column)), column, "left_semi").select(rows.columns)
+
+
 def _distinct_across_tasks(rows: DataFrame) -> DataFrame:
     """`distinct` that shuffles on whole rows, even where a join has already partitioned them by report."""
     return rows.select(F.struct(*rows.columns).alias("row")).distinct().select("row.*")

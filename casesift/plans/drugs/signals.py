@@ -96,11 +96,7 @@ def approx_frequent_drug_reactions(spark: SparkSession, data_dir: str, *, one_in
     baskets = _suspects_and_reactions(spark, data_dir, None, every_kind=True)
     all_pairs = baskets.sizes("drug", "reaction").agg(sum_or_zero(F.col("drug") * F.col("reaction"))).first()[0]
     min_reports = max(1, math.ceil(all_pairs / one_in))
-    pairs = baskets.pairs("drug", "reaction", min_reports)
-    for kind, side in (("drug", "a"), ("reaction", "b")):
-        heavy = baskets.mentions(kind).groupBy(F.col(kind).alias(side)).count().where(F.col("count") >= min_reports)
-        pairs = pairs.join(F.broadcast(heavy), side, "left_semi")
-    counts = _count_pairs(pairs).where(F.col("report_count") >= min_reports)
+    counts = _count_pairs(baskets.pairs("drug", "reaction", min_reports)).where(F.col("report_count") >= min_reports)
     return counts.withColumnRenamed("report_count", "report_estimate")
 
 

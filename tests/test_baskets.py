@@ -30,7 +30,7 @@ def items_frame(spark, sets, kind):
     return literal_frame(spark, [(key, item) for key in sets for item in sets[key]], f"report_id string, {kind} string")
 
 
-@pytest.mark.parametrize("second, min_reports", [("x", 3), ("y", 1), ("y", 4)])
+@pytest.mark.parametrize("second, min_reports", [("x", 3), ("x", 4), ("y", 1), ("y", 4)])
 def test_every_common_pair_appears_with_all_its_reports(spark, narrow_limit, cluster_plans, second, min_reports):
     sets = {"x": random_sets(1, "x"), "y": random_sets(2, "y")}
     truth = defaultdict(list)
