@@ -83,12 +83,12 @@ class SeverityModel:
         """Store the model in place of an earlier one. The description comes last and marks it as complete."""
         self.forest.write().overwrite().save(f"{folder}/forest")
         description = literal_frame(spark, [(*astuple(self.setting), self.features)], DESCRIPTION_SCHEMA)
-        description.write.mode("overwrite").json(f"{folder}/forest/description")
+        description.write.mode("overwrite").options(**paths.MARK_FINISHED).json(f"{folder}/forest/description")
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether the folder holds a complete model."""
-        return paths.exists(spark, f"{folder}/forest/description/_SUCCESS")
+        return paths.is_finished(spark, f"{folder}/forest/description")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SeverityModel":

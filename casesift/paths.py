@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Write options that `is_finished` depends on. Some clusters turn the marker off for everyone.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -10,6 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write with the options `MARK_FINISHED` has completed this folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, scheme included, as Spark's file scans spell it."""
     file_system, location = locate(spark, path)

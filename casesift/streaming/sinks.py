@@ -54,7 +54,7 @@ class BatchFolders:
     schema: StructType | None = field(default=None, kw_only=True)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+        rows.write.mode("overwrite").options(**paths.MARK_FINISHED).parquet(self._folder(batch_id))
 
     def _load(self, batch_ids: Sequence[int]) -> DataFrame:
         if batch_ids:
@@ -68,7 +68,7 @@ class BatchFolders:
         """The ids of the finished batches. They run strictly in turn, so only the newest folder can be incomplete."""
         names = [name for name in paths.child_names(self.spark, self.path) if name.startswith(BATCH_PREFIX)]
         newest = max((int(name.removeprefix(BATCH_PREFIX)) for name in names), default=0)
-        return range(newest + 1 if paths.exists(self.spark, f"{self._folder(newest)}/_SUCCESS") else newest)
+        return range(newest + 1 if paths.is_finished(self.spark, self._folder(newest)) else newest)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_PREFIX}{batch_id}"

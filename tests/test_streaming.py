@@ -94,6 +94,12 @@ def test_upserts_keep_the_newest_row_across_snapshots_and_ignore_an_unfinished_b
     assert_rows(spark.read.parquet(f"{tmp_path}/batch=4"), current.items())
 
 
+def test_a_batch_is_seen_on_a_cluster_that_turns_success_markers_off(spark, settings, tmp_path):
+    with settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        AppendTable(spark, str(tmp_path)).write(spark.range(2), 0)
+    assert_rows(AppendTable(spark, str(tmp_path)).read(), [(0,), (1,)])
+
+
 def test_a_running_stream_publishes_each_arrival_to_other_readers(spark, tmp_path):
     def wait_for(expected):
         table, deadline = SummaryTable(spark, f"{tmp_path}/out/queue"), time.monotonic() + 120
