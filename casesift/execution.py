@@ -21,6 +21,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ACTIONS_AT_ONCE = 8
 
 # The folders that this process has created for intermediate tables, oldest first.
 _intermediates: list[str] = []
@@ -83,11 +84,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
-) -> list[Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an action for each item side by side, so that one job's last tasks do not leave the cluster idle."""
-    pool = ThreadPoolExecutor(at_once)
+    pool = ThreadPoolExecutor(ACTIONS_AT_ONCE)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

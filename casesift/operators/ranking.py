@@ -1,4 +1,4 @@
-"""Running totals, ranks and top rows that never send a whole group to one task."""
+"""Running totals, ranks and top rows that never send a large group to one task."""
 
 from collections.abc import Mapping, Sequence
 
