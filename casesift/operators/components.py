@@ -1,39 +1,45 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour, or stays with itself, that comes first in an order drawn for that pass;
-the edges are rewritten to these leaders, and those that became loops vanish. The graph shrinks by a constant factor
-per pass in expectation, so even a long chain needs only logarithmically many. See Bögeholz, Brand and Todor,
-"In-database connected component analysis" (ICDE 2020).
+In each pass every node joins the neighbour, or stays with itself, that comes first in the order of that pass; the
+edges are rewritten to these leaders, and those that became loops vanish. The first passes order nodes by value, which
+settles stars and cliques at once. Later ones draw their order, so the graph shrinks by a constant factor per pass in
+expectation and even a long chain needs only logarithmically many. See Bögeholz, Brand and Todor, "In-database
+connected component analysis" (ICDE 2020).
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.execution import materialize
 from casesift.frames import rows_from_columns
-from casesift.tasks import flat_map, travels_with_tasks
 
-# Once contraction has left no more edges than this, further passes would be all overhead and one task finishes.
-SMALL_REMAINDER = 50_000
+PASSES_BY_VALUE = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component` for each node on an edge `a`, `b` of two different longs."""
+    """Each `node` on an edge `a`, `b` of two different values, and its `component`: the least node that it reaches."""
     edges = materialize(_simple(edges))
     passes = []
-    while not passes or edges.count() > SMALL_REMAINDER:
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, len(passes)))
         passes.append(leaders)
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
-    remainder = edges.agg(F.collect_list(F.array("a", "b")))
-    components = materialize(flat_map(remainder, _union_find, "node long, leader long"))
+        edges = materialize(_simple(relabel(relabel(edges, "a", leaders), "b", leaders)))
+    was_drawn = len(passes) > PASSES_BY_VALUE
 
     # Later passes know ever fewer nodes, so resolving them backwards keeps all joins but the last small.
+    components = passes.pop() if passes else edges
     for leaders in reversed(passes):
-        components = materialize(_relabel(leaders, "leader", components))
-    return components.withColumnRenamed("leader", "component")
+        components = materialize(relabel(leaders, "leader", components))
+    if was_drawn:
+        least = materialize(components.groupBy("leader").agg(F.min("node").alias("least")))
+        components = materialize(relabel(components, "leader", least))
+    return components.toDF("node", "component")
+
+
+def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by a mapping of two columns, old and new. A node that it lacks stays as it is."""
+    joined = rows.join(mapping.toDF(column, "_new"), column, "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(rows.columns)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -43,32 +49,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, number: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(number), node)
+        return F.col(node) if number < PASSES_BY_VALUE else F.xxhash64(F.lit(number), node)
 
     leader = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(rows_from_columns(*[{"node": F.col(end), "leader": leader} for end in "ab"]))
     return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders. A node without one stays as it is."""
-    joined = rows.join(leaders.toDF(column, "_leader"), column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
-
-
-def _union_find(edges: list[list[int]]) -> Iterator[tuple[int, int]]:
-    parents = {node: node for edge in edges for node in edge}
-
-    def root(node: int) -> int:
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for edge in edges:
-        least, other = sorted(map(root, edge))
-        parents[other] = least
-    return ((node, root(node)) for node in parents)
-
-
-travels_with_tasks(__name__)
