@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import get_args, get_origin
 
 from casesift.catalog import Job, all_jobs
@@ -13,9 +13,9 @@ from casesift.execution import temporary_intermediates
 from casesift.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of the jobs, by default those for case reports, and return the exit status."""
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("casesift").setLevel(logging.INFO)
 
@@ -34,11 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("casesift", description="Spark jobs for drug-safety case reports.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for these jobs."""
+    parser = argparse.ArgumentParser("casesift", description="Run a Spark job on a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -46,7 +46,7 @@ def require_other_folder(spark: SparkSession, data_dir: str, output_dir: str) ->
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables with their declared schemas, in the order asked for."""
     require_tables(spark, data_dir, *names)
-    return [_scan(spark, data_dir, name, TABLES[name]) for name in names]
+    return [scan_table(spark, data_dir, name, TABLES[name]) for name in names]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,7 +70,7 @@ def register_case_tables(spark: SparkSession, data_dir: str) -> None:
     They are session views over the Parquet files, so nothing is copied and no earlier table's files are touched.
     """
     require_tables(spark, data_dir, *CASE_TABLES)
-    stored = concurrently(spark, lambda name: _scan(spark, data_dir, name), CASE_TABLES)
+    stored = concurrently(spark, lambda name: scan_table(spark, data_dir, name), CASE_TABLES)
     for name, rows in zip(CASE_TABLES, stored):
         rows.createOrReplaceTempView(name)
 
@@ -124,7 +124,8 @@ def report_figures(spark: SparkSession, figures: Mapping[str, DataFrame], output
     concurrently(spark, report, figures)
 
 
-def _scan(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """A table of a data folder, with the given schema or else as stored."""
     if database := _database(data_dir):
         table = spark.table(f"{database}.{name}")
         return table.to(schema) if schema else table
