@@ -25,21 +25,32 @@ EXAMPLES_PER_PARTITION = 20_000
 CALIBRATION_STEPS = 1000
 # A statistic that hardly varies among the examples is not stretched until its noise dominates the kernel.
 LEAST_SCALE = 0.02
+TREND_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
 class FourierMap:
-    """Features whose inner products approximate a Gaussian kernel on standardised statistics."""
+    """Features whose inner products approximate a Gaussian kernel on standardised statistics, plus a weak linear one.
+
+    Far from all examples the Gaussian kernel alone falls back to the mean label, and would pass any new kind of junk;
+    the linear part carries the trend there. A statistic beyond those of all examples counts as the most extreme seen.
+    """
 
     lowest: np.ndarray
     highest: np.ndarray
+    mean: np.ndarray
+    scale: np.ndarray
     frequencies: np.ndarray
 
+    @property
+    def width(self) -> int:
+        return 2 * self.frequencies.shape[1] + len(self.mean)
+
     def __call__(self, statistics: pa.Array) -> np.ndarray:
-        values = statistics.flatten().to_numpy().reshape(-1, len(self.lowest))
-        # A kernel knows nothing far from its examples, so a more extreme text is judged like the most extreme one.
-        angles = np.clip(values, self.lowest, self.highest) @ self.frequencies
-        return np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(angles.shape[1])
+        values = statistics.flatten().to_numpy().reshape(-1, len(self.mean))
+        standard = (np.clip(values, self.lowest, self.highest) - self.mean) / np.maximum(self.scale, LEAST_SCALE)
+        angles, amplitude = standard @ self.frequencies, 1 / math.sqrt(self.frequencies.shape[1])
+        return np.hstack([amplitude * np.cos(angles), amplitude * np.sin(angles), TREND_WEIGHT * standard])
 
 
 @dataclass(frozen=True)
@@ -82,11 +93,10 @@ def fit_quality_model(
     """
     usable = examples.where(F.col("label").isin(0, 1) & F.col("statistics").isNotNull())
     examples = materialize(usable.select("statistics", F.col("label").cast("double")))
-    count, prior, lowest, highest, scale = _describe(examples)
-    directions = np.random.default_rng(seed).standard_normal((len(STATISTICS), waves))
-    features = FourierMap(lowest, highest, directions / (bandwidth * np.maximum(scale, LEAST_SCALE)[:, None]))
+    count, prior, *ranges = _describe(examples)
+    features = FourierMap(*ranges, np.random.default_rng(seed).standard_normal((len(STATISTICS), waves)) / bandwidth)
     if not count:
-        return QualityModel(features, np.zeros(2 * waves), 0.5, (np.array([0.5]), np.array([0.5])))
+        return QualityModel(features, np.zeros(features.width), 0.5, (np.array([0.5]), np.array([0.5])))
 
     examples = examples.repartition(math.ceil(count / EXAMPLES_PER_PARTITION))
     gram, moments = _normal_equations(examples, features, prior)
@@ -117,17 +127,18 @@ def isotonic_curve(steps: list[tuple[float, int, float]]) -> tuple[np.ndarray, n
     return scores / rows, positives / rows
 
 
-def _describe(examples: DataFrame) -> tuple[int, float, np.ndarray, np.ndarray, np.ndarray]:
-    """The number of examples, their mean label, and the minimum, maximum and deviation of each statistic."""
+def _describe(examples: DataFrame) -> tuple:
+    """The number of examples, their mean label, and the minimum, maximum, mean and deviation of each statistic."""
     values = [F.col("statistics")[index] for index in range(len(STATISTICS))]
-    measures = [F.array(*[F.zeroifnull(of(value)) for value in values]) for of in (F.min, F.max, F.stddev_pop)]
+    aggregates = F.min, F.max, F.avg, F.stddev_pop
+    measures = [F.array(*[F.zeroifnull(aggregate(value)) for value in values]) for aggregate in aggregates]
     count, prior, *arrays = examples.agg(F.count("*"), F.avg("label"), *measures).first()
     return count, prior, *map(np.array, arrays)
 
 
 def _normal_equations(examples: DataFrame, features: FourierMap, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """ZᵀZ and Zᵀ(y - prior), summed in each partition and then cell by cell across the cluster."""
-    width = 2 * features.frequencies.shape[1]
+    width = features.width
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((width + 1, width + 1))
