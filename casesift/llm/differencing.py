@@ -1,4 +1,4 @@
-"""Filling windows evenly by multiway differencing: Karmarkar and Karp, "The differencing method of set partitioning"."""
+"""Filling windows evenly by multiway differencing (Karmarkar and Karp, 1982)."""
 
 import heapq
 import math

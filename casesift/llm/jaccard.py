@@ -63,7 +63,7 @@ class JaccardJoin:
         if not self._large.isEmpty():
             merges.append(connected_components(self._merge(self._across_slices(merges[0]))))
 
-        result = self._profiles.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+        result = self._profiles.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
         for merge in merges:
             result = relabel(result, "component_id", merge)
         return result

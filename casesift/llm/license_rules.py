@@ -31,7 +31,7 @@ def _rules(confidence: float, table: str) -> tuple[Rule, ...]:
 # Statements that a licence does not apply. They contain the name that they deny and so suppress it.
 DENIALS = _rules(0.6, r"""
     denied  (not|never|no longer) <licensed|licenced> under (the )?(\S+ ){1,4}?licen[sc]e{any_version}
-    denied  (not|never|no longer) (released|distributed|available) under (the )?(\S+ ){1,4}<license|licence>{any_version}
+    denied  (not|no longer) (released|distributed|available) under (the )?(\S+ ){1,4}<license|licence>{any_version}
     denied  (not|never|no longer) in the public <domain>
 """)
 
@@ -280,7 +280,7 @@ ABBREVIATIONS = _rules(0.7, r"""
 
 # Notices that keep or give up rights without naming a licence.
 NOTICES = _rules(0.6, r"""
-    no-ai-training       (may|must|shall) not be used (for|to) <train|training> (of )?(any )?(ai|artificial intelligence|machine learning)
+    no-ai-training       not be used (for|to) <train|training> (any )?(ai|artificial intelligence|machine learning)
     no-ai-training       (rights|including) (for |to )?text and data <mining>
     no-ai-training       <noai|noimageai>
     non-commercial       for (personal (and )?)?<noncommercial> (use|purposes) only

@@ -45,8 +45,11 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
             F.coalesce(F.array_max(standing.confidence), F.lit(0.0)).alias("confidence"),
         )
 
-    scan = _let(_words(F.col("text")), lambda words: _let(_detect(words, by_keyword), lambda all_: summary(words, all_)))
-    return documents.drop("n_words", "detections", "licenses", "confidence").select("*", F.inline(F.array(scan)))
+    def scan(words: Column) -> Column:
+        return _let(_detect(words, by_keyword), lambda detections: summary(words, detections))
+
+    findings = F.inline(F.array(_let(_words(F.col("text")), scan)))
+    return documents.drop("n_words", "detections", "licenses", "confidence").select("*", findings)
 
 
 def keywords_of(rule: Rule) -> list[str]:
@@ -74,7 +77,8 @@ def _rules_by_keyword(rules: Sequence[Rule]) -> Column:
 
 def _words(text: Column) -> Column:
     # The Kelvin sign is the only character beyond A to Z that `lower` would turn into a plain ASCII letter.
-    folded = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("K"), F.lit("�")))
+    protected = F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    folded = F.lower(F.coalesce(protected, F.lit("")))
     return F.regexp_extract_all(folded, F.lit(WORD), 0)
 
 

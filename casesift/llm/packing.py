@@ -129,7 +129,7 @@ def _pack_pool(pool: pa.Table, narrow: np.dtype, capacity: int, max_padding: flo
 
 
 def _place(lengths: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, ...]:
-    """For each part of the pieces, in their order: its piece, the ids of that piece before it, its length and window."""
+    """For each part of the pieces, in order: its piece, the ids of that piece before it, its length and window."""
     partial = np.flatnonzero(lengths < capacity)
     full = len(lengths) - len(partial)
     fewest = lengths.sum() / capacity

@@ -40,7 +40,7 @@ def top_inner_products(
     Both inputs have a `vec_id` and an integer `vector`; other columns are ignored. Ties go to the smaller id, and a
     query never finds its own id. Rows with a null id, vector or component take no part. A shorter vector counts as
     filled with zeros, and a score beyond the range of a long stops at its end. Repeated rows count once; different
-    vectors of one id are separate candidates, and share one list as queries. If either input is empty, so is the result.
+    vectors of one id are separate candidates, and share one list as queries. An empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

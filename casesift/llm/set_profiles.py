@@ -32,13 +32,14 @@ def set_profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
         for part in _parts(batches):
             sets = shingle_sets(part["text"], width, levels.value)
             sizes = sets.sizes()
-            spare = np.minimum(sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1, sizes)
+            may_lack = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
+            kept = np.minimum(may_lack + 1, sizes)
             columns = {
                 "doc_id": part["doc_id"],
                 "size": sizes,
                 "digest": pa.array(map(xxhash.xxh3_128_digest, sets.each()), pa.binary()),
                 "counts": _count_vectors(sets),
-                "prefix": pa.ListArray.from_arrays(offsets_of(spare), sets.keys[ranges(sets.offsets[:-1], spare)]),
+                "prefix": pa.ListArray.from_arrays(offsets_of(kept), sets.keys[ranges(sets.offsets[:-1], kept)]),
             }
             yield pa.record_batch(columns)
 

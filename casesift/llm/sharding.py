@@ -69,7 +69,8 @@ def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", seed: in
         return pa.array(shuffle.position_of(row_numbers.to_numpy()))
 
     wrapped = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
-    numbered = with_rank(wrapped.withColumn("content", F.xxhash64(F.col("row").cast("string"))), ["key", "content"], "n")
+    hashed = wrapped.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    numbered = with_rank(hashed, ["key", "content"], "n")
     position = F.arrow_udf(permute, "long")(F.col("n") - 1)
     shard, slot = (position % shards).cast("int"), F.call_function("div", position, F.lit(shards))
     return numbered.select(F.col("row").withField("shard", shard).withField("slot", slot).alias("row")).select("row.*")

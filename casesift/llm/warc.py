@@ -31,7 +31,8 @@ def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0, date: d
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     # SHA-1 collisions can be manufactured, so equal payloads must agree in a second hash too.
     content = F.struct(F.unhex(F.sha1(payload)).alias("sha1"), F.xxhash64(payload).alias("check"))
-    captures = pages.select(F.struct("page_id", "url").alias("page"), content.alias("content"), payload.alias("payload"))
+    page = F.struct("page_id", "url")
+    captures = pages.select(page.alias("page"), content.alias("content"), payload.alias("payload"))
     headers = materialize(captures.where(F.length("payload") >= min_bytes).drop("payload"))
     planned = lookup_join(captures, _revisits(headers), ["page", "content"], "left")
 
@@ -47,7 +48,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     One task reads a file, which must stay under 2 GB. A damaged archive fails the read and is named.
     """
-    return flat_map(spark.read.format("binaryFile").load(folder).select("path", "content"), parse_archive, RECORD_SCHEMA)
+    files = spark.read.format("binaryFile").load(folder)
+    return flat_map(files.select("path", "content"), parse_archive, RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:

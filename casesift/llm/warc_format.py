@@ -12,6 +12,7 @@ from urllib.parse import quote
 from casesift.tasks import travels_with_tasks
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAYLOAD_TYPE = "text/html; charset=utf-8"
 BLANK_LINE = b"\r\n\r\n"
 COMPRESSION_LEVEL = 3
 
@@ -29,7 +30,7 @@ def digest(content: bytes) -> str:
 def format_record(page: Mapping, payload: bytes, original: Mapping | None, date: str) -> bytes:
     """The record of a page, as a gzip member of its own: a response, or a revisit if an `original` page is given."""
     payload_digest = digest(payload)
-    http = _header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http = _header_block("HTTP/1.1 200 OK", {"Content-Type": PAYLOAD_TYPE, "Content-Length": len(payload)})
     block = http if original else http + payload
     fields = {
         "WARC-Type": "revisit" if original else "response",

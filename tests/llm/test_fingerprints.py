@@ -52,7 +52,8 @@ def test_updates_equal_fingerprinting_anew(spark):
 
 def test_lanes_wrap_around_and_null_is_empty(spark):
     half = F.lit(struct.pack(f"<{LANES}I", *[2**31] * LANES))
-    assert_rows(spark.range(1).select(combine(half, half), combine(F.lit(None).cast("binary"), half) == half), [(EMPTY, True)])
+    null = F.lit(None).cast("binary")
+    assert_rows(spark.range(1).select(combine(half, half), combine(null, half) == half), [(EMPTY, True)])
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):

@@ -23,7 +23,7 @@ NOTICES = {
     "See https://creativecommons.org/licenses/by-sa/4.0/": ["cc-by-sa"],
     "Copyright (c) 2031 Example Ltd. All Rights\nReserved.": ["all-rights-reserved", "copyright"],
     "This is not licensed under the MIT license.": ["denied"],
-    "Tous droits réservés. Dual licence: GPLv2 or the new BSD license": ["all-rights-reserved", "bsd-3-clause", "gpl-2"],
+    "Tous droits réservés. Either GPLv2 or the new BSD license": ["all-rights-reserved", "bsd-3-clause", "gpl-2"],
     "Sie kam mit dem Zug; a driving license; the gnu and the apache; seats reserved": [],
     "thunder the mit licenses, écc by nc, cc by ncé": [],
 }
@@ -83,7 +83,7 @@ def test_overlapping_fragments_are_resolved_like_comparing_all_detections(spark)
 
 
 def test_containment_comes_before_priority(spark):
-    rules = [Rule("inner", "<b> c", 1.0), Rule("right", "c <d>", 1.0), Rule("outer", "a <b> c", 1.0), Rule("twin", "c <d>", 1.0)]
+    rules = [Rule("made-up", pattern, 1.0) for pattern in ("<b> c", "c <d>", "a <b> c", "c <d>")]
     assert scanned(spark, ["a b c d"], rules) == [[(0, 3, 2, True), (1, 3, 0, True), (2, 4, 1, False), (2, 4, 3, True)]]
 
 

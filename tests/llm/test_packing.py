@@ -55,7 +55,8 @@ def test_windows_differ_by_at_most_one_item_and_never_overflow(lengths, windows)
 @pytest.mark.parametrize("name, end_id", [(WORD_BPE, 1), (BYTE_BPE, 70_000)])
 def test_every_id_of_odd_and_repeated_rows_lies_in_exactly_one_piece(spark, cluster_plans, name, end_id):
     rng = random.Random(10)
-    rows = [(n, text, None) for n, text in enumerate([*ODD_TEXTS, *[prose(rng, rng.randint(1, 99)) for _ in range(200)]])]
+    texts = [*ODD_TEXTS, *[prose(rng, rng.randint(1, 99)) for _ in range(200)]]
+    rows = [(number, text, None) for number, text in enumerate(texts)]
     rows += [rows[20]] * 100 + [(None, "no id", None)]
     documents = with_clashing_columns(literal_frame(spark, rows, DOCUMENTS), "ids", "pool", "start")
     options = {"end_id": end_id, "capacity": 128, "pool_bytes": 60_000}

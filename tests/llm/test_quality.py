@@ -46,7 +46,8 @@ def test_partition_sums_solve_the_same_ridge_and_learn_a_ring(spark, monkeypatch
     labels = (np.square(points).sum(axis=1) < 1.4).astype(int)
     rows = list(zip(points.tolist(), labels.tolist()))
     unusable = [(None, 1), (rows[0][0], None), (rows[0][0], 7)]
-    model = fit_quality_model(literal_frame(spark, rows[:1000] + unusable, EXAMPLES), waves=20, bandwidth=1.0, ridge=0.1)
+    examples = literal_frame(spark, rows[:1000] + unusable, EXAMPLES)
+    model = fit_quality_model(examples, waves=20, bandwidth=1.0, ridge=0.1)
 
     design = model.features(pa.array(points[:1000].tolist()))
     centred = labels[:1000] - labels[:1000].mean()
