@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from casesift import paths
 from casesift.errors import JobError
-from casesift.session import default_settings, is_single_machine
+from casesift.session import SPLIT_HOT_KEYS, default_settings, is_single_machine
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,8 +25,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ACTIONS_AT_ONCE = 8
 
-# The folders that this process has created for intermediate tables, oldest first.
-_intermediates: list[str] = []
+# The folders of the intermediate tables that were created within the innermost `temporary_intermediates` block.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,8 +53,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     its real size when it decides whether to broadcast it.
     """
     path = new_folder(rows.sparkSession, "intermediate")
-    rows.write.mode("errorifexists").parquet(path)
-    _intermediates.append(path)
+    with default_settings(rows.sparkSession, SPLIT_HOT_KEYS):
+        rows.write.mode("errorifexists").parquet(path)
+    _intermediates.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -60,15 +63,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the tables that `materialize` created during it. Job outputs stay.
 
-    Results may read from those tables, so they have to be used up inside the block.
+    Results may read from those tables, so they have to be used up inside the block. Jobs that other threads run at
+    the same time are not affected.
     """
-    earlier = len(_intermediates)
+    created = []
+    outer = _intermediates.set(created)
     try:
         yield
     finally:
-        while len(_intermediates) > earlier:
-            file_system, created = paths.locate(spark, _intermediates.pop())
-            file_system.delete(created, True)
+        _intermediates.reset(outer)
+        for path in created:
+            file_system, location = paths.locate(spark, path)
+            file_system.delete(location, True)
+
+
+def releases_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a job whose result reads no intermediate table, so that those are removed as soon as it returns."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with temporary_intermediates(spark):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 @contextmanager
@@ -88,7 +105,7 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     """Run an action for each item side by side, so that one job's last tasks do not leave the cluster idle."""
     pool = ThreadPoolExecutor(ACTIONS_AT_ONCE)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
@@ -99,13 +116,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work. A large one is left as it is, unshuffled.
 
-    Small files often hold a single row group, which one task reads however many splits there are.
+    Small files often hold a single row group, which one task reads however many splits there are. Rows that are dealt
+    by `keys` need no second shuffle for a join on them.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    if scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(parallelism(scan.sparkSession) if keys else cores, *keys)
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -13,6 +13,11 @@ def utc_date(moment: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(moment), MICROS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The timestamp at which a UTC day begins."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * MICROS_PER_DAY)
+
+
 def utc_month(moment: Column) -> Column:
     """The first day of a timestamp's UTC month."""
     return F.trunc(utc_date(moment), "month")

@@ -1,5 +1,6 @@
 """Parsing JSON text that may be cut off, padded or oddly shaped."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import getitem
@@ -13,20 +14,23 @@ from casesift.schemas import TEXT, record
 LONG_TEXT = {"maxStringLen": str(2**31 - 1)}
 STRICT = {**LONG_TEXT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "__end_of_document"
+# Drawn anew by every process, so that no text can hold the mark itself.
+END_VALUE = secrets.token_hex(16)
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """The declared fields of `text` if it is exactly one JSON object that fits the schema; otherwise null.
 
     `from_json` stops at the end of the first value and would let trailing text pass. So the text is parsed as the
-    first element of a list whose second and last element must be a known mark.
+    first element of a list whose second and last element must be a known mark. Spark's parser refuses nesting deeper
+    than 1,000 levels and numbers of more than 1,000 digits; such a text is null too.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_MARK}":""}}]}}'))
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{END_MARK}":"{END_VALUE}"}}]}}'))
     frame_schema = record(items=ArrayType(StructType([*schema, StructField(END_MARK, TEXT)])), error=TEXT)
 
     def unframe(frame: Column) -> Column:
         items = frame["items"]
-        complete = frame["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[END_MARK].isNotNull()
+        complete = frame["error"].isNull() & (F.size(items) == 2) & (F.get(items, 1)[END_MARK] == END_VALUE)
         return F.when(complete, F.get(items, 0))
 
     return _once(F.from_json(framed, frame_schema, {**STRICT, "columnNameOfCorruptRecord": "error"}), unframe)

@@ -27,3 +27,8 @@ def ceil_div(value: Column, divisor: int) -> Column:
 def nan_to_null(value: Column) -> Column:
     """A floating-point value with NaN treated as missing."""
     return F.when(~F.isnan(value), value)
+
+
+def set_digest(member: Column) -> Column:
+    """An aggregate over distinct values: 128 bits that are equal for equal sets, without gathering the set."""
+    return F.array(*[F.bit_xor(F.xxhash64(F.lit(half), member)) for half in range(2)])

@@ -71,10 +71,14 @@ def watchlist_hits(rows: DataFrame, name: Column, watchlist: Iterable[str] = WAT
     return hits.select(*rows.columns, contained_fragments(upper, terms).alias("terms"))
 
 
+def severe_ids(outcomes: DataFrame) -> DataFrame:
+    """Each `report_id` that has a severe outcome, once."""
+    return outcomes.where(is_severe(F.col("outcome_code"))).select("report_id").distinct()
+
+
 def with_severity(rows: DataFrame, outcomes: DataFrame, name: str = "severe_outcome") -> DataFrame:
     """Add a column that is 1 if the row's report has a severe outcome, else 0. No row is multiplied or lost."""
-    severe = outcomes.where(is_severe(F.col("outcome_code"))).select("report_id").distinct()
-    return rows.join(severe.withColumn(name, F.lit(1)), "report_id", "left").fillna(0, [name])
+    return rows.join(severe_ids(outcomes).withColumn(name, F.lit(1)), "report_id", "left").fillna(0, [name])
 
 
 def feature_matrix(

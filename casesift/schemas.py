@@ -68,6 +68,15 @@ TABLES = {
         **_report_fields(ArrayType(DRUG_ENTRY), ArrayType(REACTION_ENTRY)),
     ),
     "risk_scores": record(report_id=TEXT, scored_at=TimestampType(), score=DoubleType()),
+    "case_filings": record(
+        filing_id=LongType(),
+        receive_date=DateType(),
+        **dict.fromkeys(["reporter_type", "reporter_country", "patient_sex"], TEXT),
+        patient_age=FloatType(),
+        drugs=ArrayType(record(drug_name=TEXT, role_cod=TEXT)),
+        reactions=ArrayType(TEXT),
+        outcomes=ArrayType(TEXT),
+    ),
 }
 
 

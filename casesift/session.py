@@ -13,11 +13,13 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Split a hot join key even if that costs a later stage one more shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # Applied only where the cluster has not chosen a value itself.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even if that costs a later stage one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

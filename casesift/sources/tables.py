@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from casesift import paths
 from casesift.errors import JobError, MissingInputError
-from casesift.execution import concurrently
+from casesift.execution import concurrently, literal_frame
 from casesift.functions.codes import is_valid_score
 from casesift.schemas import CASE_TABLES, TABLES
+from casesift.session import SPLIT_HOT_KEYS, default_settings
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,12 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return paths.exists(spark, table_path(data_dir, name))
 
 
+def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder holds the table, and not just what a stopped write left of it."""
+    names = paths.child_names(spark, table_path(folder, name))
+    return bool(names) and "_temporary" not in names
+
+
 def require_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Fail before any work starts, naming every table that is missing."""
     missing = [f"{name}.parquet" for name in names if not has_table(spark, data_dir, name)]
@@ -54,6 +62,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A table that counts as empty while it does not exist."""
+    if has_table(spark, data_dir, name):
+        return scan_table(spark, data_dir, name, schema)
+    return literal_frame(spark, [], schema)
+
+
 def read_case_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five normalised tables by name."""
     return dict(zip(CASE_TABLES, read_tables(spark, data_dir, *CASE_TABLES)))
@@ -83,7 +98,8 @@ def list_tables(spark: SparkSession) -> list[str]:
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write a table in place of its earlier version and return it as written."""
     path = table_path(output_dir, name)
-    rows.write.mode("overwrite").parquet(path)
+    with default_settings(rows.sparkSession, SPLIT_HOT_KEYS):
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -92,18 +108,31 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_di
     return dict(zip(tables, concurrently(spark, lambda name: write_table(tables[name], output_dir, name), tables)))
 
 
-def save_bucketed(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, buckets: int) -> str:
-    """Store tables as new catalog tables bucketed by `report_id`, and return the data folder that stands for them.
+def publish_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    database: str,
+    location: str | None = None,
+    buckets: int | None = None,
+) -> str:
+    """Store tables in a catalog database, in place of their earlier versions, and return its name as a data folder.
 
-    The shuffle is paid once here; after it, per-report aggregates and joins such as the feature matrix need none.
-    In exchange each bucket is read by one task, so this suits data in which no single report is huge.
+    Each gets a folder of its name in `location`, by default the database's own. With `buckets`, the shuffle by
+    `report_id` is paid once here; after it, per-report aggregates and joins such as the feature matrix need none. In
+    exchange each bucket is read by one task, so this suits data in which no single report is huge.
     """
-    bucket = F.pmod(F.hash("report_id"), F.lit(buckets))
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    root = paths.qualified(spark, location) if location else unquote(spark.catalog.getDatabase(database).locationUri)
 
     def save(name: str) -> None:
-        # Rebalancing gives each bucket few files, where a plain write would give it one per input task.
-        gathered = tables[name].withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-        gathered.write.bucketBy(buckets, "report_id").sortBy("report_id").saveAsTable(f"{database}.{name}", "parquet")
+        writer = tables[name].write
+        if buckets:
+            # Rebalancing gives each bucket few files, where a plain write would give it one per input task.
+            numbered = tables[name].withColumn("_bucket", F.pmod(F.hash("report_id"), F.lit(buckets)))
+            gathered = numbered.hint("rebalance", "_bucket").drop("_bucket")
+            writer = gathered.write.bucketBy(buckets, "report_id").sortBy("report_id")
+        # With its path named, a table can be published over files that the catalog does not know.
+        writer.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=f"{root}/{name}")
 
     concurrently(spark, save, tables)
     return CATALOG_PREFIX + database
