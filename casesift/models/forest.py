@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from casesift import paths
 from casesift.errors import MissingInputError, TooFewRowsError
-from casesift.execution import cached, literal_frame, materialize
+from casesift.execution import cached, literal_frame
 from casesift.functions.codes import is_alert
 from casesift.operators.features import encode_features
-from casesift.operators.sampling import balanced_weights, per_label
+from casesift.operators.sampling import Split, balanced_weights, class_sizes, per_label
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES, TRAINING_ROW_FLOOR
 
 # Share of the training rows that each tree draws, with replacement.
@@ -28,12 +28,9 @@ FEATURE_BINS = 128
 # A task holds a few integers per row and tree, so this keeps it to some hundred megabytes.
 MAX_ROWS_PER_TASK = 100_000
 
-# More reports than this with one profile are fitted as this many equal blocks, of which a tree draws about a hundred.
-MAX_BLOCKS = 500
-
 FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 SETTING_SCHEMA = "trees int, max_depth int, min_leaf_rows int, max_features string"
-DESCRIPTION_SCHEMA = f"{SETTING_SCHEMA}, features array<string>"
+DESCRIPTION_SCHEMA = f"{SETTING_SCHEMA}, features array<string>, split_seed long, cohort string"
 
 
 @dataclass(frozen=True)
@@ -55,11 +52,13 @@ UNTUNED = ForestSetting()
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A fitted forest with the setting and the feature order it was fitted with."""
+    """A fitted forest with its setting and feature order, and the seed and cohort of the split that it learnt from."""
 
     forest: RandomForestClassificationModel
     setting: ForestSetting
     features: tuple[str, ...]
+    split_seed: int | None = None
+    cohort: str | None = None
 
     def score(self, design: DataFrame) -> DataFrame:
         """Add `score`, the probability of a severe outcome, and `prediction` to design matrix rows."""
@@ -82,7 +81,8 @@ class SeverityModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in place of an earlier one. The description comes last and marks it as complete."""
         self.forest.write().overwrite().save(f"{folder}/forest")
-        description = literal_frame(spark, [(*astuple(self.setting), self.features)], DESCRIPTION_SCHEMA)
+        fields = *astuple(self.setting), self.features, self.split_seed, self.cohort
+        description = literal_frame(spark, [fields], DESCRIPTION_SCHEMA)
         description.write.mode("overwrite").options(**paths.MARK_FINISHED).json(f"{folder}/forest/description")
 
     @staticmethod
@@ -95,8 +95,10 @@ class SeverityModel:
         """Read a model that `save` stored."""
         if not cls.is_saved(spark, folder):
             raise MissingInputError(f"no saved model in {folder}")
-        *setting, features = spark.read.schema(DESCRIPTION_SCHEMA).json(f"{folder}/forest/description").first()
-        return cls(RandomForestClassificationModel.load(f"{folder}/forest"), ForestSetting(*setting), tuple(features))
+        description = spark.read.schema(DESCRIPTION_SCHEMA).json(f"{folder}/forest/description")
+        *setting, features, split_seed, cohort = description.first()
+        forest = RandomForestClassificationModel.load(f"{folder}/forest")
+        return cls(forest, ForestSetting(*setting), tuple(features), split_seed, cohort)
 
 
 @dataclass(frozen=True)
@@ -126,55 +128,43 @@ class TrainingSet:
         return SeverityModel(forest.setRawPredictionCol("").setPredictionCol(""), setting, tuple(features))
 
 
-def count_profiles(design: DataFrame, *by: str) -> DataFrame:
-    """The distinct combinations of features and label with their number of `reports`; counted input is added up.
-
-    The features are coarse, so the number of profiles levels off while the reports keep growing.
-    """
-    reports = F.sum("reports") if "reports" in design.columns else F.count("*")
-    return materialize(design.groupBy(*by, *MODEL_FEATURES, "label").agg(reports.alias("reports")))
-
-
 @contextmanager
-def training_set(design: DataFrame, seed: int = DEFAULT_SEED, fits: int = 1) -> Iterator[TrainingSet]:
-    """Weight design matrix rows, or their profiles, so that both classes count equally, and lay them out for fitting.
-
-    Each report is a row of its own, except that a very common profile is bundled into `MAX_BLOCKS` rows that carry
-    its full weight. Every report still counts, and the cost of a fit follows the profiles and not the data.
+def training_set(design: DataFrame, seed: int = DEFAULT_SEED) -> Iterator[TrainingSet]:
+    """Weight design matrix rows so that both classes count equally, and lay them out for fitting, one per report.
 
     MLlib seeds its bootstrap by partition and row position. The layout therefore depends on the rows alone: the
     same rows give the same draws on any cluster, and a lost partition is redrawn exactly as it was.
     """
-    profiles = count_profiles(design).withColumn("blocks", F.least("reports", F.lit(MAX_BLOCKS)))
-    classes = profiles.groupBy("label").agg(F.sum("reports"), F.sum("blocks")).collect()
-    class_weight = per_label(balanced_weights({label: reports for label, reports, _ in classes}))
-    weighted = profiles.select(
+    class_rows = class_sizes(design)
+    weighted = design.select(
+        "report_id",
         *MODEL_FEATURES,
         F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-        (class_weight * F.col("reports") / F.col("blocks")).alias("weight"),
-        F.explode(F.sequence(F.lit(1), "blocks")).alias("block"),
+        per_label(balanced_weights(class_rows)).alias("weight"),
     )
-    identity = [*MODEL_FEATURES, "label", "block"]
-    partitions = training_partitions(sum(blocks for *_, blocks in classes), fits)
-    with cached(weighted.repartition(partitions, *identity).sortWithinPartitions(identity)) as rows:
+    partitions = training_partitions(sum(class_rows.values()))
+    with cached(weighted.repartition(partitions, "report_id").sortWithinPartitions("report_id")) as rows:
         yield TrainingSet(rows, seed)
 
 
-def fit_forest(
-    design: DataFrame, setting: ForestSetting = UNTUNED, seed: int = DEFAULT_SEED, fits: int = 1
-) -> SeverityModel:
+def fit_forest(design: DataFrame, setting: ForestSetting = UNTUNED, seed: int = DEFAULT_SEED) -> SeverityModel:
     """Fit one forest on all the given design matrix rows."""
-    with training_set(design, seed, fits) as training:
+    with training_set(design, seed) as training:
         return training.fit(setting)
 
 
-def training_partitions(row_count: int, fits: int = 1) -> int:
-    """How many tasks share a fit, if `fits` of them run side by side.
+def fit_on_split(split: Split, setting: ForestSetting = UNTUNED) -> SeverityModel:
+    """Fit one forest on the training rows of a split. It remembers the split, so its test rows can be found again."""
+    return replace(fit_forest(split.train, setting, split.seed), split_seed=split.seed, cohort=split.cohort)
+
+
+def training_partitions(row_count: int) -> int:
+    """How many tasks share a fit.
 
     Each task sends a histogram per open node, so more tasks shorten the scan but lengthen the merge. The best
     count grows with the root of the rows, until memory demands more.
     """
-    balanced = 2 ** round(math.log2(max(1.0, row_count / (1000 * fits))) / 2)
+    balanced = 2 ** round(math.log2(max(1.0, row_count / 8000)) / 2)
     return max(balanced, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from casesift.execution import concurrently, literal_frame, materialize
 from casesift.frames import union_all
-from casesift.models.forest import SETTING_SCHEMA, ForestSetting, count_profiles, training_set
+from casesift.models.forest import SETTING_SCHEMA, ForestSetting, training_set
 from casesift.operators.metrics import ranking_quality
 from casesift.operators.sampling import FOLDS, Split
-from casesift.vocabulary import DEFAULT_SEED
+from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES
 
 # The values tried for each field of `ForestSetting`.
 SEARCH_SPACE = {
@@ -43,15 +43,19 @@ class Trial:
 
 
 def draw_settings(seed: int = DEFAULT_SEED, count: int = CANDIDATES) -> list[ForestSetting]:
-    """Different settings, drawn at random from the search space."""
+    """Settings drawn at random from the search space. Two that grow the same forest are never both drawn."""
     grid = [ForestSetting(**dict(zip(SEARCH_SPACE, values))) for values in product(*SEARCH_SPACE.values())]
-    return random.Random(seed).sample(grid, count)
+    forests = {}
+    for setting in random.Random(seed).sample(grid, len(grid)):
+        shape = setting.trees, setting.max_depth, setting.min_leaf_rows, setting.features_per_split(len(MODEL_FEATURES))
+        forests.setdefault(shape, setting)
+    return list(forests.values())[:count]
 
 
 def cross_validate(split: Split, settings: Sequence[ForestSetting], seed: int = DEFAULT_SEED) -> list[Trial]:
     """Score each training fold under each setting, by a forest fitted on the other folds. Test rows stay unseen."""
     scored = _score_folds(split, settings, seed)
-    quality = ranking_quality(scored, ["candidate", "fold"], weight="reports").collect()
+    quality = ranking_quality(scored, ["candidate", "fold"]).collect()
     measured = {(row.candidate, row.fold): row.average_precision for row in quality}
     return [
         Trial(setting, tuple(measured[candidate, fold] for fold in range(FOLDS)))
@@ -76,21 +80,17 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 
 
 def _score_folds(split: Split, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
-    spark, fold_number = split.rows.sparkSession, F.col("fold")
-    profiles = count_profiles(split.train, "fold")
+    spark, train, fold_number = split.rows.sparkSession, split.train, F.col("fold")
     # The largest forests start first, so that none of them is left running alone at the end.
     by_size = sorted(range(len(settings)), key=lambda index: -settings[index].trees * settings[index].max_depth)
     fits = list(product(by_size, range(FOLDS)))
     with ExitStack() as held:
-        others = [
-            held.enter_context(training_set(profiles.where(fold_number != fold), seed, len(fits)))
-            for fold in range(FOLDS)
-        ]
+        others = [held.enter_context(training_set(train.where(fold_number != fold), seed)) for fold in range(FOLDS)]
 
         def score(fit: tuple[int, int]) -> DataFrame:
             candidate, fold = fit
-            scored = others[fold].fit(settings[candidate]).score(profiles.where(fold_number == fold))
+            scored = others[fold].fit(settings[candidate]).score(train.where(fold_number == fold))
             # Writing the scores out lets go of the forest, which may have millions of nodes.
-            return materialize(scored.select(F.lit(candidate).alias("candidate"), "fold", "score", "label", "reports"))
+            return materialize(scored.select(F.lit(candidate).alias("candidate"), "fold", "score", "label"))
 
         return union_all(concurrently(spark, score, fits))

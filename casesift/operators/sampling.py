@@ -23,11 +23,16 @@ FOLDS = 3
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with their `subset` ('train' or 'test') and `fold` (null for test rows), and the class sizes."""
+    """Rows with their `subset` ('train' or 'test') and `fold` (null for test rows), and the class sizes.
+
+    `cohort` is a fingerprint of all ids and labels. Together with the `seed` it determines the split.
+    """
 
     rows: DataFrame
     class_rows: dict[int, int]
     test_quotas: dict[int, int]
+    seed: int
+    cohort: str
 
     @property
     def train(self) -> DataFrame:
@@ -80,9 +85,12 @@ def split_rows(rows: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = TEST
     slice_number = F.shiftright(draw, 64 - (4 * parallelism(rows.sparkSession)).bit_length())
     shuffled = running_totals(rows, [draw, "report_id"], {"place": F.lit(1)}, ["label"], slice_number)
 
-    class_rows = class_sizes(shuffled)
+    classes = sorted(shuffled.groupBy("label").agg(F.count("*"), F.bit_xor(F.xxhash64("report_id"))).collect())
+    class_rows = {label: count for label, count, _ in classes}
+    cohort = " ".join(f"{label}:{count}:{members:x}" for label, count, members in classes)
     quotas = holdout_quotas(class_rows, share)
     training_place = F.col("place") - per_label(quotas)
     subset = F.when(training_place > 0, "train").otherwise("test")
     fold = F.when(training_place > 0, (training_place - 1) % folds).cast("int")
-    return Split(shuffled.select(*rows.columns, subset.alias("subset"), fold.alias("fold")), class_rows, quotas)
+    assigned = shuffled.select(*rows.columns, subset.alias("subset"), fold.alias("fold"))
+    return Split(assigned, class_rows, quotas, seed, cohort)

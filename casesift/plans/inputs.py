@@ -5,7 +5,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casesift.models.forest import SeverityModel, fit_forest, require_trainable
+from casesift.errors import JobError
+from casesift.models.forest import SeverityModel, fit_on_split, require_trainable
 from casesift.operators.features import encode_features, feature_matrix
 from casesift.operators.sampling import TEST_SHARE, Split, split_rows
 from casesift.sources.tables import read_tables
@@ -29,6 +30,14 @@ def trainable_split(spark: SparkSession, data_dir: str, seed: int, test_share: F
     return split
 
 
+def split_behind(spark: SparkSession, data_dir: str, model: SeverityModel) -> Split:
+    """The split that a model learnt from, provided that the tables still hold exactly those reports and labels."""
+    split = None if model.split_seed is None else trainable_split(spark, data_dir, model.split_seed)
+    if split is None or split.cohort != model.cohort:
+        raise JobError(f"the model was not trained on the cohort in {data_dir}, so its held-out reports are unknown")
+    return split
+
+
 def model_folder(output_dir: str) -> str:
     """Where a job saves the model that it trains."""
     return f"{output_dir}/model"
@@ -39,5 +48,5 @@ def saved_model(spark: SparkSession, data_dir: str, output_dir: str, model_dir:
     if model_dir is None:
         model_dir = model_folder(output_dir)
         if not SeverityModel.is_saved(spark, model_dir):
-            fit_forest(trainable_split(spark, data_dir, seed).train, seed=seed).save(spark, model_dir)
+            fit_on_split(trainable_split(spark, data_dir, seed)).save(spark, model_dir)
     return SeverityModel.load(spark, model_dir)

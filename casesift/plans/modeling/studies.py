@@ -6,10 +6,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import concurrently, literal_frame, materialize
+from casesift.execution import concurrently, literal_frame, materialize, releases_intermediates, spread
 from casesift.frames import rows_from_columns
 from casesift.functions.codes import indicator
-from casesift.models.forest import SeverityModel, fit_forest, training_set
+from casesift.models.attribution import with_effects
+from casesift.models.forest import SeverityModel, fit_forest, fit_on_split, training_set
 from casesift.models.logistic import odds_ratios
 from casesift.operators.cuts import best_cuts
 from casesift.operators.metrics import ranking_quality
@@ -22,6 +23,7 @@ SURFACE_MEDICINES = (1, 2, 5, 10, 20)
 ADJUSTED_TERMS = ("patient_age", "male", "polypharmacy_count", "primary_suspect_count", "is_high_risk_drug")
 
 
+@releases_intermediates
 def out_of_time_validation(
     spark: SparkSession, data_dir: str, *, test_years: Sequence[int] = TEST_YEARS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -37,7 +39,7 @@ def out_of_time_validation(
     testable = [test for test, rows in earlier.items() if test in year_rows and rows > TRAINING_ROW_FLOOR]
 
     def validate(test: int) -> tuple:
-        model = fit_forest(dated.where(year < test), seed=seed, fits=len(testable))
+        model = fit_forest(dated.where(year < test), seed=seed)
         quality = _quality(model, dated.where(year == test))
         return test, earlier[test], quality.report_count, quality.baseline, quality.average_precision
 
@@ -46,6 +48,7 @@ def out_of_time_validation(
     return literal_frame(spark, results, schema)
 
 
+@releases_intermediates
 def reporter_type_ablation(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure how much of the model's quality rests on who reported, by fitting it with and without that feature.
 
@@ -56,7 +59,7 @@ def reporter_type_ablation(spark: SparkSession, data_dir: str, *, seed: int = DE
         "all_features": MODEL_FEATURES,
         "without_reporter_type": [name for name in MODEL_FEATURES if name != "reporter_type"],
     }
-    with training_set(split.train, seed, fits=len(variants)) as training:
+    with training_set(split.train, seed) as training:
 
         def measure(features: Sequence[str]) -> Row:
             return _quality(training.fit(features=features), split.test)
@@ -88,11 +91,12 @@ def risk_surface(
     axes = ("patient_age", "polypharmacy_count")
     profiles = split.test.groupBy([name for name in MODEL_FEATURES if name not in axes]).count()
     grid = rows_from_columns(*[dict(zip(axes, map(F.lit, point))) for point in product(ages, medicines)])
-    scored = fit_forest(split.train, seed=seed).score(profiles.select("*", grid))
+    scored = fit_on_split(split).score(profiles.select("*", grid))
     mean_score = F.sum(F.col("score") * F.col("count")) / F.sum("count")
     return scored.groupBy(*axes).agg(F.sum("count").alias("test_rows"), mean_score.alias("mean_score"))
 
 
+@releases_intermediates
 def backward_feature_elimination(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Drop the least important feature and refit, again and again until two are left, to see which can be spared.
 
@@ -113,6 +117,35 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str, *, seed: in
     return literal_frame(spark, concurrently(spark, describe, models), schema)
 
 
+def explain_report_scores(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Tell reviewers why each report got its score: how far each feature raised or lowered it, the most raising first.
+
+    `base_score` and a report's effects add up to its score. The forest is that in `model_dir`, or else fitted untuned.
+    """
+    if model_dir:
+        model, design = SeverityModel.load(spark, model_dir), read_design_matrix(spark, data_dir)
+    else:
+        split = trainable_split(spark, data_dir, seed)
+        model, design = fit_on_split(split), spread(split.rows)
+    entries = [
+        F.struct((-F.col("effects")[index]).alias("lowering"), F.lit(name).alias("feature"), F.col(name).alias("value"))
+        for index, name in enumerate(model.features)
+    ]
+    in_order = F.posexplode(F.sort_array(F.array(*entries))).alias("place", "entry")
+    ranked = with_effects(model, design).select("*", in_order)
+    return ranked.select(
+        "report_id",
+        "entry.feature",
+        F.col("entry.value").alias("feature_value"),
+        "score",
+        "base_score",
+        (-F.col("entry.lowering")).alias("effect"),
+        (F.col("place") + 1).alias("effect_rank"),
+    )
+
+
 def best_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each feature the single cut that best separates severe from other reports, as a rule of thumb."""
     return best_cuts(read_design_matrix(spark, data_dir), MODEL_FEATURES)

@@ -8,15 +8,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import concurrently, literal_frame, materialize, new_folder
+from casesift.execution import concurrently, literal_frame, materialize, new_folder, releases_intermediates
 from casesift.frames import union_all
-from casesift.models.forest import SeverityModel, fit_forest
+from casesift.models.forest import SeverityModel, fit_forest, fit_on_split
 from casesift.models.search import CANDIDATES, best_trial, cross_validate, draw_settings, trial_table
 from casesift.operators import metrics
 from casesift.operators.features import report_features
 from casesift.operators.ranking import by_risk, with_rank
 from casesift.operators.sampling import FOLDS, Split, balanced_weights, class_sizes, holdout_quotas, split_rows
-from casesift.plans.inputs import model_folder, read_design_matrix, saved_model, trainable_split
+from casesift.plans.inputs import model_folder, read_design_matrix, saved_model, split_behind, trainable_split
 from casesift.sources.report_files import StagingArea, scan_reports
 from casesift.sources.tables import report_figures, write_table, write_tables
 from casesift.vocabulary import DEFAULT_SEED
@@ -43,9 +43,10 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_holdout_scores(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit one class-balanced forest without tuning and score the held-out reports. Training reports get no score."""
     split = trainable_split(spark, data_dir, seed)
-    return _with_training_rows(fit_forest(split.train, seed=seed).score(split.test), split)
+    return _with_training_rows(fit_on_split(split).score(split.test), split.train)
 
 
+@releases_intermediates
 def randomized_search_results(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, candidates: int = CANDIDATES
 ) -> DataFrame:
@@ -54,6 +55,7 @@ def randomized_search_results(
     return trial_table(spark, cross_validate(split, draw_settings(seed, candidates), seed))
 
 
+@releases_intermediates
 def train_severity_model(
     spark: SparkSession,
     data_dir: str,
@@ -64,13 +66,13 @@ def train_severity_model(
 ) -> DataFrame:
     """Split the cohort, tune the forest, refit the best setting on all training reports and score the held-out ones.
 
-    The model is saved under `model/` for later scoring. The search, the held-out quality, the class report and the
-    feature importances go to the audit folder and the log.
+    The model is saved under `model/` for later scoring, beside its `holdout_scores` and `training_reports`. The
+    search, the held-out quality, the class report and the feature importances go to the audit folder and the log.
     """
     output_dir = output_dir or new_folder(spark, "training")
     split = trainable_split(spark, data_dir, seed)
     trials = cross_validate(split, draw_settings(seed, candidates), seed)
-    model = fit_forest(split.train, best_trial(trials).setting, seed)
+    model = fit_on_split(split, best_trial(trials).setting)
     model.save(spark, model_folder(output_dir))
     scored = _write_holdout_scores(model, split, output_dir)
     figures = {
@@ -80,9 +82,11 @@ def train_severity_model(
         "feature_importances": _importance_table(spark, model),
     }
     report_figures(spark, figures, output_dir)
-    return _with_training_rows(scored, split)
+    learnt_from = write_table(split.train.select("report_id", "label", "subset"), output_dir, "training_reports")
+    return _with_training_rows(scored, learnt_from)
 
 
+@releases_intermediates
 def evaluate_severity_model(
     spark: SparkSession,
     data_dir: str,
@@ -93,13 +97,17 @@ def evaluate_severity_model(
 ) -> DataFrame:
     """Sum up in one row how a forest does on its held-out reports.
 
-    The forest is fitted untuned, unless `model_dir` holds one that was trained on the same tables with the same seed.
-    The tables behind the row are written too: `holdout_scores`, `pr_curve` with the baseline for charting, and
-    `classification_report`.
+    The forest is fitted untuned, unless `model_dir` holds one. A saved model is measured on the reports that were
+    held out from it, whatever `seed` is given, and is refused if the cohort has changed since. The tables behind the
+    row are written too: `holdout_scores`, `pr_curve` with the baseline for charting, and `classification_report`.
     """
     output_dir = output_dir or new_folder(spark, "evaluation")
-    split = trainable_split(spark, data_dir, seed)
-    model = SeverityModel.load(spark, model_dir) if model_dir else fit_forest(split.train, seed=seed)
+    if model_dir:
+        model = SeverityModel.load(spark, model_dir)
+        split = split_behind(spark, data_dir, model)
+    else:
+        split = trainable_split(spark, data_dir, seed)
+        model = fit_on_split(split)
     scored = _write_holdout_scores(model, split, output_dir)
     steps, confusion = metrics.score_steps(scored), metrics.confusion_counts(scored)
     quality = metrics.summarize_steps(steps).first()
@@ -120,9 +128,10 @@ def evaluate_severity_model(
     )
 
 
+@releases_intermediates
 def feature_importance_ranking(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Rank the seven features by their share of the untuned forest's decrease in Gini impurity."""
-    return _importance_table(spark, fit_forest(trainable_split(spark, data_dir, seed).train, seed=seed))
+    return _importance_table(spark, fit_on_split(trainable_split(spark, data_dir, seed)))
 
 
 def score_backlog(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -130,7 +139,7 @@ def score_backlog(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEE
     split = trainable_split(spark, data_dir, seed, test_share=Fraction(0))
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit_forest(split.rows.where(F.col("fold") != fold), seed=seed, fits=FOLDS)
+        model = fit_forest(split.rows.where(F.col("fold") != fold), seed=seed)
         scored = model.score(split.rows.where(F.col("fold") == fold))
         return materialize(scored.select("report_id", "label", "fold", "score"))
 
@@ -138,6 +147,7 @@ def score_backlog(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEE
     return with_rank(union_all(folds), by_risk(), "queue_rank")
 
 
+@releases_intermediates
 def score_report_files(
     spark: SparkSession,
     data_dir: str,
@@ -168,8 +178,8 @@ def _write_holdout_scores(model: SeverityModel, split: Split, output_dir: str) -
     return write_table(scored, output_dir, "holdout_scores")
 
 
-def _with_training_rows(scored: DataFrame, split: Split) -> DataFrame:
-    return union_all([scored, split.train]).select("report_id", "label", "subset", "score", "prediction")
+def _with_training_rows(scored: DataFrame, train: DataFrame) -> DataFrame:
+    return union_all([scored, train]).select("report_id", "label", "subset", "score", "prediction")
 
 
 def _importance_table(spark: SparkSession, model: SeverityModel) -> DataFrame:

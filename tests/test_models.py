@@ -1,19 +1,21 @@
 """The severity model, judged on reports that it did not see."""
 
 from dataclasses import astuple
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from casesift.catalog import sql_for
-from casesift.errors import MissingInputError, TooFewRowsError
+from casesift.errors import JobError, MissingInputError, TooFewRowsError
 from casesift.execution import literal_frame
 from casesift.models.forest import (
-    MAX_BLOCKS,
     ForestSetting,
     SeverityModel,
+    TrainingSet,
     fit_forest,
+    fit_on_split,
     require_trainable,
     training_partitions,
     training_set,
@@ -57,6 +59,29 @@ def trained(spark, sample, tmp_path_factory):
     return training.train_severity_model(spark, sample, output_dir=folder).toPandas(), folder
 
 
+def ids_of(rows):
+    return {row.report_id for row in rows.select("report_id").collect()}
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """Records the reports that each forest `learnt` from, and for each scoring how many of those `leaked` into it."""
+    seen, fit, score = SimpleNamespace(learnt={}, leaked=[]), TrainingSet.fit, SeverityModel.score
+
+    def recording_fit(training_rows, *arguments, **options):
+        model = fit(training_rows, *arguments, **options)
+        seen.learnt[model.forest.uid] = ids_of(training_rows.rows)
+        return model
+
+    def recording_score(model, design):
+        seen.leaked.append(len(seen.learnt[model.forest.uid] & ids_of(design)))
+        return score(model, design)
+
+    monkeypatch.setattr(TrainingSet, "fit", recording_fit)
+    monkeypatch.setattr(SeverityModel, "score", recording_score)
+    return seen
+
+
 def assert_good_holdout(result, design):
     assert sorted(result.report_id) == sorted(design.report_id)
     test = result[result.subset == "test"]
@@ -67,8 +92,9 @@ def assert_good_holdout(result, design):
     assert test.merge(design, on="report_id").groupby(list(MODEL_FEATURES)).score.nunique().max() == 1
 
 
-def test_the_untuned_forest_beats_the_baseline(spark, sample, design):
+def test_the_untuned_forest_beats_the_baseline(spark, sample, design, fits):
     assert_good_holdout(training.forest_holdout_scores(spark, sample).toPandas(), design)
+    assert fits.leaked == [0]
 
 
 def test_training_refits_and_saves_the_best_of_eight_settings(spark, trained, design):
@@ -133,17 +159,19 @@ def test_the_features_that_drive_severity_rank_first(spark, sample):
     assert (leaders < ranking.importance_rank["is_male"]).all()
 
 
-def test_the_backlog_is_scored_out_of_fold_and_ranked(spark, sample, design):
+def test_the_backlog_is_scored_out_of_fold_and_ranked(spark, sample, design, fits):
     backlog = training.score_backlog(spark, sample).toPandas()
+    assert fits.leaked == [0, 0, 0]
     queue = backlog.sort_values(["score", "report_id"], ascending=[False, True])
     assert list(queue.queue_rank) == list(range(1, len(design) + 1))
     assert all(np.ptp(sizes.to_numpy()) <= 1 for _, sizes in backlog.groupby(["label", "fold"]).size().groupby("label"))
     assert design.label.mean() + 0.1 < plain_average_precision(backlog.score, backlog.label) < 0.85
 
 
-def test_later_years_are_ranked_by_forests_of_earlier_ones(spark, sample, design):
+def test_later_years_are_ranked_by_forests_of_earlier_ones(spark, sample, design, fits):
     (result,) = studies.out_of_time_validation(spark, sample, test_years=[2015, 2025, 2040]).collect()
     years = design.report_year
+    assert fits.leaked == [0]
     assert result[:3] == (2025, years.between(0, 2024).sum(), (years == 2025).sum())
     assert result.baseline == pytest.approx(design[years == 2025].label.mean())
     assert result.baseline + 0.1 < result.average_precision < 0.85
@@ -166,6 +194,22 @@ def test_the_risk_surface_equals_scoring_every_test_report(spark, sample):
     assert surface[80, 10].mean_score > surface[30, 1].mean_score + 0.15
 
 
+def test_effects_add_up_to_the_score_and_follow_the_risk_factors(spark, sample, design):
+    rows = studies.explain_report_scores(spark, sample).toArrow().to_pandas()
+    reports = rows.groupby("report_id")
+    assert sorted(reports.groups) == sorted(design.report_id) and rows.base_score.nunique() == 1
+    assert np.allclose(reports.effect.sum() + reports.base_score.first(), reports.score.first(), rtol=0, atol=1e-9)
+    ranked = rows.sort_values(["report_id", "effect", "feature"], ascending=[True, False, True])
+    assert list(ranked.effect_rank) == list(range(1, 8)) * len(design)
+
+    def mean_effect(feature, lowest, highest):
+        return rows.effect[(rows.feature == feature) & rows.feature_value.between(lowest, highest)].mean()
+
+    assert mean_effect("patient_age", 80, 120) > mean_effect("patient_age", 20, 50) + 0.1
+    assert mean_effect("polypharmacy_count", 10, 999) > mean_effect("polypharmacy_count", 1, 1) + 0.1
+    assert mean_effect("reporter_type", 1, 1) > mean_effect("reporter_type", 5, 5) + 0.1
+
+
 def test_elimination_drops_one_weakest_feature_at_a_time(spark, sample, design):
     steps = studies.backward_feature_elimination(spark, sample).collect()
     remaining = list(MODEL_FEATURES)
@@ -182,12 +226,33 @@ def test_a_forest_depends_on_its_rows_but_not_on_their_layout(spark):
     assert rows_of(first.score(split.test)) == rows_of(second.score(split.test))
 
 
-def test_a_hot_profile_is_bundled_but_keeps_its_full_weight(spark):
+def test_five_thousand_equal_reports_are_five_thousand_training_rows(spark):
     inputs = [F.least("id", F.lit(100.0)).alias(name) for name in MODEL_FEATURES]
-    rows = spark.range(100_000).select(*inputs, (F.col("id") < 100).cast("int").alias("label"))
-    with training_set(rows) as prepared:
+    label, report_id = (F.col("id") < 100).cast("int").alias("label"), F.col("id").cast("string").alias("report_id")
+    with training_set(spark.range(5100).select(report_id, *inputs, label)) as prepared:
         classes = prepared.rows.groupBy("label").agg(F.count("*"), F.sum("weight"))
-        assert_rows(classes, [(0, MAX_BLOCKS, 50_000), (1, 100, 50_000)])
+        assert_rows(classes, [(0, 5000, 2550), (1, 100, 2550)])
+
+
+def test_a_saved_model_finds_its_own_test_reports_and_refuses_another_cohort(spark, tmp_path):
+    small, model_dir = sample_dir("sf0.001"), f"{tmp_path}/model"
+    split = trainable_split(spark, small, seed=1)
+    fit_on_split(split, SMALL_FOREST).save(spark, model_dir)
+    training.evaluate_severity_model(spark, small, model_dir=model_dir, output_dir=f"{tmp_path}/out")
+    evaluated = {row["report_id"] for row in stored_rows(f"{tmp_path}/out", "holdout_scores")}
+    assert evaluated == ids_of(split.test)
+
+    tables = {name: stored_rows(small, name) for name in ("reports", "patients", "drugs", "outcomes")}
+    tables["reports"] = [row for row in tables["reports"] if row["report_id"] != min(evaluated)]
+    with pytest.raises(JobError, match="not trained on the cohort"):
+        training.evaluate_severity_model(spark, data_folder(tmp_path / "data", **tables), model_dir=model_dir)
+
+
+def test_scoring_files_trains_a_model_on_first_use_and_keeps_it(spark, tmp_path, fits):
+    first = rows_of(training.score_report_files(spark, sample_dir("sf0.001"), output_dir=str(tmp_path)))
+    assert_rows(training.score_report_files(spark, sample_dir("sf0.001"), output_dir=str(tmp_path), seed=1), first)
+    assert len(fits.learnt) == 1 and SeverityModel.load(spark, f"{tmp_path}/model").split_seed == 42
+    assert {(eligible, score is not None) for *_, eligible, score, _ in first} == {(True, True), (False, False)}
 
 
 def test_cross_validation_equals_fitting_and_scoring_row_by_row(spark):
