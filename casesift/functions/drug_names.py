@@ -25,6 +25,12 @@ ANIONS = (
     "MESYLATE", "PHOSPHATE", "SUCCINATE", "SULFATE", "SULPHATE", "TARTRATE",
 )
 
+# Groups that form esters. An acid after one of them, as in 'DIMETHYL FUMARATE', is part of the substance.
+ESTER_GROUPS = ("AMYL", "BENZYL", "BUTYL", "ETHYL", "GLYCERYL", "PROPYL")
+
+# What senders write where they know no name.
+PLACEHOLDERS = ("GENERIC", "NOS", "UNK", "UNKNOWN", "UNSPECIFIED")
+
 # Upper-case Latin letters with accents, and the same letters without.
 ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if c.isupper() and unicodedata.normalize("NFD", c) != c)
 UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in ACCENTED)
@@ -37,15 +43,18 @@ def _word(choices: Iterable[str]) -> str:
 LOT_NUMBER = r"(?i)[ ,]?\b(?:LOT|BATCH)\b\W*+(?:NO\b\W*+)?[\w-]*+"
 QUANTITY = r"(?<![\p{L}\p{N}])[0-9]++(?:[.,][0-9]++)?"
 
+# Asides: a label such as 'MIX:' before the name, and quoted text. The colon of a ratio ends no label.
+ASIDE = r'\A[^:]*+(?:(?<![0-9]):|:(?![0-9]))|"[^"]*+"'
+
 # Applied in this order, they leave substances between ';' and brands before a bracket.
 CLEANING = (
-    (r"\A[^:]*+:", " "),
-    (r'"[^"]*+"', " "),
     (rf"{QUANTITY} *+(?:%|{_word(UNITS)})(?:/(?:{QUANTITY})? *+{_word([*UNITS, 'DAY', 'DOSE', 'HR?', 'KG'])})*+", " "),
-    (rf"{_word(FORMS)}|{QUANTITY}(?![\p{{L}}\p{{N}}-])", " "),
-    (rf"[/\\+&,]|{_word(['AND', 'WITH'])}", ";"),
+    # A number that a hyphen ties to a word, as in 'INTERLEUKIN-2', belongs to the name.
+    (rf"{_word(FORMS + PLACEHOLDERS)}|(?<!\p{{L}}-){QUANTITY}(?![\p{{L}}\p{{N}}-])", " "),
+    (rf",(?= *+{_word(ANIONS)})|(?<!\p{{L}})(?:W/O|WITHOUT)\b[^;()]*+", " "),
+    (rf"(?<!\p{{L}})W/|[/\\+&,]|{_word(['AND', 'WITH'])}", ";"),
     (r"[^\p{L}\p{N};()]+", " "),
-    (rf"(?<=[\p{{L}}\p{{N}}])(?<!{'|'.join(METALS)})(?: {_word(METALS + ANIONS)})++", ""),
+    (rf"(?<=[\p{{L}}\p{{N}}])(?<!{'|'.join(METALS + ESTER_GROUPS)})(?: {_word(METALS + ANIONS)})++", ""),
     (r"\([ ;]*+\)", " "),
     (r" *([;()]) *", "$1"),
 )
@@ -58,11 +67,13 @@ def without_lot(name: Column) -> Column:
 
 
 def skeleton(name: Column) -> Column:
-    """A name in plain upper case without label, strengths, forms and salts, for example 'ZORVEX(EXAMPLAMIDE);OTHER'."""
-    text = F.translate(F.upper(name), ACCENTED, UNACCENTED)
-    for pattern, replacement in CLEANING:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(text)
+    """A name in plain upper case without asides, strengths, forms and salts, such as 'ZORVEX(EXAMPLAMIDE);OTHER'."""
+    return _cleaned(F.regexp_replace(name, ASIDE, " "))
+
+
+def aside_skeleton(name: Column) -> Column:
+    """The same for the label or first quotation of a name, which may be where the substance stands; empty if none."""
+    return _cleaned(F.regexp_extract(name, ASIDE, 0))
 
 
 def products(text: Column) -> Column:
@@ -74,3 +85,10 @@ def products(text: Column) -> Column:
 
     names, brackets = (F.regexp_extract_all(text, F.lit(PRODUCT), group) for group in (1, 2))
     return F.array_distinct(F.zip_with(names, brackets, product))
+
+
+def _cleaned(name: Column) -> Column:
+    text = F.translate(F.upper(name), ACCENTED, UNACCENTED)
+    for pattern, replacement in CLEANING:
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.btrim(text, F.lit(" ;"))

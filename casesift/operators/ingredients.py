@@ -1,41 +1,42 @@
 """Resolving product names to active ingredients with no dictionary but the reports themselves.
 
-Rules strip a name down to its substances. The rest is learnt from how the whole table writes them: a name such as
-'BRAND (SUBSTANCE)' explains the bare brand elsewhere, and a well-attested spelling corrects a rare slip.
+Rules strip a name down to its substances. The rest is learnt from how the whole table writes them. Where a name offers
+two readings, as 'ONE (OTHER)' and 'ONE: OTHER' do, the one that stands alone more often is the substance, and a
+bracket then explains the bare brand elsewhere. A well-attested spelling corrects a rare slip.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.execution import materialize, parallelism
-from casesift.frames import lookup_join, with_fenced_columns
-from casesift.functions.drug_names import products, skeleton, without_lot
+from casesift.frames import lookup_join
+from casesift.functions.drug_names import aside_skeleton, products, skeleton, without_lot
+from casesift.functions.text import watch_terms
+from casesift.vocabulary import WATCHLIST
 
 # A substance that is written in this many different ways (with doses, forms, in other case) is taken to be real.
 ATTESTED_FORMS = 3
 
-# A slip is corrected only to a spelling with this many times its rows, and only at these lengths.
+# A slip is corrected only to a spelling with this many times its rows. Shorter names are too alike to be corrected.
 DOMINANCE = 3
-CORRECTABLE_LENGTHS = (5, 40)
-
-# A name is a brand if at least this share of its uses explain it in a bracket. Rarer brackets are remarks.
-MIN_DECLARED_SHARE = 0.05
+SHORTEST_CORRECTABLE = 5
 
 
-def map_ingredients(drugs: DataFrame) -> DataFrame:
+def map_ingredients(drugs: DataFrame, substances: Iterable[str] = WATCHLIST) -> DataFrame:
     """One row per distinct `drug_name` and `ingredient`, with the name's `row_count` and the `resolution`.
 
     The resolution is 'as_written', 'cleaned' by rules, 'brand', 'respelled', or 'unresolved' with a null ingredient
-    where nothing is left of the name.
+    where nothing is left of the name. The known `substances` are never taken for a brand, however rare they are.
     """
     names = drugs.where(F.col("drug_name").isNotNull()).groupBy("drug_name").agg(F.count("*").alias("row_count"))
     # Lot numbers are what makes the distinct names grow with the data, so all further work is done without them.
     names = materialize(names.withColumn("form", without_lot(F.col("drug_name"))))
     forms = names.groupBy("form").agg(F.sum("row_count").alias("rows")).repartition(parallelism(drugs.sparkSession))
-    forms = with_fenced_columns(forms, skeleton=skeleton(F.col("form")))
-    named = materialize(forms.select("form", "rows", F.inline(products(F.col("skeleton")))))
+    named = materialize(_best_readings(forms).select("form", "rows", F.inline(products(F.col("skeleton")))))
 
-    parts = materialize(_expand_brands(named))
+    parts = materialize(_expand_brands(named, watch_terms(substances)))
     corrected = lookup_join(parts, _preferred_spellings(parts), "letters")
     resolved = corrected.groupBy("form", "ingredient").agg(
         F.max("from_brand").alias("from_brand"), F.min(F.col("substance") != F.col("ingredient")).alias("respelled")
@@ -51,30 +52,64 @@ def map_ingredients(drugs: DataFrame) -> DataFrame:
     return mapped.select("drug_name", "ingredient", resolution.alias("resolution"), "row_count")
 
 
-def _expand_brands(named: DataFrame) -> DataFrame:
-    """One row per form and substance. A brand gives way to its own bracket, or else to its most usual one."""
-    rows, contents = F.col("rows"), F.col("contents")
-    uses = named.groupBy("name", "contents").agg(F.sum(rows).alias("rows"))
-    meanings = uses.groupBy("name").agg(
-        F.max(F.when(contents.isNotNull(), F.struct(rows, contents)))["contents"].alias("usual"),
-        (F.sum(F.when(contents.isNotNull(), rows)) / F.sum(rows)).alias("declared_share"),
+def _best_readings(forms: DataFrame) -> DataFrame:
+    """Add each form's `skeleton`: that of its label or quotation if nothing else is left or that is better attested."""
+    main, aside = F.col("main"), F.col("aside")
+    read = materialize(forms.withColumns({"main": skeleton(F.col("form")), "aside": aside_skeleton(F.col("form"))}))
+    plain = read.where(aside == "")
+    uses = materialize(plain.groupBy("main").agg(F.sum("rows")))
+    twofold = read.where(aside != "")
+    for side in ("main", "aside"):
+        twofold = twofold.join(uses.toDF(side, f"{side}_uses"), side, "left")
+    prefers_aside = (main == "") | (F.col("aside_uses") > F.zeroifnull("main_uses"))
+    chosen = twofold.select("form", "rows", F.when(prefers_aside, aside).otherwise(main).alias("skeleton"))
+    return chosen.union(plain.select("form", "rows", "main"))
+
+
+def _expand_brands(named: DataFrame, substances: list[str]) -> DataFrame:
+    """One row per form and substance. A brand gives way to its own bracket, or else to its most usual meaning."""
+    brackets = materialize(_judge_brackets(named, substances))
+    declared = brackets.where("explains").select("name", "rows", F.col("contents").alias("meaning"))
+    # In 'SUBSTANCE (BRAND)' the bracket holds a brand. What follows several substances is a maker or a remark.
+    inner = brackets.where(F.size("contents") == 1).groupBy(F.col("contents")[0].alias("inner"))
+    followed = inner.agg(
+        F.sum("rows").alias("rows"),
+        F.array(F.max("name")).alias("meaning"),
+        ((F.count("*") == 1) & ~F.bool_or("explains")).alias("is_brand"),
     )
-    brands = meanings.where(F.col("declared_share") >= MIN_DECLARED_SHARE)
+    meanings = declared.union(followed.where("is_brand").drop("is_brand")).where(~F.col("name").isin(substances))
+    usual = meanings.groupBy("name").agg(F.max(F.struct("rows", "meaning"))["meaning"].alias("usual"))
 
-    is_brand = F.col("usual").isNotNull()
-    substances = F.when(is_brand, F.coalesce(contents, "usual")).otherwise(F.array("name"))
-    expanded = lookup_join(named, brands, "name", "left").select(
-        "form", "rows", is_brand.alias("from_brand"), F.explode(substances).alias("substance")
-    )
+    judged = lookup_join(named.join(brackets.drop("rows"), ["name", "contents"], "left"), usual, "name", "left")
+    meaning = F.when(F.col("explains"), F.col("contents")).otherwise(F.col("usual"))
+    substance = F.explode(F.coalesce(meaning, F.array("name"))).alias("substance")
+    expanded = judged.select("form", "rows", meaning.isNotNull().alias("from_brand"), substance)
     return expanded.withColumn("letters", F.replace("substance", F.lit(" "), F.lit("")))
 
 
+def _judge_brackets(named: DataFrame, substances: list[str]) -> DataFrame:
+    """For each `name` and bracket `contents`, their `rows` and whether the bracket `explains` the name.
+
+    It does if a part of it stands alone at least as often as the name, or if it lists several that all stand alone.
+    """
+    alone = materialize(named.where(F.col("contents").isNull()).groupBy("name").agg(F.sum("rows")))
+    pairs = named.dropna(subset="contents").groupBy("name", "contents").agg(F.sum("rows").alias("rows"))
+    parts = pairs.withColumn("part", F.explode("contents"))
+    for side in ("name", "part"):
+        parts = parts.join(alone.toDF(side, f"{side}_alone"), side, "left").fillna(0, [f"{side}_alone"])
+    outweighs = F.col("part").isin(substances) | (F.col("part_alone") >= F.col("name_alone"))
+    is_compound = (F.count("*") > 1) & (F.min("part_alone") > 0)
+    names_itself = F.array_contains("contents", F.col("name"))
+    explains = (F.bool_or(outweighs) | is_compound) & ~F.col("name").isin(substances) & ~names_itself
+    return parts.groupBy("name", "contents", "rows").agg(explains.alias("explains"))
+
+
 def _preferred_spellings(parts: DataFrame) -> DataFrame:
     """The `ingredient` for each run of `letters`.
 
     Spellings that differ only in spaces take their most used form. An unattested one moves to the most used attested
     spelling that is one dropped or added letter away, a plural or foreign ending aside. A *replaced* letter is never
-    corrected, because that is how different look-alike drugs tend to differ.
+    corrected, because that is how different look-alike drugs tend to differ; nor is a digit or a letter by itself.
     """
     spellings = parts.groupBy("letters", "substance").agg(F.sum("rows").alias("rows"), F.count("*").alias("forms"))
     vocabulary = materialize(
@@ -85,7 +120,8 @@ def _preferred_spellings(parts: DataFrame) -> DataFrame:
         )
     )
     letters = F.col("letters")
-    correctable = vocabulary.where(F.length(letters).between(*CORRECTABLE_LENGTHS))
+    has_lone_letter = F.col("spelling").rlike(r"(?:\A| )\p{L}(?:\z| )")
+    correctable = vocabulary.where((F.length(letters) >= SHORTEST_CORRECTABLE) & ~has_lone_letter)
 
     # The side that gave up a letter is part of the key, so two deletions never meet and imitate a replacement.
     attested = correctable.where("attested").select("spelling", "rows", F.inline(_keys(letters, "attested", "slip")))
@@ -104,8 +140,8 @@ def _keys(word: Column, own_side: str, other_side: str) -> Column:
     """Join keys under which a word meets the other side's equal words, and those one letter shorter or longer."""
 
     def key(rest: Column, shortened: str) -> Column:
-        return F.struct(rest.alias("rest"), F.lit(shortened).alias("shortened"))
+        return F.struct(F.xxhash64(rest).alias("rest"), F.lit(shortened).alias("shortened"))
 
-    places = F.sequence(F.lit(1), F.length(word))
+    places = F.filter(F.sequence(F.lit(1), F.length(word)), lambda place: word.substr(place, F.lit(1)).rlike(r"\p{L}"))
     deletions = F.transform(places, lambda place: key(F.overlay(word, F.lit(""), place, 1), own_side))
     return F.concat(F.array(key(word, "neither"), key(word, other_side)), deletions)

@@ -59,8 +59,8 @@ def test_spelling_groups_of_chains_cliques_and_long_names(spark, tmp_path):
 def test_a_long_chain_and_a_hub_each_become_one_component(spark, cluster_plans):
     edges = [(node, node + 1) for node in range(60)] + [(1000, 1000 + leaf) for leaf in range(1, 300)] + [(-1, -2)] * 2
     components = connected_components(literal_frame(spark, edges, "a long, b long"))
-    extents = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
-    assert_rows(extents, [(0, 60, 61), (1000, 1299, 300), (-2, -1, 2)])
+    extents = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    assert_rows(extents, [(0, 0, 60, 61), (1000, 1000, 1299, 300), (-2, -2, -1, 2)])
 
 
 @pytest.mark.parametrize("job", [drug_spelling_groups, drug_ingredient_mapping])
@@ -90,6 +90,43 @@ def test_ingredients_are_learnt_from_the_table(spark, tmp_path):
     assert_rows(drug_ingredient_mapping(spark, data_dir), expected)
 
 
+def test_brackets_labels_quotes_numbers_and_salts_of_ordinary_names(spark, tmp_path):
+    long_name = "POLYALPHAZOLBETAMIDEGAMMAVIRDELTAMABEPSILONOL"
+    expected = {
+        "WARFARIN (COUMADIN)": ["WARFARIN"],
+        "COUMADIN": ["WARFARIN"],
+        "HEPARIN (THINNEX)": ["HEPARIN"],
+        "THINNEX": ["HEPARIN"],
+        "DIGOXIN (UNKNOWN)": ["DIGOXIN"],
+        "UNKNOWN": [None],
+        "HEPARIN (ACME)": ["HEPARIN"],
+        "DIGOXIN (ACME)": ["DIGOXIN"],
+        "ACME": ["ACME"],
+        "PAINEX (IBUPROFEN)": ["IBUPROFEN"],
+        "PAINEX": ["IBUPROFEN"],
+        "ASPIRIN: 81 MG": ["ASPIRIN"],
+        "HEPARIN: LOW DOSE": ["HEPARIN"],
+        "STUDY DRUG: HEPARIN": ["HEPARIN"],
+        "EPINEPHRINE 1:1000": ["EPINEPHRINE"],
+        '"ASPIRIN"': ["ASPIRIN"],
+        'HEPARIN "ACME"': ["HEPARIN"],
+        "VITAMIN B-6": ["VITAMIN B 6"],
+        "VITAMIN B-12": ["VITAMIN B 12"],
+        "INTERLEUKIN-2": ["INTERLEUKIN 2"],
+        "INTERLEUKIN-11": ["INTERLEUKIN 11"],
+        "MORPHINE, SULFATE": ["MORPHINE"],
+        "FENTANYL CITRATE": ["FENTANYL"],
+        "TRAMADOL W/ACETAMINOPHEN": ["TRAMADOL", "ACETAMINOPHEN"],
+        "DIMETHYL FUMARATE": ["DIMETHYL FUMARATE"],
+        long_name.replace("GAMMA", "GAMA"): [long_name],
+    }
+    attested = [f"{name}{form}" for name in (long_name, "INTERLEUKIN-1") for form in ("", " 5 MG", " ORAL")]
+    others = ["WARFARIN"] * 12 + ["HEPARIN"] * 12 + ["DIGOXIN"] * 2 + ["PAINEX"] * 30 + attested
+    mapping = drug_ingredient_mapping(spark, drugs_folder(tmp_path, [*expected, *others]))
+    asked = mapping.where(F.col("drug_name").isin(*expected)).select("drug_name", "ingredient")
+    assert_rows(asked, [(name, ingredient) for name, ingredients in expected.items() for ingredient in ingredients])
+
+
 def test_the_sample_shrinks_to_far_fewer_ingredients_without_losing_a_name(spark):
     names = {row["drug_name"] for row in stored_rows(sample_dir("sf0.01"), "drugs")} - {None}
     mapping = drug_ingredient_mapping(spark, sample_dir("sf0.01")).toPandas()
@@ -100,7 +137,7 @@ def test_the_sample_shrinks_to_far_fewer_ingredients_without_losing_a_name(spark
 
 
 def test_slips_accents_and_brands_that_hide_a_watchlist_term_are_found(spark, tmp_path):
-    plain = ["WARFARIN"] * 9 + ["warfarin", "WARFARIN 5 MG", "THINNEX (WARFARIN)", "WARFARON"]
-    expected = [("WARARIN", "respelled"), ("Wárfarin", "cleaned"), ("THINNEX", "brand")]
+    plain = ["WARFARIN"] * 9 + ["warfarin", "WARFARIN 5 MG", "THINNEX (WARFARIN)", "WARFARIN (COUMADIN)", "WARFARON"]
+    expected = [("WARARIN", "respelled"), ("Wárfarin", "cleaned"), ("THINNEX", "brand"), ("COUMADIN", "brand")]
     data_dir = drugs_folder(tmp_path, plain + [name for name, _ in expected])
     assert_rows(watchlist_misses(spark, data_dir), [("WARFARIN", name, "WARFARIN", how, 1) for name, how in expected])
