@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from casesift.execution import materialize, parallelism, spread
 from casesift.frames import lookup_join, union_all
 from casesift.functions.codes import is_suspect
+from casesift.functions.numbers import set_digest
 from casesift.functions.text import name_key
 from casesift.operators.ranking import top_rows_per_group
 
@@ -100,33 +101,60 @@ class Baskets:
             return ordinary
         return ordinary.unionByName(self.wide.groupBy("report_id").agg(*[F.count(kind).alias(kind) for kind in kinds]))
 
-    def pairs(self, first: str, second: str, min_reports: int, first_partners: int = 0) -> DataFrame:
+    def totals(self, *kinds: str) -> DataFrame:
+        """The number of `reports` with each item, named in the column of its kind, and in a row of nulls of all."""
+        everything = [self.sizes(*kinds).select("report_id"), *map(self.mentions, kinds)]
+        return materialize(union_all(everything).groupBy(*kinds).agg(F.count("*").alias("reports")))
+
+    def pairs(self, first: str, second: str, min_reports: int) -> DataFrame:
         """One row per report and pair `a`, `b` of items of the two kinds; within one kind, `a` is before `b`.
 
-        Every pair that at least `min_reports` reports share is there, and so is every pair whose `b` is among the
-        `first_partners` bytewise smallest of a report. Other pairs may be absent, but a pair that appears at all
-        appears with all its reports.
+        Every pair that at least `min_reports` reports share is there. Other pairs may be absent, but a pair that
+        appears at all appears with all its reports.
         """
-        frequent = {kind: None if first_partners else self._frequent(kind, min_reports) for kind in {first, second}}
-        leading = spread(self.ordinary).select(*self.facts, second, F.posexplode(first).alias("place", "a"))
-        partners = F.slice(second, F.col("place") + 2, F.size(second)) if first == second else F.col(second)
-        ordinary = _among(leading, "a", frequent[first]).select(*self.facts, "a", F.explode(partners).alias("b"))
-        ordinary = _among(ordinary, "b", frequent[second])
+        frequent = {kind: self._frequent(kind, min_reports) for kind in {first, second}}
+        ordinary = self._ordinary_pairs(first, second, frequent)
         if self.wide is None:
             return ordinary
 
-        left = _mark_rare(_among(self._wide_mentions(first, "a"), "a", frequent[first]), "a", min_reports)
+        left = _among(self._wide_mentions(first, "a"), "a", frequent[first])
         right = _among(self._wide_mentions(second, "b").select("report_id", "b"), "b", frequent[second])
-        right = _mark_rare(right, "b", min_reports)
-        known = ordinary.select("a", "b")
-        if first_partners:
-            smallest = top_rows_per_group(right, ["report_id"], ["b"], first_partners, "place")
-            known = known.union(left.join(materialize(smallest), "report_id").select("a", "b"))
-        wide = union_all([_looked_up_pairs(known, left, right), _tiled_pairs(_common(left), _common(right))])
+        wide = _wide_pairs(ordinary.select("a", "b"), left, right, min_reports)
         if first == second:
             wide = wide.where(F.col("a") < F.col("b"))
         return ordinary.unionByName(wide.select(ordinary.columns))
 
+    def top_partners(self, first: str, second: str, count: int) -> DataFrame:
+        """For each item `a`, the `count` items `b` of another kind that share the most `reports` with it, by `rank`.
+
+        Ties go to the bytewise smaller `b`. Items that lie in exactly the same wide reports have the same partners
+        there, so those are counted for one `twin` of them. A partner that is not among the twin's best can only
+        rank with the help of an ordinary report.
+        """
+        best_first = [F.desc("reports"), "b"]
+        counts = _count_reports(self._ordinary_pairs(first, second, {}))
+        if self.wide is not None:
+            mentions, right = self._wide_mentions(first, "a"), self._wide_mentions(second, "b").select("report_id", "b")
+            twins = materialize(_twins(mentions))
+            left = materialize(mentions.join(twins.where("a = twin"), "a", "left_semi"))
+            ordinary = materialize(counts.join(twins, "a", "left"))
+
+            # A pair that only one wide report has can rank only if its `b` is among the first of that report.
+            smallest = materialize(top_rows_per_group(right, ["report_id"], ["b"], count, "place"))
+            known = left.join(smallest, "report_id").select("a", "b").union(ordinary.select("twin", "b").dropna())
+            wide = materialize(_count_reports(_wide_pairs(known, left, right, 2)).toDF("twin", "b", "reports"))
+            added = ordinary.select("a", "twin", "b").join(wide, ["twin", "b"])
+            inherited = lookup_join(twins, top_rows_per_group(wide, ["twin"], best_first, count, "place"), "twin")
+            from_wide = union_all([added, inherited]).select("a", "b", "reports").distinct()
+            counts = union_all([ordinary, from_wide]).groupBy("a", "b").agg(F.sum("reports").alias("reports"))
+        return top_rows_per_group(counts, ["a"], best_first, count, "rank")
+
+    def _ordinary_pairs(self, first: str, second: str, frequent: Mapping[str, DataFrame | None]) -> DataFrame:
+        leading = spread(self.ordinary).select(*self.facts, second, F.posexplode(first).alias("place", "a"))
+        partners = F.slice(second, F.col("place") + 2, F.size(second)) if first == second else F.col(second)
+        pairs = _among(leading, "a", frequent.get(first)).select(*self.facts, "a", F.explode(partners).alias("b"))
+        return _among(pairs, "b", frequent.get(second))
+
     def _frequent(self, kind: str, min_reports: int) -> DataFrame | None:
         """The items that are in enough reports for a wanted pair, if it pays to find them and they are few."""
         if min_reports < MIN_PRUNING_SUPPORT:
@@ -149,6 +177,22 @@ def _distinct_across_tasks(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct(*rows.columns).alias("row")).distinct().select("row.*")
 
 
+def _count_reports(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("reports"))
+
+
+def _twins(mentions: DataFrame) -> DataFrame:
+    """Each item `a` with its `twin`, the smallest item that is in the same reports."""
+    items = materialize(mentions.groupBy("a").agg(set_digest(F.col("report_id")).alias("reports")))
+    return lookup_join(items, items.groupBy("reports").agg(F.min("a").alias("twin")), "reports").drop("reports")
+
+
+def _wide_pairs(known: DataFrame, left: DataFrame, right: DataFrame, min_reports: int) -> DataFrame:
+    """The wide reports of the `known` pairs, and of any pair whose items are each in `min_reports` of them."""
+    left, right = _mark_rare(left, "a", min_reports), _mark_rare(right, "b", min_reports)
+    return union_all([_looked_up_pairs(known, left, right), _tiled_pairs(_common(left), _common(right))])
+
+
 def _mark_rare(mentions: DataFrame, item: str, min_reports: int) -> DataFrame:
     rarity = mentions.groupBy(item).agg((F.count("*") < min_reports).alias("rare"))
     return materialize(lookup_join(mentions, rarity, item))

@@ -8,12 +8,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casesift.execution import concurrently, materialize
 from casesift.frames import lookup_join
 from casesift.functions.dates import quarter_number
 from casesift.functions.numbers import sum_or_zero
 from casesift.operators.baskets import Baskets, drug_items, reaction_items
-from casesift.operators.ranking import top_rows_per_group
 from casesift.sources.tables import read_table, read_tables
 
 # A sketch has 2^12 registers, for a standard error of 1.6%.
@@ -27,16 +25,17 @@ def drug_reaction_signals(spark: SparkSession, data_dir: str, *, min_reports: in
     and its reporting odds ratio, without continuity correction; a ratio that would divide by zero is null.
     """
     baskets = _suspects_and_reactions(spark, data_dir, _stored_ids(spark, data_dir), every_kind=True)
-    by_drug, by_reaction = concurrently(spark, lambda kind: _report_totals(baskets, kind), ["drug", "reaction"])
+    totals = baskets.totals("drug", "reaction")
+    all_reports = sum(row.reports for row in totals.where("drug IS NULL AND reaction IS NULL").collect())
     pairs = _count_pairs(baskets.pairs("drug", "reaction", min_reports)).where(F.col("report_count") >= min_reports)
 
     both = F.col("report_count").cast("double")
     drug_only, reaction_only = F.col("drug_reports") - both, F.col("reaction_reports") - both
-    neither = baskets.sizes("drug").count() - both - drug_only - reaction_only
+    neither = all_reports - both - drug_only - reaction_only
     share_elsewhere = F.try_divide(reaction_only, reaction_only + neither)
     return (
-        pairs.join(by_drug, "drug")
-        .join(by_reaction, "reaction")
+        pairs.join(_totals_of(totals, "drug"), "drug")
+        .join(_totals_of(totals, "reaction"), "reaction")
         .select(
             *pairs.columns,
             "drug_reports",
@@ -50,11 +49,9 @@ def drug_reaction_signals(spark: SparkSession, data_dir: str, *, min_reports: in
 def top_reactions_per_drug(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Profile each suspect drug by its most reported reactions, and the share of its reports that name each."""
     baskets = _suspects_and_reactions(spark, data_dir, _stored_ids(spark, data_dir))
-    # Ties go by name, so a pair seen just once can only rank if its reaction is among the first of that report.
-    pairs = _count_pairs(baskets.pairs("drug", "reaction", min_reports=2, first_partners=count))
-    top = top_rows_per_group(pairs, ["drug"], [F.desc("report_count"), "reaction"], count, "reaction_rank")
+    top = baskets.top_partners("drug", "reaction", count).toDF("drug", "reaction", "report_count", "reaction_rank")
     share = (F.col("report_count") / F.col("drug_reports")).alias("report_share")
-    profiled = top.join(_report_totals(baskets, "drug"), "drug")
+    profiled = top.join(_totals_of(baskets.totals("drug"), "drug"), "drug")
     return profiled.select("drug", "reaction", "reaction_rank", "report_count", share)
 
 
@@ -117,5 +114,5 @@ def _count_pairs(pairs: DataFrame, *by: str) -> DataFrame:
     return named.groupBy("drug", "reaction", *by).agg(F.count("*").alias("report_count"))
 
 
-def _report_totals(baskets: Baskets, kind: str) -> DataFrame:
-    return materialize(baskets.mentions(kind).groupBy(kind).agg(F.count("*").alias(f"{kind}_reports")))
+def _totals_of(totals: DataFrame, kind: str) -> DataFrame:
+    return totals.where(F.col(kind).isNotNull()).select(kind, F.col("reports").alias(f"{kind}_reports"))

@@ -54,6 +54,21 @@ def test_a_giant_report_is_not_multiplied_out(spark):
     assert_rows(pairs.groupBy("a", "b").count(), [("x1", "x2", 3), ("x1", "x3", 2), ("x2", "x3", 2)])
 
 
+def test_two_equal_giant_reports_give_the_exact_top_five_without_their_pairs(spark, monkeypatch):
+    size, tiled_pairs, tiled = 20_000, baskets._tiled_pairs, []
+    monkeypatch.setattr(baskets, "_tiled_pairs", lambda *sides: tiled.append(tiled_pairs(*sides)) or tiled[-1])
+    giants = {kind: dict.fromkeys("AB", [f"{kind}{number:05}" for number in range(size)]) for kind in "xy"}
+    small = {"x": {"1": ["x00007"], "2": ["x00007", "other"]}, "y": {"1": ["y19999"], "2": ["y19999", "y00003", "a"]}}
+    collected = Baskets.collect({kind: items_frame(spark, giants[kind] | small[kind], kind) for kind in "xy"})
+
+    usual = [(f"y{number:05}", 2) for number in range(5)]
+    best = dict.fromkeys(giants["x"]["A"], usual)
+    best |= {"x00007": [("y19999", 4), ("y00003", 3), *usual[:3]], "other": [("a", 1), ("y00003", 1), ("y19999", 1)]}
+    expected = [(a, *partner, rank) for a, partners in best.items() for rank, partner in enumerate(partners, 1)]
+    assert_rows(collected.top_partners("x", "y", 5), expected)
+    assert tiled[0].count() == 2 * size
+
+
 def test_frequent_sets_of_every_size_with_their_severe_counts(spark, narrow_limit):
     rng = random.Random(4)
     sets = {str(key): rng.sample("abcdefghij", rng.randrange(6)) for key in range(80)}
