@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casesift.sources.report_parts import refuse_constant
 from casesift.tasks import flat_map, travels_with_tasks
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
@@ -17,14 +18,14 @@ def field_inventory(files: DataFrame) -> DataFrame:
 
     A task reduces each file to its few distinct fields, so only counts are shuffled.
     """
-    contents = files.select("content").dropna()
-    per_file = flat_map(contents, _count_fields, "field_path string, json_type string, seen long")
-    return per_file.groupBy("field_path", "json_type").agg(
-        F.sum("seen").alias("occurrences"), F.count("*").alias("file_count")
+    contents = files.select("path", "content").dropna()
+    per_part = flat_map(contents, _count_fields, "file string, field_path string, json_type string, seen long")
+    return per_part.groupBy("field_path", "json_type").agg(
+        F.sum("seen").alias("occurrences"), F.count_distinct("file").alias("file_count")
     )
 
 
-def _count_fields(content: str) -> Iterator[tuple]:
+def _count_fields(file: str, content: str) -> Iterator[tuple]:
     seen = Counter()
     waiting = [(None, report) for report in _reports(content)]
     while waiting:
@@ -33,7 +34,7 @@ def _count_fields(content: str) -> Iterator[tuple]:
             if isinstance(value, (dict, list)):
                 waiting.append((path, value))
     for (path, kind), count in seen.items():
-        yield path.encode(errors="backslashreplace").decode(), JSON_TYPES[kind], count
+        yield file, path.encode(errors="backslashreplace").decode(), JSON_TYPES[kind], count
 
 
 def _children(path: str | None, value: object) -> list[tuple[str, object]]:
@@ -44,15 +45,11 @@ def _children(path: str | None, value: object) -> list[tuple[str, object]]:
 
 def _reports(content: str) -> list:
     try:
-        document = json.loads(content, parse_int=float, parse_constant=_refuse)
+        document = json.loads(content, parse_int=float, parse_constant=refuse_constant)
     except (ValueError, RecursionError):
         return []
     results = document.get("results") if isinstance(document, dict) else None
     return results if isinstance(results, list) else []
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 travels_with_tasks(__name__)

@@ -1,64 +1,68 @@
 """Deciding which staged lines may enter the typed tables."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casesift.errors import IntegrityError
-from casesift.execution import concurrently, materialize
+from casesift.execution import materialize
 from casesift.frames import union_all
 from casesift.operators.flatten import cast_relation, failed_casts
 from casesift.schemas import TEXT_RELATIONS
 from casesift.sources.relations import lines_of, parse_lines, parse_relation
 
 
-def check_lines(lines: DataFrame) -> dict[str, DataFrame]:
-    """Each relation's text fields, plus the `reason` and the original `line` of the rows to reject.
+@dataclass(frozen=True)
+class CheckedLines:
+    """Staged lines, and the number of `copies` of each report id, which is all that the key checks need to keep.
 
     A report is rejected if its id is null or repeated; no copy wins, since nothing says which one is right. A child
     row is rejected if its non-null id has no accepted report.
     """
-    ids = parse_lines(lines_of(lines, "reports"), "report_id").where(F.col("report_id").isNotNull())
-    # Written out as in `lookup_join`, so that a hot id, or the null id of torn lines, is split over many tasks.
-    copies = materialize(ids.groupBy("report_id").agg(F.count("*").alias("copies")))
-    has_id, repeated = F.col("report_id").isNotNull(), F.col("copies") > 1
-    malformed = F.when(~F.col("well_formed"), "malformed_line")
-    report_reason = malformed.when(~has_id, "null_id").when(repeated, "repeated_id")
-    child_reason = malformed.when(has_id & F.col("copies").isNull(), "missing_report").when(repeated, "rejected_report")
 
-    def check(name: str) -> DataFrame:
-        reason = report_reason if name == "reports" else child_reason
-        rows = parse_relation(lines, name).join(copies, "report_id", "left").withColumn("reason", reason)
-        line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-        return materialize(rows.select(*TEXT_RELATIONS[name].names, "table_name", "reason", line))
-
-    return dict(zip(TEXT_RELATIONS, concurrently(lines.sparkSession, check, TEXT_RELATIONS)))
-
-
-def foreign_lines(lines: DataFrame) -> DataFrame:
-    """The lines that belong to none of the five relations, with that as their `reason`."""
-    return lines.where(~F.col("table_name").isin(*TEXT_RELATIONS)).withColumn("reason", F.lit("unknown_table"))
-
-
-def accepted_tables(checked: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five typed tables of the accepted rows."""
-    return {
-        name: cast_relation(rows.where(F.col("reason").isNull()).select(TEXT_RELATIONS[name].names))
-        for name, rows in checked.items()
-    }
-
-
-def rejected_lines(lines: DataFrame, checked: Mapping[str, DataFrame]) -> DataFrame:
-    """`table_name`, `reason` and `line` of everything that is not loaded."""
-    rejected = [rows.where(F.col("reason").isNotNull()) for rows in checked.values()]
-    return union_all(rows.select("table_name", "reason", "line") for rows in [*rejected, foreign_lines(lines)])
-
-
-def require_flawless(lines: DataFrame, checked: Mapping[str, DataFrame]) -> None:
-    """Fail if any line would be rejected or any date would be lost."""
-    bad_dates = failed_casts(checked["reports"], "receive_date").select("table_name", F.lit("bad_date").alias("reason"))
-    flaws = union_all([rejected_lines(lines, checked), bad_dates]).groupBy("table_name", "reason").count()
-    if found := flaws.orderBy(F.desc("count"), "table_name", "reason").take(20):
-        details = ", ".join(f"{count} x {reason} in {table}" for table, reason, count in found)
-        raise IntegrityError(f"strict load refused: {details}")
+    lines: DataFrame
+    copies: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "CheckedLines":
+        """Check the keys of rows of `table_name` and `line`."""
+        ids = parse_lines(lines_of(lines, "reports"), "report_id").where(F.col("report_id").isNotNull())
+        # Written out as in `lookup_join`, so that a hot id, or the null id of torn lines, is split over many tasks.
+        return cls(lines, materialize(ids.groupBy("report_id").agg(F.count("*").alias("copies"))))
+
+    def accepted_tables(self) -> dict[str, DataFrame]:
+        """The five typed tables of the accepted rows."""
+        judged = {name: self._with_reason(parse_relation(self.lines, name)) for name in TEXT_RELATIONS}
+        return {
+            name: cast_relation(rows.where(F.col("reason").isNull()).select(TEXT_RELATIONS[name].names))
+            for name, rows in judged.items()
+        }
+
+    def verdicts(self) -> DataFrame:
+        """`table_name`, `reason` and `line` of every line. The reason is null for an accepted one."""
+        return self._with_reason(parse_lines(self.lines, "report_id")).select("table_name", "reason", "line")
+
+    def rejected(self) -> DataFrame:
+        """The verdicts on everything that is not loaded."""
+        return self.verdicts().where(F.col("reason").isNotNull())
+
+    def require_flawless(self) -> None:
+        """Fail if any line would be rejected or any date would be lost."""
+        undated = failed_casts(parse_relation(self.lines, "reports"), "receive_date")
+        flawed = union_all([self.rejected(), undated.select("table_name", F.lit("bad_date").alias("reason"))])
+        flaws = flawed.groupBy("table_name", "reason").count()
+        if found := flaws.orderBy(F.desc("count"), "table_name", "reason").take(20):
+            details = ", ".join(f"{count} x {reason} in {table}" for table, reason, count in found)
+            raise IntegrityError(f"strict load refused: {details}")
+
+    def _with_reason(self, parsed: DataFrame) -> DataFrame:
+        table, has_id, repeated = F.col("table_name"), F.col("report_id").isNotNull(), F.col("copies") > 1
+        reason = (
+            F.when(~table.isin(*TEXT_RELATIONS), "unknown_table")
+            .when(~F.col("well_formed"), "malformed_line")
+            .when(table == "reports", F.when(~has_id, "null_id").when(repeated, "repeated_id"))
+            .when(has_id & F.col("copies").isNull(), "missing_report")
+            .when(repeated, "rejected_report")
+        )
+        return parsed.join(self.copies, "report_id", "left").withColumn("reason", reason)

@@ -1,4 +1,4 @@
-"""Applying new and revised reports to the stored tables."""
+"""Applying new and revised reports to the stored tables and to what is derived from them."""
 
 from collections.abc import Mapping
 
@@ -13,10 +13,14 @@ def from_latest_delivery(*columns: Column | str) -> Column:
     return F.max_by(F.struct(*columns), F.struct("arrived_at", "delivery_id"))
 
 
+def latest_by(key: str, deliveries: DataFrame) -> DataFrame:
+    """The latest delivery of each key. Partial aggregation absorbs a report that is resent endlessly."""
+    return deliveries.groupBy(key).agg(from_latest_delivery(*deliveries.columns).alias("latest")).select("latest.*")
+
+
 def latest_deliveries(feed: DataFrame) -> DataFrame:
-    """The current delivery of each usable report id. Partial aggregation absorbs a report that is resent endlessly."""
-    latest = identified(feed).groupBy("safetyreportid").agg(from_latest_delivery(*feed.columns).alias("latest"))
-    return latest.select("latest.*")
+    """The current delivery of each usable report id."""
+    return latest_by("safetyreportid", identified(feed))
 
 
 def merge_tables(stored: Mapping[str, DataFrame], incoming: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -29,3 +33,24 @@ def merge_tables(stored: Mapping[str, DataFrame], incoming: Mapping[str, DataFra
     return {
         name: rows.join(replaced, "report_id", "left_anti").unionByName(incoming[name]) for name, rows in stored.items()
     }
+
+
+def compare_versions(old: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of two versions of a table with their `change`: new values, or old ones if 'removed'.
+
+    Both have one row per `report_id`, and only the `touched` ids can differ, so no other row is compared.
+    """
+    values = [name for name in new.columns if name != "report_id"]
+    before, after = (
+        rows.join(touched, "report_id", "left_semi").select("report_id", F.struct(*values).alias(side))
+        for rows, side in ((old, "old"), (new, "new"))
+    )
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(F.col("old") != F.col("new"), "changed")
+        .otherwise("unchanged")
+    )
+    compared = before.join(after, "report_id", "full").withColumns({"change": change, "row": F.coalesce("new", "old")})
+    untouched = new.join(touched, "report_id", "left_anti").withColumn("change", F.lit("unchanged"))
+    return compared.select("report_id", "change", "row.*").unionByName(untouched)

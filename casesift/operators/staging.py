@@ -1,68 +1,135 @@
 """Unpacking archives into the staging folder so that a stopped run can be resumed.
 
+Each archive is read once, by a task that unpacks it into drafts. From then on only names are joined and moved.
+
 Two archives may hold a member of the same name, and the one from the greatest url must win however the runs were cut
-short. So a run first appends its *claims*, one row per member, to a journal inside the folder, and only then writes
-files. A later run compares the journal with the folder and finishes the archives whose files are missing.
+short. So a run first appends its *claims*, one row per member, to a journal inside the folder, and only then gives
+drafts their names. A later run compares the journal with the folder and finishes the archives whose files are missing.
 """
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager, nullcontext
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift import paths
-from casesift.execution import cached, literal_frame, materialize
-from casesift.frames import lookup_join
+from casesift.execution import literal_frame, materialize, parallelism, spread
+from casesift.frames import lookup_join, union_all
 from casesift.functions.text import unpacked_name
-from casesift.sources.archives import extract_members, list_members
+from casesift.sources.archives import unpack_drafts
 from casesift.sources.download import download
-from casesift.sources.folders import WORK_FOLDER
+from casesift.sources.folders import WORK_FOLDER, Folder, draft_folder
+from casesift.sources.report_files import StagingArea
+from casesift.tasks import flat_map
 
 # `displaced_ns` is the modification time of the file that lay at `path` when it was claimed, if there was one.
 CLAIM = "url string, target string, path string, displaced_ns long"
 
-# Given urls, lends their `url` and `content` rows for two passes. A url that it cannot serve gets no row.
-ArchiveHost = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+# What every common file system can hold, in bytes: one step of a path, and a path inside the folder.
+LONGEST_NAME, LONGEST_PATH = 255, 768
+SCHEMES_WITHOUT_COLONS = ("hdfs", "viewfs")
+DOWNLOADS_PER_CONNECTION = 8
+
+
+@dataclass(frozen=True)
+class ArchiveHost:
+    """Where archives come from: `fetch` gives the `url` and `content` of those urls that it can serve.
+
+    About `at_once` archives are staged for good before the next are fetched, so a stop loses no more than those.
+    """
+
+    fetch: Callable[[DataFrame], DataFrame]
+    at_once: int | None = None
 
 
 def mirror_host(archives: DataFrame) -> ArchiveHost:
-    """Serve archives from a table, which is cheaper to scan twice than to cache."""
-    return lambda urls: nullcontext(archives.join(urls, "url", "left_semi"))
+    """Serve archives from a table. Their bytes cross at most one shuffle."""
+    return ArchiveHost(lambda urls: spread(archives, "url").join(urls, "url"))
 
 
-def remote_host(urls: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Download archives and hold them on the executors until the run ends."""
-    return cached(download(urls))
+def remote_host(connections: int) -> ArchiveHost:
+    """Download archives, each in the task that unpacks it."""
+    return ArchiveHost(partial(download, connections=connections), connections * DOWNLOADS_PER_CONNECTION)
 
 
-def unpack_archives(urls: DataFrame, host: ArchiveHost, inventory: DataFrame, folder: str) -> DataFrame:
-    """Unpack the archives that the `inventory` of staged files lacks, and return what became of each url.
+def unpack_archives(urls: DataFrame, host: ArchiveHost, area: StagingArea) -> DataFrame:
+    """Unpack the archives that the staging area lacks into its folder, and return what became of each url.
 
     `status` is 'skipped' if the url's `target` file is staged already or comes from a smaller url in this run,
     'failed' if the archive is unavailable or broken, and otherwise 'extracted'.
     """
-    journal = _read_journal(urls.sparkSession, folder)
-    wanted = urls.select("url").distinct().withColumn("target", unpacked_name(F.col("url")))
-    pending = materialize(_pending(wanted, inventory, journal))
-    with host(pending.select("url")) as archives:
-        verdicts = materialize(_verdicts(pending, list_members(archives)))
-        extracted = verdicts.where(F.col("status") == "extracted")
-        _append_claims(extracted, inventory, folder)
-        owned = _owners(_read_journal(urls.sparkSession, folder)).join(extracted, "url", "left_semi")
-        to_write = owned.groupBy("url").agg(F.collect_list("path").alias("paths"))
-        extract_members(lookup_join(archives, to_write, "url"), folder)
+    wanted = materialize(urls.select("url").distinct().withColumn("target", unpacked_name(F.col("url"))))
+    entries = area.inventory(with_folders=True)
+    files = entries.where(~F.col("is_folder").eqNullSafe(True))
+    pending = materialize(_pending(wanted, files, _read_journal(area.spark, area.folder)))
+
+    waves = max(1, math.ceil(pending.count() / host.at_once)) if host.at_once else 1
+    verdicts = []
+    for wave in range(waves):
+        share = pending.where(F.pmod(F.xxhash64("target"), F.lit(waves)) == wave)
+        verdicts.append(_stage(share, host, area.inventory(with_folders=True) if wave else entries, area.folder))
 
     was_extracted = F.col("status") == "extracted"
-    return wanted.join(verdicts.drop("target"), "url", "left").select(
+    return wanted.join(union_all(verdicts).drop("target"), "url", "left").select(
         "url",
         "target",
         F.coalesce("status", F.lit("skipped")).alias("status"),
-        F.when(was_extracted, F.size("paths")).otherwise(0).cast("long").alias("member_count"),
+        F.when(was_extracted, F.col("member_count")).otherwise(0).alias("member_count"),
         F.when(was_extracted, F.col("unpacked_bytes")).otherwise(0).alias("extracted_bytes"),
     )
 
 
+def place_drafts(moves: DataFrame, folder: Folder) -> None:
+    """Move each row's `draft` to its `path`."""
+
+    def move(draft: str, path: str) -> Iterator[tuple]:
+        folder.move(draft, path)
+        yield (path,)
+
+    dealt = moves.select("draft", "path").repartition(parallelism(moves.sparkSession), "path")
+    flat_map(dealt, move, "path string").write.format("noop").mode("overwrite").save()
+
+
+def _stage(pending: DataFrame, host: ArchiveHost, entries: DataFrame, location: str) -> DataFrame:
+    spark = pending.sparkSession
+    folder = Folder(spark, location)
+    with draft_folder(spark, location) as drafts:
+        verdicts = materialize(_verdicts(pending, unpack_drafts(host.fetch(pending.select("url")), folder, drafts)))
+        extracted = verdicts.where(F.col("status") == "extracted")
+        members = extracted.select("url", "target", F.explode_outer("members").alias("path", "draft"))
+        members = materialize(_with_writable_paths(members, entries.dropna(subset="is_folder"), folder.scheme))
+
+        displaced = entries.select("path", F.col("modified_ns").alias("displaced_ns")).dropna()
+        members.drop("draft").join(displaced, "path", "left").write.mode("append").parquet(_journal_path(location))
+        place_drafts(members.join(_owners(_read_journal(spark, location)), ["path", "url"]), folder)
+    return verdicts
+
+
+def _with_writable_paths(members: DataFrame, loose: DataFrame, scheme: str) -> DataFrame:
+    """Give a stand-in name to each member whose path is too long, reserved, below a file, or that of a folder."""
+    path, steps = F.col("path"), F.split("path", "/")
+    files = loose.where(~F.col("is_folder")).select("path").union(members.select("path")).toDF("above")
+    depths = F.sequence(F.lit(1), F.size(steps) - 1)
+    above = F.transform(depths, lambda depth: F.array_join(F.slice(steps, 1, depth), "/"))
+    too_long = (F.octet_length(path) > LONGEST_PATH) | F.exists(steps, lambda step: F.octet_length(step) > LONGEST_NAME)
+    nested = members.where(path.contains("/") & ~too_long).select("path", F.explode(above).alias("above"))
+    blocked = nested.join(files, "above", "left_semi").select("path").union(loose.where("is_folder").select("path"))
+
+    illegal = too_long | (steps[0] == WORK_FOLDER) | path.contains(":") & F.lit(scheme in SCHEMES_WITHOUT_COLONS)
+    marked = members.join(blocked.distinct().withColumn("blocked", F.lit(True)), "path", "left")
+    writable = F.when(illegal | F.col("blocked"), _stand_in(path)).otherwise(path)
+    return marked.withColumn("path", writable).drop("blocked")
+
+
+def _stand_in(path: Column) -> Column:
+    """A short name of the path's own. It keeps the ending and stays at or below the top level, as ingestion asks."""
+    ending = F.translate(F.right(F.substring_index(path, "/", -1), F.lit(50)), ":", "-")
+    return F.concat(F.md5(path), F.when(path.contains("/"), "/").otherwise("-"), ending)
+
+
 def _pending(wanted: DataFrame, inventory: DataFrame, journal: DataFrame) -> DataFrame:
     """The wanted archives that were never staged, and those that an earlier run left unfinished."""
     taken = inventory.select(F.col("path").alias("target")).unionByName(journal.select("target").distinct())
@@ -74,7 +141,7 @@ def _pending(wanted: DataFrame, inventory: DataFrame, journal: DataFrame) -> Dat
 def _verdicts(pending: DataFrame, intact: DataFrame) -> DataFrame:
     """Of the urls with one target, the smallest intact one is extracted: those before it failed, the rest are spare."""
     inspected = materialize(pending.join(intact, "url", "left"))
-    chosen = inspected.where(F.col("paths").isNotNull()).groupBy("target").agg(F.min("url").alias("chosen"))
+    chosen = inspected.where(F.col("members").isNotNull()).groupBy("target").agg(F.min("url").alias("chosen"))
     url = F.col("url")
     status = F.when(url == F.col("chosen"), "extracted").when(url > F.col("chosen"), "skipped").otherwise("failed")
     return lookup_join(inspected, chosen, "target", "left").withColumn("status", status).drop("chosen")
@@ -86,12 +153,6 @@ def _owners(journal: DataFrame) -> DataFrame:
     return claims.groupBy("path").agg(F.max(F.struct("url", "displaced_ns")).alias("claim")).select("path", "claim.*")
 
 
-def _append_claims(extracted: DataFrame, inventory: DataFrame, folder: str) -> None:
-    claims = extracted.select("url", "target", F.explode_outer("paths").alias("path"))
-    displaced = inventory.select("path", F.col("modified_ns").alias("displaced_ns")).dropna()
-    claims.join(displaced, "path", "left").write.mode("append").parquet(_journal_path(folder))
-
-
 def _read_journal(spark: SparkSession, folder: str) -> DataFrame:
     if paths.exists(spark, _journal_path(folder)):
         return spark.read.schema(CLAIM).parquet(_journal_path(folder))

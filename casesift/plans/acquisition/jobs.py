@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import new_folder, spread
+from casesift.execution import new_folder, releases_intermediates, spread
 from casesift.frames import lookup_join
 from casesift.functions.documents import present_entries
 from casesift.functions.numbers import sum_or_zero
@@ -13,6 +13,7 @@ from casesift.functions.text import unpacked_name
 from casesift.operators.staging import mirror_host, remote_host, unpack_archives
 from casesift.schemas import FILE_REPORT_ID
 from casesift.sources.archives import read_archives, read_members
+from casesift.sources.download import CONNECTIONS
 from casesift.sources.manifests import drug_event_entries, read_manifests
 from casesift.sources.report_files import (
     REPORT_SUFFIX,
@@ -55,6 +56,7 @@ def pending_downloads(
     return lookup_join(wanted, missing, "target").select("url", "target", "size_mb", "name_clashes")
 
 
+@releases_intermediates
 def stage_archives(
     spark: SparkSession,
     data_dir: str,
@@ -63,17 +65,19 @@ def stage_archives(
     staging_dir: str | None = None,
     years: Sequence[int] = ARCHIVE_YEARS,
     download: bool = False,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Unpack the wanted years' archives that are not staged yet, and tell what became of each url.
 
     Members are written as real files to `staging_dir`, by default `raw_files/` in the output folder. The archives
     come from the `archives` table, or with `download` from their urls. A broken or missing archive is reported as
-    'failed' and the job goes on; a rerun or restart skips what is done.
+    'failed' and the job goes on; a rerun or restart skips what is done. A member whose name the folder cannot hold
+    is staged under a stand-in.
     """
     output_dir = output_dir or new_folder(spark, "staging")
     area = StagingArea(spark, data_dir, staging_dir or staging_folder(output_dir))
-    host = remote_host if download else mirror_host(spread(read_table(spark, data_dir, "archives")))
-    statuses = unpack_archives(_selected_entries(spark, data_dir, years), host, area.inventory(), area.folder)
+    host = remote_host(connections) if download else mirror_host(read_table(spark, data_dir, "archives"))
+    statuses = unpack_archives(_selected_entries(spark, data_dir, years), host, area)
     statuses = write_table(statuses, audit_folder(output_dir), "archive_status")
     figures = {
         "selected_archives": manifest_totals(spark, data_dir, years=years),
@@ -100,7 +104,7 @@ def staged_folder_size(spark: SparkSession, data_dir: str, *, staging_dir: str |
 def archive_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read reports straight out of the ZIP archives, without staging them. Broken archives and members give no rows."""
     members = read_members(spread(read_archives(spark, data_dir)), REPORT_SUFFIX).where(F.col("content").isNotNull())
-    return scan_reports(members.select("url", "member_name", "content")).select(
+    return scan_reports(members.select("url", "member_name", "first_index", "content")).select(
         "url",
         "member_name",
         "report_index",
@@ -120,9 +124,10 @@ def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     members = parse_files(read_members(spread(read_archives(spark, data_dir)), REPORT_SUFFIX), FILE_REPORT_ID)
     broken = F.col("member_name").endswith(REPORT_SUFFIX) & F.col("results").isNull()
     members = members.withColumn("status", F.when(F.col("intact"), "ok").otherwise("corrupt"))
+    opens_member = F.col("first_index") == 0
     return members.groupBy("url", "status", "archive_bytes").agg(
-        F.count("member_name").alias("member_count"),
-        sum_or_zero("member_bytes").alias("unpacked_bytes"),
+        F.count_if(opens_member).alias("member_count"),
+        sum_or_zero(F.when(opens_member, F.col("member_bytes"))).alias("unpacked_bytes"),
         F.count_if(broken).alias("broken_members"),
         sum_or_zero(F.array_size("results")).alias("report_count"),
     )

@@ -6,18 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import cached, materialize, new_folder
-from casesift.frames import count_rows_by, stack
+from casesift.execution import cached, concurrently, materialize, new_folder, releases_intermediates
+from casesift.frames import count_rows_by, rows_from_columns, stack
 from casesift.functions.codes import is_usable_id
 from casesift.functions.documents import or_empty, present_entries
 from casesift.operators.flatten import flatten_reports, normalize_reports
 from casesift.operators.inventory import field_inventory
 from casesift.operators.keys import require_primary_key
-from casesift.operators.load import accepted_tables, check_lines, rejected_lines, require_flawless
+from casesift.operators.load import CheckedLines
 from casesift.operators.merge import latest_deliveries, merge_tables
 from casesift.plans.acquisition.jobs import stage_archives
 from casesift.plans.cohort.jobs import build_feature_matrix
 from casesift.schemas import CASE_TABLES, CHILD_TABLES, FILE_REPORT_ID, row_count_column
+from casesift.sources.download import CONNECTIONS
 from casesift.sources.relations import read_staged_lines, write_relations
 from casesift.sources.report_files import (
     StagingArea,
@@ -30,6 +31,7 @@ from casesift.sources.report_files import (
 from casesift.sources.tables import (
     audit_folder,
     list_tables,
+    publish_tables,
     read_case_tables,
     read_table,
     register_case_tables,
@@ -53,7 +55,8 @@ def report_file_status(spark: SparkSession, data_dir: str, *, staging_dir: str |
     ids = or_empty(F.col("results.safetyreportid"))
     kept = F.size(F.filter(ids, is_usable_id)).cast("long")
     parsed = parse_files(area.report_files(), FILE_REPORT_ID)
-    counted = parsed.select("path", "status", kept.alias("kept_reports"), (F.size(ids) - kept).alias("dropped_reports"))
+    counts = F.sum(kept).alias("kept_reports"), F.sum(F.size(ids) - kept).alias("dropped_reports")
+    counted = parsed.groupBy("path", "status").agg(*counts)
     status = F.when(is_report_file(F.col("path")), F.coalesce("status", F.lit("corrupt"))).otherwise("ignored")
     return area.inventory().select("path").join(counted, "path", "left").withColumn("status", status).fillna(0)
 
@@ -80,6 +83,7 @@ def raw_field_inventory(spark: SparkSession, data_dir: str, *, staging_dir: str
     return field_inventory(StagingArea.open(spark, data_dir, staging_dir).report_files())
 
 
+@releases_intermediates
 def flatten_report_files(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, staging_dir: str | None = None
 ) -> DataFrame:
@@ -98,6 +102,7 @@ def flatten_report_files(
     return stack(written, "table_name")
 
 
+@releases_intermediates
 def load_typed_tables(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -108,14 +113,14 @@ def load_typed_tables(
     tables.
     """
     output_dir = output_dir or new_folder(spark, "tables")
-    lines = read_staged_lines(spark, data_dir)
-    checked = check_lines(lines)
+    checked = CheckedLines.of(read_staged_lines(spark, data_dir))
     if strict:
-        require_flawless(lines, checked)
-    written = write_tables(spark, accepted_tables(checked), output_dir)
-    quarantine = write_table(rejected_lines(lines, checked), audit_folder(output_dir), "quarantine")
+        checked.require_flawless()
+    writes = [(rows, output_dir, name) for name, rows in checked.accepted_tables().items()]
+    writes.insert(0, (checked.rejected(), audit_folder(output_dir), "quarantine"))
+    quarantine, *written = concurrently(spark, lambda write: write_table(*write), writes)
     report_figures(spark, {"rejections_by_reason": quarantine.groupBy("reason").count()}, output_dir)
-    return stack(written, "table_name")
+    return stack(dict(zip(CASE_TABLES, written)), "table_name")
 
 
 def reload_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +138,39 @@ def reload_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({name: describe(spark.table(name)) for name in visible}, "table_name")
 
 
+def publish_catalog_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str = "case_reports",
+    location: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Publish the five stored tables as permanent tables of the session's catalog, and describe their columns.
+
+    They hold their own copy of the rows, in `location` or else in the warehouse. Publishing again replaces these five
+    and nothing else. Any session of that catalog can then pass 'catalog:<database>' to a job as its data folder.
+    """
+    publish_tables(spark, read_case_tables(spark, data_dir), database, location, buckets)
+
+    def describe(name: str) -> DataFrame:
+        table, is_temporary = spark.table(name), spark.catalog.getTable(name).isTemporary
+        columns = [
+            {
+                "column_name": F.lit(column),
+                "column_position": F.lit(position),
+                "data_type": F.lit(data_type),
+                "is_temporary": F.lit(is_temporary),
+                "row_count": F.count("*"),
+                "filled_count": F.count(column),
+            }
+            for position, (column, data_type) in enumerate(table.dtypes, 1)
+        ]
+        return table.agg(rows_from_columns(*columns))
+
+    return stack({name: describe(f"{database}.{name}") for name in CASE_TABLES}, "table_name")
+
+
 def rebuild_from_archives(
     spark: SparkSession,
     data_dir: str,
@@ -141,6 +179,7 @@ def rebuild_from_archives(
     staging_dir: str | None = None,
     years: Sequence[int] = ARCHIVE_YEARS,
     download: bool = False,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Run the four stages from archives to the feature matrix in one output folder, and return the matrix.
 
@@ -148,13 +187,14 @@ def rebuild_from_archives(
     any point and gives the same rows.
     """
     output_dir = output_dir or new_folder(spark, "rebuild")
-    staging_dir = staging_dir or staging_folder(output_dir)
-    stage_archives(spark, data_dir, output_dir=output_dir, staging_dir=staging_dir, years=years, download=download)
-    flatten_report_files(spark, data_dir, output_dir=output_dir, staging_dir=staging_dir)
+    folders = {"output_dir": output_dir, "staging_dir": staging_dir or staging_folder(output_dir)}
+    stage_archives(spark, data_dir, years=years, download=download, connections=connections, **folders)
+    flatten_report_files(spark, data_dir, **folders)
     load_typed_tables(spark, output_dir, output_dir=output_dir)
     return build_feature_matrix(spark, output_dir, output_dir=output_dir)
 
 
+@releases_intermediates
 def merge_feed_into_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the stored tables refreshed with the feed's new and revised reports, and describe each merged report.
 
@@ -168,9 +208,10 @@ def merge_feed_into_tables(spark: SparkSession, data_dir: str, *, output_dir: st
     merged = merge_tables(stored, incoming)
     require_primary_key(merged["reports"], "report_id")
     written = write_tables(spark, merged, output_dir)
+    applied = write_table(incoming["reports"].select("report_id"), audit_folder(output_dir), "delivered_reports")
 
     children = {row_count_column(name): written[name] for name in CHILD_TABLES}
-    counts = count_rows_by("report_id", {"stored": stored["reports"], "incoming": incoming["reports"], **children})
+    counts = count_rows_by("report_id", {"stored": stored["reports"], "incoming": applied, **children})
     action = F.when(F.col("incoming") == 0, "kept").when(F.col("stored") == 0, "inserted").otherwise("updated")
     described = written["reports"].join(counts, "report_id").withColumn("action", action)
     return described.select("report_id", "action", *CASE_TABLES["reports"].names[1:], *children)

@@ -1,24 +1,27 @@
 """ZIP archives as rows of `url` and `content`. Each is opened in the task that reads it; no bytes are collected."""
 
 import io
-import re
+import uuid
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casesift import paths
 from casesift.sources import folders
-from casesift.sources.folders import write_file
+from casesift.sources.folders import Folder
+from casesift.sources.report_parts import report_parts
 from casesift.sources.tables import read_table
 from casesift.tasks import flat_map, travels_with_tasks
 
 READ_BYTES = 1 << 20
+MEMBER_PART = "member_name string, member_bytes long, first_index int, content binary"
 
-# A Spark row holds a little under 2 GiB.
-MAX_TEXT_BYTES = 2_000_000_000
+
+class DamagedArchiveError(Exception):
+    """An archive is incomplete, or a member fails its checksum."""
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,81 +32,78 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.read_files(spark, folder, "*.zip").toDF("url", "content")
 
 
-def list_members(archives: DataFrame) -> DataFrame:
-    """For each intact archive: `url`, the `paths` that its file members unpack to, and their `unpacked_bytes`."""
-    schema = "url string, paths array<string>, unpacked_bytes long"
-    return flat_map(archives.select("url", "content"), _listing, schema)
+def unpack_drafts(archives: DataFrame, folder: Folder, drafts: str) -> DataFrame:
+    """Unpack each archive, in one pass that also checks it, into files of random names in the subfolder `drafts`.
+
+    For each intact one: `url`, `member_count`, `unpacked_bytes`, and `members`, a map from their paths to their drafts.
+    """
+    schema = "url string, member_count long, unpacked_bytes long, members map<string, string>"
+    return flat_map(archives.select("url", "content"), partial(_unpack, folder, drafts), schema)
 
 
 def read_members(archives: DataFrame, suffix: str) -> DataFrame:
-    """One row per file member; `content` is its text if its name ends in `suffix` and it is UTF-8 that fits a row.
+    """One row per file member; `content` is its text if its name ends in `suffix` and it is UTF-8.
 
-    An archive that is not `intact`, or has no members, gives one row whose member columns are null.
+    A very large report file gives one row per part, each with the `first_index` of its reports. An archive that is not
+    `intact`, or has no members, gives one row whose member columns are null.
     """
-    schema = "url string, archive_bytes long, intact boolean, member_name string, member_bytes long, content binary"
+    schema = f"url string, archive_bytes long, intact boolean, {MEMBER_PART}"
     return folders.decode_content(flat_map(archives.select("url", "content"), partial(_contents, suffix), schema))
 
 
-def extract_members(archives: DataFrame, folder: str) -> int:
-    """Write the members named in each row's `paths` into the folder, and return the number of files written."""
-    root = paths.qualified(archives.sparkSession, folder)
-    written = flat_map(archives.select("content", "paths"), partial(_extract, root), "path string")
-    return written.agg(F.count("path")).first()[0]
-
-
 def member_path(name: str) -> str:
-    """Where a member is unpacked. It cannot leave the folder, and Spark's scans can always see it.
-
-    Steps that lead up or to the root are dropped. A leading '_' or '.' would hide a file and ':' is illegal in a
-    Hadoop path, so these are percent-encoded.
-    """
-    steps = [step for step in name.split("/") if step not in ("", ".", "..")] or ["unnamed"]
-    return "/".join(re.sub(r"^[_.]|:", lambda found: f"%{ord(found[0]):02X}", step) for step in steps)
+    """The path of a member inside a folder. Steps that lead up or to the root are dropped, so it cannot leave it."""
+    return "/".join(step for step in name.split("/") if step not in ("", ".", "..")) or "unnamed"
 
 
-def _open_intact(content: bytes) -> zipfile.ZipFile | None:
-    """The archive, if it is complete and every member passes its checksum."""
+@contextmanager
+def _reading() -> Iterator[None]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(READ_BYTES):
-                    pass
+        yield
     except MemoryError:
         raise
-    except Exception:
+    except Exception as error:
         # Damage surfaces as errors of zipfile, zlib, bz2, lzma, struct or a text codec, with no common base.
-        return None
-    return archive
+        raise DamagedArchiveError from error
 
 
-def _files(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [member for member in archive.infolist() if not member.is_dir()]
+def _open(content: bytes) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]:
+    with _reading():
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        return archive, [member for member in archive.infolist() if not member.is_dir()]
+
 
+def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+    """A member's bytes. What the caller does with them, such as a write that fails, is never taken for damage."""
+    with _reading(), archive.open(member) as stream:
+        while block := stream.read(READ_BYTES):
+            yield block
 
-def _listing(url: str, content: bytes) -> Iterator[tuple]:
-    if archive := _open_intact(content):
-        members = _files(archive)
-        yield url, [member_path(member.filename) for member in members], sum(member.file_size for member in members)
+
+def _unpack(folder: Folder, drafts: str, url: str, content: bytes) -> Iterator[tuple]:
+    written = {}
+    try:
+        archive, members = _open(content)
+        for member in members:
+            draft = written[member_path(member.filename)] = f"{drafts}/{uuid.uuid4().hex}"
+            folder.write(draft, _blocks(archive, member))
+    except DamagedArchiveError:
+        return
+    yield url, len(members), sum(member.file_size for member in members), list(written.items())
 
 
 def _contents(suffix: str, url: str, content: bytes) -> Iterator[tuple]:
-    archive = _open_intact(content)
-    members = _files(archive) if archive else []
+    try:
+        archive, members = _open(content)
+        intact = all(block for member in members for block in _blocks(archive, member))
+    except DamagedArchiveError:
+        intact, members = False, []
     if not members:
-        yield url, len(content), archive is not None, None, None, None
+        yield url, len(content), intact, None, None, None, None
     for member in members:
-        wanted = member.filename.endswith(suffix) and member.file_size <= MAX_TEXT_BYTES
-        yield url, len(content), True, member.filename, member.file_size, archive.read(member) if wanted else None
-
-
-def _extract(root: str, content: bytes, wanted: list[str]) -> Iterator[tuple]:
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    members = {member_path(member.filename): member for member in _files(archive)}
-    for path in wanted:
-        with archive.open(members[path]) as source:
-            write_file(root, path, source)
-        yield (path,)
+        wanted = member.filename.endswith(suffix)
+        for part in report_parts(partial(archive.open, member), member.file_size) if wanted else [(0, None)]:
+            yield url, len(content), True, member.filename, member.file_size, *part
 
 
 travels_with_tasks(__name__)

@@ -16,7 +16,7 @@ from casesift.tasks import flat_map, travels_with_tasks
 SCHEMES = ("http", "https")
 TIMEOUT_SECONDS = 60
 
-# Open connections at most, so that a large cluster does not overwhelm the host.
+# Open connections by default, so that a large cluster does not overwhelm the host.
 CONNECTIONS = 8
 
 # Seconds to wait before each attempt, and the answers of a busy host that are worth another one.
@@ -24,9 +24,9 @@ PAUSES = (0, 1, 2, 4, 8, 16)
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
 
 
-def download(urls: DataFrame) -> DataFrame:
-    """`url` and `content` for each url that answers."""
-    requests = urls.select("url").repartition(CONNECTIONS, "url")
+def download(urls: DataFrame, connections: int = CONNECTIONS) -> DataFrame:
+    """`url` and `content` for each url that answers, fetched by as many tasks as there may be `connections`."""
+    requests = urls.select("url").repartition(connections, "url")
     return flat_map(requests, _download, "url string, content binary")
 
 

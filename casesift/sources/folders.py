@@ -2,44 +2,82 @@
 
 import os
 import posixpath
-import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from casesift import paths
 from casesift.execution import literal_frame, materialize, spread
 from casesift.tasks import flat_map, travels_with_tasks
 
-LISTING = "path string, is_link boolean, modified_ns long, size long"
-SCANNED_FILE = "path string, modificationTime timestamp, length long, content binary"
+LISTING = "path string, is_link boolean, modified_ns long, size long, is_folder boolean"
 
-# Bookkeeping inside a folder that tasks write to. Spark's scans and `list_files` both pass over it.
+# Bookkeeping inside a folder that tasks write to. Spark's scans and `list_entries` both pass over it.
 WORK_FOLDER = "_casesift"
 
 # Schemes that Hadoop and Arrow spell differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Folder:
+    """A folder that tasks read and write by file name, through PyArrow."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.scheme, self._location = paths.qualified(spark, path).split(":", 1)
+        self._opened = None
+
+    def open(self, path: str) -> pa.NativeFile:
+        """A file's bytes as a stream."""
+        file_system, base = self._open()
+        return file_system.open_input_stream(f"{base}/{path}", compression=None)
+
+    def write(self, path: str, blocks: Iterable[bytes]) -> None:
+        """Write a file in a subfolder that exists."""
+        file_system, base = self._open()
+        with file_system.open_output_stream(f"{base}/{path}", compression=None) as sink:
+            for block in blocks:
+                sink.write(block)
+
+    def move(self, draft: str, path: str) -> None:
+        """Give a finished file its name. A task that is run again finds its earlier moves done."""
+        file_system, base = self._open()
+        if file_system.get_file_info(f"{base}/{draft}").is_file:
+            file_system.create_dir(posixpath.dirname(f"{base}/{path}"))
+            file_system.move(f"{base}/{draft}", f"{base}/{path}")
+
+    def entries(self, subfolder: str, deep: bool) -> Iterator[tuple]:
+        """Rows of `LISTING` for what lies directly in a subfolder, or with `deep` anywhere below it."""
+        file_system, base = self._open()
+        waiting = [posixpath.join(base, subfolder)]
+        while waiting:
+            for entry in file_system.get_file_info(fs.FileSelector(waiting.pop())):
+                is_link = self.scheme == "file" and os.path.islink(entry.path)
+                is_folder = entry.type == fs.FileType.Directory
+                yield posixpath.relpath(entry.path, base), is_link, entry.mtime_ns, entry.size, is_folder
+                if deep and is_folder and not is_link:
+                    waiting.append(entry.path)
+
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        if self._opened is None:
+            scheme = ARROW_SCHEMES.get(self.scheme, self.scheme)
+            self._opened = fs.FileSystem.from_uri(f"{scheme}:{quote(self._location, safe='/:@')}")
+        return self._opened
+
+
 def read_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """`path` (relative) and `content` (bytes) of the matching files at any depth.
 
-    Like every Spark scan it does not see empty files or names that begin with '_' or '.'; `list_files` does.
+    Like every Spark scan it does not see empty files or names that begin with '_' or '.'; `list_entries` does.
     """
-    return scan_files(spark.read, paths.qualified(spark, folder), name_pattern)
-
-
-def scan_files(reader: DataFrameReader | DataStreamReader, root: str, name_pattern: str) -> DataFrame:
-    """`read_files` for a batch or a stream reader, given the folder's qualified path."""
-    reader = reader.format("binaryFile").schema(SCANNED_FILE)
-    files = reader.load(root, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    root = paths.qualified(spark, folder)
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     return files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), "content")
 
 
@@ -48,58 +86,32 @@ def decode_content(files: DataFrame) -> DataFrame:
     return files.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot of every file at any depth, empty ones and links included, without reading any.
+def list_entries(spark: SparkSession, folder: str, deep: bool = True) -> DataFrame:
+    """A snapshot of the files and subfolders, empty ones and links included, without reading any.
 
-    Each subfolder is walked by its own task. A folder that does not exist is empty.
+    With `deep`, each subfolder is walked too, by its own task. A folder that does not exist is empty.
     """
     if not paths.exists(spark, folder):
         return literal_frame(spark, [], LISTING)
-    entries = partial(_entries, paths.qualified(spark, folder))
-    schema = f"{LISTING}, is_folder boolean"
-    found = materialize(flat_map(literal_frame(spark, [("",)], "path string"), entries, schema))
-    subfolders = found.where(F.col("is_folder") & ~F.col("is_link") & (F.col("path") != WORK_FOLDER)).select("path")
-    if not subfolders.isEmpty():
-        found = found.unionByName(materialize(flat_map(spread(subfolders), entries, schema)))
-    return found.where(~F.col("is_folder")).drop("is_folder")
-
-
-def write_file(root: str, path: str, source: BinaryIO) -> None:
-    """Copy a stream to `path` under the qualified folder `root`; the file appears whole or not at all.
-
-    Every attempt writes under a name of its own and then renames, so a retried or speculative task is harmless.
-    """
-    file_system, base = _open_folder(root)
-    draft, final = f"{base}/{WORK_FOLDER}/{uuid.uuid4().hex}.part", f"{base}/{path}"
-    for parent in (posixpath.dirname(draft), posixpath.dirname(final)):
-        file_system.create_dir(parent)
-    sink = file_system.open_output_stream(draft, compression=None)
+    entries = Folder(spark, folder).entries
+    found = materialize(flat_map(literal_frame(spark, [("",)], "path string"), partial(entries, deep=False), LISTING))
+    found = found.where(F.col("path") != WORK_FOLDER)
+    subfolders = found.where(F.col("is_folder") & ~F.col("is_link")).select("path")
+    if deep and not subfolders.isEmpty():
+        return found.unionByName(materialize(flat_map(spread(subfolders), partial(entries, deep=True), LISTING)))
+    return found
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new subfolder for files that have no name yet, as a relative path. It goes when the block ends."""
+    drafts = f"{WORK_FOLDER}/drafts-{uuid.uuid4().hex}"
+    file_system, created = paths.locate(spark, f"{folder}/{drafts}")
+    file_system.mkdirs(created)
     try:
-        with sink:
-            shutil.copyfileobj(source, sink)
-        file_system.move(draft, final)
-    except BaseException:
-        file_system.delete_file(draft)
-        raise
-
-
-def _entries(root: str, subfolder: str) -> Iterator[tuple]:
-    """The entries directly in `root` if no subfolder is given, else everything below the subfolder."""
-    file_system, base = _open_folder(root)
-    has_links = isinstance(file_system, fs.LocalFileSystem)
-    waiting = [posixpath.join(base, subfolder)]
-    while waiting:
-        for entry in file_system.get_file_info(fs.FileSelector(waiting.pop())):
-            is_link = has_links and os.path.islink(entry.path)
-            is_folder = entry.type == fs.FileType.Directory
-            yield posixpath.relpath(entry.path, base), is_link, entry.mtime_ns, entry.size, is_folder
-            if subfolder and is_folder and not is_link:
-                waiting.append(entry.path)
-
-
-def _open_folder(root: str) -> tuple[fs.FileSystem, str]:
-    scheme, location = root.split(":", 1)
-    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+        yield drafts
+    finally:
+        file_system.delete(created, True)
 
 
 travels_with_tasks(__name__)

@@ -1,6 +1,9 @@
 """Report files: whole-file JSON documents whose `results` list holds nested case reports."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +11,20 @@ from pyspark.sql.types import StructType
 
 from casesift import paths
 from casesift.errors import MissingInputError
-from casesift.execution import literal_frame, spread
+from casesift.execution import materialize, parallelism, spread
 from casesift.frames import with_fenced_columns
 from casesift.functions.documents import parse_entries, parse_list_at
+from casesift.functions.numbers import sum_or_zero
 from casesift.schemas import DRUG_ENTRY, FILE_REPORT, REACTION_ENTRY, TABLES
-from casesift.sources import folders
-from casesift.sources.tables import has_table, read_table
+from casesift.sources.folders import Folder, decode_content, list_entries
+from casesift.sources.report_parts import report_parts
+from casesift.sources.tables import has_table, read_if_present
+from casesift.tasks import flat_map, travels_with_tasks
+
+# About how many bytes of loose files one task reads.
+TASK_BYTES = 128 << 20
+# The most paths that are ever broadcast here.
+BROADCAST_PATHS = 100_000
 
 REPORT_SUFFIX = ".json"
 
@@ -37,27 +48,50 @@ class StagingArea:
             raise MissingInputError(f"no staged files: neither {folder} nor raw_files.parquet in {data_dir} exists")
         return cls(spark, data_dir, folder)
 
-    def inventory(self) -> DataFrame:
-        """`path`, `is_link`, `modified_ns` (loose files only) and `size` in bytes of every file."""
-        loose = folders.list_files(self.spark, self.folder)
+    def inventory(self, with_folders: bool = False) -> DataFrame:
+        """`path`, `is_link`, `modified_ns` and `is_folder` (both null if packed) and `size` in bytes of every file."""
+        entries = list_entries(self.spark, self.folder)
+        loose = entries.where(~F.col("is_folder"))
         packed = self._packed().select("path", "is_link", F.octet_length("content").cast("long").alias("size"))
-        return loose.unionByName(packed.join(loose, "path", "left_anti"), allowMissingColumns=True)
+        visible = packed.join(loose, "path", "left_anti")
+        return (entries if with_folders else loose).unionByName(visible, allowMissingColumns=True)
+
+    def loose_report_files(self) -> DataFrame:
+        """`path` and `size` of the loose files that ingestion reads. Subfolders are not even listed."""
+        entries = list_entries(self.spark, self.folder, deep=False)
+        return entries.where(~F.col("is_folder") & is_report_file(F.col("path"))).select("path", "size")
 
     def report_files(self) -> DataFrame:
-        """`path` and `content` of the files that ingestion reads."""
-        wanted = is_report_file(F.col("path"))
-        files = self._packed().where(wanted).select("path", "content")
-        if has_table(self.spark, self.data_dir, "raw_files"):
-            files = spread(files).join(folders.list_files(self.spark, self.folder), "path", "left_anti")
-        if paths.exists(self.spark, self.folder):
-            loose = folders.read_files(self.spark, self.folder, f"*{REPORT_SUFFIX}")
-            files = files.unionByName(folders.decode_content(loose.where(wanted)))
-        return files
+        """`path`, `content` and the `first_index` of its reports for each part of the files that ingestion reads.
+
+        Only a very large file has several parts. The content is null if it cannot be read or is not UTF-8.
+        """
+        packed = self._packed().where(is_report_file(F.col("path"))).select("path", "content")
+        if not paths.exists(self.spark, self.folder):
+            return self.read(packed)
+        loose = self.loose_report_files()
+        return self.read(packed, loose, hiding=loose)
+
+    def read(self, packed: DataFrame, loose: DataFrame | None = None, hiding: DataFrame | None = None) -> DataFrame:
+        """`report_files` for some `packed` files, but for those with a path in `hiding`, and some `loose` ones.
+
+        Loose files are opened by the names in their listing, because Spark's own scans pass over some names and fail
+        on others. Which packed files are hidden is settled on paths alone.
+        """
+        files = spread(packed).withColumn("first_index", F.lit(0))
+        if loose is None:
+            return files
+        hidden = materialize(packed.select("path").join(hiding, "path", "left_semi"))
+        if hidden_count := hidden.count():
+            files = files.join(F.broadcast(hidden) if hidden_count <= BROADCAST_PATHS else hidden, "path", "left_anti")
+
+        tasks = max(parallelism(self.spark), math.ceil(loose.agg(sum_or_zero("size")).first()[0] / TASK_BYTES))
+        read = partial(_loose_parts, Folder(self.spark, self.folder))
+        listed = loose.select("path", "size").repartition(tasks, "path")
+        return files.unionByName(decode_content(flat_map(listed, read, "path string, first_index int, content binary")))
 
     def _packed(self) -> DataFrame:
-        if has_table(self.spark, self.data_dir, "raw_files"):
-            return read_table(self.spark, self.data_dir, "raw_files")
-        return literal_frame(self.spark, [], TABLES["raw_files"])
+        return read_if_present(self.spark, self.data_dir, "raw_files", TABLES["raw_files"])
 
 
 def staging_folder(data_dir: str) -> str:
@@ -87,18 +121,30 @@ def scan_reports(files: DataFrame, keep_barren: bool = False) -> DataFrame:
     a file without reports leaves one row whose index and report fields are null.
     """
     parsed = parse_files(files)
-    origin = [name for name in parsed.columns if name != "results"]
+    origin = parsed.drop("results", "first_index").columns
     explode = F.posexplode_outer if keep_barren else F.posexplode
-    reports = parsed.select(*origin, explode("results").alias("report_index", "report"))
+    reports = parsed.select(*origin, "first_index", explode("results").alias("place", "report"))
+    report_index = (F.col("first_index") + F.col("place")).alias("report_index")
     patient = F.struct(
         "patient.patientsex",
         "patient.patientonsetage",
         parse_entries(F.col("patient.drug"), DRUG_ENTRY).alias("drug"),
         parse_entries(F.col("patient.reaction"), REACTION_ENTRY).alias("reaction"),
     )
-    return reports.select(*origin, "report_index", "report.*").withColumn("patient", patient)
+    return reports.select(*origin, report_index, "report.*").withColumn("patient", patient)
 
 
 def file_statuses(scanned: DataFrame) -> DataFrame:
     """`path` and `status` of each file in a scan that kept the barren ones, without a shuffle."""
     return scanned.where(F.coalesce("report_index", F.lit(0)) == 0).select("path", "status")
+
+
+def _loose_parts(folder: Folder, path: str, size: int | None) -> Iterator[tuple]:
+    try:
+        for first_index, content in report_parts(partial(folder.open, path), size or 0):
+            yield path, first_index, content
+    except (FileNotFoundError, PermissionError):
+        yield path, 0, None
+
+
+travels_with_tasks(__name__)

@@ -1,11 +1,11 @@
 """Streaming jobs that take in arriving reports: store them, derive their features and score them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import new_folder, spread
+from casesift.execution import new_folder, releases_intermediates
 from casesift.frames import count_rows_by, stack
 from casesift.functions.codes import has_severe_flag, indicator, is_usable_id
 from casesift.functions.documents import present_entries
@@ -14,12 +14,13 @@ from casesift.operators.flatten import flatten_reports, identified, normalize_re
 from casesift.operators.merge import from_latest_delivery
 from casesift.plans.inputs import saved_model
 from casesift.schemas import CASE_TABLES, row_count_column
-from casesift.sources.report_files import file_statuses, scan_reports
-from casesift.streaming.sinks import append_stream, fan_out_stream, upsert_stream
-from casesift.streaming.sources import FILES_PER_BATCH, once_per_delivery, stream_report_files, stream_table
+from casesift.sources.report_files import StagingArea, file_statuses, scan_reports
+from casesift.streaming.sinks import AppendTable, append_stream, fan_out_stream, upsert_stream
+from casesift.streaming.sources import FILES_PER_BATCH, ArrivingFiles, once_per_delivery, stream_table
 from casesift.vocabulary import DEFAULT_SEED, WATCHLIST
 
 
+@releases_intermediates
 def stream_file_ingestion(
     spark: SparkSession,
     data_dir: str,
@@ -31,19 +32,24 @@ def stream_file_ingestion(
 ) -> DataFrame:
     """Flatten report files into five `file_relations` as they land, each file exactly once across restarts.
 
-    Every row keeps the `path` of its file, and broken files are recorded in `file_status`. The result gives each
-    file's status and the rows that the relations hold from it. Files must appear whole, as staged ones do.
+    Loose files and those of the `raw_files` table are both followed; of two with one path the first to arrive counts,
+    and the loose one if they come together. Every row keeps the `path` of its file, and broken files are recorded in
+    `file_status`. The result gives each file's status and the rows that the relations hold from it. Files must appear
+    whole, as staged ones do; an empty one is waited for.
     """
-    files = stream_report_files(spark, data_dir, staging_dir, files_per_batch)
+    output_dir = output_dir or new_folder(spark, "arrivals")
+    files = ArrivingFiles(StagingArea.open(spark, data_dir, staging_dir), output_dir, files_per_batch)
+
+    def discover(tables: Mapping[str, AppendTable]) -> None:
+        files.discover(tables["file_status"].read)
 
     def parse(batch: DataFrame) -> DataFrame:
-        return scan_reports(spread(batch), keep_barren=True)
+        return scan_reports(files.read(batch), keep_barren=True)
 
     def divide(reports: DataFrame) -> dict[str, DataFrame]:
         return {**flatten_reports(reports, ["path"]), "file_status": file_statuses(reports)}
 
-    output_dir = output_dir or new_folder(spark, "arrivals")
-    tables = fan_out_stream(files, divide, output_dir, "file_relations", interval, parse)
+    tables = fan_out_stream(files.stream(), divide, output_dir, "file_relations", interval, parse, discover)
     counts = count_rows_by("path", {row_count_column(name): tables[name] for name in CASE_TABLES})
     return tables["file_status"].join(counts, "path", "left").fillna(0)
 

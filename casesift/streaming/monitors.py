@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import new_folder
+from casesift.execution import cached, new_folder, parallelism
 from casesift.functions.casts import compact_date
 from casesift.functions.codes import has_severe_flag, is_usable_id
 from casesift.functions.dates import utc_date, utc_month
 from casesift.functions.text import all_names
-from casesift.operators.features import watchlist_hits, with_severity
+from casesift.operators.features import severe_ids, watchlist_hits
 from casesift.operators.flatten import identified
 from casesift.operators.metrics import class_measures, confusion_counts
 from casesift.operators.ranking import by_risk, top_rows
@@ -106,14 +106,16 @@ def stream_alert_quality(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep `alert_quality`: precision and recall of the alerts of each UTC month, against the stored outcomes."""
-    outcomes = read_table(spark, data_dir, "outcomes")
+    """Keep `alert_quality`: precision and recall of the alerts of each UTC month, against the stored outcomes.
+
+    The outcomes are read once per run. Their severe ids stay on the executors, partitioned and sorted for the join.
+    """
+    ids = severe_ids(read_table(spark, data_dir, "outcomes")).repartition(parallelism(spark), "report_id")
+    severe = ids.sortWithinPartitions("report_id").withColumn("label", F.lit(1))
 
     def count_batch(scores: DataFrame) -> DataFrame:
-        # Spark broadcasts a batch that is small enough, and then shuffles only that batch's outcomes.
-        relevant = outcomes.distinct().join(scores, "report_id", "left_semi")
-        labelled = with_severity(scores.withColumn("month_start", utc_month(F.col("scored_at"))), relevant, "label")
-        return confusion_counts(labelled, ["month_start"])
+        labelled = scores.join(severe, "report_id", "left").fillna(0, ["label"])
+        return confusion_counts(labelled.withColumn("month_start", utc_month(F.col("scored_at"))), ["month_start"])
 
     def add_up(counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in counts.drop("month_start").columns]
@@ -122,4 +124,5 @@ def stream_alert_quality(
 
     scores = stream_scores(spark, data_dir, files_per_batch)
     output_dir = output_dir or new_folder(spark, "alerts")
-    return summarize_stream(scores, count_batch, add_up, output_dir, "alert_quality", interval)
+    with cached(severe):
+        return summarize_stream(scores, count_batch, add_up, output_dir, "alert_quality", interval)

@@ -7,6 +7,7 @@ see only the folders that were finished.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from casesift import paths
 from casesift.errors import MissingInputError
-from casesift.execution import cached, concurrently, literal_frame, materialize
+from casesift.execution import cached, concurrently, literal_frame, temporary_intermediates
 from casesift.frames import stack
 from casesift.session import default_settings
 
@@ -32,14 +33,32 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def run_stream(
-    stream: DataFrame, write_batch: Callable[[DataFrame, int], None], output_dir: str, name: str, interval: str | None
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    output_dir: str,
+    name: str,
+    interval: str | None,
+    poll: Callable[[], None] = lambda: None,
 ) -> None:
-    """Feed a stream's new and changed rows to `write_batch`: until none wait, or every `interval` until stopped."""
+    """Feed a stream's new and changed rows to `write_batch`: until none wait, or every `interval` until stopped.
+
+    `poll` may add to the stream's input. It is called before the start and every `interval`, never during a batch.
+    """
+    spark, turn = stream.sparkSession, Lock()
+
+    def in_turn(step: Callable[..., None], *arguments: object) -> None:
+        with turn, temporary_intermediates(spark):
+            step(*arguments)
+
+    pause = spark.range(1).select(F.expr(f"INTERVAL {interval}")).first()[0].total_seconds() if interval else None
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, STATE_SETTINGS):
-        query = writer.foreachBatch(write_batch).start()
+    in_turn(poll)
+    with default_settings(spark, STATE_SETTINGS):
+        query = writer.foreachBatch(lambda batch, batch_id: in_turn(write_batch, batch, batch_id)).start()
     try:
+        while interval and not query.awaitTermination(max(pause, 1)):
+            in_turn(poll)
         query.awaitTermination()
     finally:
         query.stop()
@@ -75,7 +94,7 @@ class BatchFolders:
 
 
 class AppendTable(BatchFolders):
-    """A table to which every batch adds its rows."""
+    """A table to which every batch adds its rows. Its batch folders are the table, so none of them may expire."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch."""
@@ -83,7 +102,11 @@ class AppendTable(BatchFolders):
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._load(self._finished())
+        finished = self._finished()
+        present = set(paths.child_names(self.spark, self.path))
+        if lost := [batch_id for batch_id in finished if f"{BATCH_PREFIX}{batch_id}" not in present]:
+            raise MissingInputError(f"{self.path} has lost the batches {lost[:10]}; an append table must not expire")
+        return self._load(finished)
 
 
 @dataclass(frozen=True)
@@ -117,7 +140,7 @@ class UpsertTable(BatchFolders):
         if not later:
             return snapshot
         newest = [F.max_by(name, "_layer").alias(name) for name in snapshot.columns if name not in self.keys]
-        changes = materialize(stack(dict(enumerate(later)), "_layer").groupBy(*self.keys).agg(*newest))
+        changes = stack(dict(enumerate(later)), "_layer").groupBy(*self.keys).agg(*newest)
         return snapshot.join(changes, list(self.keys), "left_anti").unionByName(changes).select(snapshot.columns)
 
 
@@ -173,8 +196,12 @@ def fan_out_stream(
     name: str,
     interval: str | None,
     prepare: Transform = lambda batch: batch,
+    poll: Callable[[Mapping[str, AppendTable]], None] = lambda tables: None,
 ) -> dict[str, DataFrame]:
-    """`prepare` each batch once, `divide` it into parts, append each to its table under `name`, and return those."""
+    """`prepare` each batch once, `divide` it into parts, append each to its table under `name`, and return those.
+
+    `poll` is that of `run_stream` and is shown the tables.
+    """
     spark = stream.sparkSession
     shapes = divide(prepare(literal_frame(spark, [], stream.schema)))
     tables = {part: AppendTable(spark, f"{output_dir}/{name}/{part}", schema=shapes[part].schema) for part in shapes}
@@ -184,5 +211,5 @@ def fan_out_stream(
             parts = divide(rows)
             concurrently(spark, lambda part: tables[part].write(parts[part], batch_id), tables)
 
-    run_stream(stream, write, output_dir, name, interval)
+    run_stream(stream, write, output_dir, name, interval, lambda: poll(tables))
     return {part: table.read() for part, table in tables.items()}

@@ -1,21 +1,24 @@
 """Inputs read as streams of arriving files."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import LongType, StructType
 
 from casesift import paths
+from casesift.execution import materialize
+from casesift.frames import union_all
 from casesift.functions.codes import is_valid_score
-from casesift.schemas import TABLES
-from casesift.sources import folders
-from casesift.sources.report_files import REPORT_SUFFIX, is_report_file, staging_folder
-from casesift.sources.tables import has_table, require_tables
+from casesift.schemas import TABLES, TEXT, record
+from casesift.sources.report_files import StagingArea, is_report_file
+from casesift.sources.tables import has_table, read_if_present, require_tables, table_path
 from casesift.tasks import travels_with_tasks
 
+ANNOUNCED_FILE = record(path=TEXT, size=LongType())
 FILES_PER_BATCH = 1000
 
 # Spark would ignore a file that is a week older than the newest one seen, as a file moved in from elsewhere can be.
@@ -25,8 +28,7 @@ MAX_FILE_AGE = "36500d"
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A table of the data folder as a stream, growing with every Parquet file that is added to it."""
     require_tables(spark, data_dir, name)
-    # A file stream refuses the plain path of a single file, but accepts a pattern that matches a file or a folder.
-    return _reader(spark, files_per_batch).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return _stream_parquet(spark, data_dir, name, TABLES[name], files_per_batch)
 
 
 def stream_scores(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
@@ -34,14 +36,44 @@ def stream_scores(spark: SparkSession, data_dir: str, files_per_batch: int) -> D
     return stream_table(spark, data_dir, "risk_scores", files_per_batch).where(is_valid_score(F.col("score")))
 
 
-def stream_report_files(spark: SparkSession, data_dir: str, staging_dir: str | None, files_per_batch: int) -> DataFrame:
-    """`path` and `content` of report files as they land in `staging_dir`, else in the data folder's table or folder."""
-    if staging_dir is None and has_table(spark, data_dir, "raw_files"):
-        files = stream_table(spark, data_dir, "raw_files", files_per_batch).where(F.col("content") != "")
-    else:
-        root = paths.qualified(spark, staging_dir or staging_folder(data_dir))
-        files = folders.decode_content(folders.scan_files(_reader(spark, files_per_batch), root, f"*{REPORT_SUFFIX}"))
-    return files.where(is_report_file(F.col("path"))).select("path", "content")
+@dataclass(frozen=True)
+class ArrivingFiles:
+    """The report files of a staging area as they arrive, loose and packed, each path once.
+
+    Spark's file stream passes over some names and fails on others. So loose files are found by listing the folder,
+    and the stream follows the table `loose_files` in `state_dir`, to which their paths are appended.
+    """
+
+    area: StagingArea
+    state_dir: str
+    files_per_batch: int
+
+    def discover(self, ingested: Callable[[], DataFrame]) -> None:
+        """Announce the loose files that have content and whose `path` is neither announced nor `ingested` yet."""
+        if not paths.exists(self.area.spark, self.area.folder):
+            return
+        known = self._announced().select("path").union(ingested().select("path"))
+        new = materialize(self.area.loose_report_files().where("size > 0").join(known, "path", "left_anti"))
+        if not new.isEmpty():
+            writer = new.select("path", "size").write.option("maxRecordsPerFile", self.files_per_batch)
+            writer.mode("append").parquet(table_path(self.state_dir, "loose_files"))
+
+    def stream(self) -> DataFrame:
+        """`path` of each arrival, with the `content` of a packed file or the `size` of a loose one."""
+        spark = self.area.spark
+        packed = _stream_parquet(spark, self.area.data_dir, "raw_files", TABLES["raw_files"], self.files_per_batch)
+        packed = packed.where(is_report_file(F.col("path")) & (F.col("content") != "")).select("path", "content")
+        return union_all([packed, _stream_parquet(spark, self.state_dir, "loose_files", ANNOUNCED_FILE, 1)])
+
+    def read(self, batch: DataFrame) -> DataFrame:
+        """The report files of a batch of the stream."""
+        packed = batch.where(F.col("size").isNull()).drop("size")
+        if not has_table(self.area.spark, self.state_dir, "loose_files"):
+            return self.area.read(packed)
+        return self.area.read(packed, batch.where(F.col("size").isNotNull()), hiding=self._announced())
+
+    def _announced(self) -> DataFrame:
+        return read_if_present(self.area.spark, self.state_dir, "loose_files", ANNOUNCED_FILE)
 
 
 def once_per_delivery(deliveries: DataFrame) -> DataFrame:
@@ -60,8 +92,10 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield batch.take(firsts)
 
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+def _stream_parquet(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    # A file stream refuses the plain path of a single file, but accepts a pattern for a file, a folder or nothing yet.
+    return reader.schema(schema).parquet(f"{folder}/{{{name}}}.parquet")
 
 
 travels_with_tasks(__name__)

@@ -86,6 +86,8 @@ def _files(rng):
     contents = [*[document() for _ in range(8)], document()[:-2], report_file(None, {}), *BROKEN_DOCUMENTS]
     files = [raw_file(f"f{number}.json", text) for number, text in enumerate(contents + BARREN_DOCUMENTS)]
     files += [raw_file(path, document()) for path in ("old/a1.json", "a2.JSON", "a3.json.tmp", "größe 1.json")]
+    files += [raw_file(path, contents[1]) for path in ("_a.json", ".b.json", "2026-01-01T10:00.json")]
+    files.append(raw_file("forged.json", '{"results": [{}]},{"__end_of_document":""}]} and more'))
     files.append(raw_file("link.json", contents[0], is_link=True))
 
     archives = {

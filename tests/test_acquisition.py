@@ -10,18 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.catalog import sql_for
+from casesift.execution import literal_frame
 from casesift.operators import staging
 from casesift.plans.acquisition import jobs
 from casesift.plans.ingestion.jobs import rebuild_from_archives
-from casesift.schemas import TEXT_RELATIONS
-from casesift.sources import download
+from casesift.schemas import TABLES, TEXT_RELATIONS
+from casesift.sources import download, report_parts
 from casesift.sources.archives import member_path
-from casesift.sources.folders import WORK_FOLDER, write_file
+from casesift.sources.folders import WORK_FOLDER, Folder
+from casesift.sources.report_files import StagingArea
 from tests.support import (
     assert_rows,
     data_folder,
     manifest,
     raw_file,
+    report_file,
     rows_of,
     run_sql,
     sample_dir,
@@ -90,14 +93,14 @@ def test_a_restart_finishes_an_interrupted_run(spark, odd_dir, tmp_path, monkeyp
     folder = tmp_path / "raw files"
     folder.mkdir()
     (folder / "shared.json").write_text("an older file that a member replaces")
-    extract = staging.extract_members
+    place = staging.place_drafts
 
-    def stop_midway(archives, target):
-        extract(archives.withColumn("paths", F.filter("paths", lambda path: path.isin(written))), target)
+    def stop_midway(moves, target):
+        place(moves.where(F.col("path").isin(written)), target)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(staging, "extract_members", stop_midway)
+        patch.setattr(staging, "place_drafts", stop_midway)
         jobs.stage_archives(spark, odd_dir, staging_dir=str(folder))
     jobs.stage_archives(spark, odd_dir, staging_dir=str(folder))
     assert files_in(folder) == stage_one_by_one(odd_dir)[1]
@@ -157,23 +160,71 @@ def test_manifests_and_archives_may_be_plain_files(spark, tmp_path):
     assert_rows(jobs.archive_report_scan(spark, str(tmp_path)), [("q1/a.json.zip", "a.json", 0, "R1", None, 0, 0)])
 
 
-def test_no_member_leaves_the_folder_or_hides_in_it():
+def test_no_member_leaves_the_folder():
     assert member_path("../../etc/x.json") == "etc/x.json"
     assert member_path("/a/./b.json") == "a/b.json"
-    assert member_path(f"{WORK_FOLDER}/.c:d") == "%5Fcasesift/%2Ec%3Ad"
     assert member_path("..") == "unnamed"
 
 
-def test_a_failed_write_leaves_nothing_behind(tmp_path):
-    class Failing(io.BytesIO):
-        def read(self, size):
-            if self.tell():
-                raise OSError("connection lost")
-            return super().read(4)
+def case_file(report_id):
+    return report_file({"safetyreportid": report_id, "patient": {"patientsex": "1", "patientonsetage": "40"}})
 
-    with pytest.raises(OSError):
-        write_file(f"file:{tmp_path}", "a.json", Failing(b"half a file"))
-    assert files_in(tmp_path) == {}
+
+def hosted(folder, archives, **tables):
+    listed = manifest(*[{"display_name": "2020", "file": url} for url in archives])
+    return data_folder(folder, manifests=[("m", listed)], archives=archives.items(), **tables)
+
+
+def test_clashing_overlong_and_hidden_names_are_all_staged_and_read(spark, tmp_path):
+    members = {
+        "h/a.zip": {"notes": "file", "_x.json": case_file("newer"), "in.json/deep.json": case_file("ignored")},
+        "h/b.zip": {"notes/readme.txt": "below a file", "é" * 300 + ".json": case_file("long"), WORK_FOLDER: "own"},
+        "h/c.zip": {"in.json": case_file("file"), "folder.json": case_file("blocked"), "d/" * 3000 + "e": "deep"},
+    }
+    archives = {url: zipped(files) for url, files in members.items()}
+    data_dir = hosted(tmp_path / "data", archives, raw_files=[raw_file("_x.json", case_file("newer"))])
+    (tmp_path / "out/raw_files/folder.json").mkdir(parents=True)
+    for status in ("extracted", "skipped"):
+        matrix = rebuild_from_archives(spark, data_dir, output_dir=f"{tmp_path}/out")
+        assert_rows(matrix.select("report_id"), [("newer",), ("long",), ("file",), ("blocked",)])
+        assert [row["status"] for row in stored_rows(f"{tmp_path}/out/audit", "archive_status")] == [status] * 3
+        staged = sorted(body.decode() for body in files_in(tmp_path / "out/raw_files").values())
+        assert staged == sorted(body for files in members.values() for body in files.values())
+
+
+def test_a_storage_failure_stops_the_run_and_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    write = Folder.write
+
+    def fail_halfway(folder, path, blocks):
+        write(folder, path, [next(blocks)[:4]])
+        raise OSError("storage unavailable")
+
+    monkeypatch.setattr(Folder, "write", fail_halfway)
+    data_dir = hosted(tmp_path / "data", {"h/a.zip": zipped({"a": "half a file"})})
+    with pytest.raises(Exception, match="storage unavailable"):
+        jobs.stage_archives(spark, data_dir, staging_dir=f"{tmp_path}/staged")
+    assert files_in(tmp_path / "staged") == {}
+
+
+@pytest.mark.parametrize("job", [jobs.archive_report_scan, jobs.archive_integrity])
+def test_members_too_large_for_a_row_are_read_in_parts(spark, odd_dir, monkeypatch, job):
+    whole = rows_of(job(spark, odd_dir))
+    monkeypatch.setattr(report_parts, "PART_BYTES", 16)
+    assert_rows(job(spark, odd_dir), whole)
+
+
+def test_a_large_file_has_parts_exactly_if_it_is_one_json_object(monkeypatch):
+    monkeypatch.setattr(report_parts, "PART_BYTES", 16)
+    reports = [{"a": 'é " \\ ] } 😀 ' * 4}, None, -1.5e10, [[], {}], True]
+    whole = json.dumps({"meta": {"results": [1]}, "results": reports, "after": 12345}, ensure_ascii=False).encode()
+    damaged = [whole[:place] + rest for place in range(17, len(whole)) for rest in (b"", whole[place + 1 :])]
+    for body in [whole, whole + b" \n", whole + b"{}", *damaged]:
+        parts = list(report_parts.report_parts(lambda: io.BytesIO(body), len(body)))
+        if reports_in(body) is None:
+            assert parts == [(0, None)]
+        else:
+            numbered = [entry for first, part in parts for entry in enumerate(reports_in(part), first)]
+            assert numbered == list(enumerate(reports_in(body)))
 
 
 @pytest.mark.parametrize(
@@ -202,3 +253,20 @@ def test_downloads_are_staged_only_from_allowed_schemes(spark, tmp_path, monkeyp
     assert_rows(jobs.stage_archives(spark, data_dir, download=True), [(url, "a.json", "failed", 0, 0)])
     monkeypatch.setattr(download, "SCHEMES", ("file",))
     assert_rows(jobs.stage_archives(spark, data_dir, download=True), [(url, "a.json", "extracted", 1, 2)])
+
+
+def test_finished_downloads_stay_staged_when_the_run_stops(spark, tmp_path):
+    archives = literal_frame(spark, [(f"h/{n}.zip", zipped({str(n): "x"})) for n in range(6)], TABLES["archives"])
+    area, fetched = StagingArea(spark, str(tmp_path), f"{tmp_path}/staged"), []
+
+    def fetch_once(urls):
+        if fetched:
+            raise InterruptedError
+        fetched.extend(row.url for row in urls.collect())
+        return archives.join(urls, "url")
+
+    with pytest.raises(InterruptedError):
+        staging.unpack_archives(archives, staging.ArchiveHost(fetch_once, at_once=3), area)
+    assert 0 < len(fetched) == len(files_in(area.folder)) < 6
+    resumed = staging.unpack_archives(archives, staging.mirror_host(archives), area)
+    assert_rows(resumed.where("status = 'skipped'").select("url"), [(url,) for url in fetched])

@@ -13,6 +13,8 @@ from casesift.plans.cohort.jobs import build_feature_matrix
 from casesift.plans.ingestion import jobs
 from casesift.plans.quality.jobs import data_dictionary_profile
 from casesift.schemas import CASE_TABLES
+from casesift.sources import report_parts
+from casesift.streaming.intake import stream_file_ingestion
 from tests.support import (
     add_part,
     assert_matches_sql,
@@ -24,6 +26,14 @@ from tests.support import (
     stored_rows,
 )
 
+FILE_READERS = [
+    jobs.report_file_status,
+    jobs.report_file_scan,
+    jobs.flatten_report_files,
+    staged_folder_size,
+    stream_file_ingestion,
+]
+
 
 def drug(name, characterization):
     return {"medicinalproduct": name, "drugcharacterization": characterization}
@@ -66,6 +76,7 @@ def test_a_worked_example_from_a_real_file_to_the_matrix(spark, tmp_path):
     (tmp_path / "raw_files").mkdir()
     (tmp_path / "raw_files/good.json").write_text(WORKED_EXAMPLE)
     (tmp_path / "raw_files/cut.json").write_text(WORKED_EXAMPLE[:-5])
+    (tmp_path / "raw_files/empty.json").touch()
     work = str(tmp_path)
 
     for _ in ("first run", "rerun"):
@@ -85,13 +96,16 @@ def test_a_worked_example_from_a_real_file_to_the_matrix(spark, tmp_path):
 
     written = "".join(part.read_text() for part in (tmp_path / "staged_lines/drugs.json").glob("part-*"))
     assert {"report_id": "R6", "drug_name": None, "role_cod": "C"} in map(json.loads, written.splitlines())
-    assert {"path": "cut.json", "status": "corrupt"} in stored_rows(f"{work}/audit", "file_status")
+    statuses = {row["path"]: row["status"] for row in stored_rows(f"{work}/audit", "file_status")}
+    assert statuses == {"good.json": "ok", "cut.json": "corrupt", "empty.json": "corrupt"}
     assert stored_rows(f"{work}/audit", "matrix_balance")[0]["severe_pct"] == 50
     assert [row["mean"] for row in stored_rows(f"{work}/audit", "feature_summary")] == [46.875, 1, 1]
 
 
-@pytest.mark.parametrize("job", [jobs.report_file_status, jobs.report_file_scan, staged_folder_size])
-def test_a_real_folder_reads_like_the_table_of_its_files(spark, odd_dir, tmp_path, job):
+@pytest.mark.parametrize("job", FILE_READERS)
+def test_a_real_folder_reads_like_the_table_of_its_files(spark, odd_dir, tmp_path, monkeypatch, job):
+    # The longer files then come in several parts.
+    monkeypatch.setattr(report_parts, "PART_BYTES", 2000)
     folder = tmp_path / "staging 100%"
     for row in stored_rows(odd_dir, "raw_files"):
         path = folder / row["path"]
@@ -164,6 +178,24 @@ def test_reloaded_tables_replace_earlier_ones_for_sql(spark, odd_dir, empty_dir)
     assert spark.sql("SELECT count(*) FROM drugs").first()[0] == len(stored_rows(odd_dir, "drugs"))
 
 
+def test_published_tables_replace_earlier_ones_and_feed_the_matrix(spark, odd_dir, empty_dir, tmp_path):
+    expected = [
+        (name, field.name, position, field.dataType.simpleString(), False, len(rows))
+        + (sum(row[field.name] is not None for row in rows),)
+        for name, rows in ((name, stored_rows(odd_dir, name)) for name in CASE_TABLES)
+        for position, field in enumerate(CASE_TABLES[name], 1)
+    ]
+    jobs.publish_catalog_tables(spark, empty_dir, database="forgotten", location=str(tmp_path))
+    assert_rows(jobs.publish_catalog_tables(spark, odd_dir, location=str(tmp_path)), expected)
+    spark.range(3).write.saveAsTable("case_reports.notes")
+    assert_rows(jobs.publish_catalog_tables(spark, odd_dir, location=str(tmp_path)), expected)
+
+    assert spark.table("case_reports.notes").count() == 3
+    assert all(str(tmp_path) in path for path in spark.table("case_reports.drugs").inputFiles())
+    matrix = build_feature_matrix(spark.newSession(), "catalog:case_reports")
+    assert_matches_sql(matrix, "build_feature_matrix", odd_dir)
+
+
 def test_merging_a_feed_again_changes_no_table(spark, odd_dir, tmp_path):
     def contents(folder):
         return {name: Counter(map(str, stored_rows(folder, name))) for name in CASE_TABLES}

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small results cannot show but large inputs depend on."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,12 +11,16 @@ from casesift import paths
 from casesift.errors import JobError
 from casesift.execution import materialize, shared_folder, temporary_intermediates
 from casesift.frames import lookup_join
+from casesift.operators.staging import mirror_host
 from casesift.plans.cohort import jobs as cohort
-from casesift.plans.ingestion.jobs import report_file_scan
+from casesift.plans.ingestion.jobs import merge_feed_into_tables, rebuild_from_archives, report_file_scan
 from casesift.plans.inputs import read_feature_matrix
 from casesift.plans.quality.jobs import cast_failures
 from casesift.plans.triage.jobs import monthly_triage_queues
-from casesift.sources.tables import read_case_tables, save_bucketed
+from casesift.sources.folders import Folder
+from casesift.sources.report_files import StagingArea
+from casesift.sources.tables import publish_tables, read_case_tables, read_table
+from casesift.streaming.intake import stream_latest_reports
 from tests.support import assert_matches_sql, sample_dir
 
 
@@ -37,8 +42,7 @@ def test_the_matrix_joins_reuse_the_shuffles_of_its_aggregates(spark, cluster_pl
 
 
 def test_bucketed_tables_give_the_matrix_without_a_shuffle(spark, odd_dir, cluster_plans, plan_of):
-    spark.sql("CREATE DATABASE bucketed")
-    matrix = read_feature_matrix(spark, save_bucketed(spark, read_case_tables(spark, odd_dir), "bucketed", 3))
+    matrix = read_feature_matrix(spark, publish_tables(spark, read_case_tables(spark, odd_dir), "bucketed", buckets=3))
     assert "Exchange" not in plan_of(matrix)
     assert_matches_sql(matrix, "build_feature_matrix", odd_dir)
 
@@ -59,6 +63,40 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, plan_of):
     assert not any("Filter" in step and "from_json" in step for step in scan.splitlines())
 
 
+def test_archive_bytes_cross_at_most_one_shuffle(spark, odd_dir, cluster_plans, plan_of):
+    archives = read_table(spark, odd_dir, "archives")
+    plan = plan_of(mirror_host(archives).fetch(materialize(archives.select("url"))))
+    assert plan[: plan.index("archives.parquet")].count("Exchange") == 1
+
+
+def test_file_readers_skip_subfolders_and_never_shuffle_packed_text_by_path(
+    spark, odd_dir, cluster_plans, plan_of, tmp_path, monkeypatch
+):
+    entries = Folder.entries
+
+    def top_level_only(folder, subfolder, deep):
+        if subfolder or deep:
+            raise PermissionError(subfolder)
+        return entries(folder, subfolder, deep)
+
+    monkeypatch.setattr(Folder, "entries", top_level_only)
+    (tmp_path / "old").mkdir()
+    (tmp_path / "new.json").write_text("{}")
+    area = StagingArea(spark, odd_dir, str(tmp_path))
+    assert "Join" not in plan_of(area.report_files())
+    (tmp_path / "f1.json").write_text("{}")
+    assert re.findall(r"\w*Join", plan_of(area.report_files())) == ["BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize("job", [rebuild_from_archives, merge_feed_into_tables, stream_latest_reports])
+def test_jobs_that_return_written_tables_leave_no_intermediate_ones(spark, odd_dir, job):
+    def intermediates():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/intermediate-*"))
+
+    before = intermediates()
+    assert job(spark, odd_dir).collect() and intermediates() == before
+
+
 def test_group_limits_apply_before_the_shuffle(spark, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(monthly_triage_queues(spark, sample_dir("sf0.001"))))
 

@@ -13,7 +13,7 @@ from casesift.errors import MissingInputError
 from casesift.execution import literal_frame
 from casesift.streaming import intake, monitors, sinks
 from casesift.streaming.sinks import AppendTable, SummaryTable, UpsertTable
-from tests.support import add_part, assert_matches_sql, assert_rows, moment, report_file, rows_of, stored_rows
+from tests.support import add_part, assert_matches_sql, assert_rows, moment, raw_file, report_file, rows_of, stored_rows
 
 JOBS = {
     intake.stream_file_ingestion: "raw_files",
@@ -77,6 +77,43 @@ def test_real_files_are_ingested_once_despite_a_crash_between_tables(spark, tmp_
     assert set(Path(tmp_path, "out").rglob("*.parquet")) == written
 
 
+def test_loose_and_packed_files_are_both_ingested_and_each_path_once(spark, tmp_path):
+    one, two = (report_file(*[{"safetyreportid": "A"}] * count) for count in (1, 2))
+
+    def ingest(packed, loose):
+        add_part(tmp_path, "raw_files", [raw_file(path, one) for path in packed])
+        for path in loose:
+            (tmp_path / "raw_files").mkdir(exist_ok=True)
+            (tmp_path / "raw_files" / path).write_text(two)
+        result = intake.stream_file_ingestion(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        return result.select("path", "report_rows")
+
+    assert_rows(ingest(["a.json"], []), [("a.json", 1)])
+    expected = [("a.json", 1), ("b.json", 1), ("both.json", 2), ("_c:1.json", 2)]
+    assert_rows(ingest(["b.json", "both.json"], ["a.json", "both.json", "_c:1.json"]), expected)
+    assert_rows(ingest(["_c:1.json"], []), expected)
+
+
+def test_outcomes_are_read_once_for_all_batches(spark, tmp_path, monkeypatch):
+    add_part(tmp_path, "outcomes", [("A", "DE"), ("B", "HO")])
+    for report_id in "AB":
+        add_part(tmp_path, "risk_scores", [(report_id, moment("2026-01-01"), 0.9)])
+    write = SummaryTable.write
+
+    def spoil_outcomes(*arguments):
+        (tmp_path / "outcomes.parquet/part-00001.parquet").write_text("made-up damage")
+        write(*arguments)
+
+    monkeypatch.setattr(SummaryTable, "write", spoil_outcomes)
+    assert monitors.stream_alert_quality(spark, str(tmp_path), files_per_batch=1).first().positives == 2
+
+
+def test_an_append_table_that_lost_a_batch_says_so(spark, tmp_path):
+    AppendTable(spark, str(tmp_path)).write(spark.range(2), 1)
+    with pytest.raises(MissingInputError, match="must not expire"):
+        AppendTable(spark, str(tmp_path)).read()
+
+
 def test_a_stream_without_input_has_an_empty_table(spark, tmp_path):
     (tmp_path / "report_feed.parquet").mkdir()
     assert intake.stream_latest_reports(spark, str(tmp_path)).isEmpty()
