@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import cached, materialize, new_folder
+from casesift.execution import materialize, new_folder, releases_intermediates
 from casesift.functions.codes import age_band, burden_band, encode_sex, indicator, is_severe
-from casesift.operators.features import consolidate_patients, measure_burden
+from casesift.operators.features import consolidate_patients, measure_burden, report_features
+from casesift.operators.merge import compare_versions, latest_by
 from casesift.operators.summaries import (
     matrix_balance,
     numeric_summary,
@@ -17,11 +18,22 @@ from casesift.operators.summaries import (
     stability_by_period,
 )
 from casesift.plans.inputs import read_design_matrix, read_feature_matrix
-from casesift.sources.tables import read_table, read_tables, report_figures, write_table
+from casesift.sources.tables import (
+    is_complete,
+    read_if_present,
+    read_table,
+    read_tables,
+    report_figures,
+    require_other_folder,
+    scan_table,
+    table_path,
+    write_table,
+)
 from casesift.vocabulary import MODEL_FEATURES, NUMERIC_FEATURES, UNKNOWN_VALUE, WATCHLIST
 
 log = logging.getLogger(__name__)
 
+MATRIX_TABLE = "model_features"
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 PERCENTILE_ACCURACY = 2_000
 REPORTER_CODES = ("1", "2", "3", "4", "5")
@@ -36,16 +48,53 @@ def build_feature_matrix(
     written, so that broken input cannot wipe out a good earlier export.
     """
     output_dir = output_dir or new_folder(spark, "features")
-    with cached(read_feature_matrix(spark, data_dir, watchlist)) as matrix:
-        if matrix.isEmpty():
-            log.warning("no report in %s has usable demographics; nothing was written", data_dir)
-            return matrix.limit(0)
-        written = write_table(matrix, output_dir, "model_features")
+    matrix = read_feature_matrix(spark, data_dir, watchlist)
+    reports, patients = read_tables(spark, data_dir, "reports", "patients")
+    if consolidate_patients(patients).join(reports, "report_id", "left_semi").isEmpty():
+        log.warning("no report in %s has usable demographics; nothing was written", data_dir)
+        return matrix.limit(0)
+    written = write_table(matrix, output_dir, MATRIX_TABLE)
     figures = {"matrix_balance": matrix_balance(written), "feature_summary": numeric_summary(written, NUMERIC_FEATURES)}
     report_figures(spark, figures, output_dir)
     return written
 
 
+@releases_intermediates
+def refresh_feature_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str | None = None,
+    matrix_dir: str | None = None,
+    output_dir: str | None = None,
+    watchlist: Sequence[str] = WATCHLIST,
+) -> DataFrame:
+    """Bring the matrix exported to `matrix_dir` up to date with the feed, and tell what has changed since the export.
+
+    The export is built only if there is none, and is never altered. Each report's latest delivery is appended to the
+    table `applied_deliveries` of the output folder, by default `refreshed/` beside the export, and `model_features`
+    there is the export with these applied. So the feed may come in portions, in any order, or again, and a stopped
+    refresh is simply rerun. A latest delivery without usable demographics takes its report out.
+    """
+    matrix_dir = matrix_dir or new_folder(spark, "features")
+    output_dir = output_dir or f"{matrix_dir}/refreshed"
+    require_other_folder(spark, matrix_dir, output_dir)
+    if not is_complete(spark, matrix_dir, MATRIX_TABLE):
+        write_table(read_feature_matrix(spark, data_dir, watchlist), matrix_dir, MATRIX_TABLE)
+    exported = scan_table(spark, matrix_dir, MATRIX_TABLE)
+
+    feed = read_table(spark, feed_dir or data_dir, "report_feed")
+    incoming = report_features(feed, ["delivery_id", "arrived_at"], watchlist)
+    applied = read_if_present(spark, output_dir, "applied_deliveries", incoming.schema)
+    latest = materialize(latest_by("report_id", incoming.union(applied)))
+    news = latest.join(applied, "delivery_id", "left_anti")
+    news.write.mode("append").parquet(table_path(output_dir, "applied_deliveries"))
+
+    current = exported.join(latest, "report_id", "left_anti").union(latest.where("eligible").select(exported.columns))
+    refreshed = write_table(current, output_dir, MATRIX_TABLE)
+    return compare_versions(exported, refreshed, scan_table(spark, output_dir, "applied_deliveries", incoming.schema))
+
+
 def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the patient rows to one plausible age and one sex per report, dropping reports whose sex conflicts."""
     return consolidate_patients(read_table(spark, data_dir, "patients"))

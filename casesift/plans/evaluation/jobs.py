@@ -5,13 +5,17 @@ above 0.5.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift.execution import new_folder, releases_intermediates
+from casesift.functions.dates import utc_date
 from casesift.operators import metrics
+from casesift.operators.calibration import apply_calibration, fit_calibration
 from casesift.operators.features import with_severity
-from casesift.sources.tables import read_scores, read_table
+from casesift.sources.tables import read_scores, read_table, write_table
 
 RECALL_TARGETS = (50, 70, 80, 90, 95, 99)
 
@@ -70,6 +74,24 @@ def approx_average_precision(spark: SparkSession, data_dir: str, *, tolerance: f
     return metrics.bounded_average_precision(_labelled_scores(spark, data_dir), tolerance)
 
 
+@releases_intermediates
+def calibrate_risk_scores(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, cutoff: str = "2025-01-01"
+) -> DataFrame:
+    """Learn what each score means from the reports scored before a UTC day, and give every report a probability.
+
+    The mapping never falls and is otherwise as close as possible to the outcomes. It is saved as the table
+    `calibration`, and applied from there. Outcomes of later reports do not affect it.
+    """
+    subset = F.when(utc_date(F.col("scored_at")) < date.fromisoformat(cutoff), "fit").otherwise("later")
+    scores = with_severity(read_scores(spark, data_dir), read_table(spark, data_dir, "outcomes"), "label")
+    labelled = scores.select("report_id", subset.alias("subset"), "label", "score")
+    steps = fit_calibration(labelled.where(F.col("subset") == "fit"))
+    output_dir = output_dir or new_folder(spark, "calibration")
+    calibrated = apply_calibration(labelled, write_table(steps, output_dir, "calibration"))
+    return write_table(calibrated, output_dir, "calibrated_scores")
+
+
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_scores(spark, data_dir).select("report_id", "score")
     return with_severity(scores, read_table(spark, data_dir, "outcomes"), "label")

@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import spread
+from casesift.execution import materialize, spread
 from casesift.frames import rows_from_columns, stack, union_all
 from casesift.functions.codes import has_valid_demographics, indicator, is_severe
 from casesift.functions.documents import or_empty
 from casesift.functions.numbers import nan_to_null
-from casesift.operators.features import with_severity
+from casesift.operators.baskets import named_items
+from casesift.operators.duplicates import case_groups
+from casesift.operators.features import consolidate_patients, with_severity
 from casesift.operators.flatten import failed_casts
 from casesift.operators.keys import key_violations, orphans
-from casesift.operators.load import check_lines, foreign_lines
+from casesift.operators.load import CheckedLines
 from casesift.operators.summaries import column_profile, severity_rates
 from casesift.schemas import CHILD_TABLES, TEXT_RELATIONS
 from casesift.sources.relations import lines_of, parse_lines, read_staged_lines
-from casesift.sources.tables import read_case_tables, read_tables
+from casesift.sources.tables import read_case_tables, read_table, read_tables
 from casesift.vocabulary import OUTCOME_CODES
 
 # Fields whose completeness is compared between severe and other reports, by table.
@@ -57,8 +59,7 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a load without touching the tables: how many lines of each relation it would accept or reject, and why."""
-    lines = read_staged_lines(spark, data_dir)
-    verdicts = union_all([*check_lines(lines).values(), foreign_lines(lines)]).fillna({"reason": "accepted"})
+    verdicts = CheckedLines.of(read_staged_lines(spark, data_dir)).verdicts().fillna({"reason": "accepted"})
     return verdicts.groupBy("table_name", F.col("reason").alias("verdict")).agg(F.count("*").alias("line_count"))
 
 
@@ -67,6 +68,29 @@ def data_dictionary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({name: column_profile(rows) for name, rows in read_case_tables(spark, data_dir).items()}, "table_name")
 
 
+def duplicate_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find cases that were filed under several ids, which inflate signals and leak from training into test rows.
+
+    The stored reports are pooled with the `case_filings` whose id is not stored. Two reports are linked if sex and
+    country match, their ages in whole years differ by at most 1 and their dates by at most 30 days, and they share at
+    least four items, a drug and a reaction among them, that make two thirds of all their items. Chains of links form
+    a group, named after its earliest report.
+    """
+    reports, patients, drugs, reactions = read_tables(spark, data_dir, "reports", "patients", "drugs", "reactions")
+    stored = materialize(reports.join(consolidate_patients(patients), "report_id"))
+    filings = read_table(spark, data_dir, "case_filings").withColumn("report_id", F.col("filing_id").cast("string"))
+    filings = filings.join(reports, "report_id", "left_anti")
+
+    def items(drug_rows: DataFrame, reaction_rows: DataFrame) -> DataFrame:
+        kinds = {True: named_items(drug_rows, "drug_name", "name"), False: named_items(reaction_rows, "pt", "name")}
+        return stack(kinds, "is_drug")
+
+    filed_drugs = filings.select("report_id", F.inline("drugs"))
+    filed_reactions = filings.select("report_id", F.explode("reactions").alias("pt"))
+    stored_items = items(drugs, reactions).join(stored, "report_id", "left_semi")
+    return case_groups(union_all([stored, filings]), union_all([stored_items, items(filed_drugs, filed_reactions)]))
+
+
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many reports each demographic rule keeps from the model, and how severe those are.
 

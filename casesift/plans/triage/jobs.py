@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize
-from casesift.functions.codes import is_suspect
-from casesift.functions.dates import utc_date, utc_month
+from casesift.execution import materialize, new_folder, releases_intermediates
+from casesift.frames import lookup_join
+from casesift.functions.codes import has_severe_flag, is_suspect
+from casesift.functions.dates import MICROS_PER_DAY, utc_date, utc_midnight, utc_month
 from casesift.functions.documents import or_empty
+from casesift.operators.features import with_severity
+from casesift.operators.flatten import identified
+from casesift.operators.queueing import ReviewDesk
 from casesift.operators.ranking import by_risk, top_rows, top_rows_per_group
 from casesift.operators.summaries import sketch_percentiles
-from casesift.sources.tables import read_scores, read_table, read_tables
+from casesift.sources.tables import read_scores, read_table, read_tables, report_figures, write_table
 from casesift.vocabulary import QUEUE_LENGTH
 
 CAPACITIES = (1, 2, 5, 10, 20)
@@ -69,6 +73,65 @@ def approx_alert_cutoffs(spark: SparkSession, data_dir: str, *, capacities: Sequ
     )
 
 
+@releases_intermediates
+def triage_waiting_times(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, daily_capacity: int | None = None
+) -> DataFrame:
+    """Measure how many days each scored report waits for review, read by risk and read in order of arrival.
+
+    By default the reviewers just keep up with the mean arrivals per UTC day; capacity that a day does not use lapses.
+    The result is the table `waiting_times`. The mean waits of severe and other reports go to the audit folder and log.
+    """
+    output_dir = output_dir or new_folder(spark, "waiting")
+    arrivals = read_scores(spark, data_dir).withColumn("arrival_day", utc_date(F.col("scored_at")))
+    desk = ReviewDesk.for_arrivals(arrivals, daily_capacity)
+    orders = {"risk_wait_days": ("score", "descending"), "arrival_wait_days": ("scored_at", "ascending")}
+    timed = with_severity(arrivals.select("report_id", "arrival_day"), read_table(spark, data_dir, "outcomes"))
+    for name, order in orders.items():
+        waits = desk.waits(arrivals, [order, ("report_id", "ascending")])
+        timed = timed.join(waits.withColumnRenamed("wait_days", name), "report_id")
+
+    written = write_table(timed, output_dir, "waiting_times")
+    means = written.groupBy("severe_outcome").agg(*[F.avg(name).alias(f"mean_{name}") for name in orders])
+    report_figures(spark, {"mean_waits": means}, output_dir)
+    return written
+
+
+def revision_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reports that a revision turned from not severe to severe, and the days since they were first not severe.
+
+    A stored report is the first version, timed at UTC midnight of its date; its deliveries follow by arrival. The first
+    upgrade is the first severe version after the first that is not, so two aggregates find it without any sort.
+    """
+    reports, outcomes, feed = read_tables(spark, data_dir, "reports", "outcomes", "report_feed")
+
+    def version(from_feed: bool, time: Column, delivery_id: Column) -> Column:
+        fields = F.lit(from_feed).alias("from_feed"), time.alias("time"), delivery_id.alias("delivery_id")
+        return F.struct(*fields).alias("version")
+
+    delivered = version(True, F.col("arrived_at"), F.col("delivery_id")), has_severe_flag().alias("severe")
+    deliveries = identified(feed).select(F.col("safetyreportid").alias("report_id"), *delivered)
+    revised = with_severity(reports.join(deliveries.where("severe"), "report_id", "left_semi"), outcomes)
+    stored = version(False, utc_midnight(F.col("receive_date")), F.lit(None).cast("long"))
+    versions = materialize(deliveries.union(revised.select("report_id", stored, F.col("severe_outcome") == 1)))
+
+    histories = versions.groupBy("report_id").agg(
+        F.min(F.when(~F.col("severe"), F.col("version"))).alias("mild"),
+        F.max_by("severe", "version").alias("still_severe"),
+    )
+    later = lookup_join(versions.where("severe"), histories.dropna(), "report_id").where("version > mild")
+    upgrades = later.groupBy("report_id", "mild", "still_severe").agg(F.min("version").alias("upgrade"))
+    return upgrades.select(
+        "report_id",
+        "upgrade.delivery_id",
+        F.col("upgrade.time").alias("upgraded_at"),
+        F.when(F.col("mild.from_feed"), "feed").otherwise("stored").alias("origin"),
+        F.col("mild.time").alias("not_severe_since"),
+        ((F.unix_micros("upgrade.time") - F.unix_micros("mild.time")) / MICROS_PER_DAY).alias("days_to_upgrade"),
+        "still_severe",
+    )
+
+
 def _riskiest_stored(scores: DataFrame, reports: DataFrame, length: int) -> DataFrame:
     """The first scored reports that are stored. Nearly all are, so a shortlist usually spares joining both tables."""
     shortlist = F.broadcast(scores.orderBy(*by_risk()).limit(SHORTLIST_FACTOR * length))

@@ -27,6 +27,8 @@ DEFINED_WHEN_EMPTY = [
     "review_workload_gains",
     "watchlist_exposure",
     "frequent_drug_combinations",
+    "refresh_feature_matrix",
+    "duplicate_case_groups",
     "stream_daily_intake",
     "stream_triage_queue",
 ]
