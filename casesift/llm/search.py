@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize
+from casesift.execution import materialize, parallelism
 from casesift.llm.kd_tree import LOWEST_SCORE, top_k
 from casesift.operators.ranking import top_rows_per_group
 from casesift.tasks import travels_with_tasks
@@ -20,6 +20,8 @@ from casesift.tasks import travels_with_tasks
 MATCH_COLUMNS = ["query_id", "vec_id", "score"]
 MATCH_SCHEMA = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
 LARGEST_COMPONENT = 2.0**62
+# A table is cut into more shards than its size demands, so that all cores take part, but into none smaller than this.
+SMALLEST_SHARD = 256
 
 
 def quantize(embedding: Column, scale: float) -> Column:
@@ -44,8 +46,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors, shards = _dealt(vectors, shard_rows, "shard")
-    queries, blocks = _dealt(queries, block_rows, "block")
+    vectors, shards = _dealt(vectors, shard_rows, "shard", parallelism(vectors.sparkSession))
+    queries, blocks = _dealt(queries, block_rows, "block", 1)
     queries = queries.withColumnsRenamed({"vec_id": "query_id", "vector": "query"})
     is_home = F.col("block") % shards == F.col("shard")
 
@@ -64,11 +66,12 @@ def top_inner_products(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, rows_per_part: int, name: str) -> tuple[DataFrame, int]:
+def _dealt(rows: DataFrame, rows_per_part: int, name: str, wanted_parts: int) -> tuple[DataFrame, int]:
     """The usable rows with the number of their part, and how many parts there are."""
     usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
     usable = materialize(usable.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).distinct())
-    parts = max(1, math.ceil(usable.count() / rows_per_part))
+    count = usable.count()
+    parts = max(1, math.ceil(count / rows_per_part), min(wanted_parts, count // SMALLEST_SHARD))
     return usable.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")), parts
 
 
