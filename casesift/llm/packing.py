@@ -13,11 +13,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casesift.llm.arrays import byte_lengths, chunks, offsets_of, ranges
+from casesift.llm.arrays import as_bytes, byte_lengths, chunks, offsets_of, ranges
 from casesift.llm.differencing import fit_windows
 from casesift.llm.encoding import Encoder
 from casesift.tasks import travels_with_tasks
@@ -65,14 +66,14 @@ def pack_documents(
         for part in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             ids, offsets = encoder.encode(part["text"])
             ids = np.insert(ids.astype(narrow, copy=False), offsets[1:], end_id)
-            rows = pa.record_batch({"doc_id": part["doc_id"], "copy": _copy_numbers(part["doc_id"], seen)})
+            rows = pa.record_batch({"doc_id": part["doc_id"], "copy": _copy_numbers(part, seen)})
             yield _cut_at_capacity(rows, ids, np.diff(offsets) + 1, capacity)
 
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, narrow, capacity, max_padding)
 
     pieces = texts.mapInArrow(cut, "doc_id long, copy long, start long, doc_tokens long, ids binary")
-    pool_number = F.pmod(F.xxhash64("doc_id", "copy", "start"), F.lit(math.ceil((weight or 1) / pool_bytes)))
+    pool_number = F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), F.lit(math.ceil((weight or 1) / pool_bytes)))
     return pieces.withColumn("pool", pool_number).drop("copy").groupBy("pool").applyInArrow(pack, PIECE_SCHEMA)
 
 
@@ -90,13 +91,16 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     return gathered.select("sequence_id", ids.alias("ids"), "length", doc_ids, offsets)
 
 
-def _copy_numbers(doc_ids: pa.Array, seen: Counter) -> np.ndarray:
-    """0 for an id's first row in this partition, and a number of its own for each further one."""
-    numbers, partition = np.zeros(len(doc_ids), np.int64), TaskContext.get().partitionId()
-    for row, doc_id in enumerate(doc_ids.to_pylist()):
-        if earlier := seen[doc_id]:
-            numbers[row] = partition << 32 | earlier
-        seen[doc_id] += 1
+def _copy_numbers(rows: pa.RecordBatch, seen: Counter) -> np.ndarray:
+    """0 for the first of equal rows in this partition, and a number of its own for each further one.
+
+    Equal rows are interchangeable, so a task that is run again numbers them alike in whatever order they come.
+    """
+    numbers, partition = np.zeros(rows.num_rows, np.int64), TaskContext.get().partitionId()
+    for index, row in enumerate(zip(rows["doc_id"].to_pylist(), map(xxhash.xxh3_64_intdigest, as_bytes(rows["text"])))):
+        if earlier := seen[row]:
+            numbers[index] = partition << 32 | earlier
+        seen[row] += 1
     return numbers
 
 
