@@ -18,12 +18,13 @@ COUNTS = ("report_count", "severe_count")
 def frequent_itemsets(baskets: Baskets, kind: str, min_reports: int) -> DataFrame:
     """Every sorted set of two or more `items` in at least `min_reports` baskets that have the fact `severe_outcome`.
 
-    No array here can be longer than the number of frequent items, which is at most all mentions / `min_reports`.
+    No basket is gathered whole. A tail holds only items that form a frequent pair with its prefix's first item.
     """
-    pairs = baskets.pairs(kind, kind, min_reports).groupBy("a", "b").agg(*_first_counts())
-    level = _frequent(pairs.select(F.array("a", "b").alias("items"), *COUNTS), min_reports)
+    pairs = baskets.pairs(kind, kind, min_reports)
+    counted = pairs.groupBy("a", "b").agg(*_first_counts())
+    level = _frequent(counted.select(F.array("a", "b").alias("items"), *COUNTS), min_reports)
     levels = [level]
-    projected = _descend(_paired_baskets(baskets, kind, level))
+    projected = _first_projection(pairs, level)
     while not level.isEmpty():
         projected = materialize(_descend(_prune_tails(projected, level)))
         extended = projected.select("prefix", F.explode("tail").alias("item"), *COUNTS)
@@ -33,13 +34,12 @@ def frequent_itemsets(baskets: Baskets, kind: str, min_reports: int) -> DataFram
     return union_all(levels)
 
 
-def _paired_baskets(baskets: Baskets, kind: str, pairs: DataFrame) -> DataFrame:
-    """The projected database of the empty set: each basket's items that belong to some frequent pair."""
-    paired = pairs.select(F.explode("items").alias(kind)).distinct()
-    mentions = lookup_join(baskets.mentions(kind), paired, kind, "left_semi")
-    tails = mentions.groupBy("report_id", "severe_outcome").agg(F.sort_array(F.collect_list(kind)).alias("tail"))
-    merged = tails.where(F.size("tail") > 2).groupBy("tail").agg(*_first_counts())
-    return merged.withColumn("prefix", F.array().cast("array<string>"))
+def _first_projection(pairs: DataFrame, level: DataFrame) -> DataFrame:
+    """The projected database of each single item, built per basket and item so that a wide basket spans many tasks."""
+    frequent = level.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
+    partners = pairs.join(frequent, ["a", "b"], "left_semi").groupBy("report_id", "severe_outcome", "a")
+    tails = partners.agg(F.sort_array(F.collect_list("b")).alias("tail")).where(F.size("tail") > 1)
+    return tails.groupBy(F.array("a").alias("prefix"), "tail").agg(*_first_counts())
 
 
 def _descend(projected: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Inputs read as streams of arriving files."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,17 +79,18 @@ class ArrivingFiles:
 def once_per_delivery(deliveries: DataFrame) -> DataFrame:
     """Keep one row of each `delivery_id`, however far apart its copies arrive.
 
-    Spark's stateful step shuffles every copy to the task that owns the id. Dropping copies within each Arrow batch
-    first keeps a delivery that is resent in a loop from flooding that task. The state holds the ids alone and has
-    no watermark, because a copy may come months late.
+    Spark's stateful step shuffles every copy to the task that owns the id, and has no partial form. Dropping copies
+    within each Arrow batch first keeps a delivery that is resent in a loop from flooding that task; only the ids leave
+    the JVM for that. The state holds the ids alone and has no watermark, because a copy may come months late.
     """
-    return deliveries.mapInArrow(_drop_nearby_copies, deliveries.schema).dropDuplicates(["delivery_id"])
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    return deliveries.where(is_first("delivery_id")).dropDuplicates(["delivery_id"])
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["delivery_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(ids), bool)
+    is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def _stream_parquet(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 from casesift.plans.acquisition import jobs as acquisition
 from casesift.plans.cohort import jobs as cohort
 from casesift.plans.drugs import names, severity, signals
+from casesift.plans.evaluation import jobs as evaluation
 from casesift.plans.quality import jobs as quality
 from casesift.plans.triage import jobs as triage
-from tests.support import assert_rows, data_folder, manifest, moment, raw_file
+from tests.support import add_part, assert_rows, data_folder, manifest, moment, raw_file
 
 
 def case(drugs="", reactions="", severe=False, age=40.0, day="2020-02-01", sex="1"):
@@ -143,3 +144,35 @@ def test_monthly_queues_go_by_utc_month_and_break_ties_by_id_as_text(spark, tmp_
     data_dir = data_folder(tmp_path, reports=[("9",), ("10",), ("11",)], **tables)
     expected = [(date(2026, 1, 1), None, 1, "10", 0.5, 2), (date(2026, 2, 1), None, 1, "11", 0.1, 1)]
     assert_rows(triage.monthly_triage_queues(spark, data_dir, length=1), expected)
+
+
+def test_the_audits_of_stored_reports(spark, tmp_path):
+    data_dir = data_folder(
+        tmp_path,
+        reports=[("A", None, "1", "1", "US"), ("B", None, "2"), ("C", None, "1"), ("D",), ("E",)],
+        patients=[("A", "1", 5.0), ("B", "1", 5.0), ("B", "2", 5.0), ("C", "1", 130.0), ("D", "1", math.nan)],
+        outcomes=[("A", "HO"), ("A", "DE"), ("B", "DS")],
+    )
+    expected = [(reason, 1, 0, 0.0) for reason in ("sex_conflict", "age_out_of_range", "missing_values", "no_patient")]
+    assert_rows(quality.cohort_attrition(spark, data_dir), [("included", 1, 1, 1.0), *expected])
+    ages = quality.missingness_by_severity(spark, data_dir).where("field_name = 'patient_age'")
+    assert_rows(ages, [("patient_age", 1, 1, 0, 0.0), ("patient_age", 0, 4, 2, 50.0)])
+    expected = [("serious", "DE+HO", 1, 1, False), ("not_serious", "DS", 1, 0, True), ("serious", "", 1, 0, True)]
+    assert_rows(quality.serious_flag_agreement(spark, data_dir), [*expected, ("unknown", "", 2, 0, False)])
+
+
+def test_drugs_rank_by_severe_rate_and_then_by_reports(spark, tmp_path):
+    cases = [case("ABC", severe=True), case("AB"), case("B", severe=True), case("B"), case("CD", severe=True)]
+    ranking = severity.drug_severity_ranking(spark, cases_folder(tmp_path, cases), min_reports=2, watchlist=["a"])
+    expected = [("C", 2, 1.0, False, 1), ("B", 4, 0.5, False, 2), ("A", 2, 0.5, True, 3)]
+    assert_rows(ranking.select("drug", "report_count", "severe_rate", "on_watchlist", "severity_rank"), expected)
+
+
+def test_calibration_gains_and_subgroups_of_four_scores(spark, tmp_path):
+    data_dir = cases_folder(tmp_path, [case(severe=True), case(), case(severe=True), case(day="2021-01-01")])
+    add_part(data_dir, "risk_scores", [(key, moment("2026-01-01"), s) for key, s in zip("0123", (1.0, 0.6, 0.4, 0.2))])
+    assert_rows(evaluation.score_calibration(spark, data_dir, bins=2), [(0, 2, 1, 0.3, 0.5), (1, 2, 1, 0.8, 0.5)])
+    gains = evaluation.review_workload_gains(spark, data_dir).where("decile IN (1, 5, 6)")
+    assert_rows(gains, [(1, 1, 1, 0.5, 1.0), (5, 2, 1, 0.5, 0.5), (6, 3, 2, 1.0, 2 / 3)])
+    year = evaluation.metrics_by_subgroup(spark, data_dir).where("group_value = '2020'")
+    assert_rows(year, [("report_year", "2020", 3, 2, 2 / 3, (1 + 2 / 3) / 2, 0.5)])
