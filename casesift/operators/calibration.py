@@ -1,7 +1,7 @@
 """Exact isotonic regression of labels on scores, and its application as a step function.
 
-MLlib's `IsotonicRegression` finishes on the driver and interpolates between scores. Here neighbouring ranges of scores
-are pooled in ever fewer tasks, in whole numbers. The rates of a range's pools are distinct fractions, so `n` rows leave
+MLlib's `IsotonicRegression` finishes on one machine and interpolates between scores. Here neighbouring ranges are
+pooled in ever fewer tasks, in whole numbers. The rates of a range's pools are distinct fractions, so `n` rows leave
 at most about `n^(2/3)` pools, and usually about `n^(1/3)`.
 """
 

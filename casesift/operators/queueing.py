@@ -22,7 +22,7 @@ ROWS_PER_SLICE = 1_000_000
 
 @dataclass(frozen=True)
 class ReviewDesk:
-    """Reviewers who read `capacity` reports a day, of the `reports` that arrive on `days` days from `first_day` on."""
+    """Staff who read `capacity` reports a day, of the `reports` that arrive on `days` days from `first_day` on."""
 
     reports: int
     first_day: int
@@ -53,21 +53,24 @@ class ReviewDesk:
         ).toDF("earlier_day", "arrived", "first", "last")
         ahead = spans.select("earlier_day", "arrived", F.explode(F.sequence("first", "last")).alias("behind"))
 
+        capacity, horizon = self.capacity, self.days + math.ceil(self.reports / self.capacity) + 1
+
         def read_slice(own: pa.Table, earlier: pa.Table) -> pa.Table:
             own = own.sort_by(list(order))
-            spare = self._spare_capacity(earlier["earlier_day"].to_numpy(), earlier["arrived"].to_numpy())
+            spare = _spare_capacity(capacity, horizon, earlier)
             waits = pa.array(_fill(spare, own["day"].to_pylist()), pa.int32())
             return pa.table({"report_id": own["report_id"], "wait_days": waits})
 
         both = sliced.groupBy("slice").cogroup(ahead.groupBy("behind"))
         return both.applyInArrow(read_slice, "report_id string, wait_days int")
 
-    def _spare_capacity(self, days: np.ndarray, arrived: np.ndarray) -> list[int]:
-        """What is left of each day's capacity once these arrivals are read as early as possible."""
-        surplus = np.full(self.days + math.ceil(self.reports / self.capacity) + 1, self.capacity)
-        surplus[days] -= arrived
-        # Capacity lapses exactly when its running surplus over the arrivals reaches a new high.
-        return np.diff(np.maximum.accumulate(np.append(0, surplus.cumsum()))).tolist()
+
+def _spare_capacity(capacity: int, horizon: int, earlier: pa.Table) -> list[int]:
+    """What is left of each day's capacity once the more urgent arrivals are read as early as possible."""
+    surplus = np.full(horizon, capacity)
+    surplus[earlier["earlier_day"].to_numpy()] -= earlier["arrived"].to_numpy()
+    # Capacity lapses exactly when its running surplus over the arrivals reaches a new high.
+    return np.diff(np.maximum.accumulate(np.append(0, surplus.cumsum()))).tolist()
 
 
 def _fill(spare: list[int], arrival_days: list[int]) -> list[int]:

@@ -95,7 +95,7 @@ def place_drafts(moves: DataFrame, folder: Folder) -> None:
 
 def _stage(pending: DataFrame, host: ArchiveHost, entries: DataFrame, location: str) -> DataFrame:
     spark = pending.sparkSession
-    folder = Folder(spark, location)
+    folder = Folder(paths.qualified(spark, location))
     with draft_folder(spark, location) as drafts:
         verdicts = materialize(_verdicts(pending, unpack_drafts(host.fetch(pending.select("url")), folder, drafts)))
         extracted = verdicts.where(F.col("status") == "extracted")

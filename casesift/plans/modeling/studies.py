@@ -120,7 +120,7 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str, *, seed: in
 def explain_report_scores(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Tell reviewers why each report got its score: how far each feature raised or lowered it, the most raising first.
+    """Tell why each report got its score: how far each feature raised or lowered it, the most raising first.
 
     `base_score` and a report's effects add up to its score. The forest is that in `model_dir`, or else fitted untuned.
     """

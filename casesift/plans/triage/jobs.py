@@ -79,7 +79,7 @@ def triage_waiting_times(
 ) -> DataFrame:
     """Measure how many days each scored report waits for review, read by risk and read in order of arrival.
 
-    By default the reviewers just keep up with the mean arrivals per UTC day; capacity that a day does not use lapses.
+    By default the staff just keep up with the mean arrivals per UTC day; capacity that a day does not use lapses.
     The result is the table `waiting_times`. The mean waits of severe and other reports go to the audit folder and log.
     """
     output_dir = output_dir or new_folder(spark, "waiting")

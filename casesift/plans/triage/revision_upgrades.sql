@@ -7,14 +7,13 @@ WITH versions AS (
     FROM {{feed_deliveries}} WHERE usable
 ), compared AS (
     SELECT *, NOT lag(severe) OVER history AND severe AS is_upgrade,
-           first(origin) FILTER (NOT severe) OVER history AS first_origin,
-           first(moment) FILTER (NOT severe) OVER history AS not_severe_since,
+           (list({'origin': origin, 'moment': moment}) FILTER (NOT severe) OVER history)[1] AS mild,
            last_value(severe) OVER (history ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS still_severe
     FROM versions
     WINDOW history AS (PARTITION BY report_id ORDER BY origin DESC, moment, delivery_id)
 )
-SELECT report_id, delivery_id, moment AS upgraded_at, first_origin AS origin, not_severe_since,
-       (epoch_us(moment) - epoch_us(not_severe_since)) / 86400e6 AS days_to_upgrade, still_severe
+SELECT report_id, delivery_id, moment AS upgraded_at, mild.origin, mild.moment AS not_severe_since,
+       (epoch_us(moment) - epoch_us(mild.moment)) / 86400e6 AS days_to_upgrade, still_severe
 FROM compared
 WHERE is_upgrade
 QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY moment, delivery_id) = 1

@@ -27,10 +27,10 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class Folder:
-    """A folder that tasks read and write by file name, through PyArrow."""
+    """A folder that tasks read and write by file name, through PyArrow. `root` is its qualified path."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.scheme, self._location = paths.qualified(spark, path).split(":", 1)
+    def __init__(self, root: str):
+        self.scheme, self._location = root.split(":", 1)
         self._opened = None
 
     def open(self, path: str) -> pa.NativeFile:
@@ -93,7 +93,7 @@ def list_entries(spark: SparkSession, folder: str, deep: bool = True) -> DataFra
     """
     if not paths.exists(spark, folder):
         return literal_frame(spark, [], LISTING)
-    entries = Folder(spark, folder).entries
+    entries = Folder(paths.qualified(spark, folder)).entries
     found = materialize(flat_map(literal_frame(spark, [("",)], "path string"), partial(entries, deep=False), LISTING))
     found = found.where(F.col("path") != WORK_FOLDER)
     subfolders = found.where(F.col("is_folder") & ~F.col("is_link")).select("path")

@@ -86,7 +86,7 @@ class StagingArea:
             files = files.join(F.broadcast(hidden) if hidden_count <= BROADCAST_PATHS else hidden, "path", "left_anti")
 
         tasks = max(parallelism(self.spark), math.ceil(loose.agg(sum_or_zero("size")).first()[0] / TASK_BYTES))
-        read = partial(_loose_parts, Folder(self.spark, self.folder))
+        read = partial(_loose_parts, Folder(paths.qualified(self.spark, self.folder)))
         listed = loose.select("path", "size").repartition(tasks, "path")
         return files.unionByName(decode_content(flat_map(listed, read, "path string, first_index int, content binary")))
 

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Keeps the working folder off the workers' path, so that tasks have to bring their code along.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
