@@ -96,10 +96,10 @@ class Baskets:
 
     def sizes(self, *kinds: str) -> DataFrame:
         """One row per report, with its number of distinct items under the name of each kind."""
-        ordinary = self.ordinary.select("report_id", *[F.size(kind).cast("long").alias(kind) for kind in kinds])
+        ordinary = self.ordinary.select(*self.facts, *[F.size(kind).cast("long").alias(kind) for kind in kinds])
         if self.wide is None:
             return ordinary
-        return ordinary.unionByName(self.wide.groupBy("report_id").agg(*[F.count(kind).alias(kind) for kind in kinds]))
+        return ordinary.unionByName(self.wide.groupBy(self.facts).agg(*[F.count(kind).alias(kind) for kind in kinds]))
 
     def totals(self, *kinds: str) -> DataFrame:
         """The number of `reports` with each item, named in the column of its kind, and in a row of nulls of all."""

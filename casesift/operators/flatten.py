@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.functions.casts import age_in_years, compact_date
 from casesift.functions.codes import drug_role, flagged_outcomes, is_usable_id
 from casesift.functions.documents import present_entries
+from casesift.schemas import CASE_TABLES
 
 # The only columns of the five tables that are not stored as text.
 CASTS = {"receive_date": compact_date, "patient_age": age_in_years}
@@ -63,6 +64,22 @@ def normalize_reports(nested: DataFrame, keep: Sequence[str] = ()) -> dict[str,
     return {name: cast_relation(rows) for name, rows in flatten_reports(nested, keep).items()}
 
 
+def normalize_filings(filings: DataFrame) -> dict[str, DataFrame]:
+    """The five typed tables of case filings that have been given a `report_id`. Filings do not state `serious`."""
+
+    def entries(name: str) -> Column:
+        return present_entries(F.col(name))
+
+    tables = {
+        "reports": filings.withColumn("serious", F.lit(None).cast("string")),
+        "patients": filings,
+        "drugs": filings.select("report_id", F.inline(entries("drugs"))),
+        "reactions": filings.withColumn("pt", F.explode(entries("reactions"))),
+        "outcomes": filings.withColumn("outcome_code", F.explode(entries("outcomes"))),
+    }
+    return {name: rows.select(CASE_TABLES[name].names) for name, rows in tables.items()}
+
+
 def failed_casts(relation: DataFrame, field: str) -> DataFrame:
     """The rows of a text relation whose value of `field` would be lost by typing it."""
     return relation.where(F.col(field).isNotNull() & CASTS[field](F.col(field)).isNull())

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casesift.execution import materialize
 from casesift.frames import lookup_join
 from casesift.functions.dates import quarter_number
 from casesift.functions.numbers import sum_or_zero
@@ -24,25 +25,52 @@ def drug_reaction_signals(spark: SparkSession, data_dir: str, *, min_reports: in
     Over the stored reports that have both a suspect and a reaction, each pair gets its proportional reporting ratio
     and its reporting odds ratio, without continuity correction; a ratio that would divide by zero is null.
     """
-    baskets = _suspects_and_reactions(spark, data_dir, _stored_ids(spark, data_dir), every_kind=True)
-    totals = baskets.totals("drug", "reaction")
-    all_reports = sum(row.reports for row in totals.where("drug IS NULL AND reaction IS NULL").collect())
-    pairs = _count_pairs(baskets.pairs("drug", "reaction", min_reports)).where(F.col("report_count") >= min_reports)
-
     both = F.col("report_count").cast("double")
     drug_only, reaction_only = F.col("drug_reports") - both, F.col("reaction_reports") - both
-    neither = all_reports - both - drug_only - reaction_only
+    neither = F.col("all_reports") - both - drug_only - reaction_only
     share_elsewhere = F.try_divide(reaction_only, reaction_only + neither)
-    return (
-        pairs.join(_totals_of(totals, "drug"), "drug")
-        .join(_totals_of(totals, "reaction"), "reaction")
-        .select(
-            *pairs.columns,
-            "drug_reports",
-            "reaction_reports",
-            F.try_divide(both / F.col("drug_reports"), share_elsewhere).alias("reporting_ratio"),
-            F.try_divide(both * neither, drug_only * reaction_only).alias("odds_ratio"),
-        )
+    ratios = {
+        "reporting_ratio": F.try_divide(both / F.col("drug_reports"), share_elsewhere),
+        "odds_ratio": F.try_divide(both * neither, drug_only * reaction_only),
+    }
+    return _pairs_with_margins(spark, data_dir, min_reports).withColumns(ratios).drop("all_reports")
+
+
+def shrunk_signal_scores(spark: SparkSession, data_dir: str, *, min_reports: int = 3) -> DataFrame:
+    """Score the pairs of `drug_reaction_signals` so that a few reports of a rare drug cannot raise a signal by chance.
+
+    The information component is log2 of observed over expected reports, with half a report added to both. A pair is a
+    signal if the lower end of its 95% credibility interval is above 0. See Norén, Hopstadius and Bate, "Shrinkage
+    observed-to-expected ratios for robust and transparent large-scale pattern discovery" (2013).
+    """
+    scored = _with_information(_pairs_with_margins(spark, data_dir, min_reports))
+    return scored.withColumn("is_signal", F.col("lower_bound") > 0)
+
+
+def signal_onsets(spark: SparkSession, data_dir: str, *, min_reports: int = 3) -> DataFrame:
+    """Tell when each signal could first have been raised, and how many reports of the pair came in after that.
+
+    At the end of every quarter in which a pair is reported, it is scored as in `shrunk_signal_scores` on the dated
+    reports received until then. All histories are running sums over quarters, so their length follows the calendar.
+    """
+    baskets = _suspects_and_reactions(spark, data_dir, _quarters(spark, data_dir), every_kind=True)
+
+    def so_far(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        history = Window.partitionBy(*keys).orderBy("quarter_start")
+        return materialize(rows.groupBy(*keys, "quarter_start").agg(F.sum(F.count("*")).over(history).alias(name)))
+
+    pair = Window.partitionBy("drug", "reaction")
+    reported = baskets.pairs("drug", "reaction", min_reports).withColumnsRenamed({"a": "drug", "b": "reaction"})
+    cells = so_far(reported, "report_count", "drug", "reaction").where(F.col("report_count") >= min_reports)
+    for kind in ("drug", "reaction"):
+        cells = cells.join(so_far(baskets.mentions(kind), f"{kind}_reports", kind), [kind, "quarter_start"])
+    cells = cells.join(so_far(baskets.sizes("drug"), "all_reports"), "quarter_start")
+
+    later = F.max("report_count").over(pair) - F.col("report_count")
+    onset = F.min(F.when(F.col("lower_bound") > 0, F.col("quarter_start"))).over(pair)
+    onsets = _with_information(cells).withColumns({"later_count": later, "onset": onset}).where("quarter_start = onset")
+    return onsets.select(
+        "drug", "reaction", "quarter_start", "report_count", "expected_count", "lower_bound", "later_count"
     )
 
 
@@ -57,9 +85,7 @@ def top_reactions_per_drug(spark: SparkSession, data_dir: str, *, count: int = 5
 
 def reaction_spikes(spark: SparkSession, data_dir: str, *, min_reports: int = 3) -> DataFrame:
     """Find the quarters in which a suspect drug's reaction is reported more often than in the whole year before."""
-    dated = read_table(spark, data_dir, "reports").where(F.col("receive_date").isNotNull())
-    quarters = dated.select("report_id", F.trunc("receive_date", "quarter").alias("quarter_start"))
-    baskets = _suspects_and_reactions(spark, data_dir, quarters, every_kind=True)
+    baskets = _suspects_and_reactions(spark, data_dir, _quarters(spark, data_dir), every_kind=True)
     counts = _count_pairs(baskets.pairs("drug", "reaction", min_reports), "quarter_start")
     history = Window.partitionBy("drug", "reaction").orderBy(quarter_number(F.col("quarter_start")))
     previous_year = F.coalesce(F.sum("report_count").over(history.rangeBetween(-4, -1)), F.lit(0))
@@ -109,6 +135,31 @@ def _stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reports").select("report_id")
 
 
+def _quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    dated = read_table(spark, data_dir, "reports").where(F.col("receive_date").isNotNull())
+    return dated.select("report_id", F.trunc("receive_date", "quarter").alias("quarter_start"))
+
+
+def _pairs_with_margins(spark: SparkSession, data_dir: str, min_reports: int) -> DataFrame:
+    """Each common pair's `report_count`, with the `drug_reports`, `reaction_reports` and `all_reports` around it."""
+    baskets = _suspects_and_reactions(spark, data_dir, _stored_ids(spark, data_dir), every_kind=True)
+    totals = baskets.totals("drug", "reaction")
+    all_reports = sum(row.reports for row in totals.where("drug IS NULL AND reaction IS NULL").collect())
+    pairs = _count_pairs(baskets.pairs("drug", "reaction", min_reports)).where(F.col("report_count") >= min_reports)
+    joined = pairs.join(_totals_of(totals, "drug"), "drug").join(_totals_of(totals, "reaction"), "reaction")
+    return joined.select(*pairs.columns, "drug_reports", "reaction_reports", F.lit(all_reports).alias("all_reports"))
+
+
+def _with_information(pairs: DataFrame) -> DataFrame:
+    """Replace the margins by the `expected_count`, the `information_component` and its `lower_bound`."""
+    observed = F.col("report_count") + 0.5
+    expected = F.col("drug_reports") / F.col("all_reports") * F.col("reaction_reports")
+    information = F.log2(observed / (expected + 0.5))
+    lower_bound = information - 3.3 * observed**-0.5 - 2 * observed**-1.5
+    scores = {"expected_count": expected, "information_component": information, "lower_bound": lower_bound}
+    return pairs.withColumns(scores).drop("drug_reports", "reaction_reports", "all_reports")
+
+
 def _count_pairs(pairs: DataFrame, *by: str) -> DataFrame:
     named = pairs.withColumnsRenamed({"a": "drug", "b": "reaction"})
     return named.groupBy("drug", "reaction", *by).agg(F.count("*").alias("report_count"))

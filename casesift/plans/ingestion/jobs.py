@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.execution import cached, concurrently, materialize, new_folder, releases_intermediates
-from casesift.frames import count_rows_by, rows_from_columns, stack
+from casesift.frames import count_rows_by, lookup_join, rows_from_columns, stack
 from casesift.functions.codes import is_usable_id
 from casesift.functions.documents import or_empty, present_entries
-from casesift.operators.flatten import flatten_reports, normalize_reports
+from casesift.operators.flatten import flatten_reports, normalize_filings, normalize_reports
 from casesift.operators.inventory import field_inventory
 from casesift.operators.keys import require_primary_key
 from casesift.operators.load import CheckedLines
 from casesift.operators.merge import latest_deliveries, merge_tables
 from casesift.plans.acquisition.jobs import stage_archives
 from casesift.plans.cohort.jobs import build_feature_matrix
+from casesift.plans.quality.jobs import duplicate_case_groups
 from casesift.schemas import CASE_TABLES, CHILD_TABLES, FILE_REPORT_ID, row_count_column
 from casesift.sources.download import CONNECTIONS
 from casesift.sources.relations import read_staged_lines, write_relations
@@ -33,6 +34,7 @@ from casesift.sources.tables import (
     list_tables,
     publish_tables,
     read_case_tables,
+    read_filings,
     read_table,
     register_case_tables,
     report_figures,
@@ -215,3 +217,29 @@ def merge_feed_into_tables(spark: SparkSession, data_dir: str, *, output_dir: st
     action = F.when(F.col("incoming") == 0, "kept").when(F.col("stored") == 0, "inserted").otherwise("updated")
     described = written["reports"].join(counts, "report_id").withColumn("action", action)
     return described.select("report_id", "action", *CASE_TABLES["reports"].names[1:], *children)
+
+
+@releases_intermediates
+def merge_case_filings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Write the stored tables together with the filings of further senders, so that no case is counted twice.
+
+    A filing is 'id_taken' if its id is stored already, 'retold' if `duplicate_case_groups` ties it to a stored report
+    or an earlier filing, and otherwise 'inserted'. `report_id` names the report that stands for it in the new tables.
+    No stored row is changed or lost.
+    """
+    output_dir = output_dir or new_folder(spark, "merged")
+    require_other_folder(spark, data_dir, output_dir)
+    stored, filings = read_case_tables(spark, data_dir), read_filings(spark, data_dir)
+    stored_ids = stored["reports"].selectExpr("report_id", "report_id AS stored_id")
+
+    groups = materialize(duplicate_case_groups(spark, data_dir).join(stored_ids, "report_id", "left"))
+    keepers = groups.groupBy("case_id").agg(F.coalesce(F.min("stored_id"), "case_id").alias("keeper"))
+    retold = lookup_join(groups, keepers, "case_id").where("report_id != keeper AND stored_id IS NULL")
+    judged = filings.join(stored_ids, "report_id", "left").join(retold.drop("stored_id"), "report_id", "left")
+    action = F.when(F.isnotnull("stored_id"), "id_taken").when(F.isnotnull("keeper"), "retold").otherwise("inserted")
+    actions = judged.select("filing_id", action.alias("action"), F.coalesce("keeper", "report_id").alias("report_id"))
+    actions = write_table(actions, audit_folder(output_dir), "filing_actions")
+
+    new = normalize_filings(materialize(filings.join(actions.where("action = 'inserted'"), "filing_id", "left_semi")))
+    write_tables(spark, {name: rows.unionByName(new[name]) for name, rows in stored.items()}, output_dir)
+    return actions

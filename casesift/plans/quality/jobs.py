@@ -13,13 +13,13 @@ from casesift.functions.numbers import nan_to_null
 from casesift.operators.baskets import named_items
 from casesift.operators.duplicates import case_groups
 from casesift.operators.features import consolidate_patients, with_severity
-from casesift.operators.flatten import failed_casts
+from casesift.operators.flatten import failed_casts, normalize_filings
 from casesift.operators.keys import key_violations, orphans
 from casesift.operators.load import CheckedLines
 from casesift.operators.summaries import column_profile, severity_rates
 from casesift.schemas import CHILD_TABLES, TEXT_RELATIONS
 from casesift.sources.relations import lines_of, parse_lines, read_staged_lines
-from casesift.sources.tables import read_case_tables, read_table, read_tables
+from casesift.sources.tables import read_case_tables, read_filings, read_tables
 from casesift.vocabulary import OUTCOME_CODES
 
 # Fields whose completeness is compared between severe and other reports, by table.
@@ -78,17 +78,16 @@ def duplicate_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports, patients, drugs, reactions = read_tables(spark, data_dir, "reports", "patients", "drugs", "reactions")
     stored = materialize(reports.join(consolidate_patients(patients), "report_id"))
-    filings = read_table(spark, data_dir, "case_filings").withColumn("report_id", F.col("filing_id").cast("string"))
-    filings = filings.join(reports, "report_id", "left_anti")
+    filings = read_filings(spark, data_dir).join(reports, "report_id", "left_anti")
 
     def items(drug_rows: DataFrame, reaction_rows: DataFrame) -> DataFrame:
         kinds = {True: named_items(drug_rows, "drug_name", "name"), False: named_items(reaction_rows, "pt", "name")}
         return stack(kinds, "is_drug")
 
-    filed_drugs = filings.select("report_id", F.inline("drugs"))
-    filed_reactions = filings.select("report_id", F.explode("reactions").alias("pt"))
+    filed = normalize_filings(filings)
     stored_items = items(drugs, reactions).join(stored, "report_id", "left_semi")
-    return case_groups(union_all([stored, filings]), union_all([stored_items, items(filed_drugs, filed_reactions)]))
+    filed_items = items(filed["drugs"], filed["reactions"])
+    return case_groups(union_all([stored, filings]), union_all([stored_items, filed_items]))
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,11 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "risk_scores").where(is_valid_score(F.col("score")))
 
 
+def read_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case filings of further senders, with their id also as the text `report_id`."""
+    return read_table(spark, data_dir, "case_filings").withColumn("report_id", F.col("filing_id").cast("string"))
+
+
 def register_case_tables(spark: SparkSession, data_dir: str) -> None:
     """Make the five tables available to SQL under their names, exactly as stored, replacing earlier ones.
 

@@ -94,6 +94,7 @@ def test_frequent_sets_of_every_size_with_their_severe_counts(spark, narrow_limi
         signals.drug_reaction_signals,
         signals.top_reactions_per_drug,
         signals.reaction_spikes,
+        signals.signal_onsets,
     ],
 )
 def test_jobs_give_the_same_rows_when_many_reports_are_wide(spark, narrow_limit, job):

@@ -4,8 +4,9 @@ import random
 from datetime import date, timedelta
 
 from casesift.operators import duplicates
+from casesift.plans.ingestion.jobs import merge_case_filings
 from casesift.plans.quality.jobs import duplicate_case_groups
-from tests.support import assert_matches_sql, assert_rows, data_folder
+from tests.support import assert_matches_sql, assert_rows, data_folder, stored_rows
 
 
 def filing(number, drugs, reactions, day=0, age=60.0, sex="2", country="US"):
@@ -55,3 +56,18 @@ def test_no_link_is_missed_between_narrow_and_wide_reports_of_one_block(spark, c
     groups = duplicate_case_groups(spark, data_dir)
     assert 50 < groups.count() < 500
     assert_matches_sql(groups, "duplicate_case_groups", data_dir)
+
+
+def test_only_new_cases_are_merged_into_the_tables(spark, tmp_path):
+    data_dir = data_folder(
+        tmp_path / "data",
+        case_filings=[filing(1, "ab", "xy"), filing(2, "cd", "xy", day=5), filing(3, "cd", "xy"), filing(7, "e", "z")],
+        reports=[("7", date(1970, 1, 9), None, None, "US")],
+        patients=[("7", "2", 60.0)],
+        drugs=[("7", "A", "PS"), ("7", "B", "C")],
+        reactions=[("7", "X"), ("7", "Y")],
+    )
+    actions = merge_case_filings(spark, data_dir, output_dir=f"{tmp_path}/out")
+    assert_rows(actions, [(1, "retold", "7"), (2, "retold", "3"), (3, "inserted", "3"), (7, "id_taken", "7")])
+    drugs = sorted((row["report_id"], row["drug_name"]) for row in stored_rows(f"{tmp_path}/out", "drugs"))
+    assert drugs == [("3", "c"), ("3", "d"), ("7", "A"), ("7", "B")]

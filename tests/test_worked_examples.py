@@ -47,6 +47,19 @@ def test_reporting_and_odds_ratios_of_a_two_by_two_table(spark, tmp_path):
     assert_rows(signals.drug_reaction_signals(spark, cases_folder(tmp_path, cases)), expected)
 
 
+def test_a_signal_begins_when_its_lower_bound_passes_zero(spark, tmp_path):
+    days = ["2020-01-05"] * 3 + ["2020-04-05"] * 5 + ["2021-01-01"] * 2
+    data_dir = cases_folder(tmp_path, [case("A", "X", day=day) for day in days] + [case("B", "Y", day=days[3])] * 24)
+
+    def lower_bound(observed, expected):
+        return math.log2(observed / expected) - 3.3 / observed**0.5 - 2 / observed**1.5
+
+    onsets = signals.signal_onsets(spark, data_dir).where("drug = 'A'")
+    assert_rows(onsets, [("A", "X", date(2020, 4, 1), 8, 8 * 8 / 32, lower_bound(8.5, 2.5), 2)])
+    scores = signals.shrunk_signal_scores(spark, data_dir).select("drug", "expected_count", "is_signal")
+    assert_rows(scores, [("A", 10 * 10 / 34, True), ("B", 24 * 24 / 34, False)])
+
+
 def test_top_reactions_break_ties_by_name_and_count_reports_without_any(spark, tmp_path):
     data_dir = cases_folder(tmp_path, [case("A", "ZzY"), case("A", "ZX"), case("AB"), case("A")])
     expected = [("A", "Z", 1, 2, 0.5), ("A", "X", 2, 1, 0.25)]
