@@ -36,6 +36,12 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.binary()).fill_null(b"").to_pylist()
 
 
+def as_binary(numbers: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of numbers as binary values, without copying them."""
+    offsets = pa.array(offsets_of(lengths) * numbers.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(numbers)])
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     """The size of each text or binary value; 0 for a null."""
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)

@@ -1,18 +1,20 @@
 """Token ids for batches of texts, by a tokenizer file of the `tokenizers` library."""
 
 import os
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from casesift.llm.arrays import as_bytes, byte_lengths, offsets_of, split_words
+from casesift.llm.arrays import as_binary, as_bytes, byte_lengths, offsets_of, split_words
 from casesift.tasks import travels_with_tasks
 
-REMEMBERED_WORDS = 1_000_000
+# Beyond this, a worker keeps only the words of the chunk at hand.
+REMEMBERED_BYTES = 32 << 20
+TEXTS_PER_CALL = 128
 # A tokenizer that drops white space and never looks across it gives this text the ids of its words.
 PROBE = " Two  words,\tit's 12 345\n\n(of the) Ends.\r\né . . ' s "
 
@@ -32,26 +34,29 @@ class Encoder:
         self.by_word = whole.ids == [number for word in words for number in word.ids]
         self.id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         # A worker keeps its copy of a broadcast value from task to task, and with it what is added to that copy.
-        self._state = spark.sparkContext.broadcast({"definition": tokenizer.to_str(), "words": {}})
+        self._state = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and the offset of each text among them."""
         if not self.by_word:
             return self._tokenize(as_bytes(texts))
         words = split_words(texts)
-        encoded = self._look_up(words.vocabulary.to_pylist()).take(words.codes)
+        encoded = self._look_up(words.vocabulary).take(words.codes)
         offsets = offsets_of(byte_lengths(encoded))[words.offsets] // self.id_type.itemsize
         return np.frombuffer(encoded.buffers()[2] or b"", self.id_type, offsets[-1]), offsets
 
-    def _look_up(self, words: list[bytes]) -> pa.BinaryArray:
-        known = self._state.value["words"]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        ids, offsets = self._tokenize(new)
-        raw, borders = ids.tobytes(), (offsets * self.id_type.itemsize).tolist()
-        known.update(zip(new, [raw[start:end] for start, end in pairwise(borders)]))
-        return pa.array([known[word] for word in words], pa.binary())
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words. What is remembered stays in Arrow, at a fifth of the size of a dictionary."""
+        state = self._state.value
+        known = state.get("words") or pa.table({"word": words[:0], "ids": words[:0]})
+        places = pc.index_in(known["word"], words)
+        used, found = known.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+
+        ids, offsets = self._tokenize(words.take(missing).to_pylist())
+        new = pa.table({"word": words.take(missing), "ids": as_binary(ids, np.diff(offsets))})
+        state["words"] = pa.concat_tables([known if known.nbytes < REMEMBERED_BYTES else used.combine_chunks(), new])
+        return pa.concat_tables([used, new])["ids"].combine_chunks().take(np.argsort(np.append(found, missing)))
 
     def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         state = self._state.value
@@ -60,8 +65,8 @@ class Encoder:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["tokenizer"] = Tokenizer.from_str(state["definition"])
         ids, lengths = [], []
-        for start in range(0, len(texts), 1024):
-            part = [text.decode(errors="replace") for text in texts[start : start + 1024]]
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            part = [text.decode(errors="replace") for text in texts[start : start + TEXTS_PER_CALL]]
             for encoding in state["tokenizer"].encode_batch_fast(part, add_special_tokens=False):
                 ids += encoding.ids
                 lengths.append(len(encoding))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casesift.llm.arrays import as_bytes, byte_lengths, chunks, offsets_of, ranges
+from casesift.llm.arrays import as_binary, as_bytes, byte_lengths, chunks, offsets_of, ranges
 from casesift.llm.differencing import fit_windows
 from casesift.llm.encoding import Encoder
 from casesift.tasks import travels_with_tasks
@@ -108,7 +108,7 @@ def _cut_at_capacity(rows: pa.RecordBatch, ids: np.ndarray, doc_tokens: np.ndarr
     counts = -(-doc_tokens // capacity)
     document, start = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts) * capacity
     length = np.minimum(doc_tokens[document] - start, capacity)
-    columns = [*rows.take(document).columns, start, doc_tokens[document], _as_binary(ids, length)]
+    columns = [*rows.take(document).columns, start, doc_tokens[document], as_binary(ids, length)]
     return pa.record_batch(columns, [*rows.column_names, "start", "doc_tokens", "ids"])
 
 
@@ -124,7 +124,7 @@ def _pack_pool(pool: pa.Table, narrow: np.dtype, capacity: int, max_padding: flo
         "doc_id": pool["doc_id"].take(piece),
         "start": pool["start"].to_numpy()[piece] + skipped,
         "length": length,
-        "ids": _as_binary(np.frombuffer(b"".join(pool["ids"].to_pylist()), narrow).astype(ID), length),
+        "ids": as_binary(np.frombuffer(b"".join(pool["ids"].to_pylist()), narrow).astype(ID), length),
         "doc_tokens": pool["doc_tokens"].take(piece),
         "sequence_id": pool["pool"][0].as_py() << 32 | window,
         "offset": offset,
@@ -152,10 +152,4 @@ def _place(lengths: np.ndarray, capacity: int, max_padding: float) -> tuple[np.n
     return piece, borders[piece, part], length, window
 
 
-def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    """Consecutive runs of ids as binary values, without copying them."""
-    offsets = pa.array(offsets_of(lengths) * ids.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(ids)])
-
-
 travels_with_tasks(__name__)

@@ -26,6 +26,7 @@ CALIBRATION_STEPS = 1000
 # A statistic that hardly varies among the examples is not stretched until its noise dominates the kernel.
 LEAST_SCALE = 0.02
 TREND_WEIGHT = 0.05
+ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,12 @@ class FourierMap:
         angles, amplitude = standard @ self.frequencies, 1 / math.sqrt(self.frequencies.shape[1])
         return np.hstack([amplitude * np.cos(angles), amplitude * np.sin(angles), TREND_WEIGHT * standard])
 
+    def blocks(self, statistics: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        """The features of a few rows at a time, since they are many times wider than the statistics."""
+        for start in range(0, len(statistics), ROWS_AT_ONCE):
+            part = slice(start, start + ROWS_AT_ONCE)
+            yield part, self(statistics[part])
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -66,7 +73,8 @@ class QualityModel:
         """From 0 to 1, how likely a text with these `text_statistics` is of good quality."""
 
         def predict(values: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self.features(values) @ self.weights + self.prior, *self.curve).round(6))
+            ridge_scores = np.concatenate([rows @ self.weights for _, rows in self.features.blocks(values)])
+            return pa.array(np.interp(ridge_scores + self.prior, *self.curve).round(6))
 
         return F.arrow_udf(predict, "double")(statistics)
 
@@ -91,8 +99,9 @@ def fit_quality_model(
     statistics or any other label are ignored, as are other columns; repeated rows weigh more. If all labels agree,
     every text gets that label as its score, and without examples 0.5.
     """
-    usable = examples.where(F.col("label").isin(0, 1) & F.col("statistics").isNotNull())
-    examples = materialize(usable.select("statistics", F.col("label").cast("double")))
+    labelled = examples.where(F.col("label").isin(0, 1)).select("statistics", F.col("label").cast("double"))
+    # Filtered before they are written, the statistics would be computed twice.
+    examples = materialize(labelled).dropna()
     count, prior, *ranges = _describe(examples)
     features = FourierMap(*ranges, np.random.default_rng(seed).standard_normal((len(STATISTICS), waves)) / bandwidth)
     if not count:
@@ -106,9 +115,10 @@ def fit_quality_model(
     weights = inverse @ moments
 
     def leave_one_out(statistics: pa.Array, labels: pa.Array) -> pa.Array:
-        rows = features(statistics)
-        leverage = np.einsum("ij,ij->i", rows @ inverse, rows)
-        return pa.array(np.clip((rows @ weights + prior - leverage * labels.to_numpy()) / (1 - leverage), 0, 1))
+        fitted, leverage = np.empty((2, len(labels)))
+        for part, rows in features.blocks(statistics):
+            fitted[part], leverage[part] = rows @ weights + prior, np.einsum("ij,ij->i", rows @ inverse, rows)
+        return pa.array(np.clip((fitted - leverage * labels.to_numpy()) / (1 - leverage), 0, 1))
 
     score = F.round(F.arrow_udf(leave_one_out, "double")("statistics", "label") * CALIBRATION_STEPS) / CALIBRATION_STEPS
     steps = examples.select(score.alias("score"), "label").groupBy("score").agg(F.count("*"), F.sum("label"))
@@ -143,8 +153,9 @@ def _normal_equations(examples: DataFrame, features: FourierMap, prior: float) -
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((width + 1, width + 1))
         for batch in batches:
-            rows = np.column_stack([features(batch["statistics"]), batch["label"].to_numpy() - prior])
-            products += rows.T @ rows
+            for part, block in features.blocks(batch["statistics"]):
+                rows = np.column_stack([block, batch["label"][part].to_numpy() - prior])
+                products += rows.T @ rows
         triangle = products[np.triu_indices(width + 1)]
         yield pa.record_batch({"cell": np.arange(len(triangle), dtype=np.int32), "value": triangle})
 

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +23,11 @@ from tests.support import assert_rows, rows_of, sample_dir, stored_rows
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
+@pytest.fixture(scope="module")
+def tokenizers(spark):
+    return Encoder(spark, tokenizer_file(WORD_BPE)), Tokenizer.from_file(str(tokenizer_file(WORD_BPE)))
+
+
 def token_ids(name, texts, end_id=1):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
@@ -72,6 +78,17 @@ def test_every_id_of_odd_and_repeated_rows_lies_in_exactly_one_piece(spark, clus
     assert Encoder(spark, tokenizer_file(name)).by_word == (name == WORD_BPE)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aB's1. \n\x01\x1c\x85\xa0\u0301Σİ<|>") | st.text(), min_size=1, max_size=5))
+def test_remembered_words_give_the_ids_of_the_running_text(tokenizers, texts):
+    encoder, plain = tokenizers
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("casesift.llm.encoding.REMEMBERED_BYTES", 1000)
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    expected = [encoding.ids for encoding in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_the_sample_is_packed_with_little_padding(spark, tmp_path):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir("sf0.001"), "documents")}
     ids = dict(zip(texts, token_ids(WORD_BPE, texts.values())))
