@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from casesift.execution import materialize
 from casesift.frames import lookup_join
-from casesift.llm.selection import without_ids
+from casesift.llm.selection import broadcast_if_small, distinct_by_id, without_ids
 from casesift.llm.set_profiles import set_profiles
 from casesift.llm.shingles import LEVEL_SHIFT
 from casesift.llm.tiles import merged_labels, verified_links
@@ -42,9 +42,10 @@ class JaccardJoin:
         self._profiles = materialize(set_profiles(self._texts, width, self._threshold))
         self._copies = materialize(_copies(self._profiles))
 
-        distinct_sets = self._profiles.join(self._copies, ["doc_id", "digest"], "left_anti")
-        vectors = self._profiles.select("doc_id", "size", "counts")
-        points = materialize(_neighbourhoods(distinct_sets).join(vectors, "doc_id").distinct())
+        copies = broadcast_if_small(self._copies, row_bytes=32)
+        distinct_sets = self._profiles.join(copies, ["doc_id", "digest"], "left_anti")
+        vectors = distinct_by_id(distinct_sets, "size", "counts")
+        points = materialize(_neighbourhoods(distinct_sets).join(vectors, "doc_id"))
         slices = points.groupBy("leader").agg(self._slices_for(F.lit(True)).alias("slices"))
         self._large = materialize(slices.where("slices > 1"))
         self._points = points.withColumn("label", F.col("doc_id"))

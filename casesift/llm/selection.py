@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from casesift.execution import materialize
 
-# Ids are eight bytes each, so this bounds a broadcast at 32 MB of values. Longer lists are joined by a shuffle.
-BROADCAST_IDS = 4_000_000
+# The most bytes of values that are broadcast. Anything larger is joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(written: DataFrame, row_bytes: int) -> DataFrame:
+    """A written table of fixed-width rows, marked for broadcast if counting them shows that it is small."""
+    return F.broadcast(written) if written.count() * row_bytes <= BROADCAST_BYTES else written
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -19,7 +24,11 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _join(documents, ids, "left_anti")
 
 
+def distinct_by_id(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct rows of `doc_id` and these columns, partitioned so that a join on the id needs no second shuffle."""
+    return rows.groupBy("doc_id").agg(F.inline(F.collect_set(F.struct(*columns))))
+
+
 def _join(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids = materialize(ids.select("doc_id"))
-    listed = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    listed = broadcast_if_small(materialize(ids.select("doc_id")), row_bytes=8)
     return documents.join(listed, documents["doc_id"] == listed["doc_id"], how)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from casesift.execution import materialize
 from casesift.llm.arrays import chunks
 from casesift.llm.count_tree import reaches, surviving_pairs
-from casesift.llm.selection import with_ids
+from casesift.llm.selection import distinct_by_id, with_ids
 from casesift.llm.set_profiles import count_matrix
 from casesift.llm.shingles import shingle_sets
 from casesift.tasks import travels_with_tasks
@@ -77,7 +77,7 @@ def _candidates(points: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
 
     grouped = points.select(*TILE, "doc_id", "label", "counts").groupBy(TILE)
     candidates = materialize(grouped.applyInArrow(bound, CANDIDATES))
-    return candidates.join(with_ids(texts, candidates).distinct(), "doc_id")
+    return candidates.join(distinct_by_id(with_ids(texts, candidates), "text"), "doc_id")
 
 
 class _TileSets:
