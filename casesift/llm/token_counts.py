@@ -23,6 +23,8 @@ WORD_START = "▁"
 # How much worse than the rarest piece a byte scores that has to stand for itself.
 FALLBACK_PENALTY = 10.0
 NO_PIECE, ROOT = 0, 1
+# Array steps do not pay for a level of the trie that no more than this many words reach.
+FEW_BRANCHES = 8
 
 
 class PieceAutomaton(NamedTuple):
@@ -99,7 +101,7 @@ def terminal_counts(words: pa.BinaryArray, automaton: PieceAutomaton) -> np.ndar
 
     unfinished, position, node = np.arange(len(words)), offsets[:-1], np.zeros(len(words), np.int64)
     state, score, count = np.full((1, 1), ROOT), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
-    while len(unfinished):
+    while len(unfinished) > FEW_BRANCHES:
         edges, node = np.unique(node << 8 | data[position], return_inverse=True)
         parent, byte = edges >> 8, edges & 255
         state, score, count = automaton.step[state[parent], byte[:, None]], score[parent], count[parent]
@@ -115,7 +117,21 @@ def terminal_counts(words: pa.BinaryArray, automaton: PieceAutomaton) -> np.ndar
         ends = position == offsets[unfinished + 1]
         counts[unfinished[ends]] = count[node[ends], 0]
         unfinished, position, node = unfinished[~ends], position[~ends], node[~ends]
+
+    for word, start, row in zip(unfinished, position, node):
+        begun = list(zip(state[row].tolist(), score[row].tolist(), count[row].tolist()))
+        counts[word] = _follow_branch(data[start : offsets[word + 1]].tobytes(), begun, automaton)
     return counts
 
 
+def _follow_branch(rest: bytes, begun: list[tuple[int, float, int]], automaton: PieceAutomaton) -> int:
+    """Carry one node's (state, score, count) columns down an unshared branch, and return the count at its end."""
+    step, piece_score = memoryview(automaton.step), memoryview(automaton.score)
+    for byte in rest:
+        begun = [(onward, score, count) for state, score, count in begun if (onward := step[state, byte])]
+        state, score, count = max(begun, key=lambda piece: piece[1] + piece_score[piece[0]])
+        begun.insert(0, (ROOT, score + piece_score[state], count + 1))
+    return begun[0][2]
+
+
 travels_with_tasks(__name__)

@@ -39,7 +39,7 @@ def viterbi_count(word, scores):
 @settings(deadline=None)
 @given(
     st.dictionaries(st.text("abé▁", min_size=1, max_size=4), st.integers(-6, -1).map(float), max_size=25),
-    st.lists(st.text("abéz", max_size=12), max_size=20),
+    st.lists(st.text("abéz", max_size=12), min_size=12, max_size=40),
 )
 def test_the_trie_counts_like_viterbi_on_each_word(scores, texts):
     counts = terminal_counts(pa.array(texts, pa.string()).cast(pa.binary()), piece_automaton(scores))
