@@ -6,6 +6,7 @@ corner. See Zhang, Li, Wang, Zhang, Xing and Yuan, "An efficient framework for e
 structure indexes" (ICDE 2017).
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -32,8 +33,23 @@ def reaches(overlap: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray, thr
     return threshold.denominator * overlap >= threshold.numerator * (sizes + other_sizes - overlap)
 
 
-def surviving_pairs(counts: np.ndarray, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """A symmetric matrix that marks the pairs of points with different labels which the bound cannot rule out."""
+def surviving_pairs(vectors: Sequence[np.ndarray], labels: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """A symmetric matrix that marks the pairs of points with different labels which the bound cannot rule out.
+
+    Vectors may have different powers of two as their length. There is one tree for each length, in which the longer
+    vectors take part folded, so that every pair is bounded with as many groups as both have.
+    """
+    lengths = np.array([len(vector) for vector in vectors])
+    pairs = labels[:, None] != labels
+    for groups in np.unique(lengths):
+        rows = np.flatnonzero((lengths >= groups) & pairs.any(axis=1))
+        if len(rows) > 1:
+            folded = np.array([vectors[row].reshape(-1, groups).sum(axis=0) for row in rows])
+            pairs[rows[:, None], rows] &= _search_tree(folded, labels[rows], threshold)
+    return pairs
+
+
+def _search_tree(counts: np.ndarray, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
     sizes = counts.sum(axis=1, dtype=np.int64)
     counts = counts.astype(np.min_scalar_type(counts.max()))
     survives = np.zeros((len(counts), len(counts)), bool)
@@ -51,7 +67,7 @@ def surviving_pairs(counts: np.ndarray, labels: np.ndarray, threshold: Fraction)
         elif len(probes):
             bounds = np.minimum(counts[probes, None], counts[box.members]).sum(axis=2, dtype=np.int64)
             survives[probes[:, None], box.members] = reaches(bounds, sizes[probes, None], sizes[box.members], threshold)
-    return (survives | survives.T) & (labels[:, None] != labels)
+    return survives | survives.T
 
 
 def _bulk_load(counts: np.ndarray, sizes: np.ndarray, members: np.ndarray) -> Box:

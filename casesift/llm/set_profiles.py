@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casesift.llm.arrays import chunks, offsets_of, ranges
-from casesift.llm.shingles import HIGHEST_LEVEL, ShingleSets, shingle_sets
+from casesift.llm.shingles import HIGHEST_LEVEL, shingle_sets
 from casesift.tasks import travels_with_tasks
 
-GROUPS = 256
+# Unrelated sets look alike once their groups are crowded, so a large set gets more groups: a power of two of them.
+FEWEST_GROUPS, SHINGLES_PER_GROUP = 256, 8
 # The table of commonness has this many one-byte cells, whatever the size of the corpus.
 LEVEL_CELLS = 1 << 22
 # Two documents with one shingle may be copies; three in the same few megabytes show that it is common.
@@ -38,7 +39,7 @@ def set_profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
                 "doc_id": part["doc_id"],
                 "size": sizes,
                 "digest": pa.array(map(xxhash.xxh3_128_digest, sets.each()), pa.binary()),
-                "counts": _count_vectors(sets),
+                "counts": pa.array(map(_counts, sets.each()), pa.binary()),
                 "prefix": pa.ListArray.from_arrays(offsets_of(kept), sets.keys[ranges(sets.offsets[:-1], kept)]),
             }
             yield pa.record_batch(columns)
@@ -46,18 +47,17 @@ def set_profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     return texts.mapInArrow(describe, "doc_id long, size long, digest binary, counts binary, prefix array<long>")
 
 
-def count_matrix(vectors: list[bytes]) -> np.ndarray:
-    """The `counts` of several profiles as rows."""
-    return np.array([np.frombuffer(vector, f"u{len(vector) // GROUPS}") for vector in vectors])
+def count_vector(counts: bytes) -> np.ndarray:
+    """The `counts` of a profile as numbers."""
+    return np.frombuffer(counts, f"u{counts[0]}", offset=1)
 
 
-def _count_vectors(sets: ShingleSets) -> pa.Array:
-    """Each set's shingles per group, in the narrowest integers that hold them."""
-    sizes = sets.sizes()
-    cells = np.repeat(np.arange(len(sizes)) * GROUPS, sizes) + (sets.keys & (GROUPS - 1))
-    counts = np.bincount(cells, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS)
-    types = map(np.min_scalar_type, counts.max(axis=1).tolist())
-    return pa.array([row.astype(narrow).tobytes() for row, narrow in zip(counts, types)], pa.binary())
+def _counts(keys: np.ndarray) -> bytes:
+    """A set's shingles per group in the narrowest integers that hold them, after a byte that gives their width."""
+    groups = max(FEWEST_GROUPS, 1 << (len(keys) // SHINGLES_PER_GROUP).bit_length())
+    counts = np.bincount(keys & (groups - 1), minlength=groups)
+    narrow = counts.astype(np.min_scalar_type(counts.max()))
+    return bytes([narrow.itemsize]) + narrow.tobytes()
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:

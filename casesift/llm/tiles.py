@@ -15,7 +15,7 @@ from casesift.execution import materialize
 from casesift.llm.arrays import chunks
 from casesift.llm.count_tree import reaches, surviving_pairs
 from casesift.llm.selection import distinct_by_id, with_ids
-from casesift.llm.set_profiles import count_matrix
+from casesift.llm.set_profiles import count_vector
 from casesift.llm.shingles import shingle_sets
 from casesift.tasks import travels_with_tasks
 
@@ -65,8 +65,8 @@ def _candidates(points: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
     """The points with a surviving pair: their `text`, and their `partners` as bits over these points in id order."""
 
     def bound(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
-        pairs = surviving_pairs(count_matrix(tile["counts"].to_pylist()), tile["label"].to_numpy(), threshold)
+        ids, vectors = tile["doc_id"].to_numpy(), list(map(count_vector, tile["counts"].to_pylist()))
+        pairs = surviving_pairs(vectors, tile["label"].to_numpy(), threshold)
         rows = np.flatnonzero(pairs.any(axis=1))
         rows = rows[np.argsort(ids[rows])]
         pairs, firsts = pairs[rows[:, None], rows], np.unique(ids[rows], return_index=True)[1]

@@ -90,6 +90,12 @@ def test_the_tree_finds_exactly_the_pairs_within_the_bound():
     assert np.array_equal(surviving_pairs(counts, labels, Fraction(9, 10)), expected)
 
 
+def test_a_pair_is_bounded_with_as_many_groups_as_both_have():
+    vectors = [np.array(counts) for counts in ([5, 5], [5, 5, 0, 0], [0, 0, 5, 5], [5, 4, 0, 0, 0, 1, 0, 0])]
+    pairs = surviving_pairs(vectors, np.arange(4), Fraction(9, 10))
+    assert np.argwhere(np.triu(pairs)).tolist() == [[0, 1], [0, 2], [0, 3], [1, 3]]
+
+
 def test_one_id_of_each_group_stays_with_null_and_repeated_ids(spark, cluster_plans):
     rng = random.Random(9)
     first, second, third = (prose(rng, 200) for _ in range(3))
