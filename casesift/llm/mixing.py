@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from casesift.errors import JobError
 from casesift.execution import literal_frame, materialize
-from casesift.frames import lookup_join
 from casesift.operators.ranking import running_totals
 
+WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 # Weights are settings, held by the submitting program and broadcast; beyond this a column is not a list of sources.
 MAX_SOURCES = 100_000
@@ -38,6 +38,8 @@ class Mixture:
 
     documents: DataFrame
     spans: DataFrame
+    has_size: Column
+    seed: int
 
     def usage(self) -> DataFrame:
         """`documents` with the words `taken` from each, repeats counted, and the `first_slot` that holds any."""
@@ -46,16 +48,20 @@ class Mixture:
         return joined.drop("identity").fillna(0, ["taken"])
 
     def resample(self, rows: DataFrame) -> DataFrame:
-        """Each of the mixed `rows`, whole and unchanged, as often as the stream reads at least half of it."""
-        copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
-        counts = self.usage().where("taken > 0").select(_identity(), copies)
-        counted = lookup_join(rows.select(_identity(), F.struct("*").alias("row")), counts, "identity")
-        return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+        """Each of the mixed `rows` that has a size, whole and unchanged, as often as the stream reads at least half.
 
+        The stream reads a source in an order that each row can compute for itself. So it is enough to know the last
+        reading of each source, and the rows are not shuffled.
+        """
+        readings = self.spans.groupBy(_identity(), "epoch").agg(F.sum("length").alias("read"))
+        counted = readings.join(self.documents.select("*", _identity()), "identity").where("2 * read >= size")
+        ends = counted.groupBy(F.col("source").alias("name")).agg(F.max(_turn(F.col("epoch"), self.seed)).alias("end"))
 
-def word_count(text: Column) -> Column:
-    """The number of runs of characters other than ASCII white space."""
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+        wrapped = rows.where(self.has_size).select("doc_id", "source", F.struct("*").alias("row"))
+        placed = wrapped.join(F.broadcast(materialize(ends)), F.col("source").eqNullSafe(F.col("name")))
+        last_epoch = F.col("end.epoch")
+        copies = last_epoch + (_turn(last_epoch, self.seed) <= F.col("end")).cast("int")
+        return placed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def mix_sources(
@@ -78,8 +84,9 @@ def mix_sources(
     an empty mixture. The result depends on the rows and the seed, not on their order or partitioning.
     """
     spark = documents.sparkSession
-    size = F.greatest(word_count(F.col("text")) if size is None else size, F.lit(0)).cast("long")
-    measured = documents.select("doc_id", "source", size.alias("size"))
+    has_size = F.col("text").rlike(WORD) if size is None else size > 0
+    size = F.regexp_count("text", F.lit(WORD)) if size is None else size
+    measured = documents.select("doc_id", "source", F.greatest(size, F.lit(0)).cast("long").alias("size"))
     sized = materialize(measured.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
 
     sizes = _source_sizes(sized)
@@ -98,6 +105,8 @@ def mix_sources(
     return Mixture(
         planned.select("doc_id", "source", "size", "source_size", "target"),
         spans.select("slot", "offset", "source", "doc_id", "epoch", "start", "length"),
+        has_size,
+        seed,
     )
 
 
@@ -158,7 +167,7 @@ def _blocks(planned: DataFrame, block_size: int, seed: int) -> DataFrame:
     """Lay each source's shuffled epochs end to end up to its quota, and cut the documents at the block borders."""
     epoch = F.explode(F.sequence(F.lit(0), F.expr("int((quota - 1) div source_size)"))).alias("epoch")
     readings = planned.where("size > 0 AND quota > 0").select("stream", "source", "doc_id", "size", "quota", epoch)
-    shuffled = readings.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    shuffled = readings.withColumn("draw", _turn(F.col("epoch"), seed)["draw"])
     laid_out = running_totals(shuffled, ["epoch", "draw", "doc_id"], {"end": F.col("size")}, by=["stream"])
     trimmed = laid_out.withColumns({"begin": F.col("end") - F.col("size"), "end": F.least("end", "quota")})
 
@@ -169,6 +178,11 @@ def _blocks(planned: DataFrame, block_size: int, seed: int) -> DataFrame:
     return cut.withColumns({"offset": first - border, "start": first - F.col("begin"), "length": last - first})
 
 
+def _turn(epoch: Column, seed: int) -> Column:
+    """Where a document comes in its source's stream."""
+    return F.struct(epoch.alias("epoch"), F.xxhash64(F.lit(seed), epoch, "doc_id").alias("draw"), "doc_id")
+
+
 def _identity() -> Column:
     """The key of a document. Inside a struct, nulls join like values."""
     return F.struct("doc_id", "source").alias("identity")

@@ -88,3 +88,10 @@ def test_resampling_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     resampled = mix_sources(documents, {None: 1, "rare": 3}).resample(documents)
     assert resampled.columns == documents.columns
     assert_rows(resampled.select("doc_id", "text", "source"), rows[:2] + [rows[2]] * 3)
+
+
+def test_resampled_copies_equal_the_rounded_readings_of_the_stream(spark, rows):
+    documents = literal_frame(spark, rows, DOCUMENTS)
+    mixture = mix_sources(documents, [1, 2, 3], seed=5)
+    expected = {row.doc_id: int(row.taken / row.size + 0.5) for row in mixture.usage().where("size > 0").collect()}
+    assert Counter(row.doc_id for row in mixture.resample(documents).collect()) == +Counter(expected)
