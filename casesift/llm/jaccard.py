@@ -17,13 +17,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize
+from casesift.execution import materialize, new_folder, temporary_intermediates
 from casesift.frames import lookup_join
 from casesift.llm.selection import broadcast_if_small, distinct_by_id, without_ids
 from casesift.llm.set_profiles import set_profiles
 from casesift.llm.shingles import LEVEL_SHIFT
 from casesift.llm.tiles import merged_labels, verified_links
 from casesift.operators.components import connected_components, relabel
+from casesift.sources.tables import write_table
 
 # A slice of a neighbourhood holds about this many shingles, and each document counts for `DOCUMENT_WEIGHT` more.
 SLICE_WEIGHT = 1_000_000
@@ -110,8 +111,11 @@ class JaccardJoin:
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each group of linked documents keep the rows, unchanged, of the smallest id. Rows without an id stay."""
-    components = JaccardJoin(documents, width, threshold).components()
-    return without_ids(documents, components.where("doc_id != component_id"))
+    spark = documents.sparkSession
+    with temporary_intermediates(spark):
+        later = JaccardJoin(documents, width, threshold).components().where("doc_id != component_id")
+        dropped = write_table(later, new_folder(spark, "near-duplicates"), "dropped")
+    return without_ids(documents, dropped)
 
 
 def _copies(profiles: DataFrame) -> DataFrame:
