@@ -29,6 +29,8 @@ from casesift.sources.tables import write_table
 # A slice of a neighbourhood holds about this many shingles, and each document counts for `DOCUMENT_WEIGHT` more.
 SLICE_WEIGHT = 1_000_000
 DOCUMENT_WEIGHT = 1_000
+# Slices that only have to connect near copies are this many times smaller, and as much cheaper per document.
+CONNECTING_CUTS = 10
 
 
 class JaccardJoin:
@@ -57,7 +59,8 @@ class JaccardJoin:
         A large neighbourhood is first cut into slices in two different ways, which connects a mass of near copies
         with linear work. Only what stays outside its largest component is then compared with all its slices.
         """
-        cut = self._points.join(self._large, "leader", "left").fillna(1, ["slices"])
+        finer = self._large.withColumn("slices", F.col("slices") * CONNECTING_CUTS)
+        cut = self._points.join(finer, "leader", "left").fillna(1, ["slices"])
         ways = F.explode(F.sequence(F.lit(0), F.least(F.col("slices") - 1, F.lit(1))))
         sliced = cut.withColumn("tile_row", ways).withColumn("tile_column", _slice(F.col("slices"), F.col("tile_row")))
         copies = self._copies.select(F.col("representative").alias("a"), F.col("doc_id").alias("b"))
