@@ -14,7 +14,9 @@ from casesift.tasks import travels_with_tasks
 
 # Beyond this, a worker keeps only the words of the chunk at hand.
 REMEMBERED_BYTES = 32 << 20
-TEXTS_PER_CALL = 128
+TEXTS_PER_CALL = WORDS_PER_TEXT = 128
+# A word that hardly any text holds, put between words that are tokenized together.
+DIVIDER = " \x01 "
 # A tokenizer that drops white space and never looks across it gives this text the ids of its words.
 PROBE = " Two  words,\tit's 12 345\n\n(of the) Ends.\r\né . . ' s "
 
@@ -30,7 +32,8 @@ class Encoder:
         tokenizer = Tokenizer.from_file(str(tokenizer_file))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = tokenizer.encode_batch([PROBE, *PROBE.split()], add_special_tokens=False)
+        divider, whole, *words = tokenizer.encode_batch([DIVIDER, PROBE, *PROBE.split()], add_special_tokens=False)
+        self._divider_ids = divider.ids
         self.by_word = whole.ids == [number for word in words for number in word.ids]
         self.id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         # A worker keeps its copy of a broadcast value from task to task, and with it what is added to that copy.
@@ -53,11 +56,20 @@ class Encoder:
         used, found = known.filter(places.is_valid()), places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(words)), found)
 
-        ids, offsets = self._tokenize(words.take(missing).to_pylist())
+        ids, offsets = self._tokenize_words(words.take(missing).to_pylist())
         new = pa.table({"word": words.take(missing), "ids": as_binary(ids, np.diff(offsets))})
         state["words"] = pa.concat_tables([known if known.nbytes < REMEMBERED_BYTES else used.combine_chunks(), new])
         return pa.concat_tables([used, new])["ids"].combine_chunks().take(np.argsort(np.append(found, missing)))
 
+    def _tokenize_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """`_tokenize` at half the cost, many words to a text, unless the divider's id does not tell them apart."""
+        groups = (words[start : start + WORDS_PER_TEXT] for start in range(0, len(words), WORDS_PER_TEXT))
+        ids, _ = self._tokenize([DIVIDER.encode().join([*group, b""]) for group in groups])
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(self._divider_ids) != 1 or len(ends) != len(words):
+            return self._tokenize(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
     def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         state = self._state.value
         if "tokenizer" not in state:
