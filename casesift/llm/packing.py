@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casesift.execution import parallelism
 from casesift.llm.arrays import as_binary, as_bytes, byte_lengths, chunks, offsets_of, ranges
 from casesift.llm.differencing import fit_windows
 from casesift.llm.encoding import Encoder
@@ -74,7 +75,10 @@ def pack_documents(
 
     pieces = texts.mapInArrow(cut, "doc_id long, copy long, start long, doc_tokens long, ids binary")
     pool_number = F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), F.lit(math.ceil((weight or 1) / pool_bytes)))
-    return pieces.withColumn("pool", pool_number).drop("copy").groupBy("pool").applyInArrow(pack, PIECE_SCHEMA)
+    pooled = pieces.withColumn("pool", pool_number.cast("int")).drop("copy")
+    # Pools are few and of equal size, so dealing them out in turn loads the tasks far more evenly than hashing.
+    dealt = pooled.repartitionById(parallelism(documents.sparkSession), "pool")
+    return dealt.groupBy("pool").applyInArrow(pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
