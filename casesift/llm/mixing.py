@@ -101,7 +101,7 @@ def mix_sources(
     planned = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
 
     slots = schedule(spark, [-(-quota // block_size) for quota in quotas])
-    spans = _blocks(planned, block_size, seed).join(slots, ["stream", "block"])
+    spans = _blocks(planned, block_size, seed).join(slots.hint("merge"), ["stream", "block"])
     return Mixture(
         planned.select("doc_id", "source", "size", "source_size", "target"),
         spans.select("slot", "offset", "source", "doc_id", "epoch", "start", "length"),
