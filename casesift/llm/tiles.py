@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from casesift.execution import materialize
+from casesift.execution import materialize, parallelism
 from casesift.llm.arrays import chunks
 from casesift.llm.count_tree import reaches, surviving_pairs
 from casesift.llm.selection import distinct_by_id, with_ids
@@ -75,8 +75,9 @@ def _candidates(points: DataFrame, texts: DataFrame, threshold: Fraction) -> Dat
         partners = pa.array([bits.tobytes() for bits in np.packbits(pairs, axis=1)], pa.binary())
         return tile.drop_columns("counts").take(rows[firsts]).append_column("partners", partners)
 
-    grouped = points.select(*TILE, "doc_id", "label", "counts").groupBy(TILE)
-    candidates = materialize(grouped.applyInArrow(bound, CANDIDATES))
+    # A fixed partition count, because the rows are small but the work per row is not.
+    dealt = points.select(*TILE, "doc_id", "label", "counts").repartition(parallelism(points.sparkSession), *TILE)
+    candidates = materialize(dealt.groupBy(TILE).applyInArrow(bound, CANDIDATES))
     return candidates.join(distinct_by_id(with_ids(texts, candidates), "text"), "doc_id")
 
 
