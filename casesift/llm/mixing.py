@@ -4,26 +4,25 @@ Each source's documents are shuffled, anew for every epoch, and their words cut
 row of slots of one block each. Slot `i` draws the golden-ratio point `i / φ mod 1`, and the source in whose part of
 the cumulative weights it falls fills it with its next block. Such points cover the unit interval more evenly than
 random ones, so a source is never more than a few blocks off its share.
+
+The sources are a table like any other and are never collected, so they may be as many as the hosts of a crawl.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate, cycle
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casesift.errors import JobError
-from casesift.execution import literal_frame, materialize
-from casesift.operators.ranking import running_totals
+from casesift.execution import literal_frame, materialize, parallelism
+from casesift.llm.selection import broadcast_if_small
+from casesift.operators.ranking import running_totals, with_rank
 
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
-# Weights are settings, held by the submitting program and broadcast; beyond this a column is not a list of sources.
-MAX_SOURCES = 100_000
+# A source's part of the grid is dealt out in runs of this many lines, so that no task lists all of a large one.
+LINES_PER_RUN = 1 << 16
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -51,14 +50,14 @@ class Mixture:
         """Each of the mixed `rows` that has a size, whole and unchanged, as often as the stream reads at least half.
 
         The stream reads a source in an order that each row can compute for itself. So it is enough to know the last
-        reading of each source, and the rows are not shuffled.
+        reading of each source, and the rows are shuffled only if the sources are too many to broadcast.
         """
         readings = self.spans.groupBy(_identity(), "epoch").agg(F.sum("length").alias("read"))
         counted = readings.join(self.documents.select("*", _identity()), "identity").where("2 * read >= size")
-        ends = counted.groupBy(F.col("source").alias("name")).agg(F.max(_turn(F.col("epoch"), self.seed)).alias("end"))
+        ends = counted.groupBy("source").agg(F.max(_turn(F.col("epoch"), self.seed)).alias("end"))
 
         wrapped = rows.where(self.has_size).select("doc_id", "source", F.struct("*").alias("row"))
-        placed = wrapped.join(F.broadcast(materialize(ends)), F.col("source").eqNullSafe(F.col("name")))
+        placed = _join_sources(wrapped, materialize(ends))
         last_epoch = F.col("end.epoch")
         copies = last_epoch + (_turn(last_epoch, self.seed) <= F.col("end")).cast("int")
         return placed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
@@ -83,24 +82,21 @@ def mix_sources(
     `doc_id` and `source`, null or not, are one document of their joint size. Other columns are ignored. No rows give
     an empty mixture. The result depends on the rows and the seed, not on their order or partitioning.
     """
-    spark = documents.sparkSession
+    stated = weights.values() if isinstance(weights, Mapping) else weights
+    if not len(stated) or not all(0 <= weight < math.inf for weight in stated):
+        raise ValueError("expected at least one weight, and none that is negative or not finite")
     has_size = F.col("text").rlike(WORD) if size is None else size > 0
     size = F.regexp_count("text", F.lit(WORD)) if size is None else size
     measured = documents.select("doc_id", "source", F.greatest(size, F.lit(0)).cast("long").alias("size"))
     sized = materialize(measured.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
 
-    sizes = _source_sizes(sized)
-    chosen = [weights.get(name, 0) for name in sizes] if isinstance(weights, Mapping) else cycle(weights)
-    targets = capped_targets(list(zip(sizes.values(), chosen)), Fraction(share) * sum(sizes.values()), max_epochs)
-    quotas = [round(target) for target in targets]
-    plan = literal_frame(
-        spark,
-        list(zip(range(len(sizes)), sizes, sizes.values(), map(float, targets), quotas)),
-        "stream int, name string, source_size long, target double, quota long",
-    )
-    planned = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name")))
+    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    numbered = with_rank(sources, [F.asc_nulls_last("source")], "stream")
+    targets = capped_targets(_weighted(numbered, weights), share, max_epochs)
+    plan = materialize(targets.withColumn("quota", F.rint("target").cast("long")))
+    planned = _join_sources(sized, plan)
 
-    slots = schedule(spark, [-(-quota // block_size) for quota in quotas])
+    slots = schedule(plan.selectExpr("stream", f"(quota + {block_size - 1}) div {block_size} AS blocks"))
     spans = _blocks(planned, block_size, seed).join(slots.hint("merge"), ["stream", "block"])
     return Mixture(
         planned.select("doc_id", "source", "size", "source_size", "target"),
@@ -110,34 +106,40 @@ def mix_sources(
     )
 
 
-def capped_targets(sources: Sequence[tuple[int, float]], total: Fraction, max_epochs: int) -> list[Fraction]:
-    """Share `total` among sources of (size, weight). What exceeds `max_epochs` sizes goes to the others by weight."""
-    if any(weight < 0 for _, weight in sources):
-        raise ValueError("weights must not be negative")
-    weights = {number: Fraction(weight) for number, (_, weight) in enumerate(sources) if weight}
-    targets, open_weight = [Fraction(0)] * len(sources), sum(weights.values())
-    # The sources that reach their cap first are settled first, so no target is ever revised.
-    for number in sorted(weights, key=lambda number: sources[number][0] / weights[number]):
-        targets[number] = min(Fraction(max_epochs * sources[number][0]), total * weights[number] / open_weight)
-        total, open_weight = total - targets[number], open_weight - weights[number]
-    return targets
+def capped_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Add a `target` to rows of a distinct `stream`, a `source_size` and a `weight`.
+
+    The targets share `share` times all sizes by weight. What exceeds `max_epochs` sizes goes to the others by weight,
+    until none is above. The sources that stay below that limit are those with the most size per weight. So each
+    source is tried as the last of them, and the try that leaves the most for a unit of weight is the right one.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    order = [F.try_divide(size, weight).desc_nulls_first(), "stream"]
+    summed = running_totals(sources, order, {"open_size": size, "open_weight": weight})
+    left = F.col("open_size_total") * float(share) - (F.col("open_size_total") - F.col("open_size")) * max_epochs
+    tries = summed.where(weight > 0).select(left.alias("left"), "open_weight")
+    to_share, open_weight = tries.orderBy(F.desc(F.col("left") / F.col("open_weight")), "left").first() or (0.0, 1.0)
+    return sources.withColumn("target", F.least(size * max_epochs, weight * to_share / open_weight))
 
 
-def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
-    """For each `slot`, the `stream` that fills it and that stream's `block`, counted from 0.
+def schedule(streams: DataFrame, lines_per_run: int = LINES_PER_RUN) -> DataFrame:
+    """For rows of `stream` and `blocks`: each `slot`, the `stream` that fills it and its `block`, counted from 0.
 
-    The points are kept on a grid with one line per slot. Every line is then hit once, and stream `s` gets exactly
-    `blocks[s]` slots.
+    The points are kept on a grid with one line per slot, and the cumulative weights tell whose each line is. Every
+    line is hit once, so a stream gets exactly as many slots as it has blocks.
     """
-    slots = sum(blocks)
+    spark = streams.sparkSession
+    slots = streams.agg(F.sum("blocks")).first()[0] or 0
     point = F.col("slot").cast("decimal(20)") * _golden_stride(slots) % max(slots, 1)
-    points = spark.range(slots).toDF("slot").withColumn("point", point.cast("double"))
+    points = spark.range(slots).toDF("slot").withColumn("point", point.cast("long"))
 
-    streams = [stream for stream, count in enumerate(blocks) if count]
-    splits = [-math.inf, 0, *accumulate(blocks[stream] for stream in streams), math.inf]
-    drawn = Bucketizer(splits=splits, inputCol="point", outputCol="part").transform(points)
-    parts = literal_frame(spark, list(enumerate(streams, 1)), "part double, stream int")
-    filled = drawn.join(F.broadcast(parts), "part").select("slot", "stream")
+    parts = running_totals(streams.where("blocks > 0"), ["stream"], {"end": F.col("blocks")})
+    end, first = F.col("end"), F.col("first")
+    runs = parts.withColumn("first", F.explode(F.sequence(end - F.col("blocks"), end - 1, F.lit(lines_per_run))))
+    line = F.explode(F.sequence(first, F.least(first + lines_per_run, end) - 1))
+    lines = runs.repartition(parallelism(spark), "first").select("stream", line.alias("point"))
+
+    filled = materialize(points.join(lines.hint("merge"), "point").select("slot", "stream"))
     ranked = running_totals(filled, ["slot"], {"rank": F.lit(1)}, by=["stream"])
     return ranked.select("slot", "stream", (F.col("rank") - 1).alias("block"))
 
@@ -156,11 +158,21 @@ def _golden_stride(slots: int) -> int:
     return min((stride for stride in nearby if math.gcd(stride, slots) == 1), key=unevenness)
 
 
-def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
-    rows = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise JobError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    return dict(sorted(rows, key=lambda row: (row.source is None, row.source)))
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add the `weight` of each source, by its name or by its `stream`, counted from 1."""
+    if not isinstance(weights, Mapping):
+        place = ((F.col("stream") - 1) % len(weights)).cast("int")
+        return sources.withColumn("weight", F.get(F.lit([float(weight) for weight in weights]), place))
+    rows = [(name, float(weight)) for name, weight in weights.items()]
+    stated = literal_frame(sources.sparkSession, rows, "source string, weight double")
+    return _join_sources(sources, stated, "left").fillna(0.0, ["weight"])
+
+
+def _join_sources(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the few numbers that a written table holds for each `source`, the null one included."""
+    named = per_source.withColumnRenamed("source", "name")
+    lookup = broadcast_if_small(named, F.zeroifnull(F.octet_length("name")) + 64)
+    return rows.join(lookup, F.col("source").eqNullSafe(F.col("name")), how).drop("name")
 
 
 def _blocks(planned: DataFrame, block_size: int, seed: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Picking documents by id without moving their texts, where the list of ids allows it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.execution import materialize
@@ -9,9 +9,10 @@ from casesift.execution import materialize
 BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(written: DataFrame, row_bytes: int) -> DataFrame:
-    """A written table of fixed-width rows, marked for broadcast if counting them shows that it is small."""
-    return F.broadcast(written) if written.count() * row_bytes <= BROADCAST_BYTES else written
+def broadcast_if_small(written: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """A written table, marked for broadcast if adding up the bytes of its rows shows that it is small."""
+    total = written.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
+    return F.broadcast(written) if total <= BROADCAST_BYTES else written
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from casesift.execution import literal_frame
+from casesift.llm import selection
 from casesift.llm.jobs import source_mixture
 from casesift.llm.mixing import capped_targets, mix_sources, schedule
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, with_clashing_columns, words
@@ -35,14 +36,48 @@ def rows():
     return made + [(1000 + number, text, "odd") for number, text in enumerate(ODD_TEXTS)] + [(2000, "", "blank")]
 
 
+def targets_of(spark, sources, share=1.0):
+    rows = [(stream, size, float(weight)) for stream, (size, weight) in enumerate(sources)]
+    table = literal_frame(spark, rows, "stream long, source_size long, weight double")
+    return [row.target for row in sorted(capped_targets(table, share, 3).collect())]
+
+
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 3)), max_size=12))
-def test_targets_equal_resharing_the_excess_until_none_is_left(sources):
-    assert capped_targets(sources, Fraction(sum(size for size, _ in sources)), 3) == reshared_targets(sources)
+@example([(1, 3), (100, 3), (60, 1), (1000, 1), (0, 2)])
+def test_targets_equal_resharing_the_excess_until_none_is_left(spark, sources):
+    assert targets_of(spark, sources) == [float(target) for target in reshared_targets(sources)]
+
+
+def test_targets_stop_at_the_epoch_limit_when_more_is_asked_than_the_weighted_sources_hold(spark):
+    assert targets_of(spark, [(10, 1), (100, 0), (5, 2)], share=2.0) == [30, 0, 15]
+    assert targets_of(spark, [(10, 1), (20, 0), (10, 3)], share=0.5) == [5, 0, 15]
+    assert targets_of(spark, [(10, 0)]) == [0]
+
+
+@pytest.mark.parametrize("weights", [[], [1, -1], {"web": float("nan")}])
+def test_unusable_weights_are_refused(spark, weights):
+    with pytest.raises(ValueError, match="weight"):
+        mix_sources(literal_frame(spark, [], DOCUMENTS), weights)
+
+
+def test_sources_too_many_to_broadcast_get_their_targets(spark, cluster_plans, monkeypatch):
+    monkeypatch.setattr(selection, "BROADCAST_BYTES", 0)
+    source = "IF(id % 3 = 0, NULL, format_string('host%06d', id)) AS source"
+    documents = spark.range(180_000).selectExpr("id AS doc_id", "repeat('w ', int(id % 7) + 1) AS text", source)
+    mixture = mix_sources(documents, [1, 2, 3])
+    usage = mixture.usage().toPandas()
+
+    totals = usage.groupby("source", dropna=False)[["size", "taken"]].sum()
+    targets = reshared_targets([(size, number % 3 + 1) for number, size in enumerate(totals["size"].tolist())])
+    assert len(targets) == 120_001 and totals["taken"].tolist() == [round(target) for target in targets]
+    assert mixture.resample(documents).count() == np.floor(usage["taken"] / usage["size"] + 0.5).sum()
 
 
 @pytest.mark.parametrize("blocks", [[5000, 0, 3000, 1, 1999], [1], [2, 2]])
 def test_every_prefix_of_the_schedule_has_the_wanted_proportions(spark, cluster_plans, blocks):
-    slots = schedule(spark, blocks).toPandas().sort_values("slot")
+    streams = literal_frame(spark, list(enumerate(blocks)), "stream long, blocks long")
+    slots = schedule(streams, lines_per_run=1000).toPandas().sort_values("slot")
     assert list(slots.slot) == list(range(sum(blocks)))
     for stream, count in enumerate(blocks):
         assert list(slots.block[slots.stream == stream]) == list(range(count))
