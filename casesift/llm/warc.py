@@ -5,9 +5,10 @@ others become revisit records that name it. Reading joins the revisits to their
 """
 
 import gzip
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +17,25 @@ from casesift.frames import lookup_join
 from casesift.llm.warc_format import RECORD_SCHEMA, format_record, parse_archive
 from casesift.tasks import flat_map, travels_with_tasks
 
+# One task reads a whole archive, so this also bounds what a reader holds.
+ARCHIVE_BYTES = 32 << 20
+# Spark cuts files by a count of rows. Records are handed to it in bundles of equal size, this many to a file.
+BUNDLES_PER_ARCHIVE = 16
 
-def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0, date: datetime | None = None) -> None:
+
+def write_archives(
+    pages: DataFrame,
+    folder: str,
+    *,
+    min_bytes: int = 0,
+    date: datetime | None = None,
+    archive_bytes: int = ARCHIVE_BYTES,
+) -> None:
     """Write a record with fresh headers for each row of `page_id`, `url` and `html` into a new folder.
 
-    Every part file is a gzipped archive with one member per record. Payloads under `min_bytes` are always stored.
-    `date` is the time stated in the records, by default now.
+    Every part file is a gzipped archive with one member per record. However large a partition is, no file exceeds
+    `archive_bytes`, unless it has a record of more than a sixteenth of that. Payloads under `min_bytes` are always
+    stored. `date` is the time stated in the records, by default now.
 
     A null html is the empty payload, a null url `about:blank`, and a null id the smallest. Characters that a header
     cannot hold are percent-encoded. Rows that tie for the largest id are all responses, and a repeated row is written
@@ -36,11 +50,15 @@ def write_archives(pages: DataFrame, folder: str, *, min_bytes: int = 0, date: d
     headers = materialize(captures.where(F.length("payload") >= min_bytes).drop("payload"))
     planned = lookup_join(captures, _revisits(headers), ["page", "content"], "left")
 
-    def as_line(page: dict, payload: bytes, original: dict | None) -> Iterator[tuple[bytes]]:
-        yield (_without_final_zero(format_record(page, payload, original, stamp)),)
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+        members = (format_record(*row, stamp) for row in rows)
+        for bundle in _bundles(members, archive_bytes // BUNDLES_PER_ARCHIVE):
+            yield pa.record_batch({"line": [_without_final_zero(bundle)]})
 
-    lines = flat_map(planned.select("page", "payload", "original"), as_line, "line binary")
-    lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    lines = planned.select("page", "payload", "original").mapInArrow(as_lines, "line binary")
+    writer = lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", BUNDLES_PER_ARCHIVE)
+    writer.text(folder, compression="none", lineSep="\0")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,13 +93,25 @@ def _revisits(headers: DataFrame) -> DataFrame:
     return repeated.where(~F.col("page.page_id").eqNullSafe(F.col("original.page_id"))).distinct()
 
 
-def _without_final_zero(member: bytes) -> bytes:
-    """Prepare a gzip member for Spark's text writer, which puts a separator, here a zero byte, after each value.
+def _bundles(members: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Consecutive members joined up to `size` bytes. A larger member is a bundle by itself."""
+    bundle = bytearray()
+    for member in members:
+        if bundle and len(bundle) + len(member) > size:
+            yield bytes(bundle)
+            bundle.clear()
+        bundle += member
+    if bundle:
+        yield bytes(bundle)
+
+
+def _without_final_zero(members: bytes) -> bytes:
+    """Prepare gzip members for Spark's text writer, which puts a separator, here a zero byte, after each value.
 
     That writer reaches every file system and commits only whole tasks. A member ends with the high byte of its
-    length, which is zero below 16 MB; a longer one is followed by an empty member.
+    length, which is zero below 16 MB; a longer one at the end is followed by an empty member.
     """
-    return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
+    return (members if members.endswith(b"\0") else members + gzip.compress(b"", mtime=0))[:-1]
 
 
 travels_with_tasks(__name__)

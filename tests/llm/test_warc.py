@@ -86,6 +86,15 @@ def test_each_record_is_a_gzip_member_with_consistent_headers(spark, tmp_path):
         assert original["WARC-Target-URI"] == revisit["WARC-Refers-To-Target-URI"]
 
 
+def test_one_large_partition_is_cut_into_whole_archives_of_bounded_size(spark, tmp_path):
+    pages = [(number, None, hashlib.shake_128(bytes(number)).hexdigest(number + 1)) for number in range(600)]
+    write_archives(literal_frame(spark, pages, PAGES).coalesce(1), f"{tmp_path}/warc", archive_bytes=64_000)
+    sizes = [path.stat().st_size for path in (tmp_path / "warc").glob("part-*")]
+    assert sum(sizes) > 5 * 64_000 and 48_000 < max(sizes) <= 64_000
+    stored = read_archives(spark, f"{tmp_path}/warc").select("page_id", "payload")
+    assert_rows(stored, [(page, html.encode()) for page, _, html in pages])
+
+
 def test_a_dangling_revisit_gets_nulls_and_a_torn_archive_is_named(spark, tmp_path):
     record = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(record)
