@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casesift.execution import materialize, new_folder, temporary_intermediates
-from casesift.frames import lookup_join
+from casesift.frames import lookup_join, rows_from_columns
 from casesift.llm.selection import broadcast_if_small, distinct_by_id, without_ids
 from casesift.llm.set_profiles import set_profiles
 from casesift.llm.shingles import LEVEL_SHIFT
@@ -86,6 +86,20 @@ class JaccardJoin:
         links = verified_links(tiles, self._texts, self._width, self._threshold)
         return links.groupBy("a", "b").agg(F.max("similarity").alias("similarity"))
 
+    def link_counts(self) -> DataFrame:
+        """For every row its `doc_id` and `n_links`, the number of other documents that it is linked with.
+
+        Copies are counted and never paired: a link between two representatives stands for all members of both. Where
+        an id has several different texts, it counts once under each of its representatives.
+        """
+        members = materialize(self.membership())
+        sizes = materialize(members.distinct().groupBy(F.col("representative").alias("other")).count())
+        ends = [{"representative": F.col(own), "other": F.col(other)} for own, other in ("ab", "ba")]
+        across = materialize(self.links()).select(rows_from_columns(*ends)).join(sizes, "other")
+        partners = across.select("representative", "count").union(sizes.select("other", F.col("count") - 1))
+        totals = partners.groupBy("representative").agg(F.sum("count").alias("n_links"))
+        return lookup_join(members, totals, "representative").select("doc_id", "n_links")
+
     def _merge(self, tiles: DataFrame) -> DataFrame:
         return merged_labels(tiles, self._texts, self._width, self._threshold)
 

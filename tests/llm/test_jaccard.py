@@ -1,6 +1,7 @@
 """The similarity join against comparing all pairs of shingle sets."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -72,6 +73,14 @@ def test_no_link_is_missed_or_invented_however_neighbourhoods_are_cut(spark, tex
     assert_rows(join.links(), [(a, b, value) for a, b, value in links if (first[a], first[b]) == (a, b)])
 
 
+def test_link_counts_include_every_copy_of_every_partner(spark, texts):
+    texts = texts + texts[:100]
+    links = all_links([shingles(text, 5) for text in texts], 0.8)
+    counts = Counter(end for a, b, _ in links for end in (a, b))
+    join = JaccardJoin(documents_of(spark, texts), slice_weight=30_000)
+    assert_rows(join.link_counts(), [(number, counts[number]) for number in range(len(texts))])
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("abAB é\n\x1f", max_size=25), min_size=1, max_size=8), st.integers(1, 4))
 def test_shingle_keys_overlap_like_the_shingles(texts, width):
@@ -109,4 +118,5 @@ def test_one_id_of_each_group_stays_with_null_and_repeated_ids(spark, cluster_pl
 
 
 def test_no_documents_give_no_rows(spark):
-    assert JaccardJoin(documents_of(spark, [])).components().isEmpty()
+    join = JaccardJoin(documents_of(spark, []))
+    assert join.components().isEmpty() and join.link_counts().isEmpty()
