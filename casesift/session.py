@@ -1,7 +1,9 @@
 """Spark sessions tuned for these jobs. Every job also runs on a session that was built elsewhere."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,10 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# For each session and setting that `default_settings` has applied, how many open blocks rely on it.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_open_blocks_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` out under spark-submit."""
@@ -41,13 +47,23 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those SQL settings that the session leaves unset."""
-    applied = _set_missing(spark, settings)
+    """Apply, for the length of the block, those SQL settings that the session leaves unset.
+
+    Threads share a session's settings, so where their blocks overlap a setting stays until the last of them ends.
+    """
+    with _open_blocks_lock:
+        applied = _set_missing(spark, settings)
+        held = [key for key in settings if key in applied or _open_blocks[spark, key]]
+        _open_blocks.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _open_blocks_lock:
+            for key in held:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)
 
 
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
