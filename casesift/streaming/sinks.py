@@ -5,6 +5,7 @@ writes a folder of its own, `batch=<id>`, so a repeat replaces its earlier attem
 see only the folders that were finished.
 """
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
@@ -28,6 +29,7 @@ STATE_SETTINGS = {
 }
 
 BATCH_PREFIX = "batch="
+MERGED_PREFIX = "merged="
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -76,9 +78,12 @@ class BatchFolders:
         rows.write.mode("overwrite").options(**paths.MARK_FINISHED).parquet(self._folder(batch_id))
 
     def _load(self, batch_ids: Sequence[int]) -> DataFrame:
-        if batch_ids:
+        return self._scan(list(map(self._folder, batch_ids)))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*map(self._folder, batch_ids))
+            return reader.parquet(*folders)
         if self.schema:
             return literal_frame(self.spark, [], self.schema)
         raise MissingInputError(f"no finished batch in {self.path}")
@@ -94,7 +99,7 @@ class BatchFolders:
 
 
 class AppendTable(BatchFolders):
-    """A table to which every batch adds its rows. Its batch folders are the table, so none of them may expire."""
+    """A table to which every batch adds its rows. A batch folder must not expire until `compact` has merged it."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch."""
@@ -102,11 +107,39 @@ class AppendTable(BatchFolders):
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        finished = self._finished()
+        merged, covered = self._merged()
+        return self._scan([*merged, *self._batch_folders(self._finished()[covered:])])
+
+    def compact(self) -> range:
+        """Merge the batches since the last compaction into few large files, and return the ids of all merged batches.
+
+        Their `batch=` folders are then spare, though nothing is removed here. Each row is rewritten once. The stream
+        may keep running, because its newest finished batch, which it could still repeat, is left out. A compaction
+        that was stopped is ignored. Run only one at a time.
+        """
+        _, covered = self._merged()
+        due = self._finished()[covered:-1]
+        if due:
+            writer = self._scan(self._batch_folders(due)).hint("rebalance").write.options(**paths.MARK_FINISHED)
+            writer.parquet(f"{self.path}/{MERGED_PREFIX}{due[0]}-{due[-1]}-{uuid.uuid4().hex}")
+        return range(covered + len(due))
+
+    def _merged(self) -> tuple[list[str], int]:
+        """The finished merged folders that follow one another from batch 0, and how many batches they hold."""
+        names = [name for name in paths.child_names(self.spark, self.path) if name.startswith(MERGED_PREFIX)]
+        spans = sorted((*map(int, name.removeprefix(MERGED_PREFIX).split("-")[:2]), name) for name in names)
+        folders, covered = [], 0
+        for first, last, name in spans:
+            if first == covered and paths.is_finished(self.spark, f"{self.path}/{name}"):
+                folders.append(f"{self.path}/{name}")
+                covered = last + 1
+        return folders, covered
+
+    def _batch_folders(self, batch_ids: Sequence[int]) -> list[str]:
         present = set(paths.child_names(self.spark, self.path))
-        if lost := [batch_id for batch_id in finished if f"{BATCH_PREFIX}{batch_id}" not in present]:
-            raise MissingInputError(f"{self.path} has lost the batches {lost[:10]}; an append table must not expire")
-        return self._load(finished)
+        if lost := [batch_id for batch_id in batch_ids if f"{BATCH_PREFIX}{batch_id}" not in present]:
+            raise MissingInputError(f"{self.path} has lost the batches {lost[:10]}; unmerged ones must not expire")
+        return list(map(self._folder, batch_ids))
 
 
 @dataclass(frozen=True)
