@@ -71,6 +71,34 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summarize_steps(score_steps(scored, by), by)
 
 
+def roc_area(steps: DataFrame) -> DataFrame:
+    """The area under the ROC curve of ungrouped `score_steps`, with DeLong's standard error.
+
+    The area is the chance that a positive outscores a negative, a tie counting half. No pairs are formed: each step
+    knows what share of the other class its rows are rightly ordered against. The area is null without both classes,
+    and the error without two rows of each.
+    """
+    positives, negatives = F.col("positives"), F.col("reports") - F.col("positives")
+    found, all_positives = F.col("true_positives"), F.col("true_positives_total")
+    false_alarms, all_negatives = F.col("flagged") - found, F.col("flagged_total") - all_positives
+    negatives_below = F.try_divide(all_negatives - false_alarms + negatives / 2, all_negatives)
+    positives_above = F.try_divide(found - positives / 2, all_positives)
+
+    def mean(value: Column, rows: Column) -> Column:
+        return F.try_divide(F.sum(rows * value), F.sum(rows))
+
+    def variance_of_mean(value: Column, rows: Column) -> Column:
+        return F.try_divide(F.abs(mean(value**2, rows) - mean(value, rows) ** 2), F.sum(rows) - 1)
+
+    variance = variance_of_mean(negatives_below, positives) + variance_of_mean(positives_above, negatives)
+    return steps.agg(
+        sum_or_zero("reports").alias("report_count"),
+        sum_or_zero(positives).alias("positives"),
+        mean(negatives_below, positives).alias("roc_auc"),
+        F.sqrt(variance).alias("standard_error"),
+    )
+
+
 def thresholds_for_recall(steps: DataFrame, percentages: Sequence[int]) -> DataFrame:
     """For each wanted recall, the first of the `score_steps` that reaches it. The comparison is in integers."""
     found, total = F.col("true_positives"), F.col("true_positives_total")

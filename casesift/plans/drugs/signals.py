@@ -5,18 +5,24 @@ Drugs and reactions are compared in upper case without outer spaces, and a repor
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casesift.execution import materialize
 from casesift.frames import lookup_join
+from casesift.functions.codes import encode_sex
 from casesift.functions.dates import quarter_number
 from casesift.functions.numbers import sum_or_zero
 from casesift.operators.baskets import Baskets, drug_items, reaction_items
+from casesift.operators.features import consolidate_patients
 from casesift.sources.tables import read_table, read_tables
 
 # A sketch has 2^12 registers, for a standard error of 1.6%.
 SKETCH_BITS = 12
+# Patients are alike if they have the same sex code and lie between the same of these ages.
+AGE_BORDERS = (18, 45, 65)
+# Standard errors to either side of a 95% confidence interval.
+CONFIDENCE_WIDTH = 1.96
 
 
 def drug_reaction_signals(spark: SparkSession, data_dir: str, *, min_reports: int = 3) -> DataFrame:
@@ -47,6 +53,63 @@ def shrunk_signal_scores(spark: SparkSession, data_dir: str, *, min_reports: int
     return scored.withColumn("is_signal", F.col("lower_bound") > 0)
 
 
+def adjusted_signal_scores(spark: SparkSession, data_dir: str, *, min_reports: int = 3) -> DataFrame:
+    """Score pairs like `shrunk_signal_scores`, but against what patients of the same sex and age report.
+
+    A drug for the old and a complaint of the old then raise no signal merely by sharing their patients. Reports
+    without usable demographics form a stratum of their own. The strata are few, so the counts of each drug and each
+    reaction are one small map, and a pair meets each of them in a single row.
+    """
+    patients = consolidate_patients(read_table(spark, data_dir, "patients"))
+    age_band = sum((F.col("patient_age") >= border).cast("int") for border in AGE_BORDERS)
+    stratum = F.concat_ws("/", encode_sex(F.col("patient_sex")), age_band).alias("stratum")
+    reports = _stored_ids(spark, data_dir).join(patients, "report_id", "left").select("report_id", stratum)
+    baskets = _suspects_and_reactions(spark, data_dir, reports, every_kind=True)
+
+    def as_map(counts: DataFrame, kind: str, value: Column) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("stratum", value)))
+        return counts.groupBy(kind).agg(F.map_from_entries(entries).alias(f"{kind}s"))
+
+    drugs, reactions = (baskets.mentions(kind).groupBy(kind, "stratum").count() for kind in ("drug", "reaction"))
+    strata = baskets.sizes("drug").groupBy("stratum").agg(F.count("*").alias("all_reports"))
+    rates = as_map(lookup_join(reactions, strata, "stratum"), "reaction", F.col("count") / F.col("all_reports"))
+    pairs = _count_pairs(baskets.pairs("drug", "reaction", min_reports)).where(F.col("report_count") >= min_reports)
+    joined = lookup_join(lookup_join(pairs, as_map(drugs, "drug", F.col("count")), "drug"), rates, "reaction")
+
+    by_stratum = F.map_values(F.map_zip_with("drugs", "reactions", lambda _, uses, rate: F.zeroifnull(uses * rate)))
+    expected = F.aggregate(by_stratum, F.lit(0.0), lambda total, part: total + part)
+    scored = joined.withColumns(_information(expected)).withColumn("is_signal", F.col("lower_bound") > 0)
+    return scored.select(*pairs.columns, "expected_count", "information_component", "lower_bound", "is_signal")
+
+
+def sex_specific_reactions(spark: SparkSession, data_dir: str, *, min_reports: int = 3) -> DataFrame:
+    """Compare how often women and men report each reaction to a suspect drug, to find risks that pooling hides.
+
+    The odds ratio is above 1 where women report it more, and comes with its 95% confidence interval. Half a report is
+    added to each cell, so a reaction that only one sex reports has a ratio too. Only reports with usable demographics
+    and a known sex count, and only drugs that are suspected for both sexes.
+    """
+    patients = consolidate_patients(read_table(spark, data_dir, "patients"))
+    sexes = patients.select("report_id", encode_sex(F.col("patient_sex")).alias("sex")).where("sex IN (0, 1)")
+    reports = sexes.join(_stored_ids(spark, data_dir), "report_id")
+    baskets = _suspects_and_reactions(spark, data_dir, reports, every_kind=True)
+
+    def by_sex(suffix: str) -> list[Column]:
+        is_male = F.col("sex") == 1
+        return [F.count_if(~is_male).alias(f"female_{suffix}"), F.count_if(is_male).alias(f"male_{suffix}")]
+
+    exposed = baskets.mentions("drug").groupBy("drug").agg(*by_sex("reports"))
+    reported = baskets.pairs("drug", "reaction", min_reports).withColumnsRenamed({"a": "drug", "b": "reaction"})
+    women, men = F.col("female_count"), F.col("male_count")
+    pairs = reported.groupBy("drug", "reaction").agg(*by_sex("count")).where(women + men >= min_reports)
+
+    cells = [cell + 0.5 for cell in (women, F.col("female_reports") - women, men, F.col("male_reports") - men)]
+    ratio = cells[0] / cells[1] / (cells[2] / cells[3])
+    margin = F.exp(CONFIDENCE_WIDTH * F.sqrt(sum(1 / cell for cell in cells)))
+    compared = lookup_join(pairs, exposed.where("female_reports > 0 AND male_reports > 0"), "drug")
+    return compared.withColumns({"odds_ratio": ratio, "lower_bound": ratio / margin, "upper_bound": ratio * margin})
+
+
 def signal_onsets(spark: SparkSession, data_dir: str, *, min_reports: int = 3) -> DataFrame:
     """Tell when each signal could first have been raised, and how many reports of the pair came in after that.
 
@@ -152,12 +215,15 @@ def _pairs_with_margins(spark: SparkSession, data_dir: str, min_reports: int) ->
 
 def _with_information(pairs: DataFrame) -> DataFrame:
     """Replace the margins by the `expected_count`, the `information_component` and its `lower_bound`."""
-    observed = F.col("report_count") + 0.5
     expected = F.col("drug_reports") / F.col("all_reports") * F.col("reaction_reports")
+    return pairs.withColumns(_information(expected)).drop("drug_reports", "reaction_reports", "all_reports")
+
+
+def _information(expected: Column) -> dict[str, Column]:
+    observed = F.col("report_count") + 0.5
     information = F.log2(observed / (expected + 0.5))
     lower_bound = information - 3.3 * observed**-0.5 - 2 * observed**-1.5
-    scores = {"expected_count": expected, "information_component": information, "lower_bound": lower_bound}
-    return pairs.withColumns(scores).drop("drug_reports", "reaction_reports", "all_reports")
+    return {"expected_count": expected, "information_component": information, "lower_bound": lower_bound}
 
 
 def _count_pairs(pairs: DataFrame, *by: str) -> DataFrame:

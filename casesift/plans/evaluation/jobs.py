@@ -39,6 +39,14 @@ def pr_area_and_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ranking_quality(_labelled_scores(spark, data_dir)).select("pr_auc", "baseline", "lift")
 
 
+def roc_area_and_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the exact area under the ROC curve and its standard error, to tell a real change in quality from noise.
+
+    Unlike average precision it does not depend on the share of severe reports, so periods can be compared by it.
+    """
+    return metrics.roc_area(metrics.score_steps(_labelled_scores(spark, data_dir)))
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall and F1 of alerts for each class, with accuracy and the plain and weighted averages."""
     return metrics.class_report(metrics.confusion_counts(_labelled_scores(spark, data_dir)))

@@ -22,11 +22,14 @@ DEFINED_WHEN_EMPTY = [
     "pr_curve",
     "average_precision",
     "pr_area_and_lift",
+    "roc_area_and_error",
     "classification_report",
     "recall_thresholds",
     "review_workload_gains",
     "watchlist_exposure",
     "frequent_drug_combinations",
+    "adjusted_signal_scores",
+    "sex_specific_reactions",
     "refresh_feature_matrix",
     "duplicate_case_groups",
     "stream_daily_intake",

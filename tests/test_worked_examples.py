@@ -47,6 +47,40 @@ def test_reporting_and_odds_ratios_of_a_two_by_two_table(spark, tmp_path):
     assert_rows(signals.drug_reaction_signals(spark, cases_folder(tmp_path, cases)), expected)
 
 
+def test_a_signal_that_rests_only_on_age_vanishes_among_like_patients(spark, tmp_path):
+    # All the old report X, whatever they take, and only the old take A.
+    cases = [case("A", "X", age=80.0)] * 20 + [case("B", "X", age=80.0)] * 2 + [case("B", "Y", age=None)] * 88
+    data_dir = cases_folder(tmp_path, cases)
+    columns = "drug", "reaction", "report_count", "expected_count", "is_signal"
+    crude = signals.shrunk_signal_scores(spark, data_dir).where("drug = 'A'")
+    assert_rows(crude.select(*columns), [("A", "X", 20, 20 * 22 / 110, True)])
+    adjusted = signals.adjusted_signal_scores(spark, data_dir)
+    assert_rows(adjusted.select(*columns), [("A", "X", 20, 20.0, False), ("B", "Y", 88, 88.0, False)])
+
+
+def test_a_reaction_that_only_women_report_has_a_finite_odds_ratio(spark, tmp_path):
+    cases = [case("A", "X", sex=sex) for sex in "22F0"] + [case("A", "Y", sex="1"), case("A", "Z", sex="M")]
+    cases += [case("A", "Y", sex="2")] + [case("B", "X", sex="2")] * 3
+    ratio, margin = (3.5 / 1.5) / (0.5 / 2.5), math.exp(1.96 * math.sqrt(1 / 3.5 + 1 / 1.5 + 1 / 0.5 + 1 / 2.5))
+    result = signals.sex_specific_reactions(spark, cases_folder(tmp_path, cases))
+    assert_rows(result, [("A", "X", 3, 0, 4, 2, ratio, ratio / margin, ratio * margin)])
+
+
+@pytest.mark.parametrize(
+    ("severe", "area", "error"),
+    [
+        # The two severe reports outscore 1 and 1/2 of the others, which are outscored by 1/2, 3/4 and 1 of them.
+        ("ac", 3 / 4, math.sqrt((1 / 8) / 2 + (1 / 16) / 3)),
+        ("a", 1.0, None),
+        ("", None, None),
+    ],
+)
+def test_the_roc_area_counts_a_tie_half(spark, tmp_path, severe, area, error):
+    scores = [(key, moment("2025-01-01"), score) for key, score in zip("abcde", [0.9, 0.7, 0.5, 0.5, 0.1])]
+    data_dir = data_folder(tmp_path, risk_scores=scores, outcomes=[(key, "DE") for key in severe])
+    assert_rows(evaluation.roc_area_and_error(spark, data_dir), [(5, len(severe), area, error)])
+
+
 def test_a_signal_begins_when_its_lower_bound_passes_zero(spark, tmp_path):
     days = ["2020-01-05"] * 3 + ["2020-04-05"] * 5 + ["2021-01-01"] * 2
     data_dir = cases_folder(tmp_path, [case("A", "X", day=day) for day in days] + [case("B", "Y", day=days[3])] * 24)
