@@ -1,7 +1,11 @@
 """Merging the batches of an append table changes its files and never its rows."""
 
-from casesift.streaming.sinks import AppendTable
-from tests.support import assert_rows
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+from casesift.streaming.sinks import AppendTable, append_stream
+from casesift.streaming.sources import stream_scores
+from tests.support import add_part, assert_rows, moment
 
 
 def append(table, batch_ids):
@@ -32,3 +36,20 @@ def test_a_stopped_compaction_is_ignored_and_done_again(spark, tmp_path):
     assert_rows(table.read(), [(number,) for number in range(6)])
     assert table.compact() == range(2)
     assert_rows(table.read(), [(number,) for number in range(6)])
+
+
+def test_compacting_beside_a_running_stream_loses_and_repeats_nothing(spark, tmp_path):
+    for number in range(6):
+        add_part(tmp_path, "risk_scores", [(str(number), moment("2026-01-01"), 0.5)])
+    stream = stream_scores(spark, str(tmp_path), files_per_batch=1).select("report_id")
+    table, deadline = AppendTable(spark, f"{tmp_path}/out/ids"), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(append_stream, stream, f"{tmp_path}/out", "ids", "200 milliseconds")
+        try:
+            while table.compact() != range(5):
+                assert time.monotonic() < deadline and not job.done()
+                time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(table.read(), [(str(number),) for number in range(6)])
