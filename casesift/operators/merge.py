@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from casesift.operators.flatten import identified
 
+# A broadcast id takes about a hundred bytes of memory, once for each of the five tables.
+MAX_BROADCAST_IDS = 100_000
+
 
 def from_latest_delivery(*columns: Column | str) -> Column:
     """An aggregate: the struct of these columns in the delivery that arrived last, ties to the greater delivery id."""
@@ -27,9 +30,12 @@ def merge_tables(stored: Mapping[str, DataFrame], incoming: Mapping[str, DataFra
     """The stored tables with every incoming report in place of all rows of its id. Merging twice changes nothing.
 
     Pass `incoming` from a written table. Spark then broadcasts its ids if they are few enough, so that the stored
-    tables are not shuffled at all, and otherwise splits any hot id.
+    tables are not shuffled at all, and otherwise splits any hot id. The ids are counted, because Spark goes by their
+    share of the compressed table, by which millions of them look small.
     """
     replaced = incoming["reports"].select("report_id")
+    if replaced.count() > MAX_BROADCAST_IDS:
+        replaced = replaced.hint("merge")
     return {
         name: rows.join(replaced, "report_id", "left_anti").unionByName(incoming[name]) for name, rows in stored.items()
     }

@@ -215,7 +215,8 @@ def merge_feed_into_tables(spark: SparkSession, data_dir: str, *, output_dir: st
     children = {row_count_column(name): written[name] for name in CHILD_TABLES}
     counts = count_rows_by("report_id", {"stored": stored["reports"], "incoming": applied, **children})
     action = F.when(F.col("incoming") == 0, "kept").when(F.col("stored") == 0, "inserted").otherwise("updated")
-    described = written["reports"].join(counts, "report_id").withColumn("action", action)
+    # Both sides have a row per report, so neither may be broadcast, however well it compresses.
+    described = written["reports"].join(counts.hint("merge"), "report_id").withColumn("action", action)
     return described.select("report_id", "action", *CASE_TABLES["reports"].names[1:], *children)
 
 
