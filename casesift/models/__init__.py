@@ -1 +1 @@
-"""Severity models on MLlib. Rows stay on the executors; only fitted models and a few figures leave them."""
+"""Severity models. Rows stay on the executors; only fitted models and a few figures leave them."""

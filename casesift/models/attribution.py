@@ -4,71 +4,46 @@ Each step from a node to a child changes the share of severe reports, and that c
 the node splits on. Averaged over the trees, the share at the roots and a report's credits add up to its score.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casesift.execution import new_folder
 from casesift.models.forest import SeverityModel
+from casesift.models.trees import Tree
 from casesift.tasks import travels_with_tasks
 
 
-class Nodes(NamedTuple):
-    """The nodes of all trees, one array per field. A leaf has a negative `feature`."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    share: np.ndarray
-
-
 def with_effects(model: SeverityModel, design: DataFrame) -> DataFrame:
     """Add `score`, `base_score` and `effects`, an array in the order of the model's features, to design matrix rows."""
-    nodes = _read_nodes(design.sparkSession, model)
+    trees = model.forest.trees
 
-    def credit(inputs: pa.Array) -> pa.Array:
-        effects = _follow_paths(nodes, inputs.flatten().to_numpy().reshape(len(inputs), -1))
+    def credit(*columns: pa.Array) -> pa.Array:
+        effects = _follow_paths(trees, np.column_stack([column.to_numpy() for column in columns]))
         return pa.FixedSizeListArray.from_arrays(effects.ravel(), effects.shape[1]).cast(pa.list_(pa.float64()))
 
-    effects = F.arrow_udf(credit, "array<double>")(F.array(*model.features))
-    base_score = F.lit(float(nodes.share[nodes.roots].mean()))
+    effects = F.arrow_udf(credit, "array<double>")(*model.features)
+    base_score = F.lit(float(np.mean([tree.share[0] for tree in trees])))
     return model.score(design).withColumns({"base_score": base_score, "effects": effects})
 
 
-def _read_nodes(spark: SparkSession, model: SeverityModel) -> Nodes:
-    """MLlib shows its nodes to Python only in a saved model. Their number is bounded by the forest's setting."""
-    folder = new_folder(spark, "forest")
-    model.forest.save(folder)
-    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").orderBy("treeID", "id")
-    fields = stored.selectExpr(
-        "id",
-        "split.featureIndex",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
-        "leftChild",
-        "rightChild",
-        "impurityStats[1] / (impurityStats[0] + impurityStats[1])",
-    )
-    number, feature, threshold, left, right, share = (column.to_numpy() for column in fields.toArrow().columns)
-    root = np.arange(len(number)) - number
-    return Nodes(np.unique(root), feature, threshold, root + left, root + right, share)
-
-
-def _follow_paths(nodes: Nodes, inputs: np.ndarray) -> np.ndarray:
+def _follow_paths(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
     effects = np.zeros(inputs.shape)
-    for root in nodes.roots:
-        rows, at = np.arange(len(inputs)), np.full(len(inputs), root)
-        while (splits := nodes.feature[at] >= 0).any():
-            rows, at = rows[splits], at[splits]
-            feature = nodes.feature[at]
-            child = np.where(inputs[rows, feature] <= nodes.threshold[at], nodes.left[at], nodes.right[at])
-            effects[rows, feature] += nodes.share[child] - nodes.share[at]
-            at = child
-    return effects / len(nodes.roots)
+    for tree in trees:
+        effects += _credits(tree, inputs.shape[1]).take(tree.leaves(inputs), axis=0)
+    return effects / len(trees)
+
+
+def _credits(tree: Tree, feature_count: int) -> np.ndarray:
+    """For each node, what the steps from the root down to it credit to each feature."""
+    credits, level = np.zeros((len(tree.share), feature_count)), np.array([0])
+    while len(parents := level[tree.left[level] != level]):
+        level, parents = (tree.left[parents, None] + [0, 1]).ravel(), parents.repeat(2)
+        credits[level] = credits[parents]
+        credits[level, tree.feature[parents]] += tree.share[level] - tree.share[parents]
+    return credits
 
 
 travels_with_tasks(__name__)

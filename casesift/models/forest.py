@@ -4,28 +4,27 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass, replace
+from itertools import combinations, pairwise
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift import paths
 from casesift.errors import MissingInputError, TooFewRowsError
-from casesift.execution import cached, literal_frame
+from casesift.execution import cached, literal_frame, materialize
 from casesift.functions.codes import is_alert
+from casesift.models.growth import LABEL_COUNTS, TREE_SCHEMA, Growth, grow_trees
+from casesift.models.trees import FEATURE_BINS, Rules
+from casesift.models.voting import Forest
 from casesift.operators.features import encode_features
 from casesift.operators.sampling import Split, balanced_weights, class_sizes, per_label
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES, TRAINING_ROW_FLOOR
 
-# Share of the training rows that each tree draws, with replacement.
-BOOTSTRAP_SHARE = 0.2
+# Values that differ by less than about one part in this many may count as one when the bins are laid out.
+VALUE_RESOLUTION = 10_000
 
-# MLlib looks for splits between bins. This many give every whole year of age a bin of its own.
-FEATURE_BINS = 128
-
-# A task holds a few integers per row and tree, so this keeps it to some hundred megabytes.
+# A task that draws from profiles holds all those of its partition.
 MAX_ROWS_PER_TASK = 100_000
 
 FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
@@ -54,7 +53,7 @@ UNTUNED = ForestSetting()
 class SeverityModel:
     """A fitted forest with its setting and feature order, and the seed and cohort of the split that it learnt from."""
 
-    forest: RandomForestClassificationModel
+    forest: Forest
     setting: ForestSetting
     features: tuple[str, ...]
     split_seed: int | None = None
@@ -62,8 +61,7 @@ class SeverityModel:
 
     def score(self, design: DataFrame) -> DataFrame:
         """Add `score`, the probability of a severe outcome, and `prediction` to design matrix rows."""
-        predicted = self.forest.transform(_assembled(design, self.features))
-        scored = predicted.select(*design.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+        scored = self.forest.with_score(design, self.features)
         return scored.withColumn("prediction", is_alert(F.col("score")).cast("int"))
 
     def score_eligible(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -75,12 +73,12 @@ class SeverityModel:
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature with its share of the decrease in Gini impurity, greatest first, ties by name."""
-        shares = zip(self.features, self.forest.featureImportances.toArray().tolist())
+        shares = zip(self.features, self.forest.importances())
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in place of an earlier one. The description comes last and marks it as complete."""
-        self.forest.write().overwrite().save(f"{folder}/forest")
+        self.forest.table.write.mode("overwrite").parquet(f"{folder}/forest")
         fields = *astuple(self.setting), self.features, self.split_seed, self.cohort
         description = literal_frame(spark, [fields], DESCRIPTION_SCHEMA)
         description.write.mode("overwrite").options(**paths.MARK_FINISHED).json(f"{folder}/forest/description")
@@ -97,54 +95,49 @@ class SeverityModel:
             raise MissingInputError(f"no saved model in {folder}")
         description = spark.read.schema(DESCRIPTION_SCHEMA).json(f"{folder}/forest/description")
         *setting, features, split_seed, cohort = description.first()
-        forest = RandomForestClassificationModel.load(f"{folder}/forest")
+        # The copy keeps this model as it is when another one is saved in its place.
+        forest = Forest(materialize(spark.read.schema(TREE_SCHEMA).parquet(f"{folder}/forest")))
+        if not forest.getNumTrees:
+            raise MissingInputError(f"the model in {folder} has no table of trees; train it again")
         return cls(forest, ForestSetting(*setting), tuple(features), split_seed, cohort)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Weighted design matrix rows, held on the executors for any number of fits."""
+    """Weighted design matrix rows, with their counted `profiles` held on the executors for any number of fits."""
 
     rows: DataFrame
     seed: int
+    profiles: DataFrame
+    cuts: dict[str, np.ndarray]
+    class_weights: tuple[float, float]
 
     def fit(self, setting: ForestSetting = UNTUNED, features: Sequence[str] = MODEL_FEATURES) -> SeverityModel:
         """Fit a forest on some or all of the features."""
-        classifier = RandomForestClassifier(
-            numTrees=setting.trees,
-            maxDepth=setting.max_depth,
-            minInstancesPerNode=setting.min_leaf_rows,
-            featureSubsetStrategy=str(setting.features_per_split(len(features))),
-            impurity="gini",
-            bootstrap=True,
-            subsamplingRate=BOOTSTRAP_SHARE,
-            weightCol="weight",
-            maxBins=FEATURE_BINS,
-            seed=self.seed,
-            # Rows remember their node, instead of receiving and descending every tree again at each level.
-            cacheNodeIds=True,
-        )
-        forest = classifier.fit(_assembled(self.rows, features))
-        return SeverityModel(forest.setRawPredictionCol("").setPredictionCol(""), setting, tuple(features))
+        choices = np.array(list(combinations(range(len(features)), setting.features_per_split(len(features)))))
+        rules = Rules(self.seed % 2**64, setting.max_depth, setting.min_leaf_rows, choices, self.class_weights)
+        trees = grow_trees(self.profiles, Growth(setting.trees, rules, {name: self.cuts[name] for name in features}))
+        return SeverityModel(Forest(materialize(trees)), setting, tuple(features))
 
 
 @contextmanager
 def training_set(design: DataFrame, seed: int = DEFAULT_SEED) -> Iterator[TrainingSet]:
-    """Weight design matrix rows so that both classes count equally, and lay them out for fitting, one per report.
+    """Weight design matrix rows so that both classes count equally, and count the reports of each profile for fitting.
 
-    MLlib seeds its bootstrap by partition and row position. The layout therefore depends on the rows alone: the
-    same rows give the same draws on any cluster, and a lost partition is redrawn exactly as it was.
+    The bootstrap is seeded by partition and position. The layout therefore depends on the rows alone: the same rows
+    give the same draws on any cluster, and a lost partition is redrawn exactly as it was.
     """
     class_rows = class_sizes(design)
-    weighted = design.select(
-        "report_id",
-        *MODEL_FEATURES,
-        F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-        per_label(balanced_weights(class_rows)).alias("weight"),
-    )
-    partitions = training_partitions(sum(class_rows.values()))
-    with cached(weighted.repartition(partitions, "report_id").sortWithinPartitions("report_id")) as rows:
-        yield TrainingSet(rows, seed)
+    if not class_rows:
+        raise TooFewRowsError("there are no reports to train on")
+    weights = balanced_weights(class_rows)
+    rows = design.select("report_id", *MODEL_FEATURES, "label", per_label(weights).alias("weight"))
+    counts = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(LABEL_COUNTS)]
+    counted = materialize(rows.groupBy(*MODEL_FEATURES).agg(*counts))
+    blocks = counted.repartition(training_partitions(counted.count()), *MODEL_FEATURES)
+    class_weights = weights.get(0, 0.0), weights.get(1, 0.0)
+    with cached(blocks.sortWithinPartitions(*MODEL_FEATURES).withColumn("block", F.spark_partition_id())) as profiles:
+        yield TrainingSet(rows, seed, profiles, _feature_cuts(profiles, class_weights), class_weights)
 
 
 def fit_forest(design: DataFrame, setting: ForestSetting = UNTUNED, seed: int = DEFAULT_SEED) -> SeverityModel:
@@ -161,7 +154,7 @@ def fit_on_split(split: Split, setting: ForestSetting = UNTUNED) -> SeverityMode
 def training_partitions(row_count: int) -> int:
     """How many tasks share a fit.
 
-    Each task sends a histogram per open node, so more tasks shorten the scan but lengthen the merge. The best
+    Each task sends a part of every open node, so more tasks shorten the scan but lengthen the merge. The best
     count grows with the root of the rows, until memory demands more.
     """
     balanced = 2 ** round(math.log2(max(1.0, row_count / 8000)) / 2)
@@ -174,5 +167,22 @@ def require_trainable(row_count: int) -> None:
         raise TooFewRowsError(f"training needs more than {TRAINING_ROW_FLOOR} reports, but there are {row_count}")
 
 
-def _assembled(design: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(design)
+def _feature_cuts(profiles: DataFrame, class_weights: tuple[float, float]) -> dict[str, np.ndarray]:
+    """The borders between each feature's bins. Only the span of its values decides how many ranges are collected."""
+    values = profiles.unpivot(list(LABEL_COUNTS), list(MODEL_FEATURES), "feature", "value")
+    close = values.groupBy("feature", F.floor(F.asinh("value") * VALUE_RESOLUTION))
+    summed = close.agg(F.min("value"), F.max("value"), *map(F.sum, LABEL_COUNTS))
+    ranges = {name: [] for name in MODEL_FEATURES}
+    for name, _, lowest, highest, negatives, positives in sorted(summed.collect()):
+        ranges[name].append((lowest, highest, negatives * class_weights[0] + positives * class_weights[1]))
+    return {name: _cuts_between(own) for name, own in ranges.items()}
+
+
+def _cuts_between(ranges: Sequence[tuple[float, float, float]]) -> np.ndarray:
+    """A cut between any two ranges or, where there are too many, wherever a bin comes nearest to its due weight."""
+    due, so_far, cuts = sum(weight for *_, weight in ranges) / FEATURE_BINS, 0.0, []
+    for (_, below, weight), (above, _, next_weight) in pairwise(ranges):
+        so_far += weight
+        if len(ranges) <= FEATURE_BINS or so_far + next_weight / 2 > due * (len(cuts) + 1):
+            cuts.append((below + above) / 2)
+    return np.array(cuts)
