@@ -25,6 +25,10 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ACTIONS_AT_ONCE = 8
 
+# Grouping takes over a hundred bytes of memory for a narrow row that takes five in a file and twenty in a shuffle.
+GROUPED_TASK_ROWS = 750_000
+GROUPED_TASK_BYTES = "12m"
+
 # The folders of the intermediate tables that were created within the innermost `temporary_intermediates` block.
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
@@ -116,6 +120,22 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def bounded_tasks(*tables: DataFrame) -> Iterator[None]:
+    """Size the scans and shuffles of the block's actions by the rows of these stored tables, and not by the cores.
+
+    A task's hash tables then stay the same size however the tables grow. What the session has set itself is kept.
+    """
+    spark, tasks = tables[0].sparkSession, sum(table.count() for table in tables) // GROUPED_TASK_ROWS
+    settings = {
+        "spark.sql.files.minPartitionNum": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(tasks, parallelism(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": GROUPED_TASK_BYTES,
+    }
+    with default_settings(spark, settings):
+        yield
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work. A large one is left as it is, unshuffled.
 

@@ -3,20 +3,24 @@
 Two reports tell the same case if they agree in sex and country, nearly in age and date, and in most of their drugs and
 reactions. Comparing all reports of like patients would be quadratic, and a bulk filing makes such a block huge. So each
 report is filed under *signatures* made of its rarest items, chosen such that any two linked reports share one, and
-only reports that meet under a signature are compared. No report is ever gathered into a row.
+only reports that meet under a signature are compared.
+
+The items of an ordinary report cross one shuffle, as short codes, and stay in one row from there on. A giant report is
+never gathered into a row; it is compared item by item.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.execution import materialize
-from casesift.frames import lookup_join
+from casesift.frames import lookup_join, stack
 from casesift.functions.codes import has_valid_demographics
 from casesift.functions.numbers import ceil_div, floor_div, set_digest
 from casesift.operators.components import connected_components
-from casesift.operators.ranking import running_totals
+from casesift.operators.ranking import running_totals, top_rows
 
 MAX_AGE_GAP, MAX_DAY_GAP = 1, 30
 MIN_SHARED_ITEMS = 4
@@ -25,91 +29,176 @@ MIN_SHARED_SHARE = Fraction(2, 3)
 # Up to this many items, a report is filed under pairs of a drug and a reaction. A larger one would have too many.
 PAIRED_ITEMS = 30
 
+# A report with more items than this is a giant.
+GATHERED_ITEMS = 1000
+
+# The most used names get codes of this many base-36 digits.
+CODE_DIGITS = 3
+
+# Reports meet in cells that are this many of the greatest gaps wide, so that few of them reach into a second cell.
+CELL_GAPS = 4
+
 PATIENT = ["patient_sex", "reporter_country"]
+ITEM_LISTS = {True: "drugs", False: "terms"}
 
 
-def case_groups(reports: DataFrame, items: DataFrame) -> DataFrame:
+def case_groups(reports: DataFrame, items: DataFrame, on: Sequence[str] = ("report_id",)) -> DataFrame:
     """`report_id`, `case_id` and `group_size` of every report that is linked to another. No link is missed.
 
     `reports` has one row per id with `patient_sex`, `patient_age`, `reporter_country` and `receive_date`; `items` has
-    `report_id`, `is_drug` and `name`. A case is named after its earliest report, on a tie the smallest id.
+    `report_id`, `is_drug` and `name`. An item belongs to the report that it agrees with `on` the id and any further
+    columns. A case is named after its earliest report, on a tie the smallest id.
     """
-    items = materialize(items.select("report_id", "is_drug", "name").distinct())
-    cases = materialize(_comparable(reports, items))
-
-    # Reports that agree in everything are linked at once, and only the first of them is compared with others.
-    same = [*PATIENT, "age", "day", "digest"]
-    cases = materialize(lookup_join(cases, cases.groupBy(same).agg(F.min("node").alias("first")), same))
-    distinct = cases.where("node = first")
-    links = _verified(_candidates(_signatures(distinct, items)), items)
-
-    members = connected_components(links.union(cases.select("first", "node")))
+    on = list(on)
+    placed, items = _placed(reports, on), _coded(items.select(*on, "is_drug", "name").dropna())
+    bulky = _too_many_rows(items, on)
+    thinned = materialize(items.join(bulky, on, "left_semi").distinct())
+    giants = _too_many_rows(thinned, on)
+    ordinary = items.join(bulky, on, "left_anti").union(thinned.join(giants, on, "left_anti"))
+    cases = materialize(placed.join(_gathered(ordinary, on).hint("merge"), on))
+
+    links = _ordinary_links(cases)
+    if not giants.isEmpty():
+        large = cases.where(_can_match_more_than(GATHERED_ITEMS))
+        lists = {is_drug: large.select(*on, F.explode(name).alias("name")) for is_drug, name in ITEM_LISTS.items()}
+        listed = thinned.join(giants, on, "left_semi").join(placed.hint("merge"), on, "left_semi")
+        links = links.union(_giant_links(placed, listed.unionByName(stack(lists, "is_drug"))))
+
+    members = connected_components(links)
     sized = lookup_join(members, members.groupBy("component").agg(F.count("*").alias("group_size")), "component")
     return sized.select("node.report_id", F.col("component.report_id").alias("case_id"), "group_size")
 
 
-def _comparable(reports: DataFrame, items: DataFrame) -> DataFrame:
-    """The reports that could have a link at all, with the `size` and `digest` of their items."""
-    sets = items.groupBy("report_id").agg(
-        F.count("*").alias("size"), set_digest(F.struct("is_drug", "name")).alias("digest"), _has_both_kinds()
-    )
+def _placed(reports: DataFrame, on: list[str]) -> DataFrame:
+    """The reports whose patient and date are known, with their `age` and `day` as whole numbers."""
     known = reports.where(has_valid_demographics(F.col("patient_sex"), F.col("patient_age")))
     age, day = F.floor("patient_age").alias("age"), F.unix_date("receive_date").alias("day")
-    placed = known.select("report_id", *PATIENT, age, day)
-    cases = placed.dropna().join(sets.where(F.col("has_both") & (F.col("size") >= MIN_SHARED_ITEMS)), "report_id")
-    return cases.withColumn("node", F.struct("day", "report_id"))
+    return known.select(*on, *PATIENT, age, day).dropna()
+
+
+def _coded(items: DataFrame) -> DataFrame:
+    """Rename the items one to one, so that common names are short and rarer ones sort after them."""
+    uses = items.groupBy("is_drug", "name").count()
+    common = top_rows(uses, [F.desc("count"), "is_drug", "name"], 36**CODE_DIGITS - 1, "rank")
+    code = F.lpad(F.conv(F.col("rank").cast("string"), 10, 36), CODE_DIGITS, "0")
+    codes = materialize(common.select("is_drug", "name", code.alias("code")))
+    coded = items.join(F.broadcast(codes), ["is_drug", "name"], "left")
+    return coded.withColumn("name", F.coalesce("code", F.concat(F.lit("~"), "name"))).select(items.columns)
 
 
-def _signatures(cases: DataFrame, items: DataFrame) -> DataFrame:
-    """The cases with each of their signatures.
+def _too_many_rows(items: DataFrame, on: list[str]) -> DataFrame:
+    return materialize(items.groupBy(on).count().where(F.col("count") > GATHERED_ITEMS).select(on))
 
-    A report's `slack` is how many of its items a linked report can lack. With drugs and reactions each in order of
-    rarity, all items before the first shared drug and before the first shared reaction are lacking, so the places of
-    these two add up to no more than the slack.
+
+def _gathered(items: DataFrame, on: list[str]) -> DataFrame:
+    """The reports that could have a link at all, with their `drugs` and `terms`, rarest first, and their `size`."""
+
+    def names(is_drug: bool) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("is_drug") == is_drug, F.col("name"))), asc=False)
+
+    lists = items.groupBy(on).agg(*[names(is_drug).alias(name) for is_drug, name in ITEM_LISTS.items()])
+    drugs, terms = F.size("drugs"), F.size("terms")
+    comparable = (drugs > 0) & (terms > 0) & (drugs + terms >= MIN_SHARED_ITEMS)
+    return lists.where(comparable).withColumn("size", drugs + terms)
+
+
+def _ordinary_links(cases: DataFrame) -> DataFrame:
+    """The links among gathered reports.
+
+    With drugs and reactions each in order of rarity, all items before the first shared drug and before the first
+    shared reaction are lacking in the other report, so the places of these two add up to no more than the slack.
+    """
+    distinct, copies = _without_copies(cases, ["drugs", "terms"])
+    mask = F.expr("aggregate(concat(drugs, terms), 0L, (bits, name) -> bits | shiftleft(1L, pmod(hash(name), 64)))")
+    leading = F.posexplode(F.slice("drugs", 1, _slack().cast("int") + 1)).alias("place", "name")
+    terms = F.slice("terms", 1, (_slack() - F.col("place")).cast("int") + 1)
+    paired = F.when(F.col("size") <= PAIRED_ITEMS, terms).otherwise(F.array())
+    alone = F.when(_can_match_more_than(PAIRED_ITEMS), F.array(F.lit(""))).otherwise(F.array())
+    rarest = distinct.withColumn("mask", mask).select("*", leading)
+    pairs = _candidates(rarest.withColumn("term", F.explode(F.concat(paired, alone))), distinct)
+
+    shared = [F.size(F.array_intersect(f"a.{name}", f"b.{name}")) for name in ("drugs", "terms")]
+    return _linked(pairs, *shared).union(copies)
+
+
+def _giant_links(placed: DataFrame, items: DataFrame) -> DataFrame:
+    """The links among the reports that these distinct items belong to, without gathering any of them."""
+    items = materialize(items.select("report_id", "is_drug", "name"))
+    digest, has_both = set_digest(F.struct("is_drug", "name")), F.bool_or("is_drug") & ~F.bool_and("is_drug")
+    sets = items.groupBy("report_id").agg(F.count("*").alias("size"), digest.alias("digest"), has_both.alias("mixed"))
+    sets = sets.where(F.col("mixed") & (F.col("size") >= MIN_SHARED_ITEMS))
+    distinct, copies = _without_copies(materialize(lookup_join(placed, sets, "report_id")), ["digest"])
+
+    drugs = materialize(items.where("is_drug").join(distinct, "report_id"))
+    ranked = running_totals(drugs, [F.desc("name")], {"rank": F.lit(1)}, by=["report_id"])
+    rarest = ranked.where(F.col("rank") <= _slack() + 1)
+    pairs = _candidates(rarest.withColumns({"term": F.lit(""), "mask": F.lit(0)}), distinct)
+
+    of_earlier = pairs.withColumn("report_id", F.col("a.report_id")).join(items, "report_id")
+    of_both = of_earlier.withColumn("report_id", F.col("b.report_id")).join(items, items.columns, "left_semi")
+    counts = [F.count_if(F.col("is_drug") == is_drug).alias(name) for is_drug, name in ITEM_LISTS.items()]
+    return _linked(of_both.groupBy("a", "b").agg(*counts), F.col("drugs"), F.col("terms")).union(copies)
+
+
+def _without_copies(cases: DataFrame, content: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The first of the reports that agree in everything, which alone is compared, and its links to the others."""
+    same = ["day", "age", *PATIENT, "size", *content]
+    firsts = materialize(cases.groupBy(same).agg(F.min("report_id").alias("report_id"), F.count("*").alias("copies")))
+    copied = firsts.where("copies > 1").select(*same, _node().alias("a"))
+    return firsts.drop("copies"), lookup_join(cases, copied, same).select("a", _node().alias("b"))
+
+
+def _candidates(filed: DataFrame, cases: DataFrame) -> DataFrame:
+    """The pairs of cases `a` and `b` that share a signature of `name` and `term`, and have like patients and dates.
+
+    Each item sets one bit of its report's `mask`. Two reports therefore differ in at least as many items as their
+    masks do in bits, which rules out most pairs before they are shuffled.
     """
+
+    def cells(name: str, gap: int) -> Column:
+        ends = [floor_div(end, CELL_GAPS * gap) for end in (F.col(name), F.col(name) + gap)]
+        return F.explode(F.sequence(*ends))
+
+    def gap(name: str) -> Column:
+        return F.abs(F.col(f"a.{name}") - F.col(f"b.{name}"))
+
+    # Two close reports both reach the cell of the greater age and the later day.
+    filed = filed.withColumn("age_cell", cells("age", MAX_AGE_GAP)).withColumn("day_cell", cells("day", MAX_DAY_GAP))
+    cell = F.xxhash64(*PATIENT, "name", "term", "age_cell", "day_cell")
+    filed = filed.select(cell.alias("cell"), "report_id", "day", "age", "size", "mask")
+    close = (gap("day") <= MAX_DAY_GAP) & (gap("age") <= MAX_AGE_GAP)
+    unshared = F.greatest(F.bit_count(F.col("a.mask").bitwiseXOR(F.col("b.mask"))), gap("size"))
+    may_link = _shares_enough(floor_div(F.col("a.size") + F.col("b.size") - unshared, 2))
+    met = filed.alias("a").join(filed.alias("b").hint("merge"), "cell")
+    pairs = met.where(close & may_link & (_node("a.") < _node("b."))).select(_node("a."), _node("b."))
+
+    pairs = pairs.toDF("a_node", "b_node").distinct()
+    for side in "ab":
+        whole = cases.select(_node().alias(f"{side}_node"), F.struct(*cases.columns).alias(side))
+        pairs = pairs.join(whole.hint("merge"), f"{side}_node")
+    return pairs.where(" AND ".join(f"a.{name} = b.{name}" for name in PATIENT)).select("a", "b")
+
+
+def _linked(pairs: DataFrame, shared_drugs: Column, shared_terms: Column) -> DataFrame:
+    linked = pairs.where((shared_drugs > 0) & (shared_terms > 0) & _shares_enough(shared_drugs + shared_terms))
+    return linked.select(_node("a.").alias("a"), _node("b.").alias("b"))
+
+
+def _shares_enough(shared: Column) -> Column:
+    union, share = F.col("a.size") + F.col("b.size") - shared, MIN_SHARED_SHARE
+    return (shared >= MIN_SHARED_ITEMS) & (shared * share.denominator >= union * share.numerator)
+
+
+def _slack() -> Column:
+    """How many of a report's items a linked report can lack."""
     size, share = F.col("size"), MIN_SHARED_SHARE
-    slack = size - F.greatest(ceil_div(size * share.numerator, share.denominator), F.lit(MIN_SHARED_ITEMS))
-    uses = items.groupBy("is_drug", "name").agg(F.count("*").alias("uses"))
-    limits = cases.select("report_id", size, slack.alias("slack"))
-    own = lookup_join(items, uses, ["is_drug", "name"]).join(limits, "report_id")
-    ranked = running_totals(materialize(own), ["uses", "name"], {"rank": F.lit(1)}, by=["report_id", "is_drug"])
-    rarest = ranked.withColumn("place", F.col("rank") - 1).where("place <= slack AND uses > 1")
-
-    narrow = rarest.where(size <= PAIRED_ITEMS)
-    reactions = narrow.where("NOT is_drug").selectExpr("report_id", "name AS term", "place AS term_place")
-    pairs = narrow.where("is_drug").join(reactions, "report_id").where("place + term_place <= slack")
-    singles = rarest.where(F.col("is_drug") & (size * share.denominator > PAIRED_ITEMS * share.numerator))
-    filed = pairs.select("report_id", F.xxhash64("name", "term")).union(singles.select("report_id", F.xxhash64("name")))
-    return materialize(filed.toDF("report_id", "signature").join(cases.drop("digest", "first"), "report_id"))
-
-
-def _candidates(filed: DataFrame) -> DataFrame:
-    """The pairs of an earlier `a` and a later `b` that share a signature and are close in age and date."""
-    age, day = F.col("age"), F.col("day")
-    years, days = 2 * MAX_AGE_GAP, 2 * MAX_DAY_GAP
-    case = F.struct("node", "age", "size")
-
-    def cells(lowest: Column, highest: Column, width: int) -> Column:
-        return F.explode(F.sequence(floor_div(lowest, width), floor_div(highest, width)))
-
-    earlier = filed.withColumn("age_cell", cells(age - MAX_AGE_GAP, age + MAX_AGE_GAP, years))
-    earlier = earlier.withColumn("day_cell", cells(day, day + MAX_DAY_GAP, days))
-    later = filed.withColumns({"age_cell": floor_div(age, years), "day_cell": floor_div(day, days)})
-    keys = [*PATIENT, "signature", "age_cell", "day_cell"]
-    met = earlier.select(*keys, case.alias("a")).join(later.select(*keys, case.alias("b")), keys)
-    close = f"a.node < b.node AND b.node.day - a.node.day <= {MAX_DAY_GAP} AND abs(a.age - b.age) <= {MAX_AGE_GAP}"
-    return met.where(close).select("a", "b").distinct()
-
-
-def _verified(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    of_earlier = candidates.withColumn("report_id", F.col("a.node.report_id")).join(items, "report_id")
-    of_both = of_earlier.withColumn("report_id", F.col("b.node.report_id")).join(items, items.columns, "left_semi")
-    counted = of_both.groupBy("a", "b").agg(F.count("*").alias("shared"), _has_both_kinds())
-    shared, share = F.col("shared"), MIN_SHARED_SHARE
-    most = shared * share.denominator >= (F.col("a.size") + F.col("b.size") - shared) * share.numerator
-    linked = counted.where(F.col("has_both") & (shared >= MIN_SHARED_ITEMS) & most)
-    return linked.select("a.node", "b.node").toDF("a", "b")
-
-
-def _has_both_kinds() -> Column:
-    return (F.bool_or("is_drug") & ~F.bool_and("is_drug")).alias("has_both")
+    return size - F.greatest(ceil_div(size * share.numerator, share.denominator), F.lit(MIN_SHARED_ITEMS))
+
+
+def _can_match_more_than(item_count: int) -> Column:
+    return F.col("size") * MIN_SHARED_SHARE.denominator > item_count * MIN_SHARED_SHARE.numerator
+
+
+def _node(prefix: str = "") -> Column:
+    """A report as a value that sorts by date, then id."""
+    return F.struct(*[F.col(prefix + name).alias(name) for name in ("day", "report_id")])

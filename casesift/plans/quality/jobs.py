@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize, spread
+from casesift.execution import bounded_tasks, spread
 from casesift.frames import rows_from_columns, stack, union_all
 from casesift.functions.codes import has_valid_demographics, indicator, is_severe
 from casesift.functions.documents import or_empty
@@ -77,17 +77,19 @@ def duplicate_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     a group, named after its earliest report.
     """
     reports, patients, drugs, reactions = read_tables(spark, data_dir, "reports", "patients", "drugs", "reactions")
-    stored = materialize(reports.join(consolidate_patients(patients), "report_id"))
-    filings = read_filings(spark, data_dir).join(reports, "report_id", "left_anti")
+    stored = reports.hint("merge").join(consolidate_patients(patients), "report_id")
+    filings = read_filings(spark, data_dir)
+    new_filings = filings.join(reports.hint("merge"), "report_id", "left_anti")
 
     def items(drug_rows: DataFrame, reaction_rows: DataFrame) -> DataFrame:
         kinds = {True: named_items(drug_rows, "drug_name", "name"), False: named_items(reaction_rows, "pt", "name")}
         return stack(kinds, "is_drug")
 
     filed = normalize_filings(filings)
-    stored_items = items(drugs, reactions).join(stored, "report_id", "left_semi")
-    filed_items = items(filed["drugs"], filed["reactions"])
-    return case_groups(union_all([stored, filings]), union_all([stored_items, filed_items]))
+    pooled = stack({False: stored, True: new_filings}, "is_filing")
+    pooled_items = stack({False: items(drugs, reactions), True: items(filed["drugs"], filed["reactions"])}, "is_filing")
+    with bounded_tasks(drugs, reactions, filings):
+        return case_groups(pooled, pooled_items, ["report_id", "is_filing"])
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,21 @@ def test_only_new_cases_are_merged_into_the_tables(spark, tmp_path):
     assert_rows(actions, [(1, "retold", "7"), (2, "retold", "3"), (3, "inserted", "3"), (7, "id_taken", "7")])
     drugs = sorted((row["report_id"], row["drug_name"]) for row in stored_rows(f"{tmp_path}/out", "drugs"))
     assert drugs == [("3", "c"), ("3", "d"), ("7", "A"), ("7", "B")]
+
+
+def test_no_link_is_missed_between_giant_and_ordinary_reports_or_uncoded_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(duplicates, "GATHERED_ITEMS", 8)
+    monkeypatch.setattr(duplicates, "CODE_DIGITS", 1)
+    rng = random.Random(5)
+    names = [*"123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", "~1", "~A"]
+    told = [(rng.sample(names, rng.randint(2, 8)), rng.sample(names, rng.randint(1, 5))) for _ in range(40)]
+
+    def retold(items):
+        return [name for name in items if rng.random() < 0.9] * rng.choice([1, 1, 3])
+
+    filings = [filing(number, *map(retold, told[number % 40]), day=rng.choice([0, 25, 50])) for number in range(160)]
+    orphans = [(str(number), name, "C") for number in range(0, 160, 4) for name in ("no", "report", "stored")]
+    data_dir = data_folder(tmp_path, case_filings=filings, drugs=orphans)
+    groups = duplicate_case_groups(spark, data_dir)
+    assert 80 < groups.count() < 160
+    assert_matches_sql(groups, "duplicate_case_groups", data_dir)
