@@ -10,7 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_ROWS = 10_000
-BATCH_BYTES = 32 << 20
+
+# A worker holds a batch several times over: as Python values, in Arrow's growing buffers, and while it is sent.
+BATCH_BYTES = 2 << 20
 
 
 def travels_with_tasks(module_name: str) -> None:
