@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize, new_folder, releases_intermediates
+from casesift.execution import bounded_tasks, materialize, new_folder, releases_intermediates
 from casesift.functions.codes import age_band, burden_band, encode_sex, indicator, is_severe
 from casesift.operators.features import consolidate_patients, measure_burden, report_features
 from casesift.operators.merge import compare_versions, latest_by
@@ -53,7 +53,8 @@ def build_feature_matrix(
     if consolidate_patients(patients).join(reports, "report_id", "left_semi").isEmpty():
         log.warning("no report in %s has usable demographics; nothing was written", data_dir)
         return matrix.limit(0)
-    written = write_table(matrix, output_dir, MATRIX_TABLE)
+    with bounded_tasks(read_table(spark, data_dir, "drugs")):
+        written = write_table(matrix, output_dir, MATRIX_TABLE)
     figures = {"matrix_balance": matrix_balance(written), "feature_summary": numeric_summary(written, NUMERIC_FEATURES)}
     report_figures(spark, figures, output_dir)
     return written
@@ -80,7 +81,9 @@ def refresh_feature_matrix(
     output_dir = output_dir or f"{matrix_dir}/refreshed"
     require_other_folder(spark, matrix_dir, output_dir)
     if not is_complete(spark, matrix_dir, MATRIX_TABLE):
-        write_table(read_feature_matrix(spark, data_dir, watchlist), matrix_dir, MATRIX_TABLE)
+        matrix = read_feature_matrix(spark, data_dir, watchlist)
+        with bounded_tasks(read_table(spark, data_dir, "drugs")):
+            write_table(matrix, matrix_dir, MATRIX_TABLE)
     exported = scan_table(spark, matrix_dir, MATRIX_TABLE)
 
     feed = read_table(spark, feed_dir or data_dir, "report_feed")
@@ -102,7 +105,9 @@ def clean_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_burden(spark: SparkSession, data_dir: str, *, watchlist: Sequence[str] = WATCHLIST) -> DataFrame:
     """Measure each report's number of medicines, its number of suspect entries and its exposure to the watchlist."""
-    return measure_burden(read_table(spark, data_dir, "drugs"), watchlist)
+    drugs = read_table(spark, data_dir, "drugs")
+    with bounded_tasks(drugs):
+        return materialize(measure_burden(drugs, watchlist))
 
 
 def severe_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:

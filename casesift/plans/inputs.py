@@ -6,10 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from casesift.errors import JobError
+from casesift.execution import bounded_tasks
 from casesift.models.forest import SeverityModel, fit_on_split, require_trainable
 from casesift.operators.features import encode_features, feature_matrix
 from casesift.operators.sampling import TEST_SHARE, Split, split_rows
-from casesift.sources.tables import read_tables
+from casesift.sources.tables import read_table, read_tables
 from casesift.vocabulary import WATCHLIST
 
 
@@ -25,7 +26,9 @@ def read_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trainable_split(spark: SparkSession, data_dir: str, seed: int, test_share: Fraction = TEST_SHARE) -> Split:
     """The design matrix split for training, provided that it is large enough."""
-    split = split_rows(read_design_matrix(spark, data_dir), seed, test_share)
+    design = read_design_matrix(spark, data_dir)
+    with bounded_tasks(read_table(spark, data_dir, "drugs")):
+        split = split_rows(design, seed, test_share)
     require_trainable(split.row_count)
     return split
 

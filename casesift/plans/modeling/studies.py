@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import concurrently, literal_frame, materialize, releases_intermediates, spread
+from casesift.execution import bounded_tasks, concurrently, literal_frame, materialize, releases_intermediates, spread
 from casesift.frames import rows_from_columns
 from casesift.functions.codes import indicator
 from casesift.models.attribution import with_effects
@@ -15,6 +15,7 @@ from casesift.models.logistic import odds_ratios
 from casesift.operators.cuts import best_cuts
 from casesift.operators.metrics import ranking_quality
 from casesift.plans.inputs import read_design_matrix, trainable_split
+from casesift.sources.tables import read_table
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES, TRAINING_ROW_FLOOR, UNKNOWN_VALUE
 
 TEST_YEARS = (2023, 2024, 2025)
@@ -32,8 +33,9 @@ def out_of_time_validation(
     A random split hides drift; this is how the model would be used. A year is left out if it has no reports, or too
     few earlier ones to train on.
     """
-    year = F.col("report_year")
-    dated = materialize(read_design_matrix(spark, data_dir).where(year != UNKNOWN_VALUE))
+    design, year = read_design_matrix(spark, data_dir), F.col("report_year")
+    with bounded_tasks(read_table(spark, data_dir, "drugs")):
+        dated = materialize(design.where(year != UNKNOWN_VALUE))
     year_rows = dict(dated.groupBy(year).count().collect())
     earlier = {test: sum(rows for seen, rows in year_rows.items() if seen < test) for test in test_years}
     testable = [test for test, rows in earlier.items() if test in year_rows and rows > TRAINING_ROW_FLOOR]
