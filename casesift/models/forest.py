@@ -29,7 +29,7 @@ MAX_ROWS_PER_TASK = 100_000
 
 FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2}
 SETTING_SCHEMA = "trees int, max_depth int, min_leaf_rows int, max_features string"
-DESCRIPTION_SCHEMA = f"{SETTING_SCHEMA}, features array<string>, split_seed long, cohort string"
+DESCRIPTION_SCHEMA = f"{SETTING_SCHEMA}, features array<string>, split_seed long, cohort string, uid string"
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class SeverityModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in place of an earlier one. The description comes last and marks it as complete."""
         self.forest.table.write.mode("overwrite").parquet(f"{folder}/forest")
-        fields = *astuple(self.setting), self.features, self.split_seed, self.cohort
+        fields = *astuple(self.setting), self.features, self.split_seed, self.cohort, self.forest.uid
         description = literal_frame(spark, [fields], DESCRIPTION_SCHEMA)
         description.write.mode("overwrite").options(**paths.MARK_FINISHED).json(f"{folder}/forest/description")
 
@@ -94,9 +94,9 @@ class SeverityModel:
         if not cls.is_saved(spark, folder):
             raise MissingInputError(f"no saved model in {folder}")
         description = spark.read.schema(DESCRIPTION_SCHEMA).json(f"{folder}/forest/description")
-        *setting, features, split_seed, cohort = description.first()
+        *setting, features, split_seed, cohort, uid = description.first()
         # The copy keeps this model as it is when another one is saved in its place.
-        forest = Forest(materialize(spark.read.schema(TREE_SCHEMA).parquet(f"{folder}/forest")))
+        forest = Forest(materialize(spark.read.schema(TREE_SCHEMA).parquet(f"{folder}/forest")), uid)
         if not forest.getNumTrees:
             raise MissingInputError(f"the model in {folder} has no table of trees; train it again")
         return cls(forest, ForestSetting(*setting), tuple(features), split_seed, cohort)

@@ -26,8 +26,8 @@ DESCENDING_ROWS = 16_384
 class Forest:
     """The written rows of `grow_trees`. `uid` and `getNumTrees` are named as on MLlib's models."""
 
-    def __init__(self, table: DataFrame):
-        self.table, self.uid = table, uuid.uuid4().hex
+    def __init__(self, table: DataFrame, uid: str | None = None):
+        self.table, self.uid = table, uid or uuid.uuid4().hex
         summaries = sorted(table.select("tree", F.size("feature").alias("nodes"), "gains").collect())
         self.getNumTrees = len(summaries)
         self.node_count = sum(tree.nodes for tree in summaries)
