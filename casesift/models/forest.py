@@ -18,7 +18,7 @@ from casesift.models.growth import LABEL_COUNTS, TREE_SCHEMA, Growth, grow_trees
 from casesift.models.trees import FEATURE_BINS, Rules
 from casesift.models.voting import Forest
 from casesift.operators.features import encode_features
-from casesift.operators.sampling import Split, balanced_weights, class_sizes, per_label
+from casesift.operators.sampling import Split, balanced_weights, per_label
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES, TRAINING_ROW_FLOOR
 
 # Values that differ by less than about one part in this many may count as one when the bins are laid out.
@@ -120,6 +120,12 @@ class TrainingSet:
         return SeverityModel(Forest(materialize(trees)), setting, tuple(features))
 
 
+def count_profiles(design: DataFrame) -> DataFrame:
+    """Each distinct combination of feature values in design matrix rows, with its `negatives` and `positives`."""
+    counts = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(LABEL_COUNTS)]
+    return materialize(design.groupBy(*MODEL_FEATURES).agg(*counts))
+
+
 @contextmanager
 def training_set(design: DataFrame, seed: int = DEFAULT_SEED) -> Iterator[TrainingSet]:
     """Weight design matrix rows so that both classes count equally, and count the reports of each profile for fitting.
@@ -127,14 +133,14 @@ def training_set(design: DataFrame, seed: int = DEFAULT_SEED) -> Iterator[Traini
     The bootstrap is seeded by partition and position. The layout therefore depends on the rows alone: the same rows
     give the same draws on any cluster, and a lost partition is redrawn exactly as it was.
     """
-    class_rows = class_sizes(design)
+    counted = count_profiles(design)
+    profile_count, *label_counts = counted.agg(F.count("*"), *map(F.sum, LABEL_COUNTS)).first()
+    class_rows = {label: count for label, count in enumerate(label_counts) if count}
     if not class_rows:
         raise TooFewRowsError("there are no reports to train on")
     weights = balanced_weights(class_rows)
     rows = design.select("report_id", *MODEL_FEATURES, "label", per_label(weights).alias("weight"))
-    counts = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(LABEL_COUNTS)]
-    counted = materialize(rows.groupBy(*MODEL_FEATURES).agg(*counts))
-    blocks = counted.repartition(training_partitions(counted.count()), *MODEL_FEATURES)
+    blocks = counted.repartition(training_partitions(profile_count), *MODEL_FEATURES)
     class_weights = weights.get(0, 0.0), weights.get(1, 0.0)
     with cached(blocks.sortWithinPartitions(*MODEL_FEATURES).withColumn("block", F.spark_partition_id())) as profiles:
         yield TrainingSet(rows, seed, profiles, _feature_cuts(profiles, class_weights), class_weights)

@@ -87,3 +87,15 @@ def test_a_large_forest_gives_the_same_scores_without_being_collected(design, mo
     stored = voting.Forest(model.forest.table)
     assert rows_of(SeverityModel(stored, SETTING, MODEL_FEATURES).score(rows)) == expected
     assert "trees" not in vars(stored)
+
+
+def test_a_fit_reads_each_report_once(spark, design):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    fit_forest(design.mapInArrow(counting, design.schema), SETTING)
+    assert reads.value == 4000
