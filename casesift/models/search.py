@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from casesift.execution import concurrently, literal_frame, materialize
 from casesift.frames import union_all
-from casesift.models.forest import SETTING_SCHEMA, ForestSetting, training_set
-from casesift.operators.metrics import ranking_quality
+from casesift.models.forest import SETTING_SCHEMA, ForestSetting, count_profiles, training_set
+from casesift.operators.metrics import counted_ranking_quality
 from casesift.operators.sampling import FOLDS, Split
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES
 
@@ -55,7 +55,7 @@ def draw_settings(seed: int = DEFAULT_SEED, count: int = CANDIDATES) -> list[For
 def cross_validate(split: Split, settings: Sequence[ForestSetting], seed: int = DEFAULT_SEED) -> list[Trial]:
     """Score each training fold under each setting, by a forest fitted on the other folds. Test rows stay unseen."""
     scored = _score_folds(split, settings, seed)
-    quality = ranking_quality(scored, ["candidate", "fold"]).collect()
+    quality = counted_ranking_quality(scored, ["candidate", "fold"]).collect()
     measured = {(row.candidate, row.fold): row.average_precision for row in quality}
     return [
         Trial(setting, tuple(measured[candidate, fold] for fold in range(FOLDS)))
@@ -80,17 +80,20 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 
 
 def _score_folds(split: Split, settings: Sequence[ForestSetting], seed: int) -> DataFrame:
+    """The counted profiles of each fold with each candidate's score. No work per candidate touches single reports."""
     spark, train, fold_number = split.rows.sparkSession, split.train, F.col("fold")
     # The largest forests start first, so that none of them is left running alone at the end.
     by_size = sorted(range(len(settings)), key=lambda index: -settings[index].trees * settings[index].max_depth)
     fits = list(product(by_size, range(FOLDS)))
+    unseen = concurrently(spark, lambda fold: count_profiles(train.where(fold_number == fold)), range(FOLDS))
     with ExitStack() as held:
         others = [held.enter_context(training_set(train.where(fold_number != fold), seed)) for fold in range(FOLDS)]
 
         def score(fit: tuple[int, int]) -> DataFrame:
             candidate, fold = fit
-            scored = others[fold].fit(settings[candidate]).score(train.where(fold_number == fold))
+            model = others[fold].fit(settings[candidate])
+            scored = model.forest.score_profiles(unseen[fold], model.features).drop(*model.features)
             # Writing the scores out lets go of the forest, which may have millions of nodes.
-            return materialize(scored.select(F.lit(candidate).alias("candidate"), "fold", "score", "label"))
+            return materialize(scored.withColumns({"candidate": F.lit(candidate), "fold": F.lit(fold)}))
 
         return union_all(concurrently(spark, score, fits))

@@ -52,12 +52,18 @@ class Forest:
 
             voted = rows.withColumn("score", F.arrow_udf(vote, "double")(*features))
         else:
-            voted = rows.join(materialize(self._profile_votes(rows, features)).hint("merge"), list(features))
+            profiles = materialize(rows.select(*features).distinct())
+            voted = rows.join(materialize(self._profile_votes(profiles, features)).hint("merge"), list(features))
         return voted.select(*rows.columns, (F.col("score") / self.getNumTrees).alias("score"))
 
-    def _profile_votes(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    def score_profiles(self, profiles: DataFrame, features: Sequence[str]) -> DataFrame:
+        """`with_score` for a stored table whose rows all differ, which spares a large forest the join back to them."""
+        if self.node_count <= MAX_SENT_NODES:
+            return self.with_score(profiles, features)
+        return self._profile_votes(profiles, features).withColumn("score", F.col("score") / self.getNumTrees)
+
+    def _profile_votes(self, profiles: DataFrame, features: Sequence[str]) -> DataFrame:
         """The votes on each distinct profile. Every block of profiles meets every grove of trees in one group."""
-        profiles = materialize(rows.select(*features).distinct())
         blocks, groves = 1 + profiles.count() // BLOCK_PROFILES, math.ceil(self.node_count / GROVE_NODES)
         block, grove = F.pmod(F.xxhash64(*features), F.lit(blocks)), F.col("tree") % groves
         of_block = F.sequence(block * groves, (block + 1) * groves - 1)
@@ -68,8 +74,8 @@ class Forest:
         )
 
         def vote(asked: pa.Table, trees: pa.Table) -> pa.Table:
-            asked = asked.select(list(features))
-            return asked.append_column("score", _votes(read_trees(trees), asked.columns))
+            votes = _votes(read_trees(trees), asked.select(list(features)).columns)
+            return asked.drop_columns("meeting").append_column("score", votes)
 
         schema = profiles.withColumn("score", F.lit(None).cast("double")).schema
         return asking.cogroup(voting).applyInArrow(vote, schema).groupBy(*features).agg(F.sum("score").alias("score"))

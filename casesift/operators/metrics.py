@@ -26,12 +26,7 @@ def score_steps(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     their `_total` columns cover the group.
     """
     counts = scored.groupBy(*by, "score").agg(F.count("*").alias("reports"), F.sum("label").alias("positives"))
-    return _accumulate(counts, by).withColumns(
-        {
-            "precision": F.col("true_positives") / F.col("flagged"),
-            "recall": ratio_or_zero("true_positives", "true_positives_total"),
-        }
-    )
+    return _steps(counts, by)
 
 
 def curve_points(steps: DataFrame) -> DataFrame:
@@ -71,6 +66,13 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summarize_steps(score_steps(scored, by), by)
 
 
+def counted_ranking_quality(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`ranking_quality` of scored rows that have no label, but each stand for so many `negatives` and `positives`."""
+    reports = F.sum(F.col("negatives") + F.col("positives"))
+    counts = counted.groupBy(*by, "score").agg(reports.alias("reports"), F.sum("positives").alias("positives"))
+    return summarize_steps(_steps(counts, by), by)
+
+
 def roc_area(steps: DataFrame) -> DataFrame:
     """The area under the ROC curve of ungrouped `score_steps`, with DeLong's standard error.
 
@@ -235,6 +237,15 @@ def _histogram_bounds(scored: DataFrame, bins: int | None) -> DataFrame:
     )
 
 
+def _steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _accumulate(counts, by).withColumns(
+        {
+            "precision": F.col("true_positives") / F.col("flagged"),
+            "recall": ratio_or_zero("true_positives", "true_positives_total"),
+        }
+    )
+
+
 def _accumulate(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sums = {"flagged": F.col("reports"), "true_positives": F.col("positives")}
     return running_totals(counts, [F.desc("score")], sums, by)

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casesift.models import forest, growth, voting
+from casesift.models import forest, growth, search, voting
 from casesift.models.forest import ForestSetting, SeverityModel, fit_forest, training_set
 from casesift.models.trees import LEAF, Rules, grow_branch
+from casesift.operators.sampling import split_rows
 from casesift.vocabulary import MODEL_FEATURES
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plain_average_precision, rows_of
 
 SETTING = ForestSetting(trees=4, max_depth=6, min_leaf_rows=2)
 
@@ -99,3 +100,21 @@ def test_a_fit_reads_each_report_once(spark, design):
 
     fit_forest(design.mapInArrow(counting, design.schema), SETTING)
     assert reads.value == 4000
+
+
+@pytest.mark.parametrize("sent_nodes", [0, voting.MAX_SENT_NODES])
+def test_a_search_scores_equal_reports_once_but_counts_each(spark, monkeypatch, sent_nodes):
+    written = []
+
+    def recording(rows, write=search.materialize):
+        written.append(table := write(rows))
+        return table
+
+    monkeypatch.setattr(search, "materialize", recording)
+    monkeypatch.setattr(voting, "MAX_SENT_NODES", sent_nodes)
+    monkeypatch.setattr(voting, "GROVE_NODES", 8)
+    split = split_rows(design_of(spark.range(3000), [F.col("id") % 5] * 7, F.col("id") % 7 <= F.col("id") % 5))
+    (trial,) = search.cross_validate(split, [SETTING])
+    assert [scores.count() for scores in written] == [5, 5, 5]
+    scored = fit_forest(split.train.where("fold != 2"), SETTING).score(split.train.where("fold = 2")).toPandas()
+    assert trial.fold_aps[2] == pytest.approx(plain_average_precision(scored.score, scored.label))
