@@ -45,6 +45,10 @@ class ForestSetting:
         """The rule's value, floored (MLlib's own rules take the ceiling), but always leaving a choice."""
         return min(feature_count, max(2, int(FEATURE_RULES[self.max_features](feature_count))))
 
+    def split_rule(self, feature_count: int) -> tuple[int, int]:
+        """The part of the setting that decides how a node is split."""
+        return self.min_leaf_rows, self.features_per_split(feature_count)
+
 
 UNTUNED = ForestSetting()
 
@@ -114,10 +118,28 @@ class TrainingSet:
 
     def fit(self, setting: ForestSetting = UNTUNED, features: Sequence[str] = MODEL_FEATURES) -> SeverityModel:
         """Fit a forest on some or all of the features."""
-        choices = np.array(list(combinations(range(len(features)), setting.features_per_split(len(features)))))
-        rules = Rules(self.seed % 2**64, setting.max_depth, setting.min_leaf_rows, choices, self.class_weights)
-        trees = grow_trees(self.profiles, Growth(setting.trees, rules, {name: self.cuts[name] for name in features}))
-        return SeverityModel(Forest(materialize(trees)), setting, tuple(features))
+        return self.fit_family([setting], features)[0]
+
+    def fit_family(self, family: Sequence[ForestSetting], features: Sequence[str]) -> list[SeverityModel]:
+        """Fit a forest for each setting in one of the `families`. Each comes out as if it were fitted alone."""
+        ((min_leaf_rows, offered),) = {setting.split_rule(len(features)) for setting in family}
+        choices = np.array(list(combinations(range(len(features)), offered)))
+        shapes = [(setting.trees, setting.max_depth) for setting in family]
+        rules = Rules(self.seed % 2**64, max(depth for _, depth in shapes), min_leaf_rows, choices, self.class_weights)
+        growth = Growth(shapes, rules, {name: self.cuts[name] for name in features})
+        trees = materialize(grow_trees(self.profiles, growth))
+        return [
+            SeverityModel(Forest(trees.where(F.col("forest") == number).drop("forest")), setting, tuple(features))
+            for number, setting in enumerate(family)
+        ]
+
+
+def families(settings: Sequence[ForestSetting], feature_count: int) -> list[list[ForestSetting]]:
+    """The settings in groups that differ only in the number and depth of their trees, and so can share their growth."""
+    by_rule = {}
+    for setting in settings:
+        by_rule.setdefault(setting.split_rule(feature_count), []).append(setting)
+    return list(by_rule.values())
 
 
 def count_profiles(design: DataFrame) -> DataFrame:

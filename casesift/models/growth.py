@@ -6,6 +6,9 @@ drawn reports. MLlib cannot take such counts: it visits every report for every t
 
 A node that many profiles reach is split by a histogram that Spark sums over all partitions. The draws that reach any
 other node are shuffled into a group of their own, where the whole branch below it is grown.
+
+Forests that differ only in the number and depth of their trees share that work: each tree is grown once, as deep as any
+of them needs it, and cut back for the others.
 """
 
 import math
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casesift.execution import literal_frame
-from casesift.models.trees import LEAF, NODE, Rules, decide, grow_branch, pruned
+from casesift.models.trees import LEAF, NODE, Rules, cut_to_depth, decide, grow_branch, pruned
 from casesift.tasks import travels_with_tasks
 
 # Share of the training rows that each tree draws, with replacement.
@@ -43,16 +46,27 @@ BRANCH_SCHEMA = "tree long, nodes binary"
 
 @dataclass(frozen=True)
 class Growth:
-    """A forest in the making, with the `cuts` between each feature's bins and the `crown` of nodes decided so far."""
+    """Forests in the making, with the `cuts` between each feature's bins and the `crown` of nodes decided so far.
+
+    `shapes` has each forest's number of trees and their depth. The `rules` allow the greatest of these depths.
+    """
 
-    tree_count: int
+    shapes: Sequence[tuple[int, int]]
     rules: Rules
     cuts: dict[str, np.ndarray]
     crown: dict[tuple[int, int], np.void] = field(default_factory=dict)
 
+    @property
+    def tree_count(self) -> int:
+        return max(trees for trees, _ in self.shapes)
+
+    def depths(self, tree: int) -> dict[int, int]:
+        """How deep a tree may be in each forest that has it."""
+        return {forest: depth for forest, (trees, depth) in enumerate(self.shapes) if tree < trees}
+
 
 def grow_trees(profiles: DataFrame, growth: Growth) -> DataFrame:
-    """One row per tree, with its nodes level by level and the `gains` in Gini purity that each feature brings.
+    """One row per `forest` and tree, with its nodes level by level and the `gains` in Gini purity that each feature brings.
 
     `profiles` has the features and `LABEL_COUNTS`. Its partitions must be of bounded size and in a fixed order, each
     with its own number as `block`.
@@ -71,7 +85,7 @@ def grow_trees(profiles: DataFrame, growth: Growth) -> DataFrame:
         crown = [(tree, node.tobytes()) for (tree, _), node in growth.crown.items()]
         branches = branches.union(literal_frame(profiles.sparkSession, crown, BRANCH_SCHEMA))
     by_tree = branches.repartition(math.ceil(min(tasks, growth.tree_count) / 4), "tree").groupBy("tree")
-    return by_tree.applyInArrow(lambda group: _tree(growth, group), TREE_SCHEMA)
+    return by_tree.applyInArrow(lambda group: _trees(growth, group), f"{TREE_SCHEMA}, forest long")
 
 
 def _split_crowded(profiles: DataFrame, growth: Growth, crowded: set) -> tuple[Growth, set]:
@@ -142,22 +156,30 @@ def _branch(growth: Growth, draws: pa.Table) -> pa.Table:
         bins.append(np.frombuffer(piece["bins"], np.uint8).reshape(len(growth.cuts), -1))
         count_bytes = len(piece["counts"]) // (2 * bins[-1].shape[1])
         counts.append(np.frombuffer(piece["counts"], f"u{count_bytes}").reshape(2, -1))
-    nodes = grow_branch(growth.rules, tree, node, np.hstack(bins), np.hstack(counts).astype(float))
+    rules = growth.rules._replace(max_depth=max(growth.depths(tree).values()))
+    nodes = grow_branch(rules, tree, node, np.hstack(bins), np.hstack(counts).astype(float))
     return pa.table({"tree": [tree], "nodes": [nodes.tobytes()]})
 
 
-def _tree(growth: Growth, branches: pa.Table) -> pa.Table:
+def _trees(growth: Growth, branches: pa.Table) -> pa.Table:
     tree = branches["tree"][0].as_py()
     nodes = np.frombuffer(b"".join(branches["nodes"].to_pylist()), NODE)
-    nodes = pruned(nodes[nodes["number"].argsort(kind="stable")])
+    nodes = nodes[nodes["number"].argsort(kind="stable")]
+    rows = [
+        {"tree": tree, **_tree_columns(growth, pruned(cut_to_depth(nodes, depth))), "forest": forest}
+        for forest, depth in growth.depths(tree).items()
+    ]
+    return pa.Table.from_pylist(rows)
+
+
+def _tree_columns(growth: Growth, nodes: np.ndarray) -> dict:
     threshold, gains = np.full(len(nodes), np.inf), []
     for feature, cuts in enumerate(growth.cuts.values()):
         own = nodes["feature"] == feature
         threshold[own] = cuts[nodes["last_left_bin"][own]]
         gains.append(nodes["gain"][own].sum())
     share = np.round(nodes["share"] / SHARE_STEP) * SHARE_STEP
-    row = {"tree": tree, "feature": nodes["feature"].copy(), "threshold": threshold, "share": share, "gains": gains}
-    return pa.table({name: [value] for name, value in row.items()})
+    return {"feature": nodes["feature"].copy(), "threshold": threshold, "share": share, "gains": gains}
 
 
 def _matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:

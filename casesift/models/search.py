@@ -5,6 +5,7 @@ fit is balanced on its own rows, and each fold's figure is reported.
 """
 
 import random
+from collections import ChainMap
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import astuple, dataclass
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from casesift.execution import concurrently, literal_frame, materialize
 from casesift.frames import union_all
-from casesift.models.forest import SETTING_SCHEMA, ForestSetting, count_profiles, training_set
+from casesift.models.forest import SETTING_SCHEMA, ForestSetting, count_profiles, families, training_set
+from casesift.models.voting import Forest
 from casesift.operators.metrics import counted_ranking_quality
 from casesift.operators.sampling import FOLDS, Split
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES
@@ -83,17 +85,24 @@ def _score_folds(split: Split, settings: Sequence[ForestSetting], seed: int) ->
     """The counted profiles of each fold with each candidate's score. No work per candidate touches single reports."""
     spark, train, fold_number = split.rows.sparkSession, split.train, F.col("fold")
     # The largest forests start first, so that none of them is left running alone at the end.
-    by_size = sorted(range(len(settings)), key=lambda index: -settings[index].trees * settings[index].max_depth)
-    fits = list(product(by_size, range(FOLDS)))
+    by_size = sorted(settings, key=lambda setting: -setting.trees * setting.max_depth)
+    fits = product(families(by_size, len(MODEL_FEATURES)), range(FOLDS))
     unseen = concurrently(spark, lambda fold: count_profiles(train.where(fold_number == fold)), range(FOLDS))
     with ExitStack() as held:
         others = [held.enter_context(training_set(train.where(fold_number != fold), seed)) for fold in range(FOLDS)]
 
-        def score(fit: tuple[int, int]) -> DataFrame:
-            candidate, fold = fit
-            model = others[fold].fit(settings[candidate])
-            scored = model.forest.score_profiles(unseen[fold], model.features).drop(*model.features)
-            # Writing the scores out lets go of the forest, which may have millions of nodes.
-            return materialize(scored.withColumns({"candidate": F.lit(candidate), "fold": F.lit(fold)}))
+        def grow(fit: tuple[list[ForestSetting], int]) -> dict:
+            family, fold = fit
+            models = others[fold].fit_family(family, MODEL_FEATURES)
+            return {(model.setting, fold): model.forest.table for model in models}
 
-        return union_all(concurrently(spark, score, fits))
+        tables = ChainMap(*concurrently(spark, grow, fits))
+
+    def score(fit: tuple[int, int]) -> DataFrame:
+        candidate, fold = fit
+        scored = Forest(tables[settings[candidate], fold]).score_profiles(unseen[fold], MODEL_FEATURES)
+        tagged = scored.withColumns({"candidate": F.lit(candidate), "fold": F.lit(fold)})
+        # Writing the scores out lets go of the forest, which may have millions of nodes.
+        return materialize(tagged.drop(*MODEL_FEATURES))
+
+    return union_all(concurrently(spark, score, product(range(len(settings)), range(FOLDS))))

@@ -100,6 +100,13 @@ def grow_branch(rules: Rules, tree: int, top: int, bins: np.ndarray, counts: np.
     return pruned(np.concatenate(levels))
 
 
+def cut_to_depth(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """The nodes that growing only so deep would have given. No split depends on how deep its tree may become."""
+    kept = nodes[nodes["number"] < 2 << depth]
+    kept["feature"][kept["number"] >= 1 << depth] = LEAF
+    return kept
+
+
 def pruned(nodes: np.ndarray) -> np.ndarray:
     """Nodes in the order of their numbers, without the splits below which every leaf predicts the same label."""
     is_leaf, severe = nodes["feature"] == LEAF, nodes["share"] > 0.5

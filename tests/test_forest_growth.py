@@ -118,3 +118,15 @@ def test_a_search_scores_equal_reports_once_but_counts_each(spark, monkeypatch,
     assert [scores.count() for scores in written] == [5, 5, 5]
     scored = fit_forest(split.train.where("fold != 2"), SETTING).score(split.train.where("fold = 2")).toPandas()
     assert trial.fold_aps[2] == pytest.approx(plain_average_precision(scored.score, scored.label))
+
+
+@pytest.mark.parametrize("branch_profiles", [250, growth.MAX_BRANCH_PROFILES])
+def test_forests_that_share_their_growth_equal_those_fitted_alone(design, monkeypatch, branch_profiles):
+    family = [ForestSetting(2, 12, 2), ForestSetting(4, 5, 2, "log2"), ForestSetting(5, 1, 2)]
+    other = ForestSetting(4, 5, 10)
+    assert forest.families([*family, other], len(MODEL_FEATURES)) == [family, [other]]
+    with training_set(design) as training:
+        alone = [training.fit(setting) for setting in family]
+        monkeypatch.setattr(growth, "MAX_BRANCH_PROFILES", branch_profiles)
+        together = training.fit_family(family, MODEL_FEATURES)
+    assert [rows_of(model.forest.table) for model in together] == [rows_of(model.forest.table) for model in alone]
