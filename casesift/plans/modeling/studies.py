@@ -125,18 +125,23 @@ def explain_report_scores(
     """Tell why each report got its score: how far each feature raised or lowered it, the most raising first.
 
     `base_score` and a report's effects add up to its score. The forest is that in `model_dir`, or else fitted untuned.
+    Reports with equal features share one explanation, so the trees are followed once for all of them.
     """
     if model_dir:
         model, design = SeverityModel.load(spark, model_dir), read_design_matrix(spark, data_dir)
+        with bounded_tasks(read_table(spark, data_dir, "drugs")):
+            design = materialize(design)
     else:
         split = trainable_split(spark, data_dir, seed)
-        model, design = fit_on_split(split), spread(split.rows)
+        model, design = fit_on_split(split), split.rows
     entries = [
         F.struct((-F.col("effects")[index]).alias("lowering"), F.lit(name).alias("feature"), F.col(name).alias("value"))
         for index, name in enumerate(model.features)
     ]
-    in_order = F.posexplode(F.sort_array(F.array(*entries))).alias("place", "entry")
-    ranked = with_effects(model, design).select("*", in_order)
+    features, in_order = list(model.features), F.sort_array(F.array(*entries)).alias("entries")
+    profiles = spread(materialize(design.select(features).distinct()))
+    explained = materialize(with_effects(model, profiles).select(*features, "score", "base_score", in_order))
+    ranked = design.join(explained.hint("merge"), features).select("*", F.posexplode("entries").alias("place", "entry"))
     return ranked.select(
         "report_id",
         "entry.feature",
