@@ -78,7 +78,8 @@ class Forest:
             return asked.drop_columns("meeting").append_column("score", votes)
 
         schema = profiles.withColumn("score", F.lit(None).cast("double")).schema
-        return asking.cogroup(voting).applyInArrow(vote, schema).groupBy(*features).agg(F.sum("score").alias("score"))
+        by_grove = asking.cogroup(voting).applyInArrow(vote, schema)
+        return by_grove.groupBy(profiles.columns).agg(F.sum("score").alias("score"))
 
 
 def _votes(trees: Sequence[Tree], columns: Sequence[pa.Array]) -> pa.Array:
