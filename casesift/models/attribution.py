@@ -26,7 +26,7 @@ def with_effects(model: SeverityModel, design: DataFrame) -> DataFrame:
 
     effects = F.arrow_udf(credit, "array<double>")(*model.features)
     base_score = F.lit(float(np.mean([tree.share[0] for tree in trees])))
-    return model.score(design).withColumns({"base_score": base_score, "effects": effects})
+    return model.forest.score_each(design, model.features).withColumns({"base_score": base_score, "effects": effects})
 
 
 def _follow_paths(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:

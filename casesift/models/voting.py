@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize
+from casesift.execution import materialize, spread
 from casesift.models.trees import Tree, read_trees
 from casesift.tasks import travels_with_tasks
 
@@ -43,25 +43,32 @@ class Forest:
         return _shares(_shares(self._gains).sum(axis=0)).tolist()
 
     def with_score(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add `score` to a batch or a stream: the severe share of each row's leaf, averaged over the trees."""
-        if rows.isStreaming or self.node_count <= MAX_SENT_NODES:
-            trees = self.trees
+        """Add `score` to a batch or a stream: the severe share of each row's leaf, averaged over the trees.
 
-            def vote(*columns: pa.Array) -> pa.Array:
-                return _votes(trees, columns)
-
-            voted = rows.withColumn("score", F.arrow_udf(vote, "double")(*features))
-        else:
-            profiles = materialize(rows.select(*features).distinct())
-            voted = rows.join(materialize(self._profile_votes(profiles, features)).hint("merge"), list(features))
-        return voted.select(*rows.columns, (F.col("score") / self.getNumTrees).alias("score"))
+        In a batch, rows with equal features go down the trees once for all of them.
+        """
+        if rows.isStreaming:
+            return self.score_each(rows, features)
+        scores = materialize(self.score_profiles(materialize(rows.select(*features).distinct()), features))
+        # Sorting is far quicker when the first key alone tells most profiles apart.
+        asking, answers = (side.withColumn("_digest", F.xxhash64(*features)) for side in (rows, scores))
+        return asking.join(answers.hint("merge"), ["_digest", *features]).select(*rows.columns, "score")
 
     def score_profiles(self, profiles: DataFrame, features: Sequence[str]) -> DataFrame:
-        """`with_score` for a stored table whose rows all differ, which spares a large forest the join back to them."""
+        """`with_score` for a stored table whose rows all differ, which spares the join back to them."""
         if self.node_count <= MAX_SENT_NODES:
-            return self.with_score(profiles, features)
+            return self.score_each(spread(profiles), features)
         return self._profile_votes(profiles, features).withColumn("score", F.col("score") / self.getNumTrees)
 
+    def score_each(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """`with_score` without a shuffle: all trees are sent to the rows, wherever these lie."""
+        trees = self.trees
+
+        def vote(*columns: pa.Array) -> pa.Array:
+            return _votes(trees, columns)
+
+        return rows.withColumn("score", F.arrow_udf(vote, "double")(*features) / self.getNumTrees)
+
     def _profile_votes(self, profiles: DataFrame, features: Sequence[str]) -> DataFrame:
         """The votes on each distinct profile. Every block of profiles meets every grove of trees in one group."""
         blocks, groves = 1 + profiles.count() // BLOCK_PROFILES, math.ceil(self.node_count / GROVE_NODES)

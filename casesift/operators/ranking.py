@@ -1,11 +1,12 @@
 """Running totals, ranks and top rows that never send a large group to one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casesift.execution import materialize
+from casesift.execution import literal_frame, materialize
 
 Order = Sequence[Column | str]
 
@@ -72,7 +73,20 @@ def _shifts(local: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps."""
-    return running_totals(rows, order, {name: F.lit(1)}).drop(f"{name}_total")
+    return number_sorted(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.spark_partition_id(), name)
+
+
+def number_sorted(rows: DataFrame, slice_number: Column, name: str) -> DataFrame:
+    """Number rows from 1, slice after slice. Each slice must lie in order and unbroken in one partition.
+
+    The rows are not shuffled again, and only the size and the first position of each slice are collected.
+    """
+    local = materialize(rows.withColumns({"_slice": slice_number, "_position": F.monotonically_increasing_id()}))
+    slices = sorted(local.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect())
+    starts = accumulate((size for *_, size in slices), initial=1)
+    shifts = [(number, start - first) for (number, first, _), start in zip(slices, starts)]
+    shifted = local.join(F.broadcast(literal_frame(rows.sparkSession, shifts, "_slice long, _shift long")), "_slice")
+    return shifted.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
