@@ -10,10 +10,10 @@ from casesift.execution import bounded_tasks, concurrently, literal_frame, mater
 from casesift.frames import rows_from_columns
 from casesift.functions.codes import indicator
 from casesift.models.attribution import with_effects
-from casesift.models.forest import SeverityModel, fit_forest, fit_on_split, training_set
+from casesift.models.forest import SeverityModel, count_profiles, fit_forest, fit_on_split, training_set
 from casesift.models.logistic import odds_ratios
 from casesift.operators.cuts import best_cuts
-from casesift.operators.metrics import ranking_quality
+from casesift.operators.metrics import counted_ranking_quality, ranking_quality
 from casesift.plans.inputs import read_design_matrix, trainable_split
 from casesift.sources.tables import read_table
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES, TRAINING_ROW_FLOOR, UNKNOWN_VALUE
@@ -61,10 +61,12 @@ def reporter_type_ablation(spark: SparkSession, data_dir: str, *, seed: int = DE
         "all_features": MODEL_FEATURES,
         "without_reporter_type": [name for name in MODEL_FEATURES if name != "reporter_type"],
     }
+    unseen = count_profiles(split.test)
     with training_set(split.train, seed) as training:
 
         def measure(features: Sequence[str]) -> Row:
-            return _quality(training.fit(features=features), split.test)
+            scored = training.fit(features=features).forest.score_profiles(unseen, features)
+            return counted_ranking_quality(scored).first()
 
         qualities = concurrently(spark, measure, variants.values())
     rows = [

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.models import voting
+from casesift.models.forest import fit_on_split
 from casesift.operators import ranking
-from casesift.plans.modeling import training
-from tests.support import assert_rows, data_folder
+from casesift.plans.inputs import trainable_split
+from casesift.plans.modeling import studies, training
+from tests.support import assert_rows, data_folder, plain_average_precision
 
 AGES = (20.0, 35.0, 50.0, 65.0, 80.0)
 
@@ -62,3 +64,12 @@ def test_the_backlog_scores_each_profile_once_per_fold(spark, data_dir, descents
     backlog = training.score_backlog(spark, data_dir).collect()
     assert sorted(row.queue_rank for row in backlog) == list(range(1, 1001))
     assert descents.value == 3 * len(AGES)
+
+
+def test_the_ablation_scores_equal_reports_once_but_counts_each(spark, data_dir, descents):
+    full, _ = studies.reporter_type_ablation(spark, data_dir).collect()
+    assert descents.value == 2 * len(AGES)
+    split = trainable_split(spark, data_dir, 42)
+    scored = fit_on_split(split).score(split.test).toPandas()
+    assert (full.test_rows, full.baseline) == (200, pytest.approx(scored.label.mean()))
+    assert full.average_precision == pytest.approx(plain_average_precision(scored.score, scored.label))
