@@ -141,11 +141,18 @@ def _giant_links(placed: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _without_copies(cases: DataFrame, content: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The first of the reports that agree in everything, which alone is compared, and its links to the others."""
+    """The first of the reports that agree in everything, which alone is compared, and its links to the others.
+
+    A report whose hash occurs once has no copy, so only the others are shuffled whole.
+    """
     same = ["day", "age", *PATIENT, "size", *content]
-    firsts = materialize(cases.groupBy(same).agg(F.min("report_id").alias("report_id"), F.count("*").alias("copies")))
-    copied = firsts.where("copies > 1").select(*same, _node().alias("a"))
-    return firsts.drop("copies"), lookup_join(cases, copied, same).select("a", _node().alias("b"))
+    hashed = cases.select(*same, "report_id", F.xxhash64(*same).alias("_hash"))
+    repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1))
+    marked, is_single = materialize(hashed.join(repeated, "_hash", "left").drop("_hash")), F.col("count").isNull()
+    alike = marked.where(~is_single)
+    firsts = materialize(alike.groupBy(same).agg(F.min("report_id").alias("report_id")))
+    copies = alike.join(firsts.select(*same, _node().alias("a")), same).select("a", _node().alias("b"))
+    return marked.where(is_single).drop("count").unionByName(firsts), copies
 
 
 def _candidates(filed: DataFrame, cases: DataFrame) -> DataFrame:
@@ -172,9 +179,11 @@ def _candidates(filed: DataFrame, cases: DataFrame) -> DataFrame:
     met = filed.alias("a").join(filed.alias("b").hint("merge"), "cell")
     pairs = met.where(close & may_link & (_node("a.") < _node("b."))).select(_node("a."), _node("b."))
 
-    pairs = pairs.toDF("a_node", "b_node").distinct()
+    pairs = materialize(pairs.toDF("a_node", "b_node").distinct())
+    ids = pairs.select(F.explode(F.array("a_node.report_id", "b_node.report_id")).alias("report_id")).distinct()
+    paired = materialize(cases.join(ids.hint("merge"), "report_id", "left_semi"))
     for side in "ab":
-        whole = cases.select(_node().alias(f"{side}_node"), F.struct(*cases.columns).alias(side))
+        whole = paired.select(_node().alias(f"{side}_node"), F.struct(*cases.columns).alias(side))
         pairs = pairs.join(whole.hint("merge"), f"{side}_node")
     return pairs.where(" AND ".join(f"a.{name} = b.{name}" for name in PATIENT)).select("a", "b")
 

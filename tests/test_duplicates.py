@@ -1,6 +1,7 @@
 """Groups of retold cases, worked by hand and against comparing all pairs in SQL. The cases are made up."""
 
 import random
+import re
 from datetime import date, timedelta
 
 from casesift.operators import duplicates
@@ -89,3 +90,21 @@ def test_no_link_is_missed_between_giant_and_ordinary_reports_or_uncoded_names(s
     groups = duplicate_case_groups(spark, data_dir)
     assert 80 < groups.count() < 160
     assert_matches_sql(groups, "duplicate_case_groups", data_dir)
+
+
+def test_only_reports_with_a_copy_are_grouped_by_their_items(spark, tmp_path, monkeypatch, capsys):
+    grouped = []
+
+    def recording(rows, write=duplicates.materialize):
+        rows.explain()
+        table = write(rows)
+        if re.search(r"hashpartitioning\(.*drugs#", capsys.readouterr().out):
+            grouped.append(table.count())
+        return table
+
+    monkeypatch.setattr(duplicates, "materialize", recording)
+    lone = [filing(number, [f"a{number}", f"b{number}"], "xy") for number in range(10, 60)]
+    alike = [filing(1, "ab", "xy"), filing(2, "ab", "xy"), filing(3, "abc", "xy", day=9)]
+    groups = duplicate_case_groups(spark, data_folder(tmp_path, case_filings=lone + alike))
+    assert_rows(groups, [("1", "1", 3), ("2", "1", 3), ("3", "1", 3)])
+    assert grouped == [1]
