@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casesift.execution import parallelism
-from casesift.operators.ranking import running_totals
+from casesift.operators.ranking import number_sorted
 from casesift.vocabulary import DEFAULT_SEED
 
 TEST_SHARE = Fraction(1, 5)
@@ -79,17 +79,20 @@ def per_label(values: Mapping[int, float]) -> Column:
 
 
 def split_rows(rows: DataFrame, seed: int = DEFAULT_SEED, share: Fraction = TEST_SHARE, folds: int = FOLDS) -> Split:
-    """Hold out `share` of rows that have a unique `report_id` and a `label`, and deal the rest into folds."""
+    """Hold out `share` of rows with a unique `report_id` and a `label` of 0 or 1, and deal the rest into folds."""
     draw = F.xxhash64(F.lit(seed).cast("long"), "report_id")
     # The hash is uniform, so its leading bits cut the order into even slices without a sampling pass.
-    slice_number = F.shiftright(draw, 64 - (4 * parallelism(rows.sparkSession)).bit_length())
-    shuffled = running_totals(rows, [draw, "report_id"], {"place": F.lit(1)}, ["label"], slice_number)
+    # With the label before them they make one number, which alone settles nearly every comparison of the sort.
+    lead = F.shiftleft(F.col("label").cast("long"), 32) + F.shiftright(draw, 32)
+    slice_number = F.shiftright(lead, 32 - (4 * parallelism(rows.sparkSession)).bit_length())
+    ordered = rows.repartition(slice_number).sortWithinPartitions(lead, draw, "report_id")
+    shuffled = number_sorted(ordered, slice_number, "place")
 
     classes = sorted(shuffled.groupBy("label").agg(F.count("*"), F.bit_xor(F.xxhash64("report_id"))).collect())
     class_rows = {label: count for label, count, _ in classes}
     cohort = " ".join(f"{label}:{count}:{members:x}" for label, count, members in classes)
     quotas = holdout_quotas(class_rows, share)
-    training_place = F.col("place") - per_label(quotas)
+    training_place = F.col("place") - per_label({1: class_rows.get(0, 0)}) - per_label(quotas)
     subset = F.when(training_place > 0, "train").otherwise("test")
     fold = F.when(training_place > 0, (training_place - 1) % folds).cast("int")
     assigned = shuffled.select(*rows.columns, subset.alias("subset"), fold.alias("fold"))

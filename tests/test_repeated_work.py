@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casesift.models import voting
 from casesift.models.forest import fit_on_split
 from casesift.operators import ranking
+from casesift.operators.sampling import split_rows
 from casesift.plans.inputs import trainable_split
 from casesift.plans.modeling import studies, training
 from tests.support import assert_rows, data_folder, plain_average_precision
@@ -73,3 +74,14 @@ def test_the_ablation_scores_equal_reports_once_but_counts_each(spark, data_dir,
     scored = fit_on_split(split).score(split.test).toPandas()
     assert (full.test_rows, full.baseline) == (200, pytest.approx(scored.label.mean()))
     assert full.average_precision == pytest.approx(plain_average_precision(scored.score, scored.label))
+
+
+def test_a_split_deals_each_class_in_the_order_of_its_draws_without_a_window(spark, cluster_plans, numbering_steps):
+    rows = spark.range(600).selectExpr("string(id) AS report_id", "int(id % 3 = 0) AS label")
+    drawn, expected = rows.orderBy(F.xxhash64(F.lit(42).cast("long"), "report_id")).collect(), []
+    for label, quota in ((0, 80), (1, 40)):
+        members = [row for row in drawn if row.label == label]
+        expected += [(*row, "test", None) for row in members[:quota]]
+        expected += [(*row, "train", place % 3) for place, row in enumerate(members[quota:])]
+    assert_rows(split_rows(rows, 42).rows, expected)
+    assert numbering_steps == ["Exchange"]
