@@ -65,7 +65,7 @@ class Forest:
         trees = self.trees
 
         def vote(*columns: pa.Array) -> pa.Array:
-            return _votes(trees, columns)
+            return _shared_votes(trees, columns)
 
         return rows.withColumn("score", F.arrow_udf(vote, "double")(*features) / self.getNumTrees)
 
@@ -89,6 +89,14 @@ class Forest:
         return by_grove.groupBy(profiles.columns).agg(F.sum("score").alias("score"))
 
 
+def _shared_votes(trees: Sequence[Tree], columns: Sequence[pa.Array]) -> pa.Array:
+    """`_votes` for which only the first of several equal rows goes down the trees."""
+    whole_rows = np.column_stack([column.to_numpy() for column in columns])
+    as_bytes = whole_rows.view(f"V{whole_rows.itemsize * len(columns)}").ravel()
+    _, firsts, places = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return _votes(trees, [column.take(firsts) for column in columns]).take(places)
+
+
 def _votes(trees: Sequence[Tree], columns: Sequence[pa.Array]) -> pa.Array:
     inputs = np.column_stack([column.to_numpy() for column in columns])
     votes = np.zeros(len(inputs))

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.models import voting
-from casesift.models.forest import fit_on_split
+from casesift.models.forest import ForestSetting, fit_on_split
 from casesift.operators import ranking
 from casesift.operators.sampling import split_rows
 from casesift.plans.inputs import trainable_split
 from casesift.plans.modeling import studies, training
-from tests.support import assert_rows, data_folder, plain_average_precision
+from casesift.streaming.sinks import append_stream
+from tests.support import assert_rows, data_folder, plain_average_precision, rows_of
 
 AGES = (20.0, 35.0, 50.0, 65.0, 80.0)
 
@@ -85,3 +86,13 @@ def test_a_split_deals_each_class_in_the_order_of_its_draws_without_a_window(spa
         expected += [(*row, "train", place % 3) for place, row in enumerate(members[quota:])]
     assert_rows(split_rows(rows, 42).rows, expected)
     assert numbering_steps == ["Exchange"]
+
+
+def test_equal_arrivals_of_one_batch_are_scored_once(spark, data_dir, descents, tmp_path):
+    split = trainable_split(spark, data_dir, 42)
+    model = fit_on_split(split, ForestSetting(trees=4))
+    split.test.coalesce(1).write.parquet(f"{tmp_path}/arrivals")
+    arrivals = spark.readStream.schema(split.test.schema).parquet(f"{tmp_path}/arrivals")
+    scored = append_stream(model.score(arrivals), str(tmp_path), "scores", None)
+    assert descents.value == len(AGES)
+    assert_rows(scored, rows_of(model.score(split.test)))
