@@ -96,3 +96,9 @@ def test_equal_arrivals_of_one_batch_are_scored_once(spark, data_dir, descents,
     scored = append_stream(model.score(arrivals), str(tmp_path), "scores", None)
     assert descents.value == len(AGES)
     assert_rows(scored, rows_of(model.score(split.test)))
+
+
+def test_held_out_reports_are_not_scored_again_when_the_result_is_read(spark, data_dir, descents):
+    holdout = training.forest_holdout_scores(spark, data_dir)
+    assert len(holdout.collect()) == 1000 and holdout.where("score IS NOT NULL").count() == 200
+    assert descents.value == len(AGES)
