@@ -12,7 +12,7 @@ of them needs it, and cut back for the others.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -100,14 +100,14 @@ def _split_crowded(profiles: DataFrame, growth: Growth, crowded: set) -> tuple[G
     return replace(growth, crown=crown), {child for child, n in children.items() if n > MAX_BRANCH_PROFILES}
 
 
-def _draws(growth: Growth, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _draws(growth: Growth, trees: Iterable[int], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Tree, node, bins and counts of a partition's draws below the crown. Every pass makes the same draws."""
     if not (batches := list(batches)):
         return
     block = pa.Table.from_batches(batches)
     bins = np.array([cuts.searchsorted(block[name].to_numpy()) for name, cuts in growth.cuts.items()], np.uint8)
     means = BOOTSTRAP_SHARE * _matrix(block, LABEL_COUNTS)
-    for tree in range(growth.tree_count):
+    for tree in trees:
         counts = np.random.default_rng([growth.rules.seed, tree, 1 + block["block"][0].as_py()]).poisson(means)
         waiting = [(1, np.flatnonzero(counts[0] + counts[1] > 0))]
         while waiting:
@@ -121,7 +121,7 @@ def _draws(growth: Growth, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]
 
 
 def _histograms(growth: Growth, crowded: set, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tree, node, bins, counts in _draws(growth, batches):
+    for tree, node, bins, counts in _draws(growth, sorted({tree for tree, _ in crowded}), batches):
         if (tree, node) not in crowded:
             continue
         for feature in growth.rules.offered(tree, np.array([node]))[0]:
@@ -145,7 +145,7 @@ def _split(rules: Rules, histogram: pa.Table) -> pa.Table:
 
 
 def _packed_draws(growth: Growth, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tree, node, bins, counts in _draws(growth, batches):
+    for tree, node, bins, counts in _draws(growth, range(growth.tree_count), batches):
         narrow = counts.astype(np.min_scalar_type(counts.max()))
         yield pa.record_batch({"tree": [tree], "node": [node], "bins": [bins.tobytes()], "counts": [narrow.tobytes()]})
 

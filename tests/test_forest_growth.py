@@ -1,6 +1,7 @@
 """Trees that are grown from counted profiles, against plain arithmetic on single reports. The reports are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,3 +131,17 @@ def test_forests_that_share_their_growth_equal_those_fitted_alone(design, monkey
         monkeypatch.setattr(growth, "MAX_BRANCH_PROFILES", branch_profiles)
         together = training.fit_family(family, MODEL_FEATURES)
     assert [rows_of(model.forest.table) for model in together] == [rows_of(model.forest.table) for model in alone]
+
+
+def test_a_pass_over_large_nodes_draws_only_the_trees_that_have_one(monkeypatch):
+    drawn = []
+
+    def recording(seeds, generator=np.random.default_rng):
+        drawn.append(seeds[1])
+        return generator(seeds)
+
+    monkeypatch.setattr(np.random, "default_rng", recording)
+    growing = growth.Growth([(100, 6)], Rules(1, 6, 2, np.array([[0]]), (1.0, 1.0)), {"age": np.array([0.5])})
+    block = pa.record_batch({"age": [0.0, 1.0], "negatives": [90, 10], "positives": [10, 90], "block": [0, 0]})
+    histograms = growth._histograms(growing, {(3, 1), (70, 1)}, iter([block]))
+    assert [part["tree"][0].as_py() for part in histograms] == drawn == [3, 70]
