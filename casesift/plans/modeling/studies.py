@@ -95,7 +95,7 @@ def risk_surface(
     axes = ("patient_age", "polypharmacy_count")
     profiles = split.test.groupBy([name for name in MODEL_FEATURES if name not in axes]).count()
     grid = rows_from_columns(*[dict(zip(axes, map(F.lit, point))) for point in product(ages, medicines)])
-    scored = fit_on_split(split).score(profiles.select("*", grid))
+    scored = fit_on_split(split).forest.score_profiles(materialize(profiles.select("*", grid)), MODEL_FEATURES)
     mean_score = F.sum(F.col("score") * F.col("count")) / F.sum("count")
     return scored.groupBy(*axes).agg(F.sum("count").alias("test_rows"), mean_score.alias("mean_score"))
 

@@ -102,3 +102,15 @@ def test_held_out_reports_are_not_scored_again_when_the_result_is_read(spark, da
     holdout = training.forest_holdout_scores(spark, data_dir)
     assert len(holdout.collect()) == 1000 and holdout.where("score IS NOT NULL").count() == 200
     assert descents.value == len(AGES)
+
+
+def test_the_grid_of_a_risk_surface_is_scored_on_all_cores(spark, data_dir, monkeypatch):
+    batches = spark.sparkContext.accumulator(0)
+
+    def counting(trees, columns, votes=voting._votes):
+        batches.add(1)
+        return votes(trees, columns)
+
+    monkeypatch.setattr(voting, "_votes", counting)
+    assert [row.test_rows for row in studies.risk_surface(spark, data_dir).collect()] == [200] * 55
+    assert batches.value == spark.sparkContext.defaultParallelism
