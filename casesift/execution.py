@@ -12,6 +12,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 ACTIONS_AT_ONCE = 8
 
 # Grouping takes over a hundred bytes of memory for a narrow row that takes five in a file and twenty in a shuffle.
@@ -129,13 +131,29 @@ def bounded_tasks(*tables: DataFrame) -> Iterator[None]:
     spark, tasks = tables[0].sparkSession, sum(table.count() for table in tables) // GROUPED_TASK_ROWS
     settings = {
         "spark.sql.files.minPartitionNum": str(max(tasks, spark.sparkContext.defaultParallelism)),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(tasks, parallelism(spark))),
+        SHUFFLE_TASKS_SETTING: str(max(tasks, parallelism(spark))),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": GROUPED_TASK_BYTES,
+        # Spark looks for each row's group in a small table first, which with this many groups nearly always fails.
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     }
     with default_settings(spark, settings):
         yield
 
 
+def gathered(table: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table that have a `key`, shuffled once for all groupings and a join on it without a sort.
+
+    Such a join holds its part of the table in memory, so the rows that each task would get are counted first. If a hot
+    key or too few tasks would overfill one, the rows stay where they are, to be reduced before they are shuffled.
+    """
+    conf, rows = table.sparkSession.conf, table.where(F.col(key).isNotNull())
+    tasks = int(conf.get(SHUFFLE_TASKS_SETTING, None) or conf.get("spark.sql.shuffle.partitions"))
+    loads = rows.groupBy(F.pmod(F.hash(key), F.lit(tasks))).count().collect()
+    if any(load > 2 * GROUPED_TASK_ROWS for _, load in loads):
+        return rows
+    return rows.repartition(key).hint("shuffle_hash")
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work. A large one is left as it is, unshuffled.
 

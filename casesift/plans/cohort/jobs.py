@@ -17,7 +17,7 @@ from casesift.operators.summaries import (
     sketch_percentiles,
     stability_by_period,
 )
-from casesift.plans.inputs import read_design_matrix, read_feature_matrix
+from casesift.plans.inputs import read_design_matrix, read_feature_matrix, whole_feature_matrix
 from casesift.sources.tables import (
     is_complete,
     read_if_present,
@@ -48,12 +48,11 @@ def build_feature_matrix(
     written, so that broken input cannot wipe out a good earlier export.
     """
     output_dir = output_dir or new_folder(spark, "features")
-    matrix = read_feature_matrix(spark, data_dir, watchlist)
-    reports, patients = read_tables(spark, data_dir, "reports", "patients")
+    reports, patients, *_ = read_tables(spark, data_dir, "reports", "patients", "drugs", "outcomes")
     if consolidate_patients(patients).join(reports, "report_id", "left_semi").isEmpty():
         log.warning("no report in %s has usable demographics; nothing was written", data_dir)
-        return matrix.limit(0)
-    with bounded_tasks(read_table(spark, data_dir, "drugs")):
+        return read_feature_matrix(spark, data_dir, watchlist).limit(0)
+    with whole_feature_matrix(spark, data_dir, watchlist) as matrix:
         written = write_table(matrix, output_dir, MATRIX_TABLE)
     figures = {"matrix_balance": matrix_balance(written), "feature_summary": numeric_summary(written, NUMERIC_FEATURES)}
     report_figures(spark, figures, output_dir)
@@ -81,8 +80,7 @@ def refresh_feature_matrix(
     output_dir = output_dir or f"{matrix_dir}/refreshed"
     require_other_folder(spark, matrix_dir, output_dir)
     if not is_complete(spark, matrix_dir, MATRIX_TABLE):
-        matrix = read_feature_matrix(spark, data_dir, watchlist)
-        with bounded_tasks(read_table(spark, data_dir, "drugs")):
+        with whole_feature_matrix(spark, data_dir, watchlist) as matrix:
             write_table(matrix, matrix_dir, MATRIX_TABLE)
     exported = scan_table(spark, matrix_dir, MATRIX_TABLE)
 

@@ -1,16 +1,17 @@
 """Inputs that many jobs derive from a data folder in the same way."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casesift.errors import JobError
-from casesift.execution import bounded_tasks
+from casesift.execution import bounded_tasks, concurrently, gathered
 from casesift.models.forest import SeverityModel, fit_on_split, require_trainable
 from casesift.operators.features import encode_features, feature_matrix
 from casesift.operators.sampling import TEST_SHARE, Split, split_rows
-from casesift.sources.tables import read_table, read_tables
+from casesift.sources.tables import is_published, read_tables
 from casesift.vocabulary import WATCHLIST
 
 
@@ -24,11 +25,26 @@ def read_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_features(read_feature_matrix(spark, data_dir))
 
 
+@contextmanager
+def whole_feature_matrix(
+    spark: SparkSession, data_dir: str, watchlist: Sequence[str] = WATCHLIST
+) -> Iterator[DataFrame]:
+    """The feature matrix for a block that computes all of it: in tasks of bounded size, with one shuffle per table.
+
+    Published tables are bucketed by report and need none.
+    """
+    reports, patients, drugs, outcomes = read_tables(spark, data_dir, "reports", "patients", "drugs", "outcomes")
+    children = [patients, drugs, outcomes]
+    with bounded_tasks(drugs):
+        if not is_published(data_dir):
+            children = concurrently(spark, lambda child: gathered(child, "report_id"), children)
+        yield feature_matrix(reports, *children, watchlist)
+
+
 def trainable_split(spark: SparkSession, data_dir: str, seed: int, test_share: Fraction = TEST_SHARE) -> Split:
     """The design matrix split for training, provided that it is large enough."""
-    design = read_design_matrix(spark, data_dir)
-    with bounded_tasks(read_table(spark, data_dir, "drugs")):
-        split = split_rows(design, seed, test_share)
+    with whole_feature_matrix(spark, data_dir) as matrix:
+        split = split_rows(encode_features(matrix), seed, test_share)
     require_trainable(split.row_count)
     return split
 

@@ -6,16 +6,16 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.execution import bounded_tasks, concurrently, literal_frame, materialize, releases_intermediates, spread
+from casesift.execution import concurrently, literal_frame, materialize, releases_intermediates, spread
 from casesift.frames import rows_from_columns
 from casesift.functions.codes import indicator
 from casesift.models.attribution import with_effects
 from casesift.models.forest import SeverityModel, count_profiles, fit_forest, fit_on_split, training_set
 from casesift.models.logistic import odds_ratios
 from casesift.operators.cuts import best_cuts
+from casesift.operators.features import encode_features
 from casesift.operators.metrics import counted_ranking_quality, ranking_quality
-from casesift.plans.inputs import read_design_matrix, trainable_split
-from casesift.sources.tables import read_table
+from casesift.plans.inputs import read_design_matrix, trainable_split, whole_feature_matrix
 from casesift.vocabulary import DEFAULT_SEED, MODEL_FEATURES, TRAINING_ROW_FLOOR, UNKNOWN_VALUE
 
 TEST_YEARS = (2023, 2024, 2025)
@@ -33,9 +33,9 @@ def out_of_time_validation(
     A random split hides drift; this is how the model would be used. A year is left out if it has no reports, or too
     few earlier ones to train on.
     """
-    design, year = read_design_matrix(spark, data_dir), F.col("report_year")
-    with bounded_tasks(read_table(spark, data_dir, "drugs")):
-        dated = materialize(design.where(year != UNKNOWN_VALUE))
+    year = F.col("report_year")
+    with whole_feature_matrix(spark, data_dir) as matrix:
+        dated = materialize(encode_features(matrix).where(year != UNKNOWN_VALUE))
     year_rows = dict(dated.groupBy(year).count().collect())
     earlier = {test: sum(rows for seen, rows in year_rows.items() if seen < test) for test in test_years}
     testable = [test for test, rows in earlier.items() if test in year_rows and rows > TRAINING_ROW_FLOOR]
@@ -130,9 +130,9 @@ def explain_report_scores(
     Reports with equal features share one explanation, so the trees are followed once for all of them.
     """
     if model_dir:
-        model, design = SeverityModel.load(spark, model_dir), read_design_matrix(spark, data_dir)
-        with bounded_tasks(read_table(spark, data_dir, "drugs")):
-            design = materialize(design)
+        model = SeverityModel.load(spark, model_dir)
+        with whole_feature_matrix(spark, data_dir) as matrix:
+            design = materialize(encode_features(matrix))
     else:
         split = trainable_split(spark, data_dir, seed)
         model, design = fit_on_split(split), split.rows

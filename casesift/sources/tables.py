@@ -25,6 +25,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def is_published(data_dir: str) -> bool:
+    """Whether the tables are those of a catalog database, and not of a folder."""
+    return bool(_database(data_dir))
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table."""
     if database := _database(data_dir):
